@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.measures import money_total
-from touchledger.functions.times import WEEK, parse_date, seconds_between, week_start
+from touchledger.functions.times import WEEK, parse_date, seconds_between
 from touchledger.operators.constraints import stack
 from touchledger.operators.groups import Groups, before
 from touchledger.operators.history import timed_sessions
@@ -40,7 +40,8 @@ def frequency_response(
         with_next_order(history.timeline("channel_name", "cost"))
         .where("is_session")
         .add("channel_name", earlier=before.count())
-        .rows.groupBy("channel_name", F.expr(f"int(least(earlier + 1, {max_exposure})) AS exposure"))
+        .derive(exposure=f"int(least(earlier + 1, {max_exposure}))")
+        .rows.groupBy("channel_name", "exposure")
         .agg(
             F.count("*").alias("sessions"),
             F.count_if(converted).alias("converted"),
@@ -89,9 +90,7 @@ def approx_channel_reach(spark: SparkSession, source: Source) -> DataFrame:
 
     Sessions are read once into daily HyperLogLog sketches, which merge into the longer periods.
     """
-    periods = F.create_map(
-        F.lit("day"), "date", F.lit("week"), week_start("date"), F.lit("month"), F.trunc("date", "MM")
-    )
+    periods = "'day', date, 'week', trunc(date, 'week'), 'month', trunc(date, 'month')"
     # Sketches skip empty text, so they are fed the id's hash.
     audience = F.hll_sketch_agg(F.xxhash64("user_id"), _REACH_PRECISION)
     return (
@@ -99,7 +98,7 @@ def approx_channel_reach(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("channel_name", "event_date")
         .agg(F.count("*").alias("sessions"), audience.alias("audience"))
         .withColumn("date", parse_date("event_date"))
-        .select("*", F.explode(periods).alias("period", "period_start"))
+        .selectExpr("*", f"stack(3, {periods}) AS (period, period_start)")
         .where("period_start IS NOT NULL")
         .groupBy("channel_name", "period", "period_start")
         .agg(

@@ -21,7 +21,7 @@ Z_95 = 1.96
 
 
 def _channel_days(spark: SparkSession, source: Source) -> DataFrame:
-    """Totals per channel and ``date``, which is null where the text is invalid; cost stays exact."""
+    """Totals per channel and ``date``, which is null for invalid text; cost stays exact."""
     return (
         read_ledger(spark, source)
         .groupBy("channel_name", "event_date")
@@ -126,6 +126,10 @@ def roas_confidence_intervals(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("channel_name", "spend", "roas")
         .agg(F.count("*").alias("users"), F.expr(margin))
         .selectExpr(
-            "channel_name", "users", "roas", "roas - margin AS roas_low", "roas + margin AS roas_high"
+            "channel_name",
+            "users",
+            "roas",
+            "roas - margin AS roas_low",
+            "roas + margin AS roas_high",
         )
     )

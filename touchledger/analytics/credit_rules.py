@@ -14,7 +14,7 @@ from touchledger.operators.attribution import (
     share_of_journey,
     with_running_totals,
 )
-from touchledger.operators.groups import Groups, after, before, overall
+from touchledger.operators.groups import Aggregate, Groups, after, overall
 from touchledger.operators.history import TIMELINE_ORDER
 from touchledger.operators.scoring import with_phase_credits
 from touchledger.operators.skew import broadcast_if_small
@@ -25,8 +25,18 @@ from touchledger.sources.inputs import read_history, read_scored_history, read_t
 from touchledger.sources.stores import Source
 from touchledger.workspace import checkpointed
 
-# What the position-based model gives to the first session and to the last.
-END_SHARE = 0.4
+_ORDERS_AND_REVENUE = {"orders": "1", "revenue": "revenue"}
+
+_MIDDLE = "if(journey_sessions < 3, 1 / journey_sessions, 0.2D / (journey_sessions - 2))"
+_END = f"if(journey_sessions < 3, 0, 0.4D - {_MIDDLE})"
+
+# The share that each rule gives to every session of a journey, and on top of it to either end.
+RULES_OF_THUMB = {
+    "first_touch": {"every": "0D", "first": "1D", "last": "0D"},
+    "last_touch": {"every": "0D", "first": "0D", "last": "1D"},
+    "linear": {"every": "1 / journey_sessions", "first": "0D", "last": "0D"},
+    "position_based": {"every": _MIDDLE, "first": _END, "last": _END},
+}
 
 
 def channel_phase_credit(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,52 +67,36 @@ def attribution_model_comparison(spark: SparkSession, source: Source) -> DataFra
     These are first_touch, last_touch, linear and position_based, which gives 40% to each end and
     20% to the middle of a journey of three or more. All models have the same totals.
 
-    What every session of a journey gets alike is booked on the sessions. What the first and the
-    last get beyond that is booked from the order, which knows their channels.
+    A session is in the journeys of all later orders. It is their first if it is the user's first,
+    and the last of those that come before the user's next session.
     """
-    values = {"orders": "1", "revenue": "double(revenue)"}
-    even_shares = {
-        "linear": "1 / journey_sessions",
-        "position_based": f"""if(journey_sessions < 3, 1 / journey_sessions,
-                                 (1 - 2 * {END_SHARE}) / double(journey_sessions - 2))""",
-    }
-    later = {name: after.sum(rate) for name, rate in payout_rates(values).items()}
-    for model, share in even_shares.items():
-        for name, value in values.items():
-            later[f"{model}_{name}"] = after.sum(f"if(is_session, NULL, {share} * {value})")
-
-    def booking(model, channel, orders, revenue):
-        return f"struct('{model}' model, {channel} channel_name, {orders} orders, {revenue} revenue)"
-
-    def from_order(model, channel, share):
-        return booking(model, channel, share, f"{share} * revenue")
-
-    end_bonus = f"if(journey_sessions < 3, 0, {END_SHARE} - {even_shares['position_based']})"
-    on_sessions = [
-        booking("ihc", "channel_name", *earnings(values).values()),
-        *[booking(m, "channel_name", f"{m}_orders", f"{m}_revenue") for m in even_shares],
-        *[booking(m, "channel_name", "0D", "0D") for m in ("first_touch", "last_touch")],
-    ]
-    on_orders = [
-        from_order("first_touch", "first.channel_name", "1D"),
-        from_order("last_touch", "last_channel", "1D"),
-        from_order("position_based", "first.channel_name", end_bonus),
-        from_order("position_based", "last_channel", end_bonus),
-    ]
+
+    def paid_to(place: str) -> dict[str, Aggregate]:
+        return {
+            f"{model}_{name}_{place}": after.sum(f"if(is_session, 0, {shares[place]} * {value})")
+            for model, shares in RULES_OF_THUMB.items()
+            for name, value in _ORDERS_AND_REVENUE.items()
+        }
+
+    def earned(prefix: str) -> str:
+        return f"{prefix}_every + if(position = 1, {prefix}_first, 0) + coalesce({prefix}_last, 0)"
+
+    by_model = {m: [earned(f"{m}_{name}") for name in _ORDERS_AND_REVENUE] for m in RULES_OF_THUMB}
+    by_model["ihc"] = earnings(_ORDERS_AND_REVENUE).values()
+    cells = ", ".join(f"'{model}', {', '.join(amounts)}" for model, amounts in by_model.items())
+    rates = {name: after.sum(rate) for name, rate in payout_rates(_ORDERS_AND_REVENUE).items()}
+
     timeline = read_scored_history(spark, source).timeline("channel_name", "score", "revenue")
     return (
         with_running_totals(with_later_orders(timeline))
-        .add(
-            first=before.min("if(is_session, struct(moment, row_id, channel_name), NULL)"),
-            last_channel=before.nearest("channel_name"),
-        )
-        .where("is_session OR journey_sessions > 0")
-        .add(**later)
-        .rows.selectExpr(
-            f"inline(if(is_session, array({', '.join(on_sessions)}), array({', '.join(on_orders)})))"
-        )
+        .derive(position="coalesce(journey_sessions, 0) + int(is_session)")
+        .where("position > 0")
+        .add(**rates, **paid_to("every"), **paid_to("first"))
+        .add("position", **paid_to("last"))
+        .rows.where("is_session")
+        .selectExpr("channel_name", f"stack({len(by_model)}, {cells}) AS (model, orders, revenue)")
         .groupBy("model", "channel_name")
-        .agg(*map(total, values))
+        .agg(*map(total, _ORDERS_AND_REVENUE))
     )
 
 
@@ -158,12 +152,11 @@ def shapley_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """
     history = read_history(spark, source)
     contacts = history.first_contacts().timeline("channel_name", "revenue", "0 AS score")
-    values = {"orders": "1", "revenue": "revenue"}
     return (
-        credited_sessions(contacts, values)
+        credited_sessions(contacts, _ORDERS_AND_REVENUE)
         .where("orders > 0")
         .groupBy("channel_name")
-        .agg(*map(total, values))
+        .agg(*map(total, _ORDERS_AND_REVENUE))
     )
 
 
@@ -182,7 +175,8 @@ def weights_what_if(spark: SparkSession, source: Source) -> DataFrame:
     history = read_history(spark, source)
     events = condensed(history, *FLAGS).withColumn("version_id", F.explode(versions))
     scored = with_phase_credits(events.join(weights, ["version_id", "channel_name"], "left"))
-    timelines = Groups.ordered(scored, ["user_id", "version_id"], TIMELINE_ORDER, history.hot_buyers)
+    keys = ["user_id", "version_id"]
+    timelines = Groups.ordered(scored, keys, TIMELINE_ORDER, history.hot_buyers)
     return (
         credited_sessions(timelines, sessions="sessions")
         .groupBy("version_id", "channel_name")

@@ -33,7 +33,7 @@ TRANSFERS = Table(
 
 
 def _transfers(spark: SparkSession, source: Source, direction: str) -> DataFrame:
-    """Each journey session's credit before and after, in the phases whose rule has ``direction``."""
+    """Each touch's credit before and after, in the phases whose rule has ``direction``."""
     rules = phase_rules(read_table(spark, source, RULES))
     rules = {phase: rule for phase, rule in rules.items() if rule.direction == direction}
     if not rules:

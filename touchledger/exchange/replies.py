@@ -62,8 +62,9 @@ def merge_replies(scores: KeyedTable, replies: DataFrame) -> None:
         .groupBy("conv_id")
         .agg(F.max(stamp).alias("stored_stamp"))
     )
+    hot = hot_keys(items, "conv_id")
     winners = checkpointed(
-        Groups.unordered(stack([items, stored]), ["conv_id"], "session_id", hot_keys(items, "conv_id"))
+        Groups.unordered(stack([items, stored]), ["conv_id"], "session_id", hot)
         .add(newest=overall.max("stamp"), to_beat=overall.max("stored_stamp"))
         .where("stamp = newest AND coalesce(stamp > to_beat, true)")
         .rows.select(*ATTRIBUTION.columns, "stamp.*")

@@ -81,7 +81,8 @@ def supplied_journeys_read(
     Malformed documents go to quarantine whole.
     """
     requests = read_table(spark, source, REQUESTS)
-    quarantine(malformed_requests(requests), output_folder(spark, output, "supplied"), REQUESTS.name)
+    output = output_folder(spark, output, "supplied")
+    quarantine(malformed_requests(requests), output, REQUESTS.name)
     return request_records(requests).drop("sent_at")
 
 

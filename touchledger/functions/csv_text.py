@@ -18,7 +18,7 @@ _FIELD = r',("(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 def split_lines(text: Column | str) -> Column:
     """The lines of a file, without its byte order mark and its LF or CRLF line ends."""
-    return F.split(F.regexp_replace(text, r"^﻿", ""), r"\r?\n")
+    return F.split(F.regexp_replace(text, r"^\ufeff", ""), r"\r?\n")
 
 
 def split_fields(line: Column | str) -> Column:

@@ -78,7 +78,8 @@ def csv_schema_inference(spark: SparkSession, source: Source) -> DataFrame:
     return (
         file_lines(read_table(spark, source, CSV_FILES))
         .select("file_id", "line_no", "header", F.posexplode(usable).alias("index", "field"))
-        .groupBy("file_id", F.expr("index + 1 AS column_no"), F.expr("header[index] AS column_name"))
+        .selectExpr("*", "index + 1 AS column_no", "header[index] AS column_name")
+        .groupBy("file_id", "column_no", "column_name")
         .agg(
             F.expr(f"array('empty', 'integer', 'double', 'string')[max({width})] AS inferred_type"),
             F.expr("count_if(line_no > 1 AND field != '') AS filled_values"),

@@ -2,7 +2,7 @@
 
 from touchledger.models.budget import budget_reallocation, channel_spend_forecast
 from touchledger.models.exposure import channel_conversion_effects
-from touchledger.models.identity import identity_stitching
+from touchledger.models.identity import identity_stitching, stitched_channel_metrics
 from touchledger.models.markov import markov_removal_attribution
 from touchledger.models.media_mix import media_mix_model
 from touchledger.models.propensity import conversion_propensity
@@ -19,5 +19,6 @@ __all__ = [
     "learn_channel_weights",
     "markov_removal_attribution",
     "media_mix_model",
+    "stitched_channel_metrics",
     "weight_self_calibration",
 ]

@@ -77,7 +77,7 @@ def _exposure_patterns(sessions: DataFrame, conversions: DataFrame) -> DataFrame
 
 
 def _fit_by_newton(patterns: DataFrame, names: list[str], intercept: float) -> np.ndarray:
-    """Coefficients to full precision in a handful of passes. The intercept is the last parameter."""
+    """Coefficients to full precision in a few passes. The intercept is the last parameter."""
     parameters = np.append(np.zeros(len(names)), intercept)
     penalty = np.append(np.ones(len(names)), 0.0)
     for _ in range(_MAX_STEPS):

@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.operators.components import connected_components
 from touchledger.operators.constraints import stack
 from touchledger.operators.groups import Groups, overall
-from touchledger.schemas import SESSION_FEED, SESSIONS
+from touchledger.operators.reporting import corrected_ledger, daily_report, with_ratios
+from touchledger.operators.skew import lookup_join
+from touchledger.schemas import INPUTS, SESSION_FEED, SESSIONS, WEIGHTS
 from touchledger.sources.inputs import read_tables
 from touchledger.sources.stores import Source
 
 
+def _sightings(spark: SparkSession, source: Source) -> DataFrame:
+    """Every session id with each user id that it was stored or delivered under."""
+    tables = read_tables(spark, source, SESSIONS, SESSION_FEED)
+    return stack(rows.select("session_id", "user_id") for rows in tables).dropna()
+
+
+def _aliases(sightings: DataFrame) -> DataFrame:
+    """Each ``user_id`` that is connected to a smaller one, with the smallest as ``person_id``."""
+    # Linking a session's ids to the smallest of them connects them without listing all pairs.
+    linked = Groups.unordered(sightings, ["session_id"], "user_id").add(hub=overall.min("user_id"))
+    return connected_components(linked.rows.select("user_id", "hub")).toDF("user_id", "person_id")
+
+
 def identity_stitching(spark: SparkSession, source: Source) -> DataFrame:
     """Every user id with its person: the ids connected to it through shared sessions.
 
@@ -20,25 +37,36 @@ def identity_stitching(spark: SparkSession, source: Source) -> DataFrame:
     length. ``person_id`` is the smallest id of the group and ``person_size`` counts its ids. A
     placeholder id links many visitors and shows as one large person.
     """
-    tables = read_tables(spark, source, SESSIONS, SESSION_FEED)
-    sightings = stack(rows.select("session_id", "user_id") for rows in tables).dropna()
-    # Linking a session's ids to the smallest of them connects them without listing all pairs.
-    linked = Groups.unordered(sightings, ["session_id"], "user_id").add(hub=overall.min("user_id"))
-    members = connected_components(linked.rows.select("user_id", "hub"))
-
-    roots = members.selectExpr("root AS node", "root").distinct()
-    people = (
-        Groups.unordered(members.union(roots), ["root"], "node")
-        .add(size=overall.count())
-        .rows.withColumnRenamed("node", "user_id")
-    )
+    sightings = _sightings(spark, source)
+    aliases = _aliases(sightings)
+    members = aliases.union(aliases.selectExpr("person_id AS user_id", "person_id").distinct())
+    people = Groups.unordered(members, ["person_id"], "user_id").add(size=overall.count()).rows
     return (
         sightings.select("user_id")
         .distinct()
         .join(people, "user_id", "left")
-        .select(
+        .selectExpr(
             "user_id",
-            F.coalesce("root", "user_id").alias("person_id"),
-            F.coalesce("size", F.lit(1)).alias("person_size"),
+            "coalesce(person_id, user_id) AS person_id",
+            "coalesce(size, 1) AS person_size",
         )
     )
+
+
+def stitched_channel_metrics(
+    spark: SparkSession, source: Source, shared_ids: Sequence[str] = ()
+) -> DataFrame:
+    """The corrected daily report with CPO and ROAS when journeys span all ids of a person.
+
+    Sessions from before a login then share in the order placed after it. Ids in ``shared_ids``,
+    such as a placeholder, keep their rows but link nobody.
+    """
+    sessions, costs, conversions, weights = read_tables(spark, source, *INPUTS, WEIGHTS)
+    aliases = _aliases(_sightings(spark, source).where(~F.col("user_id").isin(list(shared_ids))))
+
+    def by_person(rows: DataFrame, row_id: str) -> DataFrame:
+        known = lookup_join(rows, aliases, "user_id", row_id)
+        return known.withColumn("user_id", F.coalesce("person_id", "user_id")).drop("person_id")
+
+    sessions, conversions = by_person(sessions, "session_id"), by_person(conversions, "conv_id")
+    return with_ratios(daily_report(corrected_ledger(sessions, costs, conversions, weights)))

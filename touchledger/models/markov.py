@@ -57,15 +57,16 @@ def markov_removal_attribution(
 
 
 def _moves(history: History) -> DataFrame:
-    """Counts of what follows a session: a ``target`` channel, an order (``converts``) or nothing."""
+    """Counts of what follows a session: a ``target`` channel, an order or nothing."""
     return (
         history.timeline("channel_name")
         .add(next=after.nearest("struct(is_session, channel_name)"))
         .rows.where("is_session")
-        .selectExpr(
-            "channel_name AS origin", "next.channel_name AS target", "NOT next.is_session AS converts"
+        .groupBy(
+            F.expr("channel_name AS origin"),
+            F.expr("next.channel_name AS target"),
+            F.expr("NOT next.is_session AS converts"),
         )
-        .groupBy("origin", "target", "converts")
         .agg(F.count("*").alias("moves"))
     )
 

@@ -38,7 +38,7 @@ FEATURES = {
 
 
 def session_examples(history: History) -> DataFrame:
-    """Each session's ``date``, its ``FEATURES`` and its ``label``: 1 if an order follows in a day."""
+    """Each session's ``date``, ``FEATURES`` and ``label``: 1 if an order follows within a day."""
     followed = seconds_between("moment", "next_order_at") <= DAY
     return (
         with_next_order(history.timeline("channel_name", *FLAGS))
@@ -80,7 +80,8 @@ def conversion_propensity(
 
     count, ones = sum(day.all for day in earlier), sum(day.ones for day in earlier)
     if ones in (0, count):
-        return held_out.select("session_id", "label", F.lit((ones + 1) / (count + 2)).alias("probability"))
+        share = F.lit((ones + 1) / (count + 2))
+        return held_out.select("session_id", "label", share.alias("probability"))
 
     stages = [
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**12),

@@ -41,10 +41,12 @@ def journey_segments(
 ) -> DataFrame:
     """Journey profiles with a ``segment`` from k-means over the standardized ``FEATURES``."""
     profiles = checkpointed(journey_profiles(read_history(spark, source)))
-    moments = profiles.selectExpr(
-        *[f"struct(avg({x}) mean, if(min({x}) < max({x}), stddev_pop({x}), 0) spread)" for x in FEATURES]
-    ).first()
-    varying = [(F.expr(x) - mean) / spread for x, (mean, spread) in zip(FEATURES, moments) if spread]
+    moments = [f"(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0))" for x in FEATURES]
+    varying = [
+        (F.expr(feature) - mean) / spread
+        for feature, (mean, spread) in zip(FEATURES, profiles.selectExpr(*moments).first())
+        if spread
+    ]
     if not varying:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*varying)))

@@ -57,19 +57,21 @@ def learn_channel_weights(
 def weight_self_calibration(spark: SparkSession, source: Source, iterations: int = 10) -> DataFrame:
     """One weight per channel, its orders per session, found without any outside model.
 
-    All weights start at 1. Each iteration shares every order among its sessions by weight, then sets
-    a channel's weight to its ``orders`` over all its ``sessions``, including those in no journey.
-    The timeline is condensed once and the iterations read only that.
+    All weights start at 1. Each iteration shares every order among its sessions by weight, then
+    sets a channel's weight to its ``orders`` over all its ``sessions``, including those in no
+    journey. The timeline is condensed once and the iterations read only that.
     """
     history = read_history(spark, source)
     events = checkpointed(condensed(history).drop("revenue"))
     timeline = Groups.ordered(events, ["user_id"], TIMELINE_ORDER, history.hot_buyers)
-    sizes = checkpointed(history.sessions.groupBy("channel_name").agg(F.count("*").alias("sessions")))
+    channels = history.sessions.groupBy("channel_name")
+    sizes = checkpointed(channels.agg(F.count("*").alias("sessions")))
 
     estimate = sizes.selectExpr("*", "0D AS orders", "1D AS weight")
     for _ in range(iterations):
-        scored = timeline.join(estimate.select("channel_name", "weight"), "channel_name")
-        shares = credited_sessions(scored.derive(score="sessions * weight"), {"orders": "1"}, "sessions")
+        weighted = timeline.join(estimate.select("channel_name", "weight"), "channel_name")
+        scored = weighted.derive(score="sessions * weight")
+        shares = credited_sessions(scored, {"orders": "1"}, sessions="sessions")
         estimate = checkpointed(
             stack([sizes, shares.select("channel_name", "orders")])
             .groupBy("channel_name")

@@ -67,11 +67,9 @@ def payout_rates(values: Mapping[str, str]) -> dict[str, str]:
 
 
 def earnings(names: Iterable[str], sessions: str = "1") -> dict[str, str]:
-    """SQL for what a row with ``score`` that stands for ``sessions`` sessions earns at the rates."""
-    return {
-        name: f"coalesce(score * {name}_per_point, 0) + coalesce({sessions} * {name}_per_session, 0)"
-        for name in names
-    }
+    """SQL for what a row with ``score``, standing for ``sessions`` of them, earns at the rates."""
+    earned = "coalesce(score * {0}_per_point, 0) + coalesce({1} * {0}_per_session, 0)"
+    return {name: earned.format(name, sessions) for name in names}
 
 
 def with_running_totals(timeline: Groups, sessions: str = "1") -> Groups:

@@ -71,7 +71,8 @@ def _overcount(sessions: DataFrame) -> DataFrame:
     return sessions.selectExpr(
         "session_id",
         *_DIMENSIONS,
-        "cost * (greatest(journeys, 1) * greatest(user_orders, 1)) AS cost",
+        "greatest(journeys, 1) * greatest(user_orders, 1) AS repeats",
+        "cost * repeats AS cost",
         "credit * user_orders AS ihc",
         "credit * user_revenue AS ihc_revenue",
     )

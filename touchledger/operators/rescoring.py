@@ -21,7 +21,8 @@ def orders_to_rescore(
     user or time leaves journeys as well as joining some. Looking at the time matters because the
     busiest users get new sessions in every delivery, yet those rarely precede a stored order.
     """
-    since = timed_sessions(changed_sessions).groupBy("user_id").agg(F.min("event_at").alias("since"))
+    users = timed_sessions(changed_sessions).groupBy("user_id")
+    since = users.agg(F.min("event_at").alias("since"))
     touched = lookup_join(timed_orders(conversions), since, "user_id", "conv_id", "inner")
     later = CONVERSIONS.conform(touched.where("conv_at > since"))
     return checkpointed(later.union(CONVERSIONS.conform(changed_orders)).distinct())

@@ -16,11 +16,21 @@ from touchledger.plans.maintenance import (
     report_cost_restatement,
     report_daily_backfill,
 )
+from touchledger.plans.views import (
+    channel_metrics,
+    channel_metrics_corrected,
+    score_breakdown,
+    score_breakdown_corrected,
+    session_contributions,
+    session_contributions_corrected,
+)
 
 __all__ = [
     "attribution_incremental_merge",
     "attribution_run",
     "attribution_run_corrected",
+    "channel_metrics",
+    "channel_metrics_corrected",
     "channel_metrics_export",
     "channel_report",
     "channel_report_corrected",
@@ -30,4 +40,8 @@ __all__ = [
     "journey_attribution_corrected",
     "report_cost_restatement",
     "report_daily_backfill",
+    "score_breakdown",
+    "score_breakdown_corrected",
+    "session_contributions",
+    "session_contributions_corrected",
 ]

@@ -82,10 +82,10 @@ def report_cost_restatement(
     with the number of such sessions and the total before and after. A null cost counts as 0.
     """
     sessions, costs, feed = read_tables(spark, source, SESSIONS, COSTS, COST_FEED)
-    restated = latest_versions(feed, COSTS).selectExpr("session_id", "coalesce(cost, 0) AS restated")
+    latest = latest_versions(feed, COSTS).selectExpr("session_id", "coalesce(cost, 0) AS restated")
     totals = checkpointed(
         costed_sessions(sessions, costs)
-        .join(restated, "session_id", "left")
+        .join(latest, "session_id", "left")
         .groupBy("channel_name", F.col("event_date").alias("date"))
         .agg(
             F.expr("count_if(restated != coalesce(cost, 0)) AS changed_sessions"),
@@ -107,17 +107,18 @@ def report_daily_backfill(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    first: dt.date = dt.date.min,
-    last: dt.date = dt.date.max,
+    first: dt.date | str = dt.date.min,
+    last: dt.date | str = dt.date.max,
     days_per_step: int = 46,
     reopen: bool = False,
 ) -> DataFrame:
     """Fill the daily ledger from ``first`` to ``last`` and return the whole ledger.
 
     Cost is booked on the session's day, but credit on the order's day, so later orders never change
-    a finished day. Journeys still reach back before ``first``. Dates are filled ``days_per_step`` at
-    a time and then recorded as finished. Later runs skip those, unless told to ``reopen`` them.
+    a finished day. Journeys still reach back before ``first``. Dates are filled ``days_per_step``
+    at a time and then recorded as finished. Later runs skip those, unless told to ``reopen`` them.
     """
+    first, last = (dt.date.fromisoformat(str(date)) for date in (first, last))
     sessions, costs, conversions, weights = read_tables(spark, source, *INPUTS, WEIGHTS)
     output = output_folder(spark, output, "ledger")
     ledger = KeyedTable(spark, output, DAILY_LEDGER)

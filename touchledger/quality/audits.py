@@ -38,10 +38,12 @@ def referential_audit(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     visitors = sessions.selectExpr("user_id", "true AS has_session").distinct()
-    strangers = lookup_join(conversions, visitors, "user_id", "conv_id").where("has_session IS NULL")
-    return unmatched.union(
-        strangers.select(F.lit("conversion_without_session"), "conv_id", "revenue")
+    strangers = (
+        lookup_join(conversions, visitors, "user_id", "conv_id")
+        .where("has_session IS NULL")
+        .select(F.lit("conversion_without_session"), "conv_id", "revenue")
     )
+    return unmatched.union(strangers)
 
 
 def unweighted_channels(spark: SparkSession, source: Source) -> DataFrame:
@@ -109,7 +111,7 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def profile_comparison(spark: SparkSession, source: Source) -> DataFrame:
-    """Each channel's cost and revenue under both profiles, to explain a switch to the corrected one.
+    """Each channel's cost and revenue under both profiles, to explain a switch between them.
 
     ``cost_factor`` says how many times over the as-coded rules count the channel's spend.
     """

@@ -50,9 +50,6 @@ class KeyedTable:
             loads.append(_Load(int(number), kind == "full", path))
         return sorted(loads)
 
-    def load_numbers(self) -> list[int]:
-        return [load.number for load in self._loads()]
-
     def exists(self) -> bool:
         return bool(self._loads())
 

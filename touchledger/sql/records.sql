@@ -2,7 +2,8 @@
 SELECT request_id, sent_at, position::INT AS position,
        if(json_type(r, 'conversion_id') = 'VARCHAR', r ->> 'conversion_id', NULL) AS conversion_id,
        if(json_type(r, 'session_id') = 'VARCHAR', r ->> 'session_id', NULL) AS session_id,
-       if(regexp_full_match(r ->> 'timestamp', '\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}'),
+       if(regexp_full_match(r ->> 'timestamp', '\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}')
+          AND (r ->> 'timestamp') >= '0001',
           try_cast(r ->> 'timestamp' AS TIMESTAMP), NULL) AS timestamp,
        if(json_type(r, 'channel_label') = 'VARCHAR', r ->> 'channel_label', NULL) AS channel_label,
        if(json_type(r, 'holder_engagement') LIKE '%INT',

@@ -50,20 +50,22 @@ def stream_open_journeys(
     updates only the users that it names.
     """
     output = output_folder(spark, output, "open_journeys")
-    remembered, audience = KeyedTable(spark, output, OPEN_EVENTS), KeyedTable(spark, output, AUDIENCE)
+    remembered = KeyedTable(spark, output, OPEN_EVENTS)
+    audience = KeyedTable(spark, output, AUDIENCE)
 
     def update(batch: DataFrame, load: int) -> None:
         arrived = checkpointed(_events(batch))
         users = arrived.select("user_id")
         known = remembered.read(before=load).join(broadcast_if_small(users), "user_id", "left_semi")
-        both = stack([known.selectExpr("*", "false AS is_new"), arrived.selectExpr("*", "true AS is_new")])
+        both = known.selectExpr("*", "false AS is_new").union(arrived.selectExpr("*", "true"))
         events = checkpointed(
             Groups.unordered(both, ["user_id"], "delivery_id")
             .add(last_order_at=overall.max("if(is_session, NULL, moment)"))
             .derive(is_open="coalesce(moment >= last_order_at, true)")
             .rows
         )
-        remembered.replace(events.where("is_new = is_open"), events.where("is_new AND is_open"), load)
+        opened, closed = F.expr("is_new AND is_open"), F.expr("NOT is_new AND NOT is_open")
+        remembered.replace(events.where(opened | closed), events.where(opened), load)
         audience.replace(users.distinct(), _summaries(events.where("is_open AND is_session")), load)
 
     feeds = read_feeds(spark, source, [SESSION_FEED, CONVERSION_FEED], output, pace)

@@ -19,7 +19,13 @@ _LINK = {"conv_id": "string"} | _VISIT | _ORDER
 
 LANDED_SESSIONS = Table(
     "landed_sessions",
-    DELIVERY | _VISIT | {"channel_name": "string", **dict.fromkeys(FLAGS, "int"), "event_date": "date"},
+    {
+        **DELIVERY,
+        **_VISIT,
+        "channel_name": "string",
+        **dict.fromkeys(FLAGS, "int"),
+        "event_date": "date",
+    },
     key=("delivery_id",),
 )
 REJECTED_SESSIONS = Table(
@@ -61,15 +67,15 @@ def stream_session_ingest(
 def stream_journey_join(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Link each live order to its user's live sessions of the seven days before, and return the links.
+    """Link each live order to its user's live sessions of the seven days before.
 
     Every delivered version counts, and either side may arrive first, however late. Both sides are
-    kept in tables by week, and a batch meets only the weeks within its reach.
+    kept in tables by week, and a batch meets only the weeks within its reach. Returns the links.
     """
     output = output_folder(spark, output, "journey_join")
-    sessions, orders, links = (
-        DatedLog(spark, output, table, "week") for table in (SEEN_SESSIONS, SEEN_ORDERS, JOURNEY_LINKS)
-    )
+    sessions = DatedLog(spark, output, SEEN_SESSIONS, "week")
+    orders = DatedLog(spark, output, SEEN_ORDERS, "week")
+    links = DatedLog(spark, output, JOURNEY_LINKS, "week")
 
     def link(batch: DataFrame, load: int) -> None:
         new_sessions = _by_week(timed_sessions(rows_of(SESSION_FEED, batch)), _VISIT, "event_at")

@@ -62,11 +62,12 @@ def stream_hourly_traffic(
     """
     output = output_folder(spark, output, "hourly_traffic")
     deliveries = timed_sessions(read_feed(spark, source, SESSION_FEED, output, pace))
-    facts = "if(received_at <= event_at + INTERVAL 24 HOURS, array('seen', 'on time'), array('seen'))"
+    is_on_time = "received_at <= event_at + INTERVAL 24 HOURS"
+    facts = F.expr(f"explode(if({is_on_time}, array('seen', 'on time'), array('seen'))) AS fact")
     counts = (
-        _with_instant(deliveries.dropna(subset=["session_id", "channel_name"]), "event_at", forget_after)
-        .select("channel_name", F.window("instant", "1 hour"), "session_id", F.expr(facts).alias("facts"))
-        .select("channel_name", "window", "session_id", F.explode("facts").alias("fact"))
+        _with_instant(deliveries, "event_at", forget_after)
+        .dropna(subset=["session_id", "channel_name"])
+        .select("channel_name", F.window("instant", "1 hour"), "session_id", facts)
         .distinct()
         .groupBy("channel_name", "window")
         .agg(
@@ -93,9 +94,9 @@ def stream_reply_monitor(
     the 200s. ``scored_items`` and ``failed_items`` add up the lengths of their two lists.
     """
     output = output_folder(spark, output, "reply_monitor")
-    replies = _with_instant(read_feed(spark, source, REPLIES, output, pace), "received_at", forget_after)
+    replies = with_document(read_feed(spark, source, REPLIES, output, pace), "reply_json")
     windows = (
-        with_document(replies, "reply_json")
+        _with_instant(replies, "received_at", forget_after)
         .select(
             "reply_id",
             "instant",

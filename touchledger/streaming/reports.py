@@ -101,8 +101,8 @@ def stream_channel_report(
     """Run the corrected batch continuously, and return the daily report with CPO and ROAS.
 
     The job starts from the stored tables and applies all three feeds. After each batch, its
-    attribution and report tables equal a full rebuild, past dates included, although only the orders
-    that the batch affects were scored again. Rows that lack a required value go to quarantine.
+    attribution and report tables equal a full rebuild, past dates included, although only the
+    orders that the batch affects were scored again. Rows lacking a required value go to quarantine.
     """
     output = output_folder(spark, output, "channel_report")
     sessions, costs, conversions = inputs = [MergedTable(spark, output, table) for table in INPUTS]
@@ -114,7 +114,8 @@ def stream_channel_report(
         for merged in inputs:
             merged.start_from(read_table(spark, source, merged.table))
         attribution.overwrite(_credit(credited_touches(read_scored_history(spark, source))), load=0)
-        add_to_totals(report, stack([_spend(read_spend(spark, source)), attribution.read()]), load=0)
+        opening = stack([_spend(read_spend(spark, source)), attribution.read()])
+        add_to_totals(report, opening, load=0)
 
     def update(batch: DataFrame, load: int) -> None:
         rejected = [incomplete_rows(batch.where(f"feed = '{f.name}'"), table) for f, table in FEEDS]
@@ -162,7 +163,9 @@ def _spend_changes(
     ids = broadcast_if_small(stack(rows.select("session_id") for rows in changed))
 
     def costed(before: int) -> DataFrame:
-        tables = [table.read(before).join(ids, "session_id", "left_semi") for table in (sessions, costs)]
-        return costed_sessions(*tables)
+        return costed_sessions(
+            sessions.read(before).join(ids, "session_id", "left_semi"),
+            costs.read(before).join(ids, "session_id", "left_semi"),
+        )
 
     return _spend(costed(load), sign=-1).union(_spend(costed(load + 1)))

@@ -39,7 +39,7 @@ class Pace:
 def read_feed(spark: SparkSession, source: str, feed: Table, output: str, pace: Pace) -> DataFrame:
     """A feed as a stream of the files that arrive in its folder.
 
-    A feed archived as a single file is first cut into several, once, so that it too comes in batches.
+    A feed archived as a single file is first cut into several, so that it too comes in batches.
     """
     store = FolderStore(spark, source)
     path = store.path(feed)
@@ -60,7 +60,7 @@ def read_feed(spark: SparkSession, source: str, feed: Table, output: str, pace:
 def read_feeds(
     spark: SparkSession, source: str, feeds: list[Table], output: str, pace: Pace
 ) -> DataFrame:
-    """Several feeds as one stream, so that they share a checkpoint; ``rows_of`` parts them again."""
+    """Several feeds as one stream with one checkpoint; ``rows_of`` parts them again."""
     return stack(
         read_feed(spark, source, feed, output, pace).withColumn("feed", F.lit(feed.name))
         for feed in feeds
