@@ -11,7 +11,6 @@ from tests.support import assert_same_rows
 from touchledger.operators.groups import Groups, after, before, overall
 from touchledger.operators.history import History
 from touchledger.operators.skew import (
-    BROADCAST_ROWS,
     broadcast_if_small,
     hot_keys,
     hot_keys_by_side,
@@ -88,10 +87,12 @@ def test_touches_spread_a_user_who_is_hot_on_both_sides(
     assert largest_task_share(touches) < 0.25
 
 
-def test_only_few_rows_are_broadcast(spark):
-    few, many = spark.range(BROADCAST_ROWS), spark.range(BROADCAST_ROWS + 1)
+def test_only_small_tables_are_broadcast(spark):
+    few, many = spark.range(100), spark.range(1_000_000)
+    wide = few.selectExpr("repeat(id, 200000)")
     assert broadcast_if_small(few) is not few
     assert broadcast_if_small(many) is many
+    assert broadcast_if_small(wide) is wide
 
 
 @pytest.mark.parametrize("within", [(), ("part",)])

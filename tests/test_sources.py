@@ -65,6 +65,8 @@ def test_database_is_read_in_parallel_and_float_money_keeps_its_digits(spark, em
 
 def test_snapshot_is_an_exact_copy(spark, awkward_shop, tmp_path):
     loading.source_tables_snapshot(spark, awkward_shop, str(tmp_path))
+    with pytest.raises(ValueError, match="must not replace"):
+        loading.source_tables_snapshot(spark, str(tmp_path), f"file:{tmp_path}/")
     original = read_table(spark, awkward_shop, CONVERSIONS).collect()
     assert_same_rows(open_store(spark, str(tmp_path)).read_checked(CONVERSIONS), original)
 

@@ -153,9 +153,11 @@ def approx_heavy_users(spark: SparkSession, source: Source, share: float = 0.002
             F.count("*").alias("sessions"),
             F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch"),
         )
-        .selectExpr(
-            "sum(sessions) AS total_sessions",
-            f"approx_top_k_combine(sketch, {tracked}) AS sketch",
+        # Combining no sketches fails, so this is a group that an empty table does not have.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.sum("sessions").alias("total_sessions"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
         )
         .selectExpr("total_sessions", f"inline(approx_top_k_estimate(sketch, {candidates}))")
         .where(f"count >= {0.75 * share} * total_sessions")

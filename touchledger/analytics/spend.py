@@ -109,7 +109,7 @@ def spend_anomalies(
     be positive and rest on at least ``min_days`` of them. Decimals keep the comparison exact.
     """
     recent = Window.partitionBy("channel_name").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
-    median = "(past[int((size(past) - 1) / 2)] + past[int(size(past) / 2)]) / 2 AS baseline"
+    median = "(get(past, (size(past) - 1) div 2) + get(past, size(past) div 2)) / 2 AS baseline"
     kind = f"""CASE WHEN cost > {factor} * baseline THEN 'spike'
                     WHEN {factor} * cost < baseline THEN 'drop' END AS kind"""
     return (

@@ -74,7 +74,7 @@ def merge_replies(scores: KeyedTable, replies: DataFrame) -> None:
 
 
 def remote_scores_upsert(
-    spark: SparkSession, source: Source, output: str | None = None, loads: int = 2
+    spark: SparkSession, source: Source, output: str | None = None, loads: int = 3
 ) -> DataFrame:
     """Keep a table of the service's scores in which a newer reply replaces a whole journey.
 

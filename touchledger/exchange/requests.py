@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from touchledger.functions.times import TIMESTAMP_FORMAT
 from touchledger.operators.constraints import incomplete_rows, is_complete, stack
 from touchledger.operators.groups import Groups
 from touchledger.operators.journeys import build_journeys
-from touchledger.operators.redistribution import phase_rules, redistribute, session_rule
+from touchledger.operators.redistribution import redistribute, session_rule
 from touchledger.operators.scoring import with_scores
 from touchledger.operators.skew import hot_keys
 from touchledger.schemas import CONVERSIONS, JOURNEYS, PHASES, REQUESTS, RULES, SESSIONS, WEIGHTS
@@ -31,17 +30,10 @@ def journey_documents(
     journeys: DataFrame, rules: DataFrame, records_per_request: int = RECORDS_PER_REQUEST
 ) -> DataFrame:
     """Numbered journeys as request documents, a long journey in several consecutive chunks."""
-    parameter = {
-        phase: {
-            "direction": rule.direction,
-            "receive_threshold": float(rule.receive_threshold),
-            "redistribution_channel_labels": rule.redistribution_channel_labels,
-        }
-        for phase, rule in phase_rules(rules).items()
-    }
+    rule = F.struct("phase", F.struct(*RULES.columns[1:]))
+    by_phase = rules.agg(F.map_from_entries(F.sort_array(F.collect_list(rule)))).scalar()
     document = F.struct(
-        F.col("chunk.record").alias("customer_journeys"),
-        F.parse_json(F.lit(json.dumps(parameter))).alias("redistribution_parameter"),
+        F.col("chunk.record").alias("customer_journeys"), by_phase.alias("redistribution_parameter")
     )
     numbered_record = F.struct("position", F.struct(*JOURNEYS.columns).alias("record"))
     chunk_no = F.expr(f"int((position - 1) div {records_per_request} + 1) AS chunk_no")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from touchledger.operators.constraints import incomplete_rows, is_complete
 from touchledger.operators.versions import earliest_versions, with_previous
+from touchledger.parallel import side_by_side
 from touchledger.schemas import (
     CONVERSION_FEED,
     CONVERSIONS,
@@ -64,8 +65,11 @@ def _merge(
     stored, feed = read_tables(spark, source, table, feed_table)
     output = output_folder(spark, output, table.name)
     target = MergedTable(spark, output, table)
-    target.start_from(stored)
-    quarantine(incomplete_rows(feed, table), output, feed_table.name)
+    side_by_side(
+        spark,
+        lambda: target.start_from(stored),
+        lambda: quarantine(incomplete_rows(feed, table), output, feed_table.name),
+    )
     target.merge(feed)
     return with_previous(target.read(), stored, table)
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.operators.constraints import stack
+from touchledger.parallel import side_by_side
 from touchledger.schemas import INPUTS, Table
-from touchledger.sources.stores import Source, open_store
+from touchledger.sources import folders
+from touchledger.sources.stores import FolderStore, Source, open_store
 from touchledger.workspace import output_folder
 
 
@@ -21,9 +25,12 @@ def source_tables_snapshot(
     ``source`` of other jobs.
     """
     store = open_store(spark, source)
-    originals = [(table, store.read_checked(table)) for table in INPUTS]
-    snapshot = open_store(spark, output_folder(spark, output, "snapshot"))
-    return stack(_manifest(table, snapshot.replace(table, rows)) for table, rows in originals)
+    originals = [store.read_checked(table) for table in INPUTS]
+    snapshot = FolderStore(spark, output_folder(spark, output, "snapshot"))
+    if isinstance(store, FolderStore) and folders.same(spark, store.folder, snapshot.folder):
+        raise ValueError("a snapshot must not replace the tables that it copies")
+    writes = [partial(snapshot.replace, table, rows) for table, rows in zip(INPUTS, originals)]
+    return stack(map(_manifest, INPUTS, side_by_side(spark, *writes)))
 
 
 def _manifest(table: Table, rows: DataFrame) -> DataFrame:

@@ -51,17 +51,18 @@ def _scale(channels: DataFrame, floor: float, ceiling: float) -> float:
     clipped budgets then over- or underspend bounds the scale, which pins further channels to a
     limit. It ends when a pass pins none (Bitran and Hax, 1981).
     """
-    low, high, scale = 0.0, math.inf, 0.0
+    low, high, scale, free_before = 0.0, math.inf, 0.0, None
     cost = F.col("cost")
     while True:
         pinned = F.when(_appeal() * low >= ceiling, ceiling).when(_appeal() * high <= floor, floor)
-        money, demand = channels.agg(
+        money, demand, free = channels.agg(
             F.sum(cost * (1 - F.coalesce(pinned, F.lit(0)))),
             F.sum(F.when(pinned.isNull(), cost * _appeal())),
+            F.count_if(pinned.isNull()),
         ).first()
-        if not demand or math.isclose(money / demand, scale, rel_tol=1e-14):
+        if free in (0, free_before):
             return scale
-        scale = money / demand
+        scale, free_before = money / demand, free
         excess = channels.agg(F.sum(cost * (_clipped(_appeal() * scale, floor, ceiling) - 1)))
         low, high = (low, min(high, scale)) if excess.first()[0] > 0 else (max(low, scale), high)
 
@@ -81,6 +82,7 @@ def channel_spend_forecast(
     start = F.date_sub(F.lit(last), horizon - 1)
     known = daily.where(F.col("date") < start)
 
+    # Seven rows at most.
     factors = (
         known.where(F.col("date") >= start - 2 * level_days)
         .groupBy("date")

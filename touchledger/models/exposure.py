@@ -59,7 +59,10 @@ def channel_conversion_effects(
 
 
 def _exposure_patterns(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Each set of ``channels`` that some user was exposed to, with its ``users`` and ``buyers``."""
+    """Each set of ``channels`` that some user was exposed to, with its ``users`` and ``buyers``.
+
+    Sessions are first reduced to one per user and channel, so no list is longer than the model.
+    """
     contacts = (
         timed_sessions(sessions)
         .groupBy("user_id", "channel_name")

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.touchledger.hotKeyRows"
 HOT_KEY_ROWS = 50_000
-BROADCAST_ROWS = 20_000
+
+# Tables this small are broadcast even in a session that has automatic broadcasts turned off.
+_TINY_BYTES = 64 * 1024
 
 # The sample is drawn so that a key at the threshold shows up this often.
 _SIGHTINGS = 100
@@ -134,5 +136,12 @@ def lookup_join(
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark stored rows for broadcast after checking that they are few; otherwise they shuffle."""
-    return F.broadcast(rows) if rows.select().offset(BROADCAST_ROWS).isEmpty() else rows
+    """Mark stored rows for broadcast if they fit ``spark.sql.autoBroadcastJoinThreshold``.
+
+    They are measured, because Spark has no usable estimate for a checkpoint or a database table.
+    Larger ones are returned as they are, to be joined by a shuffle.
+    """
+    limit = max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), _TINY_BYTES)
+    row_size = f"octet_length(string(struct(*))) + {8 * (len(rows.columns) + 1)}"
+    ((size,),) = rows.selectExpr(f"coalesce(sum({row_size}), 0)").collect()
+    return F.broadcast(rows) if size <= limit else rows

@@ -22,6 +22,7 @@ from touchledger.operators.reporting import (
     ledger_from_attribution,
     with_ratios,
 )
+from touchledger.parallel import side_by_side
 from touchledger.schemas import ATTRIBUTION, CONVERSIONS, COSTS, INPUTS, REPORT, SESSIONS, WEIGHTS
 from touchledger.sources import files
 from touchledger.sources.stores import Source, open_store
@@ -84,9 +85,10 @@ class Batch:
 
     def export_journeys(self, numbered: bool = False) -> DataFrame:
         """Write the journeys CSV and return the journeys."""
-        self.report_invalid_times()
-        # A global sort reads its input twice, first to choose the ranges.
-        journeys = checkpointed(self.journeys(numbered))
+        # Journeys are stored first because a global sort reads its input twice.
+        journeys, _ = side_by_side(
+            self.spark, lambda: checkpointed(self.journeys(numbered)), self.report_invalid_times
+        )
         files.write_journeys_csv(journeys, self.journeys_csv)
         return journeys
 

@@ -109,7 +109,7 @@ def report_daily_backfill(
     output: str | None = None,
     first: dt.date | str = dt.date.min,
     last: dt.date | str = dt.date.max,
-    days_per_step: int = 46,
+    days_per_step: int = 31,
     reopen: bool = False,
 ) -> DataFrame:
     """Fill the daily ledger from ``first`` to ``last`` and return the whole ledger.

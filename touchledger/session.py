@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Compile generated code once: iterations and stream batches run the same plans again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

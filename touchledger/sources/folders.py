@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths name one place, however they are written."""
+    located = _locate(spark, path), _locate(spark, other)
+    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).isFile()

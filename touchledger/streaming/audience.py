@@ -57,9 +57,9 @@ def stream_open_journeys(
         arrived = checkpointed(_events(batch))
         users = arrived.select("user_id")
         known = remembered.read(before=load).join(broadcast_if_small(users), "user_id", "left_semi")
-        both = known.selectExpr("*", "false AS is_new").union(arrived.selectExpr("*", "true"))
+        both = [known.selectExpr("*", "false AS is_new"), arrived.selectExpr("*", "true AS is_new")]
         events = checkpointed(
-            Groups.unordered(both, ["user_id"], "delivery_id")
+            Groups.unordered(stack(both), ["user_id"], "delivery_id")
             .add(last_order_at=overall.max("if(is_session, NULL, moment)"))
             .derive(is_open="coalesce(moment >= last_order_at, true)")
             .rows

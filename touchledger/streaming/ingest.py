@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.times import WEEK, parse_moment, seconds_between, week_start
-from touchledger.operators.constraints import missing_values
+from touchledger.operators.constraints import missing_values, stack
 from touchledger.operators.history import History, timed_orders, timed_sessions
+from touchledger.parallel import side_by_side
 from touchledger.schemas import CONVERSION_FEED, DELIVERY, FLAGS, SESSION_FEED, SESSIONS, Table
 from touchledger.streaming.runner import Pace, read_feed, read_feeds, rows_of, run_batches
 from touchledger.streaming.sinks import DatedLog
@@ -47,8 +50,9 @@ def stream_session_ingest(
     Different deliveries of one session all stay.
     """
     output = output_folder(spark, output, "session_ingest")
-    landed = DatedLog(spark, output, LANDED_SESSIONS, "event_date")
-    rejected = DatedLog(spark, f"{output}/quarantine", REJECTED_SESSIONS, "received_date")
+    landed = DatedLog(spark, output, LANDED_SESSIONS, "event_date", "received_at")
+    quarantine = f"{output}/quarantine"
+    rejected = DatedLog(spark, quarantine, REJECTED_SESSIONS, "received_date", "received_at")
     reason = F.coalesce(missing_values(SESSIONS), F.when(F.isnull("event_at"), "invalid time"))
     deliveries = (
         read_feed(spark, source, SESSION_FEED, output, pace)
@@ -57,8 +61,11 @@ def stream_session_ingest(
     )
 
     def land(batch: DataFrame, load: int) -> None:
-        landed.append_new(batch.where("reason IS NULL"))
-        rejected.append_new(batch.where("reason IS NOT NULL"))
+        side_by_side(
+            spark,
+            lambda: landed.append_new(batch.where("reason IS NULL")),
+            lambda: rejected.append_new(batch.where("reason IS NOT NULL")),
+        )
 
     run_batches(deliveries, land, output, pace)
     return landed.read().drop("event_date")
@@ -73,19 +80,22 @@ def stream_journey_join(
     kept in tables by week, and a batch meets only the weeks within its reach. Returns the links.
     """
     output = output_folder(spark, output, "journey_join")
-    sessions = DatedLog(spark, output, SEEN_SESSIONS, "week")
-    orders = DatedLog(spark, output, SEEN_ORDERS, "week")
-    links = DatedLog(spark, output, JOURNEY_LINKS, "week")
+    sessions = DatedLog(spark, output, SEEN_SESSIONS, "week", "event_at")
+    orders = DatedLog(spark, output, SEEN_ORDERS, "week", "conv_at")
+    links = DatedLog(spark, output, JOURNEY_LINKS, "week", "conv_at")
 
     def link(batch: DataFrame, load: int) -> None:
         new_sessions = _by_week(timed_sessions(rows_of(SESSION_FEED, batch)), _VISIT, "event_at")
         new_orders = _by_week(timed_orders(rows_of(CONVERSION_FEED, batch)), _ORDER, "conv_at")
-        sessions.append_new(new_sessions)
-        orders.append_new(new_orders)
-        earlier = sessions.read(new_orders.selectExpr("explode(array(week - 7, week))"))
-        later = orders.read(new_sessions.selectExpr("explode(array(week, week + 7))"))
-        found = _links(earlier, new_orders).unionByName(_links(new_sessions, later))
-        links.append_new(checkpointed(found))
+        session_weeks, order_weeks = side_by_side(
+            spark, lambda: sessions.append_new(new_sessions), lambda: orders.append_new(new_orders)
+        )
+        found = side_by_side(
+            spark,
+            lambda: _links(sessions.read(_and_shifted(order_weeks, -7)), new_orders),
+            lambda: _links(new_sessions, orders.read(_and_shifted(session_weeks, 7))),
+        )
+        links.append_new(checkpointed(stack(found)))
 
     feeds = read_feeds(spark, source, [SESSION_FEED, CONVERSION_FEED], output, pace)
     run_batches(feeds, link, output, pace)
@@ -93,7 +103,12 @@ def stream_journey_join(
 
 
 def _by_week(rows: DataFrame, columns: dict[str, str], moment: str) -> DataFrame:
-    return rows.select(*columns, week_start(F.to_date(moment)).alias("week")).dropna().distinct()
+    return rows.select(*columns, week_start(F.to_date(moment)).alias("week")).dropna()
+
+
+def _and_shifted(dates: list[dt.date], days: int) -> set[dt.date]:
+    shifted = (min(max(date.toordinal() + days, 1), dt.date.max.toordinal()) for date in dates)
+    return {*dates, *map(dt.date.fromordinal, shifted)}
 
 
 def _links(sessions: DataFrame, orders: DataFrame) -> DataFrame:

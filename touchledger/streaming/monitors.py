@@ -48,6 +48,18 @@ def _with_instant(stream: DataFrame, clock: str, forget_after: str | None) -> Da
     return stream.withWatermark("instant", forget_after) if forget_after else stream
 
 
+def _mirror(aggregates: DataFrame, table: KeyedTable, output: str, pace: Pace) -> DataFrame:
+    """Run the stream, writing the windows that each batch updated to ``table``."""
+
+    def store(updated: DataFrame, load: int) -> None:
+        # Computing a batch is what commits its state, even when a repeated load is not written.
+        updated.count()
+        table.upsert(updated, load)
+
+    run_batches(aggregates, store, output, pace)
+    return table.read()
+
+
 def stream_hourly_traffic(
     spark: SparkSession,
     source: str,
@@ -76,9 +88,7 @@ def stream_hourly_traffic(
         )
         .withColumn("hour_start", F.expr(_WINDOW_START))
     )
-    table = KeyedTable(spark, output, HOURLY_TRAFFIC)
-    run_batches(counts, table.upsert, output, pace)
-    return table.read()
+    return _mirror(counts, KeyedTable(spark, output, HOURLY_TRAFFIC), output, pace)
 
 
 def stream_reply_monitor(
@@ -116,6 +126,4 @@ def stream_reply_monitor(
         )
         .withColumn("window_start", F.expr(_WINDOW_START))
     )
-    table = KeyedTable(spark, output, REPLY_WINDOWS)
-    run_batches(windows, table.upsert, output, pace)
-    return table.read()
+    return _mirror(windows, KeyedTable(spark, output, REPLY_WINDOWS), output, pace)

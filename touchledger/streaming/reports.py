@@ -15,6 +15,7 @@ from touchledger.operators.constraints import incomplete_rows, stack
 from touchledger.operators.reporting import costed_sessions, with_ratios
 from touchledger.operators.rescoring import orders_to_rescore, rescore
 from touchledger.operators.skew import broadcast_if_small
+from touchledger.parallel import side_by_side
 from touchledger.schemas import (
     ATTRIBUTION,
     CONVERSION_FEED,
@@ -22,7 +23,6 @@ from touchledger.schemas import (
     COST_FEED,
     COSTS,
     FEEDS,
-    INPUTS,
     MONEY_TOTAL,
     REPORT,
     SESSION_FEED,
@@ -64,10 +64,11 @@ def stream_channel_spend(
     spend = KeyedTable(spark, output, CHANNEL_SPEND)
 
     def update(batch: DataFrame, load: int) -> None:
-        changed = [
-            sessions.merge(rows_of(SESSION_FEED, batch), load),
-            costs.merge(rows_of(COST_FEED, batch), load),
-        ]
+        changed = side_by_side(
+            spark,
+            lambda: sessions.merge(rows_of(SESSION_FEED, batch), load),
+            lambda: costs.merge(rows_of(COST_FEED, batch), load),
+        )
         add_to_totals(spend, _spend_changes(sessions, costs, changed, load), load)
 
     feeds = read_feeds(spark, source, [SESSION_FEED, COST_FEED], output, pace)
@@ -105,41 +106,73 @@ def stream_channel_report(
     orders that the batch affects were scored again. Rows lacking a required value go to quarantine.
     """
     output = output_folder(spark, output, "channel_report")
-    sessions, costs, conversions = inputs = [MergedTable(spark, output, table) for table in INPUTS]
-    attribution = KeyedTable(spark, output, LIVE_ATTRIBUTION)
-    report = KeyedTable(spark, output, LIVE_REPORT)
-    weights = read_table(spark, source, WEIGHTS)
-
-    if not report.exists():
-        for merged in inputs:
-            merged.start_from(read_table(spark, source, merged.table))
-        attribution.overwrite(_credit(credited_touches(read_scored_history(spark, source))), load=0)
-        opening = stack([_spend(read_spend(spark, source)), attribution.read()])
-        add_to_totals(report, opening, load=0)
+    live = _LiveReport(spark, source, output)
+    if not live.report.exists():
+        live.start()
+    feeds = read_feeds(spark, source, [feed for feed, _ in FEEDS], output, pace)
+    run_batches(feeds, live.update, output, pace)
+    return with_ratios(REPORT.conform(live.report.read()))
+
+
+class _LiveReport:
+    """The continuous report's tables. Load 0 is the stored state; ``report`` is written last."""
+
+    def __init__(self, spark: SparkSession, source: str, output: str):
+        self.spark, self.source, self.output = spark, source, output
+        self.sessions = MergedTable(spark, output, SESSIONS)
+        self.costs = MergedTable(spark, output, COSTS)
+        self.conversions = MergedTable(spark, output, CONVERSIONS)
+        self.attribution = KeyedTable(spark, output, LIVE_ATTRIBUTION)
+        self.report = KeyedTable(spark, output, LIVE_REPORT)
+
+    def start(self) -> None:
+        def copy_inputs() -> None:
+            for merged in (self.sessions, self.costs, self.conversions):
+                merged.start_from(read_table(self.spark, self.source, merged.table))
+
+        def attribute() -> None:
+            touches = credited_touches(read_scored_history(self.spark, self.source))
+            self.attribution.overwrite(_credit(touches), load=0)
+
+        side_by_side(self.spark, copy_inputs, attribute)
+        spend = _spend(read_spend(self.spark, self.source))
+        add_to_totals(self.report, stack([spend, self.attribution.read()]), load=0)
+
+    def update(self, batch: DataFrame, load: int) -> None:
+        sessions, costs, orders, _ = side_by_side(
+            self.spark,
+            lambda: self.sessions.merge(rows_of(SESSION_FEED, batch), load),
+            lambda: self.costs.merge(rows_of(COST_FEED, batch), load),
+            lambda: self.conversions.merge(rows_of(CONVERSION_FEED, batch), load),
+            lambda: self._set_aside(batch, load),
+        )
+        changed = [sessions, costs]
+        changes = side_by_side(
+            self.spark,
+            lambda: self._reattribute(sessions, orders, load),
+            lambda: checkpointed(_spend_changes(self.sessions, self.costs, changed, load)),
+        )
+        add_to_totals(self.report, stack(changes), load)
 
-    def update(batch: DataFrame, load: int) -> None:
-        rejected = [incomplete_rows(batch.where(f"feed = '{f.name}'"), table) for f, table in FEEDS]
-        quarantine(stack(rejected), output, f"deliveries/load={load}")
-        new_sessions = sessions.merge(rows_of(SESSION_FEED, batch), load)
-        new_costs = costs.merge(rows_of(COST_FEED, batch), load)
-        new_orders = conversions.merge(rows_of(CONVERSION_FEED, batch), load)
+    def _set_aside(self, batch: DataFrame, load: int) -> None:
+        rejected = stack(
+            incomplete_rows(batch.where(F.col("feed") == feed.name), table) for feed, table in FEEDS
+        )
+        quarantine(rejected, self.output, f"deliveries/load={load}")
 
+    def _reattribute(self, new_sessions: DataFrame, new_orders: DataFrame, load: int) -> DataFrame:
+        """Replace the credit of the affected orders, and return the difference that it makes."""
         moved = stack([new_sessions, new_sessions.select("previous.*")])
-        orders = orders_to_rescore(conversions.read(), new_orders, moved)
-        credit = checkpointed(_credit(rescore(sessions.read(), orders, weights)))
-        attribution.replace(orders, credit, load)
-
+        orders = orders_to_rescore(self.conversions.read(), new_orders, moved)
+        weights = read_table(self.spark, self.source, WEIGHTS)
+        credit = checkpointed(_credit(rescore(self.sessions.read(), orders, weights)))
+        self.attribution.replace(orders, credit, load)
         withdrawn = (
-            attribution.read(before=load)
+            self.attribution.read(before=load)
             .join(broadcast_if_small(orders.select("conv_id")), "conv_id", "left_semi")
             .selectExpr(*_GROUP, "-ihc AS ihc", "-ihc_revenue AS ihc_revenue")
         )
-        spend = _spend_changes(sessions, costs, [new_sessions, new_costs], load)
-        add_to_totals(report, stack([spend, withdrawn, credit]), load)
-
-    feeds = read_feeds(spark, source, [feed for feed, _ in FEEDS], output, pace)
-    run_batches(feeds, update, output, pace)
-    return with_ratios(REPORT.conform(report.read()))
+        return stack([withdrawn, credit])
 
 
 def _credit(touches: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,35 +14,45 @@ from touchledger.sources.keyed_table import KeyedTable
 
 
 class DatedLog:
-    """An append-only Parquet table that holds each key once, partitioned by a date column.
+    """An append-only Parquet table that holds each key once, partitioned by its ``date`` column.
 
     The table itself is the memory of what has been seen, so the stream keeps no state that grows.
-    Rows with the same key must have the same date: a batch then reads only its own dates.
+    Rows with the same key must agree on ``date`` and on the timestamp column ``clock``. A batch is
+    then compared only with its own dates, and there only with files in its own stretch of time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table, date: str):
+    def __init__(self, spark: SparkSession, folder: str, table: Table, date: str, clock: str):
         self.spark = spark
         self.path = f"{folder}/{table.name}"
         self.table = table
         self.date = date
+        self.clock = clock
 
-    def read(self, dates: DataFrame | None = None) -> DataFrame:
-        """The whole table, or only the dates that occur in the one column of ``dates``."""
+    def read(self, dates: Collection[dt.date] | None = None) -> DataFrame:
+        """The whole table, or only some dates."""
         paths = folders.matching(self.spark, f"{self.path}/{self.date}=*")
-        if paths and dates is not None:
-            wanted = {str(date) for (date,) in dates.distinct().collect()}
+        if dates is not None:
+            wanted = set(map(str, dates))
             paths = [path for path in paths if path.rpartition("=")[2] in wanted]
         if not paths:
             return self.table.empty(self.spark)
         return self.spark.read.schema(self.table.ddl).option("basePath", self.path).parquet(*paths)
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not there yet."""
-        key = list(self.table.key)
-        known = self.read(rows.select(self.date))
-        new = self.table.conform(rows).dropDuplicates(key).join(known, key, "left_anti")
-        # Rebalancing gives each date few files, yet splits a date that holds most of the batch.
-        new.hint("rebalance", self.date).write.parquet(self.path, "append", partitionBy=self.date)
+    def append_new(self, rows: DataFrame) -> list[dt.date]:
+        """Append the rows whose key is not there yet, and return the dates of all ``rows``."""
+        ((dates, start, end),) = rows.selectExpr(
+            f"collect_set(date({self.date}))",
+            f"string(min({self.clock}))",
+            f"string(max({self.clock}))",
+        ).collect()
+        if dates:
+            key = list(self.table.key)
+            known = self.read(dates).where(F.col(self.clock).between(start, end))
+            new = self.table.conform(rows).dropDuplicates(key).join(known, key, "left_anti")
+            # Rebalancing gives each date few files, yet splits a date that holds most of the batch.
+            writer = new.hint("rebalance", self.date).write
+            writer.parquet(self.path, mode="append", partitionBy=self.date)
+        return dates
 
 
 def add_to_totals(totals: KeyedTable, changes: DataFrame, load: int) -> None:
