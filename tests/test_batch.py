@@ -115,6 +115,18 @@ def test_journeys_export_is_ordered_and_verbatim(spark, tmp_path, awkward_shop):
     assert [tuple(row[:4]) for row in rows] == in_order
 
 
+@pytest.mark.parametrize(
+    "profile, credits",
+    [("as_coded", {"s2": 1 / 3, "s3": 8 / 3}), ("corrected", {"s1": 0.75, "s2": 0.25})],
+)
+def test_run_can_redistribute_credit(spark, tmp_path, profile, credits):
+    rules = [("holder", "earlier_sessions_only", 0, ["Mail"])]
+    source = write_tables(tmp_path, **SHOP, redistribution_rules=rules)
+    run_attribution(spark, source, str(tmp_path), profile, redistribute=True)
+    stored = FolderStore(spark, str(tmp_path)).read(ATTRIBUTION)
+    assert_same_rows(stored.where("conv_id = 'c1'").drop("conv_id"), credits.items())
+
+
 def test_without_orders_the_report_has_only_cost(spark, tmp_path):
     source = write_tables(tmp_path, **SHOP | {"conversions": []})
     report = plans.attribution_run_corrected(spark, source, str(tmp_path / "out"))

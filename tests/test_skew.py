@@ -58,7 +58,9 @@ def test_a_key_is_hot_if_its_join_output_is_large(spark):
 
 def test_the_number_of_hot_keys_is_bounded(spark, small_keys_are_hot):
     rows = spark.range(20_000).selectExpr("id div 20 AS key")
-    assert len(hot_keys(rows, "key").pieces) == most_pieces(spark)
+    assert not hot_keys(rows, "key")
+    for hot in hot_keys_by_side([rows, rows], ["key"]):
+        assert len(hot.pieces) == most_pieces(spark)
 
 
 def test_windows_spread_a_hot_group(spark, fixed_partitions):

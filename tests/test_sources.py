@@ -94,6 +94,7 @@ def test_any_csv_is_read_with_inferred_types(spark, tmp_path):
     assert rows.collect() == [('a "b", c\\', 2, 0.5)]
 
 
+# Both files are made up, and faulty on purpose.
 @pytest.mark.parametrize(
     "text",
     [

@@ -11,7 +11,7 @@ from touchledger.operators.attribution import credited_sessions
 from touchledger.operators.constraints import stack
 from touchledger.operators.groups import before
 from touchledger.operators.reporting import MEASURES, with_ratios
-from touchledger.operators.skew import broadcast_if_small
+from touchledger.operators.skew import broadcast_or_salt
 from touchledger.sources.inputs import read_ledger, read_scored_history, read_spend
 from touchledger.sources.stores import Source
 from touchledger.workspace import checkpointed
@@ -122,7 +122,7 @@ def roas_confidence_intervals(spark: SparkSession, source: Source) -> DataFrame:
     )
     margin = f"{Z_95} * sqrt(sum(pow(revenue - roas * cost, 2))) / spend AS margin"
     return (
-        users.join(broadcast_if_small(channels), "channel_name")
+        broadcast_or_salt(users, channels, "channel_name", "user_id", "inner")
         .groupBy("channel_name", "spend", "roas")
         .agg(F.count("*").alias("users"), F.expr(margin))
         .selectExpr(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.operators.attribution import share_of_journey, with_journey_totals
+from touchledger.operators.attribution import credited_touches
 from touchledger.operators.constraints import stack
 from touchledger.operators.redistribution import (
     ANY,
@@ -15,7 +15,7 @@ from touchledger.operators.redistribution import (
     with_rules,
 )
 from touchledger.operators.reporting import daily_report
-from touchledger.schemas import PHASES, RULES, Table
+from touchledger.schemas import RULES, Table
 from touchledger.sources.inputs import read_scored_history, read_spend, read_table
 from touchledger.sources.stores import Source
 
@@ -40,7 +40,7 @@ def _transfers(spark: SparkSession, source: Source, direction: str) -> DataFrame
         return TRANSFERS.empty(spark)
     journeys = with_rules(read_scored_history(spark, source).ordered_journeys(), rules)
     phases = ", ".join(f"'{phase}', double({phase}), {phase}_after" for phase in rules)
-    return redistribute(journeys, list(rules)).rows.selectExpr(
+    return redistribute(journeys, rules).rows.selectExpr(
         "conv_id",
         "session_id",
         f"stack({len(rules)}, {phases}) AS (phase, credit_before, credit_after)",
@@ -63,16 +63,8 @@ def redistribute_later(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def channel_report_redistributed(spark: SparkSession, source: Source) -> DataFrame:
-    """The corrected daily channel report, with all rules applied before orders are shared out.
-
-    Redistribution keeps a journey's total, so shares are taken of the exact total before it.
-    """
+    """The corrected daily channel report, with all rules applied before orders are shared out."""
     rules = phase_rules(read_table(spark, source, RULES))
-    journeys = with_rules(read_scored_history(spark, source).ordered_journeys(), rules)
-    credits = " + ".join(f"{phase}_after" if phase in rules else phase for phase in PHASES)
-    touches = (
-        redistribute(with_journey_totals(journeys), list(rules))
-        .derive(ihc=share_of_journey(f"coalesce({credits}, 0)"))
-        .rows.selectExpr("channel_name", "event_date", "ihc", "ihc * revenue AS ihc_revenue")
-    )
-    return daily_report(stack([read_spend(spark, source), touches]))
+    touches = credited_touches(read_scored_history(spark, source), rules)
+    credit = touches.select("channel_name", "event_date", "ihc", "ihc_revenue")
+    return daily_report(stack([read_spend(spark, source), credit]))

@@ -10,7 +10,7 @@ from touchledger.operators.attribution import with_shares
 from touchledger.operators.constraints import stack
 from touchledger.operators.groups import Groups, overall
 from touchledger.operators.scoring import with_scores
-from touchledger.operators.skew import broadcast_if_small, hot_keys
+from touchledger.operators.skew import having_key_in, hot_keys
 from touchledger.schemas import ATTRIBUTION, REPLIES, REQUESTS, WEIGHTS, Table
 from touchledger.sources.documents import (
     reply_items,
@@ -55,10 +55,8 @@ def merge_replies(scores: KeyedTable, replies: DataFrame) -> None:
         .agg(F.max(F.struct(stamp, "position", "ihc")).alias("latest"))
         .select("conv_id", "session_id", "latest.stamp", "latest.ihc")
     )
-    named = broadcast_if_small(items.select("conv_id"))
     stored = (
-        scores.read()
-        .join(named, "conv_id", "left_semi")
+        having_key_in(scores.read(), items, "conv_id", "session_id")
         .groupBy("conv_id")
         .agg(F.max(stamp).alias("stored_stamp"))
     )

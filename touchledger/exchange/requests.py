@@ -11,7 +11,7 @@ from touchledger.functions.times import TIMESTAMP_FORMAT
 from touchledger.operators.constraints import incomplete_rows, is_complete, stack
 from touchledger.operators.groups import Groups
 from touchledger.operators.journeys import build_journeys
-from touchledger.operators.redistribution import redistribute, session_rule
+from touchledger.operators.redistribution import credit_after, redistribute, session_rule
 from touchledger.operators.scoring import with_scores
 from touchledger.operators.skew import hot_keys
 from touchledger.schemas import CONVERSIONS, JOURNEYS, PHASES, REQUESTS, RULES, SESSIONS, WEIGHTS
@@ -119,7 +119,7 @@ def supplied_journeys_scoring(
         ["timestamp", "session_id"],
         hot_keys(records, *journey),
     )
-    mean = f"({' + '.join(f'{phase}_after' for phase in PHASES)}) / {len(PHASES)}"
+    mean = f"{credit_after(PHASES)} / {len(PHASES)}"
     return redistribute(journeys).rows.selectExpr(*journey, "session_id", f"{mean} AS ihc")
 
 

@@ -14,8 +14,8 @@ HOUR = 3_600
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = "[0-2][0-9]:[0-5][0-9]:[0-5][0-9]"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME = r"\d\d:\d\d:\d\d"
 
 
 def _cast_if_shaped(text: Column | str, shape: str, kind: str) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.operators.components import connected_components
-from touchledger.operators.constraints import stack
 from touchledger.operators.groups import Groups, overall
 from touchledger.operators.reporting import corrected_ledger, daily_report, with_ratios
 from touchledger.operators.skew import lookup_join
@@ -19,8 +18,9 @@ from touchledger.sources.stores import Source
 
 def _sightings(spark: SparkSession, source: Source) -> DataFrame:
     """Every session id with each user id that it was stored or delivered under."""
-    tables = read_tables(spark, source, SESSIONS, SESSION_FEED)
-    return stack(rows.select("session_id", "user_id") for rows in tables).dropna()
+    sessions, feed = read_tables(spark, source, SESSIONS, SESSION_FEED)
+    ids = ["session_id", "user_id"]
+    return sessions.select(*ids).union(feed.select(*ids).dropna().distinct())
 
 
 def _aliases(sightings: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +27,6 @@ def media_mix_model(
     Pressure is the channel's spend so far, shrunk by ``carryover`` for each day that has passed.
     Coefficients are fitted by least squares and cannot be negative. ``contribution`` is the revenue
     that the fit gives the channel over all days.
-
-    Spark reduces the tables to one spend series per channel. The fit holds only the series in use,
-    which never outnumber the days. Each step has Spark find the channels that would best reduce the
-    remaining error and refits with those added, until no channel can improve it.
     """
     daily = checkpointed(read_daily_spend(spark, source).withColumn("day", F.unix_date("date")))
     days, revenue = _daily_revenue(daily, read_table(spark, source, CONVERSIONS))
@@ -39,25 +37,9 @@ def media_mix_model(
     )
 
     baseline = revenue.mean() if len(days) else 0.0
-    target = revenue - baseline
-    names, pressures, coefficients = [], np.zeros((len(days), 0)), np.zeros(0)
-    residual, error = target, np.inf
-    while error - (error := residual @ residual) > _TOLERANCE * (target @ target) and error:
-        pull = _carried(-days[::-1], residual[::-1], carryover)[::-1]
-        added = _most_promising(channels, names, days, pull, channels_per_step)
-        if not added:
-            break
-        names += added
-        pressures = np.column_stack(
-            [pressures, *[_carried(days, spend, carryover) for spend in added.values()]]
-        )
-        centered = pressures - pressures.mean(axis=0)
-        coefficients = nonnegative_least_squares(centered, target)
-        residual = target - centered @ coefficients
-        used = coefficients > 0
-        names = [name for name, is_used in zip(names, used) if is_used]
-        pressures, coefficients = pressures[:, used], coefficients[used]
-
+    names, pressures, coefficients = _fit(
+        channels, days, revenue - baseline, carryover, channels_per_step
+    )
     contributions = coefficients * pressures.sum(axis=0)
     fit = pa.table(
         {
@@ -85,6 +67,33 @@ def _daily_revenue(daily: DataFrame, conversions: DataFrame) -> tuple[np.ndarray
     return np.array([row.day for row in rows]), np.array([row.revenue for row in rows])
 
 
+def _fit(
+    channels: DataFrame, days: np.ndarray, target: np.ndarray, carryover: float, step: int
+) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The channels that get a positive coefficient, their daily pressures and those coefficients.
+
+    Only the spend series in use are held here, and they never outnumber the days. Each step has
+    Spark find the channels that would best reduce the remaining error, and refits with those added,
+    until no channel improves the fit.
+    """
+    names, pressures, coefficients = [], np.zeros((len(days), 0)), np.zeros(0)
+    residual, improvement = target, np.inf
+    while residual.any() and improvement > _TOLERANCE * (target @ target):
+        pull = _carried(-days[::-1], residual[::-1], carryover)[::-1]
+        added = _most_promising(channels, names, days, pull, step)
+        carried = [_carried(days, spend, carryover) for spend in added.values()]
+        pressures = np.column_stack([pressures, *carried])
+        centered = pressures - pressures.mean(axis=0)
+        coefficients = nonnegative_least_squares(centered, target)
+
+        remaining = target - centered @ coefficients
+        residual, improvement = remaining, residual @ residual - remaining @ remaining
+        used = coefficients > 0
+        names = list(compress([*names, *added], used))
+        pressures, coefficients = pressures[:, used], coefficients[used]
+    return names, pressures, coefficients
+
+
 def _carried(days: np.ndarray, amounts: np.ndarray, carryover: float) -> np.ndarray:
     """Each day's amount plus what is left of those before it."""
     carried = amounts.astype(float)

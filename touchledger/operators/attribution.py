@@ -7,49 +7,66 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from touchledger.operators.groups import Groups, after, before, overall
 from touchledger.operators.history import History, Profile
+from touchledger.operators.redistribution import credit_after, redistribute, with_rules
 from touchledger.operators.scoring import MEAN_CREDIT, with_scores
 from touchledger.operators.skew import hot_keys
-from touchledger.schemas import ATTRIBUTION
+from touchledger.schemas import ATTRIBUTION, PHASES
 
 # What an order hands out, as SQL over its row, by the name of the column that receives it.
 ORDER_VALUES = {"ihc": "1", "ihc_revenue": "revenue"}
 
 
-def with_journey_totals(journeys: Groups) -> Groups:
-    return journeys.add(journey_score=overall.sum("score"), journey_sessions=overall.count())
-
-
 def share_of_journey(score: str = "score") -> str:
     """SQL for a session's share, given ``journey_score`` and ``journey_sessions``."""
     return f"if(journey_score = 0, 1 / journey_sessions, double({score}) / double(journey_score))"
 
 
-def with_shares(journeys: Groups) -> DataFrame:
-    """Add ``ihc`` to scored sessions grouped by journey; it sums to 1 in each."""
-    return with_journey_totals(journeys).derive(ihc=share_of_journey()).rows
+def with_shares(journeys: Groups, rules: dict[str, Row] | None = None) -> DataFrame:
+    """Add ``ihc`` to scored sessions grouped by journey; it sums to 1 in each.
+
+    With ``rules``, the journeys must be ordered, and credit is redistributed first. That keeps each
+    journey's total, so shares are still taken of the exact total before it.
+    """
+    journeys = journeys.add(journey_score=overall.sum("score"), journey_sessions=overall.count())
+    if not rules:
+        return journeys.derive(ihc=share_of_journey()).rows
+    moved = redistribute(with_rules(journeys, rules), rules)
+    return moved.derive(ihc=share_of_journey(f"coalesce({credit_after(rules)}, 0)")).rows
 
 
-def credited_touches(history: History) -> DataFrame:
+def credited_touches(history: History, rules: dict[str, Row] | None = None) -> DataFrame:
     """The touches of a weighted history with their ``ihc`` and ``ihc_revenue``."""
-    return with_shares(history.journeys()).selectExpr("*", "ihc * revenue AS ihc_revenue")
+    journeys = history.ordered_journeys() if rules else history.journeys()
+    return with_shares(journeys, rules).selectExpr("*", "ihc * revenue AS ihc_revenue")
 
 
-def score_journeys(journeys: DataFrame, weights: DataFrame, profile: Profile) -> DataFrame:
-    """The attribution table for exported journeys.
+def score_journeys(
+    journeys: DataFrame, weights: DataFrame, profile: Profile, rules: dict[str, Row] | None = None
+) -> DataFrame:
+    """The attribution table for exported journeys, after redistribution if there are ``rules``.
 
     As coded, ``ihc`` is the mean of a session's phase credits: it can exceed 1 and is null for a
     channel without weights. Corrected, it is the session's share of the journey.
     """
-    journeys = journeys.withColumnRenamed("conversion_id", "conv_id")
-    scored = with_scores(journeys, weights, "channel_label")
-    if profile is Profile.AS_CODED:
+    names = {"conversion_id": "conv_id", "channel_label": "channel_name"}
+    journeys = journeys.withColumnsRenamed(names)
+    scored = with_scores(journeys, weights)
+    if profile is Profile.AS_CODED and not rules:
         return scored.selectExpr("conv_id", "session_id", f"{MEAN_CREDIT} AS ihc")
-    grouped = Groups.unordered(scored, ["conv_id"], "session_id", hot_keys(journeys, "conv_id"))
-    return with_shares(grouped).select(*ATTRIBUTION.columns)
+
+    hot = hot_keys(journeys, "conv_id")
+    if rules:
+        grouped = Groups.ordered(scored, ["conv_id"], ["timestamp", "session_id"], hot)
+    else:
+        grouped = Groups.unordered(scored, ["conv_id"], "session_id", hot)
+    if profile is Profile.CORRECTED:
+        return with_shares(grouped, rules).select(*ATTRIBUTION.columns)
+    moved = redistribute(with_rules(grouped, rules), rules).rows
+    return moved.selectExpr("conv_id", "session_id", f"{credit_after(rules)} / {len(PHASES)} ihc")
 
 
 def payout_rates(values: Mapping[str, str]) -> dict[str, str]:

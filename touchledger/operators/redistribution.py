@@ -9,7 +9,7 @@ Sessions with null credit take no part.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -57,7 +57,12 @@ def with_rules(journeys: Groups, rules: dict[str, Row]) -> Groups:
     return journeys.derive(**columns)
 
 
-def redistribute(journeys: Groups, phases: Sequence[str] = PHASES) -> Groups:
+def credit_after(phases: Collection[str]) -> str:
+    """SQL for a session's three phase credits together, once ``phases`` are redistributed."""
+    return f"({' + '.join(f'{phase}_after' if phase in phases else phase for phase in PHASES)})"
+
+
+def redistribute(journeys: Groups, phases: Collection[str] = PHASES) -> Groups:
     """Add ``<phase>_after`` to ordered journeys that have ``<phase>`` and ``<phase>_rule``.
 
     One pass counts each donor's receivers and a second sums the portions that reach each receiver,

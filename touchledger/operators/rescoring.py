@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchledger.operators.attribution import credited_touches
 from touchledger.operators.history import History, timed_orders, timed_sessions
-from touchledger.operators.skew import broadcast_if_small, lookup_join
+from touchledger.operators.skew import having_key_in, lookup_join
 from touchledger.schemas import CONVERSIONS
 from touchledger.workspace import checkpointed
 
@@ -33,6 +33,5 @@ def rescore(sessions: DataFrame, orders: DataFrame, weights: DataFrame) -> DataF
 
     If they are few, their users are broadcast and other users' sessions are never shuffled.
     """
-    buyers = broadcast_if_small(orders.select("user_id"))
-    theirs = sessions.join(buyers, "user_id", "left_semi")
+    theirs = having_key_in(sessions, orders, "user_id", "session_id")
     return credited_touches(History.of(theirs, orders).with_weights(weights))

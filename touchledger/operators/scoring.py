@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.operators.skew import broadcast_if_small
+from touchledger.operators.skew import broadcast_or_salt
 from touchledger.schemas import PHASE_FLAGS, PHASES
 
 # The mean of the three phase credits; null for a channel without weights.
@@ -14,8 +14,8 @@ MEAN_CREDIT = f"cast({' + '.join(PHASES)} AS double) / {len(PHASES)}"
 
 def join_weights(rows: DataFrame, weights: DataFrame, channel: str = "channel_name") -> DataFrame:
     """Add the three weights of each row's channel; null for a channel that has none."""
-    weights = broadcast_if_small(weights.withColumnRenamed("channel", channel))
-    return rows.join(weights, channel, "left")
+    weights = weights.withColumnRenamed("channel", channel)
+    return broadcast_or_salt(rows, weights, channel, "session_id")
 
 
 def with_phase_credits(weighted: DataFrame) -> DataFrame:

@@ -20,9 +20,10 @@ HOT_KEY_ROWS = 50_000
 # Tables this small are broadcast even in a session that has automatic broadcasts turned off.
 _TINY_BYTES = 64 * 1024
 
-# The sample is drawn so that a key at the threshold shows up this often.
-_SIGHTINGS = 100
-_SIGHTINGS_PER_PIECE = 10
+# How often a key of just the threshold's size shows up in the sample, and how finely it is cut.
+_SIGHTINGS_AT_THRESHOLD = 100
+_PIECES_AT_THRESHOLD = 10
+_PIECES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -65,54 +66,61 @@ class HotKeys:
 
 def most_pieces(spark: SparkSession) -> int:
     """Enough pieces to fill all shuffle partitions evenly; more would not help."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
-    """The keys that hold about ``spark.touchledger.hotKeyRows`` rows or more."""
+    """The hot keys of one table."""
     return hot_keys_by_side([rows], columns)[0]
 
 
 def hot_keys_by_side(sides: Sequence[DataFrame], columns: Sequence[str]) -> list[HotKeys]:
     """The hot keys on each side of a join, from one job over a sample of the key columns.
 
-    A key is judged by the product of its counts, since that is what the join emits. Only the
-    largest keys are fetched, several per shuffle partition: any other key holds less than a
-    partition's fair share and is joined as usual.
+    A key is hot if it has about ``spark.touchledger.hotKeyRows`` rows or more and would weigh on
+    its shuffle partition. It is judged by the product of its counts, since that is what the join
+    emits. At most ``most_pieces`` keys are fetched; any other holds less than a partition's fair
+    share and is processed as usual.
     """
     spark = sides[0].sparkSession
     threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    rate = min(1.0, _SIGHTINGS / threshold)
-    piece = threshold * rate * _SIGHTINGS_PER_PIECE / _SIGHTINGS
     limit = most_pieces(spark)
-
+    sizes = _largest_keys(sides, columns, threshold, limit)
+    harmless = sum(sizes.pop(None, ())) / (_PIECES_PER_PARTITION * limit)
+
+    hot = [HotKeys(tuple(columns), {}) for _ in sides]
+    for key, counts in sizes.items():
+        output = math.prod(max(count, 1) for count in counts)
+        for side, count in zip(hot, counts):
+            pieces = min(limit, output / harmless, _PIECES_AT_THRESHOLD * count / threshold)
+            if pieces > 1:
+                side.pieces[key] = math.ceil(pieces)
+    return hot
+
+
+def _largest_keys(
+    sides: Sequence[DataFrame], columns: Sequence[str], threshold: int, limit: int
+) -> dict[int | None, list[float]]:
+    """Estimated rows on each side for the largest keys by hash, and under None for all keys."""
+    rate = min(1.0, _SIGHTINGS_AT_THRESHOLD / threshold)
     key = f"xxhash64({', '.join(columns)}) AS key"
     samples = [
         rows.select(*columns).sample(rate, seed=0).selectExpr(key, f"{side} AS side")
         for side, rows in enumerate(sides)
     ]
-    counts = [f"seen_{side}" for side in range(len(sides))]
-    found = (
+    counts = [f"count_if(side = {side})" for side in range(len(sides))]
+    largest = (
         reduce(DataFrame.union, samples)
-        .groupBy("key")
-        .agg(*[F.expr(f"count_if(side = {side}) AS {count}") for side, count in enumerate(counts)])
-        .withColumn("size", F.expr(" * ".join(f"greatest({count}, 1D)" for count in counts)))
+        .rollup("key")
+        .agg(
+            F.expr(f"array({', '.join(counts)})").alias("sightings"),
+            F.expr(" * ".join(f"greatest({count}, 1D)" for count in counts)).alias("size"),
+        )
         .where(f"size >= {threshold * rate}")
-        .orderBy(F.desc("size"))
-        .limit(limit)
-        .collect()
+        .orderBy(F.desc("size"), "key")
+        .limit(limit + 1)
     )
-    return [
-        HotKeys(
-            tuple(columns),
-            {
-                row.key: min(limit, math.ceil(row[count] / piece))
-                for row in found
-                if row[count] > piece
-            },
-        )
-        for count in counts
-    ]
+    return {row.key: [seen / rate for seen in row.sightings] for row in largest.collect()}
 
 
 def lookup_join(
@@ -135,13 +143,30 @@ def lookup_join(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark stored rows for broadcast if they fit ``spark.sql.autoBroadcastJoinThreshold``.
+def is_small(rows: DataFrame) -> bool:
+    """Whether stored rows fit ``spark.sql.autoBroadcastJoinThreshold``.
 
     They are measured, because Spark has no usable estimate for a checkpoint or a database table.
-    Larger ones are returned as they are, to be joined by a shuffle.
     """
-    limit = max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), _TINY_BYTES)
     row_size = f"octet_length(string(struct(*))) + {8 * (len(rows.columns) + 1)}"
     ((size,),) = rows.selectExpr(f"coalesce(sum({row_size}), 0)").collect()
-    return F.broadcast(rows) if size <= limit else rows
+    return size <= max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), _TINY_BYTES)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark stored rows for broadcast if they are small; otherwise they are joined by a shuffle."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def broadcast_or_salt(
+    rows: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "left"
+) -> DataFrame:
+    """A ``lookup_join`` to a stored table that leaves ``rows`` unshuffled if it is small."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return lookup_join(rows, lookup.distinct(), key, row_id, how)
+
+
+def having_key_in(rows: DataFrame, keys: DataFrame, key: str, row_id: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in the stored table ``keys``."""
+    return broadcast_or_salt(rows, keys.select(key), key, row_id, "left_semi")

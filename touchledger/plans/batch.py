@@ -8,6 +8,7 @@ simply started again. ``Profile`` describes the two rule sets.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from touchledger.operators.attribution import score_journeys
 from touchledger.operators.constraints import enforce_constraints, time_texts
 from touchledger.operators.history import Profile
 from touchledger.operators.journeys import build_journeys
+from touchledger.operators.redistribution import phase_rules
 from touchledger.operators.reporting import (
     coded_ledger,
     daily_report,
@@ -23,7 +25,16 @@ from touchledger.operators.reporting import (
     with_ratios,
 )
 from touchledger.parallel import side_by_side
-from touchledger.schemas import ATTRIBUTION, CONVERSIONS, COSTS, INPUTS, REPORT, SESSIONS, WEIGHTS
+from touchledger.schemas import (
+    ATTRIBUTION,
+    CONVERSIONS,
+    COSTS,
+    INPUTS,
+    REPORT,
+    RULES,
+    SESSIONS,
+    WEIGHTS,
+)
 from touchledger.sources import files
 from touchledger.sources.stores import Source, open_store
 from touchledger.workspace import checkpointed, output_folder
@@ -79,24 +90,20 @@ class Batch:
         log.info("%d rows with invalid times join no journey", seen.get["rows"])
 
     def journeys(self, numbered: bool = False) -> DataFrame:
+        """The journeys, computed once: sorting and scoring each read them twice."""
         sessions, conversions = self.source.read(SESSIONS), self.source.read(CONVERSIONS)
         costs = self.source.read(COSTS) if self.profile is Profile.AS_CODED else None
-        return build_journeys(sessions, conversions, costs, self.profile, numbered)
-
-    def export_journeys(self, numbered: bool = False) -> DataFrame:
-        """Write the journeys CSV and return the journeys."""
-        # Journeys are stored first because a global sort reads its input twice.
-        journeys, _ = side_by_side(
-            self.spark, lambda: checkpointed(self.journeys(numbered)), self.report_invalid_times
-        )
-        files.write_journeys_csv(journeys, self.journeys_csv)
-        return journeys
+        return checkpointed(build_journeys(sessions, conversions, costs, self.profile, numbered))
 
-    def saved_journeys(self) -> DataFrame:
-        return files.read_journeys_csv(self.spark, self.journeys_csv)
+    def export_journeys(self, journeys: DataFrame) -> DataFrame:
+        """Write the journeys CSV and the list of rows left out, and return the journeys."""
+        write = partial(files.write_journeys_csv, journeys, self.journeys_csv)
+        side_by_side(self.spark, write, self.report_invalid_times)
+        return journeys
 
-    def store_attribution(self, journeys: DataFrame) -> DataFrame:
-        attribution = score_journeys(journeys, self.weights(), self.profile)
+    def store_attribution(self, journeys: DataFrame, redistribute: bool = False) -> DataFrame:
+        rules = phase_rules(self.source.read(RULES)) if redistribute else None
+        attribution = score_journeys(journeys, self.weights(), self.profile, rules)
         return self.warehouse.replace(ATTRIBUTION, attribution)
 
     def store_report(self) -> DataFrame:
@@ -118,16 +125,22 @@ def run_attribution(
     profile: Profile | str,
     warehouse: Source | None = None,
     weights_csv: str | None = None,
+    redistribute: bool = False,
 ) -> DataFrame:
     """Run the whole batch and return cost, credit, revenue, CPO and ROAS per channel and day.
 
-    Nothing is written unless the inputs pass their checks. See ``Batch`` for the locations.
+    Nothing is written unless the inputs pass their checks. See ``Batch`` for the locations. With
+    ``redistribute``, the stored redistribution rules are applied to the phase credits.
     """
     batch = Batch(spark, source, output, profile, warehouse, weights_csv)
     batch.check_inputs()
-    batch.export_journeys()
-    batch.store_attribution(batch.saved_journeys())
-    return batch.export_metrics(batch.store_report())
+    journeys = batch.journeys()
+
+    def report() -> DataFrame:
+        batch.store_attribution(journeys, redistribute)
+        return batch.export_metrics(batch.store_report())
+
+    return side_by_side(spark, report, lambda: batch.export_journeys(journeys))[0]
 
 
 def attribution_run(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -147,19 +160,21 @@ def customer_journeys(spark: SparkSession, source: Source, output: str | None =
 
     ``timestamp`` is the session's time on 1970-01-01 and ``conversion`` is 1 if its cost is known.
     """
-    return Batch(spark, source, output, Profile.AS_CODED).export_journeys(numbered=True)
+    batch = Batch(spark, source, output, Profile.AS_CODED)
+    return batch.export_journeys(batch.journeys(numbered=True))
 
 
 def customer_journeys_corrected(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Build and export each order's journey from all earlier sessions, marking the last one."""
-    return Batch(spark, source, output, Profile.CORRECTED).export_journeys(numbered=True)
+    batch = Batch(spark, source, output, Profile.CORRECTED)
+    return batch.export_journeys(batch.journeys(numbered=True))
 
 
 def _score_saved_journeys(batch: Batch) -> DataFrame:
-    batch.export_journeys()
-    return batch.store_attribution(batch.saved_journeys())
+    batch.export_journeys(batch.journeys())
+    return batch.store_attribution(files.read_journeys_csv(batch.spark, batch.journeys_csv))
 
 
 def journey_attribution(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchledger.operators.constraints import is_complete, stack
 from touchledger.operators.groups import Groups, overall
 from touchledger.operators.history import timed_orders, timed_sessions
-from touchledger.operators.skew import broadcast_if_small
+from touchledger.operators.skew import having_key_in
 from touchledger.schemas import CONVERSION_FEED, CONVERSIONS, SESSION_FEED, SESSIONS, Table
 from touchledger.sources.keyed_table import KeyedTable
 from touchledger.streaming.runner import Pace, read_feeds, rows_of, run_batches
@@ -56,7 +56,7 @@ def stream_open_journeys(
     def update(batch: DataFrame, load: int) -> None:
         arrived = checkpointed(_events(batch))
         users = arrived.select("user_id")
-        known = remembered.read(before=load).join(broadcast_if_small(users), "user_id", "left_semi")
+        known = having_key_in(remembered.read(before=load), users, "user_id", "delivery_id")
         both = [known.selectExpr("*", "false AS is_new"), arrived.selectExpr("*", "true AS is_new")]
         events = checkpointed(
             Groups.unordered(stack(both), ["user_id"], "delivery_id")

@@ -14,7 +14,7 @@ from touchledger.operators.attribution import credited_touches
 from touchledger.operators.constraints import incomplete_rows, stack
 from touchledger.operators.reporting import costed_sessions, with_ratios
 from touchledger.operators.rescoring import orders_to_rescore, rescore
-from touchledger.operators.skew import broadcast_if_small
+from touchledger.operators.skew import broadcast_if_small, having_key_in
 from touchledger.parallel import side_by_side
 from touchledger.schemas import (
     ATTRIBUTION,
@@ -167,11 +167,8 @@ class _LiveReport:
         weights = read_table(self.spark, self.source, WEIGHTS)
         credit = checkpointed(_credit(rescore(self.sessions.read(), orders, weights)))
         self.attribution.replace(orders, credit, load)
-        withdrawn = (
-            self.attribution.read(before=load)
-            .join(broadcast_if_small(orders.select("conv_id")), "conv_id", "left_semi")
-            .selectExpr(*_GROUP, "-ihc AS ihc", "-ihc_revenue AS ihc_revenue")
-        )
+        former = having_key_in(self.attribution.read(before=load), orders, "conv_id", "session_id")
+        withdrawn = former.selectExpr(*_GROUP, "-ihc AS ihc", "-ihc_revenue AS ihc_revenue")
         return stack([withdrawn, credit])
 
 
