@@ -10,7 +10,7 @@ from touchledger.operators.attribution import with_shares
 from touchledger.operators.constraints import stack
 from touchledger.operators.groups import Groups, overall
 from touchledger.operators.scoring import with_scores
-from touchledger.operators.skew import having_key_in, hot_keys
+from touchledger.operators.skew import hot_keys
 from touchledger.schemas import ATTRIBUTION, REPLIES, REQUESTS, WEIGHTS, Table
 from touchledger.sources.documents import (
     reply_items,
@@ -56,7 +56,7 @@ def merge_replies(scores: KeyedTable, replies: DataFrame) -> None:
         .select("conv_id", "session_id", "latest.stamp", "latest.ihc")
     )
     stored = (
-        having_key_in(scores.read(), items, "conv_id", "session_id")
+        scores.read(matching=items.select("conv_id"))
         .groupBy("conv_id")
         .agg(F.max(stamp).alias("stored_stamp"))
     )
@@ -80,7 +80,8 @@ def remote_scores_upsert(
     Neither their order nor repeating one changes the table, which is returned.
     """
     replies = read_table(spark, source, REPLIES)
-    scores = KeyedTable(spark, output_folder(spark, output, "remote_scores"), REMOTE_SCORES)
+    output = output_folder(spark, output, "remote_scores")
+    scores = KeyedTable(spark, output, REMOTE_SCORES, row_id="session_id")
     second = F.expr("cast(received_at - TIMESTAMP_NTZ '1970-01-01' AS bigint)")
     start, end = replies.agg(F.min(second), F.max(second)).first()
     if start is not None:

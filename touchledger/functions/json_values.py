@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.functions.evaluation import computed_once
 from touchledger.functions.times import parse_timestamp
 
 _END = "end of document"
@@ -23,7 +24,7 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
     complete = F.try_variant_get("_wrapped", "$[1]", "string") == _END
     return (
-        rows.withColumn("_wrapped", F.when(F.col(text).rlike(r"^\s*\{"), wrapped))
+        rows.withColumn("_wrapped", computed_once(F.when(F.col(text).rlike(r"^\s*\{"), wrapped)))
         .withColumn("document", F.when(complete, F.variant_get("_wrapped", "$[0]", "variant")))
         .drop("_wrapped")
     )

@@ -14,6 +14,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.functions.evaluation import computed_once
 from touchledger.functions.times import parse_clock, parse_moment
 from touchledger.operators.groups import Groups
 from touchledger.operators.scoring import with_scores
@@ -57,8 +58,7 @@ def timed_orders(conversions: DataFrame, profile: Profile = Profile.CORRECTED) -
 
 
 def _keep_timed(rows: DataFrame, name: str, moment: Column) -> DataFrame:
-    # Filters are not pushed below a generator, so the text is parsed once instead of per filter.
-    return rows.withColumn(name, F.explode(F.array(moment))).where(f"{name} IS NOT NULL")
+    return rows.withColumn(name, computed_once(moment)).where(f"{name} IS NOT NULL")
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchledger.operators.attribution import credited_touches
 from touchledger.operators.history import History, timed_orders, timed_sessions
-from touchledger.operators.skew import having_key_in, lookup_join
+from touchledger.operators.skew import broadcast_or_salt
 from touchledger.schemas import CONVERSIONS
 from touchledger.workspace import checkpointed
 
@@ -22,16 +22,15 @@ def orders_to_rescore(
     busiest users get new sessions in every delivery, yet those rarely precede a stored order.
     """
     users = timed_sessions(changed_sessions).groupBy("user_id")
-    since = users.agg(F.min("event_at").alias("since"))
-    touched = lookup_join(timed_orders(conversions), since, "user_id", "conv_id", "inner")
+    since = checkpointed(users.agg(F.min("event_at").alias("since")))
+    touched = broadcast_or_salt(timed_orders(conversions), since, "user_id", "conv_id", "inner")
     later = CONVERSIONS.conform(touched.where("conv_at > since"))
     return checkpointed(later.union(CONVERSIONS.conform(changed_orders)).distinct())
 
 
-def rescore(sessions: DataFrame, orders: DataFrame, weights: DataFrame) -> DataFrame:
-    """The credited touches of some stored orders.
+def rescore(their_sessions: DataFrame, orders: DataFrame, weights: DataFrame) -> DataFrame:
+    """The credited touches of some stored orders, given the sessions of their users.
 
-    If they are few, their users are broadcast and other users' sessions are never shuffled.
+    Those are stored first, so that the large table they were picked from is scanned only once.
     """
-    theirs = having_key_in(sessions, orders, "user_id", "session_id")
-    return credited_touches(History.of(theirs, orders).with_weights(weights))
+    return credited_touches(History.of(checkpointed(their_sessions), orders).with_weights(weights))

@@ -16,7 +16,9 @@ from touchledger.operators.constraints import is_complete, stack
 from touchledger.operators.history import History
 from touchledger.operators.reporting import costed_sessions, totals_by
 from touchledger.operators.rescoring import orders_to_rescore, rescore
+from touchledger.operators.skew import having_key_in
 from touchledger.operators.versions import latest_versions, with_versions_applied
+from touchledger.parallel import side_by_side
 from touchledger.schemas import (
     ATTRIBUTION,
     CONVERSION_FEED,
@@ -57,19 +59,26 @@ def attribution_incremental_merge(
         spark, source, SESSIONS, CONVERSIONS, WEIGHTS, SESSION_FEED, CONVERSION_FEED
     )
     output = output_folder(spark, output, "attribution")
-    attribution = KeyedTable(spark, output, ATTRIBUTION_BY_ORDER)
-    if not attribution.exists():
-        attribution.overwrite(credited_touches(read_scored_history(spark, source)))
-
-    new_sessions = checkpointed(latest_versions(session_feed, SESSIONS))
-    new_orders = checkpointed(latest_versions(conversion_feed, CONVERSIONS))
-    superseded = sessions.join(new_sessions, "session_id", "left_semi")
-    every_version = stack([superseded, session_feed.where(is_complete(SESSIONS))])
-    undelivered = conversions.join(new_orders, "conv_id", "left_anti")
-
-    orders = orders_to_rescore(undelivered, new_orders, every_version)
-    current_sessions = with_versions_applied(sessions, new_sessions, SESSIONS)
-    attribution.replace(orders, rescore(current_sessions, orders, weights))
+    attribution = KeyedTable(spark, output, ATTRIBUTION_BY_ORDER, row_id="session_id")
+
+    def start() -> None:
+        if not attribution.exists():
+            attribution.overwrite(credited_touches(read_scored_history(spark, source)))
+
+    def changes() -> tuple[DataFrame, DataFrame]:
+        new_sessions = checkpointed(latest_versions(session_feed, SESSIONS))
+        new_orders = checkpointed(latest_versions(conversion_feed, CONVERSIONS))
+        superseded = having_key_in(sessions, new_sessions, "session_id", "session_id")
+        every_version = stack([superseded, session_feed.where(is_complete(SESSIONS))])
+        undelivered = conversions.join(new_orders, "conv_id", "left_anti")
+
+        orders = orders_to_rescore(undelivered, new_orders, every_version)
+        theirs = having_key_in(sessions, orders, "user_id", "session_id")
+        current = with_versions_applied(theirs, new_sessions, SESSIONS)
+        return orders, rescore(current, orders, weights)
+
+    _, (orders, credit) = side_by_side(spark, start, changes)
+    attribution.replace(orders, credit)
     return attribution.read()
 
 

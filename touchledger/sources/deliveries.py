@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.csv_text import split_fields, split_lines, typed_field
+from touchledger.functions.evaluation import computed_once
 from touchledger.schemas import WEIGHTS, Table
 from touchledger.sources.files import WEIGHTS_HEADER
 
@@ -34,7 +35,7 @@ def file_lines(files: DataFrame) -> DataFrame:
         .select(*ids, "header", F.posexplode_outer("lines").alias("index", "line"))
         .where("index = 0 OR line != ''")
         .selectExpr(*ids, "header", "index + 1 AS line_no", "line")
-        .withColumn("fields", split_fields("line"))
+        .withColumn("fields", computed_once(split_fields("line")))
     )
 
 

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchledger.operators.skew import broadcast_or_salt, having_key_in
 from touchledger.schemas import Table
 from touchledger.sources import folders
 
@@ -31,14 +32,23 @@ class _Load(NamedTuple):
 class KeyedTable:
     """``table``, stored under ``folder``. Its key is the unit of replacement and may repeat.
 
-    Writes take the next free load number unless given one. After ``compact_after`` change loads,
-    the next write stores the table in full again.
+    If one key can have very many rows, name the column that tells them apart as ``row_id``, so that
+    reading can spread them. Writes take the next free load number unless given one. After
+    ``compact_after`` change loads, the next write stores the table in full again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table, compact_after: int = 100):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        table: Table,
+        row_id: str | None = None,
+        compact_after: int = 100,
+    ):
         self.spark = spark
         self.path = f"{folder}/{table.name}"
         self.table = table
+        self.row_id = row_id
         self.compact_after = compact_after
         self._layout = Table(table.name, table.types | _BOOKKEEPING, table.key)
 
@@ -53,16 +63,21 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._loads())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before the given load."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table now, or as it was before the given load.
+
+        ``matching`` is a stored table of one column; only rows with one of its values are read.
+        They are picked out first, so looking up a few keys never shuffles the table.
+        """
         loads = _in_effect(self._loads(), before)
         if not loads:
             return self.table.empty(self.spark)
         rows = self._scan(loads).where("_is_row")
+        if matching is not None:
+            (column,) = matching.columns
+            rows = having_key_in(rows, matching, column, self.row_id or self.table.key[-1])
         if len(loads) > 1:
-            replaced = self._scan(loads[1:]).where("_replaces")
-            same_key = [rows[column] == replaced[column] for column in self.table.key]
-            rows = rows.join(replaced, [*same_key, rows["_load"] < replaced["_load"]], "left_anti")
+            rows = self._still_current(rows, self._scan(loads[1:]).where("_replaces"))
         return rows.select(*self.table.columns)
 
     def overwrite(self, rows: DataFrame, load: int | None = None) -> None:
@@ -86,6 +101,15 @@ class KeyedTable:
     def _scan(self, loads: list[_Load]) -> DataFrame:
         return self.spark.read.schema(self._layout.ddl).parquet(*[load.path for load in loads])
 
+    def _still_current(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
+        """The rows whose key no later load has replaced."""
+        if self.row_id is None:
+            same_key = [rows[column] == replaced[column] for column in self.table.key]
+            return rows.join(replaced, [*same_key, rows["_load"] < replaced["_load"]], "left_anti")
+        (key,) = self.table.key
+        latest = replaced.groupBy(key).agg(F.max("_load").alias("_latest"))
+        return broadcast_or_salt(rows, latest, key, self.row_id).where("_load >= nvl(_latest, 0)")
+
     def _write(self, entries: DataFrame, number: int | None, is_full: bool = False) -> None:
         loads = self._loads()
         if number is None:
@@ -93,9 +117,9 @@ class KeyedTable:
         if any(load.number == number for load in loads):
             return
         if not is_full and len(_in_effect(loads, number)) > self.compact_after:
-            replaced = entries.where("_replaces")
-            kept = self.read(number).join(replaced, list(self.table.key), "left_anti")
-            rows = kept.unionByName(self.table.conform(entries.where("_is_row")))
+            replaced = entries.where("_replaces").withColumn("_load", F.lit(number))
+            kept = self._still_current(self.read(number).withColumn("_load", F.lit(0)), replaced)
+            rows = self.table.conform(kept).union(self.table.conform(entries.where("_is_row")))
             entries, is_full = _marked(rows, is_row=True, replaces=False), True
         path = f"{self.path}/{number:010d}-{'full' if is_full else 'change'}"
         stored = self._layout.conform(entries.withColumn("_load", F.lit(number)))

@@ -7,7 +7,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.operators.skew import broadcast_if_small
 from touchledger.operators.versions import VERSION, latest_versions, with_previous
 from touchledger.schemas import DELIVERY, Table
 from touchledger.sources.keyed_table import KeyedTable
@@ -25,8 +24,8 @@ class MergedTable:
         """Fill the table, unless it exists, with rows that any delivery supersedes."""
         self.stored.overwrite(rows.withColumns(dict.fromkeys(VERSION, F.lit(None))), load=0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self.stored.read(before).drop(*VERSION)
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        return self.stored.read(before, matching).drop(*VERSION)
 
     def merge(self, feed: DataFrame, load: int | None = None) -> DataFrame:
         """Store the feed's versions that are newer than the stored ones, and return them.
@@ -34,8 +33,7 @@ class MergedTable:
         They come with ``previous`` and ``change``. Repeating a load returns the same rows again.
         """
         delivered = checkpointed(latest_versions(feed, self.table))
-        keys = broadcast_if_small(delivered.select(*self.table.key))
-        known = self.stored.read(load).join(keys, list(self.table.key), "left_semi")
+        known = self.stored.read(load, matching=delivered.select(*self.table.key))
         is_newer = "(received_at, delivery_id) > (previous.received_at, previous.delivery_id)"
         newer = checkpointed(with_previous(delivered, known, self.table).where(is_newer))
         if not newer.isEmpty():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchledger.operators.constraints import is_complete, stack
 from touchledger.operators.groups import Groups, overall
 from touchledger.operators.history import timed_orders, timed_sessions
-from touchledger.operators.skew import having_key_in
+from touchledger.parallel import side_by_side
 from touchledger.schemas import CONVERSION_FEED, CONVERSIONS, SESSION_FEED, SESSIONS, Table
 from touchledger.sources.keyed_table import KeyedTable
 from touchledger.streaming.runner import Pace, read_feeds, rows_of, run_batches
@@ -56,7 +56,7 @@ def stream_open_journeys(
     def update(batch: DataFrame, load: int) -> None:
         arrived = checkpointed(_events(batch))
         users = arrived.select("user_id")
-        known = having_key_in(remembered.read(before=load), users, "user_id", "delivery_id")
+        known = remembered.read(before=load, matching=users)
         both = [known.selectExpr("*", "false AS is_new"), arrived.selectExpr("*", "true AS is_new")]
         events = checkpointed(
             Groups.unordered(stack(both), ["user_id"], "delivery_id")
@@ -65,8 +65,12 @@ def stream_open_journeys(
             .rows
         )
         opened, closed = F.expr("is_new AND is_open"), F.expr("NOT is_new AND NOT is_open")
-        remembered.replace(events.where(opened | closed), events.where(opened), load)
-        audience.replace(users.distinct(), _summaries(events.where("is_open AND is_session")), load)
+        summaries = _summaries(events.where("is_open AND is_session"))
+        side_by_side(
+            spark,
+            lambda: remembered.replace(events.where(opened | closed), events.where(opened), load),
+            lambda: audience.replace(users.distinct(), summaries, load),
+        )
 
     feeds = read_feeds(spark, source, [SESSION_FEED, CONVERSION_FEED], output, pace)
     run_batches(feeds, update, output, pace)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from touchledger.operators.attribution import credited_touches
 from touchledger.operators.constraints import incomplete_rows, stack
-from touchledger.operators.reporting import costed_sessions, with_ratios
+from touchledger.operators.reporting import with_ratios
 from touchledger.operators.rescoring import orders_to_rescore, rescore
-from touchledger.operators.skew import broadcast_if_small, having_key_in
+from touchledger.operators.skew import having_key_in
 from touchledger.parallel import side_by_side
 from touchledger.schemas import (
     ATTRIBUTION,
@@ -85,12 +85,13 @@ def stream_conversion_attribution(
     """
     output = output_folder(spark, output, "conversion_attribution")
     conversions = MergedTable(spark, output, CONVERSIONS)
-    credit = KeyedTable(spark, output, ORDER_CREDIT)
+    credit = KeyedTable(spark, output, ORDER_CREDIT, row_id="session_id")
 
     def attribute(batch: DataFrame, load: int) -> None:
         sessions, weights = read_tables(spark, source, SESSIONS, WEIGHTS)
         orders = CONVERSIONS.conform(conversions.merge(batch, load))
-        credit.replace(orders, rescore(sessions, orders, weights), load)
+        theirs = having_key_in(sessions, orders, "user_id", "session_id")
+        credit.replace(orders, rescore(theirs, orders, weights), load)
 
     run_batches(read_feed(spark, source, CONVERSION_FEED, output, pace), attribute, output, pace)
     return credit.read()
@@ -122,7 +123,7 @@ class _LiveReport:
         self.sessions = MergedTable(spark, output, SESSIONS)
         self.costs = MergedTable(spark, output, COSTS)
         self.conversions = MergedTable(spark, output, CONVERSIONS)
-        self.attribution = KeyedTable(spark, output, LIVE_ATTRIBUTION)
+        self.attribution = KeyedTable(spark, output, LIVE_ATTRIBUTION, row_id="session_id")
         self.report = KeyedTable(spark, output, LIVE_REPORT)
 
     def start(self) -> None:
@@ -135,7 +136,7 @@ class _LiveReport:
             self.attribution.overwrite(_credit(touches), load=0)
 
         side_by_side(self.spark, copy_inputs, attribute)
-        spend = _spend(read_spend(self.spark, self.source))
+        spend = _spend(read_spend(self.spark, self.source).withColumn("sign", F.lit(1)))
         add_to_totals(self.report, stack([spend, self.attribution.read()]), load=0)
 
     def update(self, batch: DataFrame, load: int) -> None:
@@ -165,9 +166,10 @@ class _LiveReport:
         moved = stack([new_sessions, new_sessions.select("previous.*")])
         orders = orders_to_rescore(self.conversions.read(), new_orders, moved)
         weights = read_table(self.spark, self.source, WEIGHTS)
-        credit = checkpointed(_credit(rescore(self.sessions.read(), orders, weights)))
+        theirs = self.sessions.read(matching=orders.select("user_id"))
+        credit = checkpointed(_credit(rescore(theirs, orders, weights)))
         self.attribution.replace(orders, credit, load)
-        former = having_key_in(self.attribution.read(before=load), orders, "conv_id", "session_id")
+        former = self.attribution.read(before=load, matching=orders.select("conv_id"))
         withdrawn = former.selectExpr(*_GROUP, "-ihc AS ihc", "-ihc_revenue AS ihc_revenue")
         return stack([withdrawn, credit])
 
@@ -176,26 +178,33 @@ def _credit(touches: DataFrame) -> DataFrame:
     return LIVE_ATTRIBUTION.conform(touches.withColumn("date", F.col("event_date")))
 
 
-def _spend(costed: DataFrame, sign: int = 1) -> DataFrame:
-    return costed.selectExpr(
+def _spend(signed: DataFrame) -> DataFrame:
+    """What sessions with a ``cost`` add to the totals, or take from them if ``sign`` is -1."""
+    return signed.selectExpr(
         "channel_name",
         "event_date AS date",
-        f"{sign} AS sessions",
-        f"if(cost IS NULL, 0, {sign}) AS costed_sessions",
-        f"{sign} * cost AS cost",
+        "sign AS sessions",
+        "if(cost IS NULL, 0, sign) AS costed_sessions",
+        "sign * cost AS cost",
     )
 
 
 def _spend_changes(
     sessions: MergedTable, costs: MergedTable, changed: list[DataFrame], load: int
 ) -> DataFrame:
-    """Minus what the changed sessions contributed before the load, plus what they do after it."""
-    ids = broadcast_if_small(stack(rows.select("session_id") for rows in changed))
-
-    def costed(before: int) -> DataFrame:
-        return costed_sessions(
-            sessions.read(before).join(ids, "session_id", "left_semi"),
-            costs.read(before).join(ids, "session_id", "left_semi"),
+    """Minus what sessions contributed before the load changed them or their cost, plus what now."""
+    new_sessions, new_costs = changed
+    ids = new_sessions.select("session_id").union(new_costs.select("session_id"))
+
+    def old_and_new(table: MergedTable, new: DataFrame) -> DataFrame:
+        old = (
+            table.read(before=load, matching=ids)
+            .join(new.selectExpr("session_id", "true AS is_replaced"), "session_id", "left")
+            .withColumn("sign", F.explode(F.expr("if(is_replaced, array(-1), array(-1, 1))")))
         )
+        return stack([old, new.withColumn("sign", F.lit(1))]).select(*table.table.columns, "sign")
 
-    return _spend(costed(load), sign=-1).union(_spend(costed(load + 1)))
+    both = old_and_new(sessions, new_sessions).join(
+        old_and_new(costs, new_costs), ["session_id", "sign"], "left"
+    )
+    return _spend(both)
