@@ -16,6 +16,9 @@ from pathlib import Path
 from tests.support import write_tables
 from touchledger.schemas import FLAGS, INPUTS, PHASES
 
+# With keys of this size counted as hot, the shop takes the paths meant for huge tables.
+HOT_KEY_ROWS = 15
+
 CHANNELS = ["Search", "Mail", "Direct", "Vidéo", 'Screens 55"', "Deals, more", "Search > Mail"]
 JUNK_CHANNELS = [
     "",

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.awkward import write_awkward_shop
+from tests.awkward import HOT_KEY_ROWS, write_awkward_shop
 from tests.support import write_tables
 from touchledger.operators.skew import HOT_KEY_ROWS_SETTING
 from touchledger.session import build_session
@@ -58,8 +58,7 @@ def empty_shop(tmp_path_factory) -> str:
 
 @pytest.fixture
 def small_keys_are_hot(spark):
-    """Split keys of 15 rows or more, so that small tables take the paths meant for huge ones."""
-    spark.conf.set(HOT_KEY_ROWS_SETTING, "15")
+    spark.conf.set(HOT_KEY_ROWS_SETTING, HOT_KEY_ROWS)
     yield
     spark.conf.unset(HOT_KEY_ROWS_SETTING)
 

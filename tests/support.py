@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from touchledger import schemas
+from touchledger.jobs import JOBS
 from touchledger.schemas import Table
 from touchledger.statements import with_definitions
 
@@ -99,10 +102,33 @@ def assert_same_rows(
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
-    """The same column names, types and rows as a SQL statement gives."""
+def assert_matches_sql(
+    result: DataFrame, folder: str, statement: str, rows: list | None = None
+) -> None:
+    """The same column names, types and rows as a SQL statement gives; ``rows`` if already known."""
     connection = database(folder)
     expected = connection.sql(statement)
     kinds = [re.sub(r"\s", "", str(kind).lower()) for kind in expected.types]
     assert result.dtypes == [(n, _SPARK_TYPES.get(k, k)) for n, k in zip(expected.columns, kinds)]
-    assert_same_rows(result, expected.fetchall())
+    assert_same_rows(result if rows is None else rows, expected.fetchall())
+
+
+@contextmanager
+def running_jobs(request, spark: SparkSession, source: str) -> Iterator[dict[str, Future]]:
+    """Start the jobs that a module's selected tests ``name``; each gives its result and rows.
+
+    On small tables a job mostly waits for Spark to plan and schedule, so several run at once.
+    Streams take turns, because the first one sets up a callback that all of them share.
+    """
+
+    def run(name: str) -> tuple[DataFrame, list]:
+        result = JOBS[name](spark, source)
+        return result, result.collect()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(5) as batches, ThreadPoolExecutor(1) as streams:
+        yield {
+            name: (streams if name.startswith("stream_") else batches).submit(run, name)
+            for name in names
+        }

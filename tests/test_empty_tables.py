@@ -2,11 +2,19 @@
 
 import pytest
 
+from tests.support import running_jobs
 from touchledger.jobs import JOBS
 
 ROWS_ABOUT_COLUMNS = {"source_tables_snapshot": 15, "required_columns_check": 14}
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, empty_shop):
+    with running_jobs(request, spark, empty_shop) as started:
+        yield started
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_shop, name):
-    assert len(JOBS[name](spark, empty_shop).collect()) == ROWS_ABOUT_COLUMNS.get(name, 0)
+def test_job_runs_on_empty_tables(runs, name):
+    _, rows = runs[name].result()
+    assert len(rows) == ROWS_ABOUT_COLUMNS.get(name, 0)

@@ -17,6 +17,8 @@ from touchledger.operators.skew import (
     lookup_join,
     most_pieces,
 )
+from touchledger.schemas import Table
+from touchledger.sources.keyed_table import KeyedTable
 
 
 @pytest.fixture
@@ -78,6 +80,16 @@ def test_lookup_join_spreads_a_hot_key(spark, fixed_partitions):
     assert largest_task_share(joined, "count") < 0.25
 
 
+def test_a_keyed_table_spreads_a_hot_key(spark, fixed_partitions, tmp_path):
+    layout = Table("visits", {"user_id": "string", "id": "bigint"}, key=("user_id",))
+    table = KeyedTable(spark, str(tmp_path), layout, row_id="id")
+    rows = lopsided(spark, 200_000)
+    table.overwrite(rows)
+    table.replace(rows.where("user_id != 'hot'").select("user_id").distinct(), layout.empty(spark))
+    assert table.read().count() == 100_000
+    assert largest_task_share(table.read()) < 0.5
+
+
 def test_touches_spread_a_user_who_is_hot_on_both_sides(
     spark, fixed_partitions, small_keys_are_hot
 ):

@@ -120,8 +120,9 @@ def pairs(spark, values: str):
 
 
 @pytest.mark.parametrize("compact_after", [1, 100])
-def test_keyed_table_replaces_rows_by_key(spark, tmp_path, compact_after):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, compact_after)
+@pytest.mark.parametrize("row_id", [None, "value"])
+def test_keyed_table_replaces_rows_by_key(spark, tmp_path, row_id, compact_after):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, row_id, compact_after)
     assert table.read().isEmpty()
     table.overwrite(pairs(spark, "('a', 1), ('a', 2), ('b', 3), ('', 4)"))
     table.append(pairs(spark, "('c', 5)"))
@@ -129,6 +130,8 @@ def test_keyed_table_replaces_rows_by_key(spark, tmp_path, compact_after):
     table.upsert(pairs(spark, "('b', 8), ('d', 9)"))
     assert_same_rows(table.read(), [("a", 6), ("a", 7), ("b", 8), ("c", 5), ("d", 9)])
     assert_same_rows(table.read(before=2), [("a", 1), ("a", 2), ("b", 3), ("", 4), ("c", 5)])
+    values = spark.sql("VALUES 1, 3, 6, 6, 9 AS wanted (value)")
+    assert_same_rows(table.read(matching=values), [("a", 6), ("d", 9)])
     assert len(list(tmp_path.glob("pairs/*-full"))) == (2 if compact_after == 1 else 1)
 
 
