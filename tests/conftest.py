@@ -16,14 +16,18 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
-        # The tables are too small for the optimizing compiler to pay for itself.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
+        # These lower the fixed cost of the thousands of tiny jobs.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+        "spark.buffer.pageSize": "1m",
+        "spark.shuffle.sort.bypassMergeThreshold": "1",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("touchledger tests", settings)

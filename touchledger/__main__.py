@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import ast
 import dataclasses
 import inspect
 import logging
@@ -31,13 +30,23 @@ def send_requests(spark: SparkSession, source: str, output: str, url: str) -> Da
 
 COMMANDS = {"run_attribution": run_attribution, "send_requests": send_requests, **JOBS}
 
+_NUMBERS = {"int": int, "int | None": int, "Sequence[int]": int, "float": float}
 
-def _value(text: str):
-    """Numbers, booleans and lists as such; anything else as text."""
-    try:
-        return ast.literal_eval(text)
-    except (ValueError, SyntaxError):
-        return text
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.annotation == "bool":
+        reading = {"action": "store_true"}
+    else:
+        many = parameter.annotation.startswith("Sequence")
+        reading = {"type": _NUMBERS.get(parameter.annotation, str), "nargs": "+" if many else None}
+    required = parameter.default is parameter.empty
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        required=required,
+        default=argparse.SUPPRESS,
+        help=None if required else f"default: {parameter.default}",
+        **reading,
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -48,19 +57,13 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
+        parameters = dict(inspect.signature(job).parameters)
+        del parameters["spark"]
+        if parameters.pop("pace", None):
+            parameters |= inspect.signature(Pace).parameters
+        for parameter in parameters.values():
+            _add_option(command, parameter)
         command.add_argument("--save", help="write the returned rows to this new Parquet folder")
-        _, *parameters = inspect.signature(job).parameters.values()
-        if any(parameter.name == "pace" for parameter in parameters):
-            parameters += inspect.signature(Pace).parameters.values()
-        for parameter in (parameter for parameter in parameters if parameter.name != "pace"):
-            required = parameter.default is parameter.empty
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=str if parameter.annotation.startswith(("str", "Source")) else _value,
-                required=required,
-                default=argparse.SUPPRESS,
-                help=None if required else f"default: {parameter.default}",
-            )
     return parser
 
 

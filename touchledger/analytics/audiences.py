@@ -13,7 +13,7 @@ from touchledger.operators.constraints import stack
 from touchledger.operators.groups import Groups, before
 from touchledger.operators.history import timed_sessions
 from touchledger.operators.reporting import costed_sessions
-from touchledger.operators.skew import hot_keys
+from touchledger.operators.skew import broadcast_if_small, hot_keys
 from touchledger.operators.timelines import with_next_order
 from touchledger.schemas import COSTS, INPUTS, SESSIONS
 from touchledger.sources.inputs import read_history, read_table, read_tables
@@ -120,20 +120,19 @@ def approx_audience_overlap(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.theta_sketch_agg(F.xxhash64("user_id"), _OVERLAP_PRECISION))
     )
     names = audiences.agg(F.collect_list("channel_name")).scalar()
-    combined = F.theta_sketch_estimate(F.theta_union("a", "b", _OVERLAP_PRECISION))
-    shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return (
-        audiences.toDF("channel_a", "a")
+    pairs = (
+        audiences.selectExpr("channel_name AS channel_a")
+        .repartition(spark.sparkContext.defaultParallelism, "channel_a")
         .withColumn("channel_b", F.explode(names))
         .where("channel_a < channel_b")
-        .join(audiences.toDF("channel_b", "b"), "channel_b")
-        .select("channel_a", "channel_b", shared.alias("shared"), combined.alias("combined_users"))
-        .selectExpr(
-            "channel_a",
-            "channel_b",
-            "least(shared, combined_users) AS shared_users",
-            "combined_users",
-        )
+    )
+    sketches = broadcast_if_small(audiences)
+    combined = F.theta_sketch_estimate(F.theta_union("a", "b", _OVERLAP_PRECISION))
+    shared = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), combined)
+    return (
+        pairs.join(sketches.toDF("channel_a", "a"), "channel_a")
+        .join(sketches.toDF("channel_b", "b"), "channel_b")
+        .select(*pairs.columns, shared.alias("shared_users"), combined.alias("combined_users"))
     )
 
 

@@ -85,10 +85,12 @@ def conversion_propensity(
 
     stages = [
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**12),
-        LogisticRegression(regParam=0.01, maxIter=15),
+        LogisticRegression(weightCol="count", regParam=0.01, maxIter=15),
     ]
+    # Equal examples become one weighted row, so the passes of the fit do not grow with the data.
+    training = checkpointed(examples.where(is_training).groupBy(*FEATURES, "label").count())
     path = f"{output_folder(spark, output, 'propensity')}/propensity_model"
-    Pipeline(stages=stages).fit(examples.where(is_training)).write().overwrite().save(path)
+    Pipeline(stages=stages).fit(training).write().overwrite().save(path)
     predictions = PipelineModel.load(path).transform(held_out)
     probability = vector_to_array("probability")[1].alias("probability")
     return predictions.select("session_id", "label", probability)

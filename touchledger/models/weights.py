@@ -59,7 +59,7 @@ def weight_self_calibration(spark: SparkSession, source: Source, iterations: int
 
     All weights start at 1. Each iteration shares every order among its sessions by weight, then
     sets a channel's weight to its ``orders`` over all its ``sessions``, including those in no
-    journey. The timeline is condensed once and the iterations read only that.
+    journey. The timeline is condensed and shuffled once, and the iterations read only that.
     """
     history = read_history(spark, source)
     events = checkpointed(condensed(history).drop("revenue"))
@@ -68,14 +68,15 @@ def weight_self_calibration(spark: SparkSession, source: Source, iterations: int
     sizes = checkpointed(channels.agg(F.count("*").alias("sessions")))
 
     estimate = sizes.selectExpr("*", "0D AS orders", "1D AS weight")
-    for _ in range(iterations):
-        weighted = timeline.join(estimate.select("channel_name", "weight"), "channel_name")
-        scored = weighted.derive(score="sessions * weight")
-        shares = credited_sessions(scored, {"orders": "1"}, sessions="sessions")
-        estimate = checkpointed(
-            stack([sizes, shares.select("channel_name", "orders")])
-            .groupBy("channel_name")
-            .agg(F.sum("sessions").alias("sessions"), total("orders"))
-            .selectExpr("*", "orders / sessions AS weight")
-        )
+    with timeline.cached() as in_place:
+        for _ in range(iterations):
+            weighted = in_place.join(estimate.select("channel_name", "weight"), "channel_name")
+            scored = weighted.derive(score="sessions * weight")
+            shares = credited_sessions(scored, {"orders": "1"}, sessions="sessions")
+            estimate = checkpointed(
+                stack([sizes, shares.select("channel_name", "orders")])
+                .groupBy("channel_name")
+                .agg(F.sum("sessions").alias("sessions"), total("orders"))
+                .selectExpr("*", "orders / sessions AS weight")
+            )
     return estimate

@@ -10,7 +10,8 @@ one row per slice. Ordinary groups are a single slice and pay nothing extra::
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from enum import Enum
 from typing import NamedTuple
@@ -145,10 +146,21 @@ class Groups:
         joined = self.sliced_rows.join(broadcast_if_small(lookup), key, "left")
         return replace(self, sliced_rows=joined)
 
+    @contextmanager
+    def cached(self) -> Iterator[Groups]:
+        """These groups kept partitioned and sorted, so that repeated passes need no shuffle."""
+        partition = self._partition(self.keys)
+        rows = self.sliced_rows.repartition(*partition)
+        rows = rows.sortWithinPartitions(*partition, *self.order)
+        try:
+            yield replace(self, sliced_rows=rows.persist())
+        finally:
+            rows.unpersist()
+
     def add(self, *within: str, **aggregates: Aggregate) -> Groups:
         """Add aggregates over each row's group, or over its part that agrees on ``within``."""
         keys = (*self.keys, *within)
-        partition = (*keys, _SLICE) if self.has_slices else keys
+        partition = self._partition(keys)
         spans = {aggregate.span for aggregate in aggregates.values()}
         windows = {span: span.window(partition, self.order) for span in spans}
         rows = self.sliced_rows.withColumns(
@@ -161,6 +173,9 @@ class Groups:
             rows = _combine(rows, self._other_slices(keys, aggregates), partition, aggregates)
         return replace(self, sliced_rows=rows)
 
+    def _partition(self, keys: tuple[str, ...]) -> tuple[str, ...]:
+        return (*keys, _SLICE) if self.has_slices else keys
+
     def _other_slices(self, keys: Sequence[str], aggregates: dict[str, Aggregate]) -> DataFrame:
         """One row per slice, with each aggregate over the slices that its span reaches."""
         summaries = (

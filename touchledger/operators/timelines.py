@@ -32,6 +32,7 @@ def condensed(history: History, *summed: str) -> DataFrame:
 
     Such sessions are in exactly the same journeys. The row counts them in ``sessions``, totals the
     ``summed`` columns and stands at the time of the first. Sessions in no journey are left out.
+    A user's rows now grow with their orders only, so only hot buyers remain hot.
     """
     timeline = with_next_order(history.timeline("channel_name", "revenue", *summed))
     return (

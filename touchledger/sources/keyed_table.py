@@ -123,7 +123,8 @@ class KeyedTable:
             entries, is_full = _marked(rows, is_row=True, replaces=False), True
         path = f"{self.path}/{number:010d}-{'full' if is_full else 'change'}"
         stored = self._layout.conform(entries.withColumn("_load", F.lit(number)))
-        stored.write.parquet(path, mode="overwrite")
+        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(path, mode="overwrite")
 
 
 def _marked(rows: DataFrame, is_row: bool, replaces: bool) -> DataFrame:
