@@ -1,5 +1,8 @@
 """Streams resume after a stop, follow a folder, and keep their side tables right."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
@@ -82,7 +85,8 @@ class Inbox:
 
     def deliver(self, feed, *rows):
         self.files += 1
-        write_rows(self.folder / f"{feed.name}.parquet" / f"{self.files}.parquet", feed, rows)
+        write_rows(upload := self.folder / "upload", feed, rows)
+        upload.rename(self.folder / f"{feed.name}.parquet" / f"{self.files}.parquet")
 
     def run(self, job, **options) -> list[tuple]:
         result = job(self.spark, str(self.folder), str(self.folder / "out"), **options)
@@ -115,6 +119,23 @@ def test_a_corrected_session_takes_its_early_cost_along(inbox):
     assert inbox.run(streaming.stream_channel_spend) == [("Search", "2024-01-01", 1, 1, 2)]
 
 
+def test_a_job_with_an_interval_follows_its_folder(spark, inbox):
+    pace = Pace(interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(inbox.run, streaming.stream_session_ingest, pace=pace)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for delivery in (1, 2):
+                inbox.deliver(SESSION_FEED, visit(delivery, "a", "2024-01-01"))
+                while sum(batch.numInputRows for batch in query.recentProgress) < delivery:
+                    assert not query.awaitTermination(0.1)
+        finally:
+            query.stop()
+    assert [row.delivery_id for row in job.result()] == [1, 2]
+
+
 def test_hourly_traffic_can_forget_old_hours(inbox):
     inbox.deliver(SESSION_FEED, visit(1, "a", "2024-06-01"))
     inbox.run(streaming.stream_hourly_traffic, forget_after="30 days")

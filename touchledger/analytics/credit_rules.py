@@ -20,7 +20,7 @@ from touchledger.operators.scoring import with_phase_credits
 from touchledger.operators.skew import broadcast_if_small
 from touchledger.operators.timelines import condensed, with_later_orders
 from touchledger.schemas import FLAGS, PHASES, WEIGHT_FILES
-from touchledger.sources.deliveries import accepted_weights, file_lines, judge_weight_files
+from touchledger.sources.deliveries import accepted_weights, file_lines, weight_file_verdicts
 from touchledger.sources.inputs import read_history, read_scored_history, read_table
 from touchledger.sources.stores import Source
 from touchledger.workspace import checkpointed
@@ -167,7 +167,7 @@ def weights_what_if(spark: SparkSession, source: Source) -> DataFrame:
     is repeated for each proposal.
     """
     lines = file_lines(read_table(spark, source, WEIGHT_FILES))
-    verdicts = checkpointed(judge_weight_files(lines))
+    verdicts = checkpointed(weight_file_verdicts(lines))
     weights = checkpointed(accepted_weights(lines, verdicts))
     weights = broadcast_if_small(weights.withColumnRenamed("channel", "channel_name"))
     versions = verdicts.where("reason IS NULL").agg(F.collect_list("version_id")).scalar()

@@ -26,10 +26,10 @@ from touchledger.schemas import (
 from touchledger.sources.deliveries import (
     accepted_weights,
     file_lines,
-    judge_weight_files,
     lacks_required_field,
     line_fault,
     typed_values,
+    weight_file_verdicts,
 )
 from touchledger.sources.files import quarantine
 from touchledger.sources.inputs import read_table
@@ -60,7 +60,7 @@ def weights_csv_read(spark: SparkSession, source: Source, output: str | None = N
     file. Rejected files are listed in quarantine with the reason.
     """
     lines = file_lines(read_table(spark, source, WEIGHT_FILES))
-    verdicts = checkpointed(judge_weight_files(lines))
+    verdicts = checkpointed(weight_file_verdicts(lines))
     output = output_folder(spark, output, "weights_csv")
     quarantine(verdicts.where("reason IS NOT NULL"), output, WEIGHT_FILES.name)
     return accepted_weights(lines, verdicts)

@@ -75,7 +75,7 @@ def channel_spend_forecast(
     The forecast is the channel's level times a weekday factor that all channels share. The factor
     is the weekday's median total spend over twice ``level_days``. The level is the channel's median
     spend relative to that factor over ``level_days``, idle days included. Medians keep promotions
-    and price jumps from carrying over. ``actual_cost`` stands beside it to judge the error.
+    and price jumps from carrying over. ``actual_cost`` stands beside it to show the error.
     """
     daily = checkpointed(read_daily_spend(spark, source))
     last = daily.agg(F.max("date")).first()[0] or dt.date.max

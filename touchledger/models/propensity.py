@@ -20,11 +20,25 @@ from touchledger.workspace import checkpointed, output_folder
 
 
 def _magnitude(value: str, base: int, most: int) -> str:
+    """SQL for a value's order of magnitude, up to ``most``; -1 if it is null."""
     return f"if({value} IS NULL, -1, least(floor(log({base}, 1 + {value})), {most}))"
 
 
-# Categories that describe a session and what came strictly before it. The top band of ``history``
-# holds crawlers and shared ids, whose engagement means something else than a person's.
+def _wait_since(moment: str) -> str:
+    return _magnitude(f"bigint(moment - {moment})", 10, 7)
+
+
+# What is known of a user before a row of their timeline. No value ever falls.
+_PAST = {
+    "sessions": before.count("is_session"),
+    "orders": before.count("NOT is_session"),
+    "session_at": before.max("if(is_session, moment, NULL)"),
+    "closing_at": before.max("if(closer_engagement > 0, moment, NULL)"),
+    "order_at": before.max("if(is_session, NULL, moment)"),
+}
+
+# Categories that describe a session and its past. The top band of history holds crawlers and
+# shared ids, whose engagement means something else than a person's.
 _HISTORY = _magnitude("past.sessions", 4, 4)
 _ENGAGEMENT = " || ".join(f"int({flag} > 0)" for flag in FLAGS)
 FEATURES = {
@@ -32,8 +46,9 @@ FEATURES = {
     "engagement": _ENGAGEMENT,
     "engagement_by_history": f"{_ENGAGEMENT} || '/' || {_HISTORY}",
     "orders_by_history": f"{_magnitude('past.orders', 2, 4)} || '/' || {_HISTORY}",
-    "since_session": _magnitude("bigint(moment - past.session_at)", 10, 7),
-    "since_order": _magnitude("bigint(moment - past.order_at)", 10, 7),
+    "since_session": _wait_since("past.session_at"),
+    "since_closing": f"{_wait_since('past.closing_at')} || '/' || ({_HISTORY} = 4)",
+    "since_order": _wait_since("past.order_at"),
 }
 
 
@@ -42,14 +57,9 @@ def session_examples(history: History) -> DataFrame:
     followed = seconds_between("moment", "next_order_at") <= DAY
     return (
         with_next_order(history.timeline("channel_name", *FLAGS))
-        .add(
-            sessions=before.count("is_session"),
-            orders=before.count("NOT is_session"),
-            session_at=before.max("if(is_session, moment, NULL)"),
-            order_at=before.max("if(is_session, NULL, moment)"),
-        )
+        .add(**_PAST)
         # Rows of one second all take the past of the first of them, so none sees another.
-        .add("moment", past=overall.min("struct(sessions, orders, session_at, order_at)"))
+        .add("moment", past=overall.min(f"struct({', '.join(_PAST)})"))
         .rows.where("is_session")
         .withColumn("label", F.when(followed, 1).otherwise(0))
         .selectExpr(

@@ -177,7 +177,11 @@ class Groups:
         return (*keys, _SLICE) if self.has_slices else keys
 
     def _other_slices(self, keys: Sequence[str], aggregates: dict[str, Aggregate]) -> DataFrame:
-        """One row per slice, with each aggregate over the slices that its span reaches."""
+        """One row per slice, with each aggregate over the slices that its span reaches.
+
+        Groups that lie within one slice are complete already. Leaving them out keeps this table
+        small even when ``keys`` divide a hot group finely.
+        """
         summaries = (
             self.sliced_rows.where(F.col(_SLICE) != _UNSLICED)
             .groupBy(*keys, _SLICE)
@@ -187,7 +191,9 @@ class Groups:
             name: F.expr(function.over_slices.format(name)).over(span.window(keys, [_SLICE]))
             for name, (span, function, _) in aggregates.items()
         }
-        return broadcast_if_small(checkpointed(summaries.withColumns(reached)))
+        reached["_slices"] = F.count("*").over(Window.partitionBy(*keys))
+        divided = summaries.withColumns(reached).where("_slices > 1").drop("_slices")
+        return broadcast_if_small(checkpointed(divided))
 
     def _summary(self, aggregate: Aggregate) -> Column:
         span, function, value = aggregate

@@ -78,7 +78,7 @@ def hot_keys_by_side(sides: Sequence[DataFrame], columns: Sequence[str]) -> list
     """The hot keys on each side of a join, from one job over a sample of the key columns.
 
     A key is hot if it has about ``spark.touchledger.hotKeyRows`` rows or more and would weigh on
-    its shuffle partition. It is judged by the product of its counts, since that is what the join
+    its shuffle partition. It is sized by the product of its counts, since that is what the join
     emits. At most ``most_pieces`` keys are fetched; any other holds less than a partition's fair
     share and is processed as usual.
     """

@@ -68,7 +68,7 @@ def lacks_required_field(table: Table) -> Column:
     return F.expr(" OR ".join(f"get(fields, {index}) = ''" for index in required))
 
 
-def judge_weight_files(lines: DataFrame) -> DataFrame:
+def weight_file_verdicts(lines: DataFrame) -> DataFrame:
     """Each ``version_id`` with the first ``reason`` to reject the file, null if it is sound."""
     fault = F.coalesce(
         line_fault(WEIGHTS, WEIGHTS_HEADER), F.when(lacks_required_field(WEIGHTS), "empty field")
