@@ -26,7 +26,6 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
         "spark.buffer.pageSize": "1m",
         "spark.shuffle.sort.bypassMergeThreshold": "1",
-        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
     }

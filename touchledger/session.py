@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Split a skewed join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Windows cost much time per shuffled byte, so small inputs should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Let Spark delete a checkpoint once no DataFrame uses it; streams make some in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keep streaming state on executor disks instead of the heap.
@@ -21,7 +23,9 @@ SETTINGS = {
     # Compile generated code once: iterations and stream batches run the same plans again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without the web page, nothing reads the long plan text that each stage would render.
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
