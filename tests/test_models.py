@@ -284,6 +284,16 @@ def test_segments_describe_every_journey(spark, shop):
     assert_same_rows(models.journey_segments(spark, shop).drop("segment"), sql_rows(shop, query))
 
 
+@pytest.mark.parametrize("kinds", [1, 3, 7])
+def test_few_kinds_of_journey_fill_as_many_segments(spark, tmp_path, kinds):
+    users = [str(number) for number in range(2 * kinds)]
+    sessions = [visit(user, user, "Ads", f"2024-01-2{int(user) % kinds}") for user in users]
+    source = write_tables(tmp_path, session_sources=sessions, conversions=map(order, users))
+    segments = set(models.journey_segments(spark, source).select("days", "segment").collect())
+    assert len(segments) == kinds
+    assert {segment for _, segment in segments} == set(range(min(kinds, 6)))
+
+
 def test_forecast_beats_the_recent_mean(spark, large_shop):
     query = """SELECT channel_name, day, max(day) OVER () - day, coalesce(sum(cost), 0)
                FROM sessions WHERE day IS NOT NULL GROUP BY channel_name, day"""

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.measures import money_total
 from touchledger.functions.times import WEEK, parse_date, seconds_between
-from touchledger.operators.constraints import stack
 from touchledger.operators.groups import Groups, before
 from touchledger.operators.history import timed_sessions
 from touchledger.operators.reporting import costed_sessions
 from touchledger.operators.skew import broadcast_if_small, hot_keys
 from touchledger.operators.timelines import with_next_order
+from touchledger.operators.unions import stack
 from touchledger.schemas import COSTS, INPUTS, SESSIONS
 from touchledger.sources.inputs import read_history, read_table, read_tables
 from touchledger.sources.stores import Source

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from touchledger.functions.measures import total
 from touchledger.functions.times import parse_date, week_start
 from touchledger.operators.attribution import credited_sessions
-from touchledger.operators.constraints import stack
 from touchledger.operators.groups import before
 from touchledger.operators.reporting import MEASURES, with_ratios
 from touchledger.operators.skew import broadcast_or_salt
+from touchledger.operators.unions import stack
 from touchledger.sources.inputs import read_ledger, read_scored_history, read_spend
 from touchledger.sources.stores import Source
 from touchledger.workspace import checkpointed

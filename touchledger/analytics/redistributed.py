@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.operators.attribution import credited_touches
-from touchledger.operators.constraints import stack
 from touchledger.operators.redistribution import (
     ANY,
     EARLIER,
@@ -15,6 +14,7 @@ from touchledger.operators.redistribution import (
     with_rules,
 )
 from touchledger.operators.reporting import daily_report
+from touchledger.operators.unions import stack
 from touchledger.schemas import RULES, Table
 from touchledger.sources.inputs import read_scored_history, read_spend, read_table
 from touchledger.sources.stores import Source

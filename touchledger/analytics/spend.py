@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.measures import money_total
 from touchledger.functions.times import parse_moment, week_start
-from touchledger.operators.constraints import stack
 from touchledger.operators.groups import after, before
 from touchledger.operators.history import timed_orders
 from touchledger.operators.reporting import costed_sessions
 from touchledger.operators.skew import lookup_join
+from touchledger.operators.unions import stack
 from touchledger.schemas import CONVERSIONS, COSTS, INPUTS, MONEY_TOTAL
 from touchledger.sources.inputs import read_daily_spend, read_history, read_table, read_tables
 from touchledger.sources.stores import Source

@@ -9,20 +9,12 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.measures import total
 from touchledger.functions.times import seconds_between
-from touchledger.operators.attribution import (
-    ORDER_VALUES,
-    earnings,
-    payout_rates,
-    with_running_totals,
-)
-from touchledger.operators.constraints import stack
-from touchledger.operators.groups import Groups, after, before
+from touchledger.operators.attribution import ORDER_VALUES, credit_by_days, earnings, payout_rates
+from touchledger.operators.groups import Groups, before
 from touchledger.operators.history import TIMELINE_ORDER
-from touchledger.operators.skew import lookup_join
-from touchledger.operators.timelines import with_later_orders, with_next_order
+from touchledger.operators.timelines import with_next_order
 from touchledger.sources.inputs import read_history, read_scored_history
 from touchledger.sources.stores import Source
-from touchledger.workspace import checkpointed
 
 LAG_PERCENTILES = (50, 90, 99)
 
@@ -68,38 +60,12 @@ def lookback_sensitivity(
 def conversion_lag_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Each channel's credit by calendar days from session to order, and the share in by then.
 
-    It tells how complete the most recent days of the report are. Credit within one day is settled
-    on the timeline. For the rest, a user's days with sessions meet their later days with orders, so
-    the join is bounded by the calendar however many sessions and orders those days hold.
+    It tells how complete the most recent days of the report are.
     """
-    history = read_scored_history(spark, source)
-    timeline = history.timeline("channel_name", "score", "revenue", "date(moment) AS day")
-    rates = payout_rates(ORDER_VALUES)
-    days = checkpointed(
-        with_running_totals(with_later_orders(timeline))
-        .derive(**{f"own_{name}": rate for name, rate in rates.items()})
-        .add("day", **{name: after.sum(f"own_{name}") for name in rates})
-        .derive(**earnings(ORDER_VALUES))
-        .rows.groupBy("user_id", "day", "is_session", "channel_name")
-        .agg(
-            F.count("*").alias("sessions"),
-            F.expr("any(coalesce(ihc_per_point, ihc_per_session) IS NOT NULL) AS ordered_that_day"),
-            *[F.sum(name).alias(name) for name in ("score", *ORDER_VALUES)],
-            *[F.sum(f"own_{name}").alias(name) for name in rates],
-        )
-    )
-    session_days = days.where("is_session").drop(*rates)
-    order_days = days.where("NOT is_session").selectExpr("user_id", "day AS order_day", *rates)
-    same_day = session_days.where("ordered_that_day").withColumn("order_day", F.col("day"))
-    later_days = (
-        lookup_join(session_days, order_days, "user_id", "day", "inner", history.hot_visitors)
-        .where("order_day > day")
-        .withColumns({k: F.expr(v) for k, v in earnings(ORDER_VALUES, "sessions").items()})
-    )
     channel = Window.partitionBy("channel_name")
     so_far = F.sum("ihc").over(channel.orderBy("lag_days"))
     return (
-        stack([same_day, later_days])
+        credit_by_days(read_scored_history(spark, source))
         .groupBy("channel_name", F.datediff("order_day", "day").alias("lag_days"))
         .agg(*map(total, ORDER_VALUES))
         .withColumn("cumulative_share", F.try_divide(so_far, F.sum("ihc").over(channel)))

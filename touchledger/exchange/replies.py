@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.json_values import with_document
 from touchledger.operators.attribution import with_shares
-from touchledger.operators.constraints import stack
 from touchledger.operators.groups import Groups, overall
 from touchledger.operators.scoring import with_scores
 from touchledger.operators.skew import hot_keys
+from touchledger.operators.unions import stack
 from touchledger.schemas import ATTRIBUTION, REPLIES, REQUESTS, WEIGHTS, Table
 from touchledger.sources.documents import (
     reply_items,

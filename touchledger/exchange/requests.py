@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.times import TIMESTAMP_FORMAT
-from touchledger.operators.constraints import incomplete_rows, is_complete, stack
+from touchledger.operators.constraints import incomplete_rows, is_complete
 from touchledger.operators.groups import Groups
 from touchledger.operators.journeys import build_journeys
 from touchledger.operators.redistribution import credit_after, redistribute, session_rule
 from touchledger.operators.scoring import with_scores
 from touchledger.operators.skew import hot_keys
+from touchledger.operators.unions import stack
 from touchledger.schemas import CONVERSIONS, JOURNEYS, PHASES, REQUESTS, RULES, SESSIONS, WEIGHTS
 from touchledger.sources.documents import malformed_requests, request_records, request_rule
 from touchledger.sources.files import quarantine

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.csv_text import INTEGER, NUMBER
-from touchledger.operators.constraints import stack
 from touchledger.operators.groups import Groups, overall
+from touchledger.operators.unions import stack
 from touchledger.schemas import (
     ATTRIBUTION,
     CSV_FILES,

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.operators.constraints import stack
+from touchledger.operators.unions import stack
 from touchledger.parallel import side_by_side
 from touchledger.schemas import INPUTS, Table
 from touchledger.sources import folders

@@ -12,8 +12,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.operators.constraints import stack
 from touchledger.operators.history import timed_orders, timed_sessions
+from touchledger.operators.unions import stack
 from touchledger.schemas import CONVERSIONS, SESSIONS
 from touchledger.sources.inputs import read_tables
 from touchledger.sources.stores import Source

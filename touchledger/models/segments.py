@@ -39,16 +39,21 @@ def journey_profiles(history: History) -> DataFrame:
 def journey_segments(
     spark: SparkSession, source: Source, segments: int = 6, seed: int = 7
 ) -> DataFrame:
-    """Journey profiles with a ``segment`` from k-means over the standardized ``FEATURES``."""
+    """Journey profiles with a ``segment`` from k-means over the standardized ``FEATURES``.
+
+    If there are no more kinds of journey than segments, each kind is a segment.
+    """
     profiles = checkpointed(journey_profiles(read_history(spark, source)))
+    kind = F.array(*map(F.expr, FEATURES))
     moments = [f"(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0))" for x in FEATURES]
-    varying = [
-        (F.expr(feature) - mean) / spread
-        for feature, (mean, spread) in zip(FEATURES, profiles.selectExpr(*moments).first())
-        if spread
-    ]
-    if not varying:
-        return profiles.withColumn("segment", F.lit(0))
+    kinds, *scales = profiles.agg(F.approx_count_distinct(kind), *map(F.expr, moments)).first()
+    if kinds <= segments:
+        every_kind = profiles.agg(F.sort_array(F.collect_set(kind))).scalar()
+        place = F.least(F.array_position(every_kind, kind), F.lit(segments))
+        return profiles.withColumn("segment", (place - 1).cast("int"))
+
+    varying = [(F.expr(x) - mean) / spread for x, (mean, spread) in zip(FEATURES, scales) if spread]
     points = profiles.withColumn("features", array_to_vector(F.array(*varying)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # MLlib fails if its seeding finds fewer centers than segments, which more steps prevent.
+    k_means = KMeans(k=segments, initSteps=segments, seed=seed, maxIter=50, tol=0.01)
+    return k_means.setPredictionCol("segment").fit(points).transform(points).drop("features")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.measures import total
 from touchledger.operators.attribution import credited_sessions
-from touchledger.operators.constraints import stack
 from touchledger.operators.groups import Groups
 from touchledger.operators.history import TIMELINE_ORDER
 from touchledger.operators.timelines import condensed
+from touchledger.operators.unions import stack
 from touchledger.schemas import PHASE_FLAGS, PHASES, REPLIES, REQUESTS
 from touchledger.sources.documents import scored_examples
 from touchledger.sources.files import write_weights_csv

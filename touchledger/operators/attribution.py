@@ -8,13 +8,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from touchledger.operators.groups import Groups, after, before, overall
 from touchledger.operators.history import History, Profile
 from touchledger.operators.redistribution import credit_after, redistribute, with_rules
 from touchledger.operators.scoring import MEAN_CREDIT, with_scores
-from touchledger.operators.skew import hot_keys
+from touchledger.operators.skew import hot_keys, lookup_join
+from touchledger.operators.timelines import with_later_orders
+from touchledger.operators.unions import stack
 from touchledger.schemas import ATTRIBUTION, PHASES
+from touchledger.workspace import checkpointed
 
 # What an order hands out, as SQL over its row, by the name of the column that receives it.
 ORDER_VALUES = {"ihc": "1", "ihc_revenue": "revenue"}
@@ -108,3 +112,38 @@ def credited_sessions(
     rates = {name: after.sum(rate) for name, rate in payout_rates(values).items()}
     paid = with_running_totals(timeline, sessions).add(**rates).where("is_session")
     return paid.derive(**earnings(values, sessions)).rows
+
+
+def credit_by_days(history: History) -> DataFrame:
+    """Entries of credit by ``channel_name``, the session's ``day`` and the ``order_day``.
+
+    Credit within one day is settled on the timeline. For the rest, a user's days with sessions meet
+    their later days with orders, so the join is bounded by the calendar however many sessions and
+    orders those days hold.
+    """
+    timeline = history.timeline("channel_name", "score", "revenue", "date(moment) AS day")
+    rates = payout_rates(ORDER_VALUES)
+    days = checkpointed(
+        with_running_totals(with_later_orders(timeline))
+        .derive(**{f"own_{name}": rate for name, rate in rates.items()})
+        .add("day", **{name: after.sum(f"own_{name}") for name in rates})
+        .derive(**earnings(ORDER_VALUES))
+        .rows.groupBy("user_id", "day", "is_session", "channel_name")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.expr("any(coalesce(ihc_per_point, ihc_per_session) IS NOT NULL) AS ordered_that_day"),
+            *[F.sum(name).alias(name) for name in ("score", *ORDER_VALUES)],
+            *[F.sum(f"own_{name}").alias(name) for name in rates],
+        )
+    )
+    session_days = days.where("is_session").drop(*rates)
+    order_days = days.where("NOT is_session").selectExpr("user_id", "day AS order_day", *rates)
+    earned = {name: F.expr(value) for name, value in earnings(ORDER_VALUES, "sessions").items()}
+
+    same_day = session_days.where("ordered_that_day").withColumn("order_day", F.col("day"))
+    later_days = (
+        lookup_join(session_days, order_days, "user_id", "day", "inner", history.hot_buyers)
+        .where("order_day > day")
+        .withColumns(earned)
+    )
+    return stack([same_day, later_days]).select("channel_name", "day", "order_day", *ORDER_VALUES)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.times import parse_clock, parse_date
+from touchledger.operators.unions import stack
 from touchledger.schemas import CONVERSIONS, SESSIONS, Table
 
 
@@ -16,11 +16,6 @@ class ConstraintError(ValueError):
     """A table repeats a key or lacks a required value."""
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name; a column that one lacks is null there."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def is_complete(table: Table) -> Column:
     """True for rows that have every value that ``table`` requires."""
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in table.required))

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.measures import money_total
 from touchledger.functions.times import parse_date
-from touchledger.operators.attribution import credited_touches
-from touchledger.operators.constraints import is_complete, stack
+from touchledger.operators.attribution import credit_by_days, credited_touches
+from touchledger.operators.constraints import is_complete
 from touchledger.operators.history import History
 from touchledger.operators.reporting import costed_sessions, totals_by
 from touchledger.operators.rescoring import orders_to_rescore, rescore
 from touchledger.operators.skew import having_key_in
+from touchledger.operators.unions import stack
 from touchledger.operators.versions import latest_versions, with_versions_applied
 from touchledger.parallel import side_by_side
 from touchledger.schemas import (
@@ -149,15 +150,10 @@ def report_daily_backfill(
 
 def _bookings(history: History, spend: DataFrame, days: tuple[str, ...]) -> DataFrame:
     """The ledger rows of some days. Dates are compared as text so that the scans can skip data."""
-    history = replace(
-        history,
-        sessions=history.sessions.where(F.col("event_date") <= max(days)),
-        orders=history.orders.where(F.col("conv_date").isin(*days)),
-    )
-    credit = credited_touches(history).selectExpr(
-        "channel_name", "conv_date AS date", "ihc", "ihc_revenue"
-    )
-    cost = spend.where(F.col("event_date").isin(*days)).selectExpr(
-        "channel_name", "event_date AS date", "cost"
-    )
-    return totals_by(stack([cost, credit]), "channel_name", "date")
+    orders = history.orders.where(F.col("conv_date").isin(*days))
+    so_far = history.sessions.where(F.col("event_date") <= max(days))
+    theirs = having_key_in(so_far, orders, "user_id", "session_id")
+    credit = credit_by_days(replace(history, sessions=theirs, orders=orders))
+    cost = spend.where(F.col("event_date").isin(*days)).withColumn("date", parse_date("event_date"))
+    entries = stack([cost, credit.withColumnRenamed("order_day", "date")])
+    return totals_by(entries, "channel_name", "date")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.times import DAY, HOUR
-from touchledger.operators.constraints import null_counts, stack
+from touchledger.operators.constraints import null_counts
 from touchledger.operators.history import timed_orders, timed_sessions
+from touchledger.operators.unions import stack
 from touchledger.schemas import CONVERSION_FEED, FEEDS, REPLIES, SESSION_FEED
 from touchledger.sources.documents import scored_items
 from touchledger.sources.inputs import read_table, read_tables

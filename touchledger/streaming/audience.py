@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.operators.constraints import is_complete, stack
+from touchledger.operators.constraints import is_complete
 from touchledger.operators.groups import Groups, overall
 from touchledger.operators.history import timed_orders, timed_sessions
+from touchledger.operators.unions import stack
 from touchledger.parallel import side_by_side
 from touchledger.schemas import CONVERSION_FEED, CONVERSIONS, SESSION_FEED, SESSIONS, Table
 from touchledger.sources.keyed_table import KeyedTable

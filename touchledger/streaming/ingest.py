@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.times import WEEK, parse_moment, seconds_between, week_start
-from touchledger.operators.constraints import missing_values, stack
+from touchledger.operators.constraints import missing_values
 from touchledger.operators.history import History, timed_orders, timed_sessions
+from touchledger.operators.unions import stack
 from touchledger.parallel import side_by_side
 from touchledger.schemas import CONVERSION_FEED, DELIVERY, FLAGS, SESSION_FEED, SESSIONS, Table
 from touchledger.streaming.runner import Pace, read_feed, read_feeds, rows_of, run_batches

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.operators.attribution import credited_touches
-from touchledger.operators.constraints import incomplete_rows, stack
+from touchledger.operators.constraints import incomplete_rows
 from touchledger.operators.reporting import with_ratios
 from touchledger.operators.rescoring import orders_to_rescore, rescore
 from touchledger.operators.skew import having_key_in
+from touchledger.operators.unions import stack
 from touchledger.parallel import side_by_side
 from touchledger.schemas import (
     ATTRIBUTION,
@@ -39,7 +40,8 @@ from touchledger.streaming.sinks import add_to_totals
 from touchledger.workspace import checkpointed, output_folder
 
 _GROUP = {"channel_name": "string", "date": "string"}
-_EXACT_CREDIT = dict.fromkeys(("ihc", "ihc_revenue"), "decimal(38,20)")
+# Decimals, so that withdrawn credit cancels; fine enough for a share of a very long journey.
+_EXACT_CREDIT = {"ihc": "decimal(38,26)", "ihc_revenue": "decimal(38,20)"}
 
 CHANNEL_SPEND = Table(
     "channel_spend",

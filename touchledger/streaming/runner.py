@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.operators.constraints import stack
+from touchledger.operators.unions import stack
 from touchledger.schemas import Table
 from touchledger.sources import folders
 from touchledger.sources.stores import FolderStore
