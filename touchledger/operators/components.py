@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.operators.groups import Groups, overall
+from touchledger.operators.skew import with_group_totals
 from touchledger.workspace import checkpointed
 
 
@@ -35,7 +35,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _with_smallest(links: DataFrame) -> DataFrame:
-    return Groups.unordered(links, ["node"], "other").add(smallest=overall.min("other")).rows
+    return with_group_totals(links, ["node"], "other", smallest="min(other)")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

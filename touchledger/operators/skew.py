@@ -143,6 +143,27 @@ def lookup_join(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], row_id: str, having: str = "true", **totals: str
+) -> DataFrame:
+    """Add SQL aggregates over each row's group, and keep the groups that satisfy ``having``.
+
+    No task sees a whole group and no hot key has to be known. Totals are combined before the
+    shuffle, along with a bit set of the salts that the group's rows have, and are joined back once
+    per salt. Both sides of that join are shuffled, so adaptive execution can split it further.
+    ``rows`` are read twice, and those with a null key are left out.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(64)).cast("int"))
+    aggregates = totals | {"_salts": "bit_or(shiftleft(1L, _salt))"}
+    groups = (
+        salted.groupBy(*keys)
+        .agg(*[F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()])
+        .where(having)
+        .withColumn("_salt", F.expr("explode(filter(sequence(0, 63), s -> getbit(_salts, s) = 1))"))
+    )
+    return salted.join(groups, [*keys, "_salt"]).select(*rows.columns, *totals)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether stored rows fit ``spark.sql.autoBroadcastJoinThreshold``.
 
