@@ -51,7 +51,7 @@ def train_toxicity(
     max_documents: int = 30_000,
     max_bytes: int = 1 << 27,
     max_features: int = 20_000,
-    penalty: float = 0.3,
+    penalty: float = 1.0,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
