@@ -64,10 +64,10 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark, rng):
         return value - (value >> 63 << 64)
 
     stored = [rng.getrandbits(64) for _ in range(10)]
-    flips = (sum(1 << bit for bit in rng.sample(range(64), rng.randint(11, 17))) for _ in range(900))
-    asked = [rng.choice(stored) ^ flipped for flipped in flips]
+    flips = (rng.sample(range(64), rng.randint(11, 17)) for _ in range(900))
+    asked = [rng.choice(stored) ^ sum(1 << bit for bit in bits) for bits in flips]
     windows = spark.createDataFrame([(1, signed(v)) for v in asked], "size int, fingerprint long")
-    items = spark.createDataFrame([(1, signed(v)) for v in stored], "size int, item_fingerprint long")
+    items = spark.createDataFrame([(1, signed(v)) for v in stored], ["size", "item_fingerprint"])
     pairs = [(1, signed(a), signed(b), (a ^ b).bit_count()) for a in asked for b in stored]
     assert_same_rows(within_radius(windows, items, 14), [pair for pair in pairs if pair[3] <= 14])
 

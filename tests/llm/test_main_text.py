@@ -24,6 +24,9 @@ LINKS = '<ul><li><a href="/a">Home</a><li><a href="/b">Timetable</a></ul>'
         (f"<p>{PROSE}<p>{KEYWORDS}<p>© {PROSE}", PROSE),
         (f'<p>{PROSE}<p><a href="/more">{PROSE}</a>', PROSE),
         (f"{LINKS}<p>{PROSE[:80]}</p>{LINKS}", PROSE[:80]),
+        (f"<div><h1>Fog</h1><p>{PROSE}<p>{PROSE}</div><div>{PROSE}</div>", f"Fog {PROSE} {PROSE}"),
+        (f"<div><h1>Fog</h1></div><div><p>{PROSE}</div>", f"Fog {PROSE}"),
+        (f"{LINKS}<div><h1>Deals</h1><p>{KEYWORDS}</div><div>Print</div>", f"Deals {KEYWORDS}"),
         (LINKS, ""),
     ],
 )
@@ -44,11 +47,13 @@ def test_block_rules_on_pages_without_telling_markup(page, expected):
 )
 def test_furniture_goes_inside_and_outside_the_article(furniture):
     page = f"{furniture}<article><p>First.{furniture}<p>{KEYWORDS}</article>{furniture}"
-    assert main_text(f'<body class="nav-open"><div class="has-sidebar">{page}') == f"First. {KEYWORDS}"
+    wrappers = '<body class="nav-open"><div class="has-sidebar">'
+    assert main_text(wrappers + page) == f"First. {KEYWORDS}"
 
 
 def test_references_white_space_and_broken_markup():
-    page = """<title>No</title></div><article><header><h1> Caf&eacute;\n&amp; b<b>ar</h1>By me</header>
+    page = """<title>No</title></div>
+        <article><header><h1> Caf&eacute;\n&amp; b<b>ar</h1>By me</header>
         <p><i>one<br>two&nbsp;&#128512;<span class="ad">Buy</span><p>1 &lt; 2 < 3</b></p><hr>end"""
     assert main_text(page) == "Café & bar one two 😀 1 < 2 < 3 end"
 

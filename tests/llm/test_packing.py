@@ -9,6 +9,7 @@ from tests.support import assert_same_rows
 from touchledger.llm.packing import optimal_boundaries, pack_batches
 
 COLUMNS = "doc_id long, n_tokens long"
+HISTOGRAMS = st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=9)
 
 
 def padded_size(histogram: dict[int, int], boundaries) -> int:
@@ -16,7 +17,7 @@ def padded_size(histogram: dict[int, int], boundaries) -> int:
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=9), st.integers(1, 5))
+@given(HISTOGRAMS, st.integers(1, 5))
 def test_no_other_boundaries_pad_less(histogram, n_buckets):
     *shorter, longest = sorted(histogram)
     choices = combinations(shorter, min(n_buckets - 1, len(shorter)))

@@ -35,7 +35,7 @@ def close_pairs(values: Iterable[int], radius: int) -> list[tuple[int, int]]:
 
 
 @pytest.mark.parametrize(("radius", "task_rows"), [(0, 4096), (4, 4096), (4, 150), (7, 4096)])
-def test_the_trie_join_connects_what_all_pairs_connect(spark, rng, short_batches, radius, task_rows):
+def test_the_trie_join_connects_like_all_pairs(spark, rng, short_batches, radius, task_rows):
     def near(value: int, flips: int) -> int:
         return value ^ sum(1 << bit for bit in rng.sample(range(64), flips))
 
@@ -54,7 +54,8 @@ def test_equals_brute_force(spark, rng):
         drifting[rng.randrange(600)] = "edited"
         texts.append(" ".join(drifting))
     texts += [prose(rng, count) for count in (1, 2, 3, 4, 5, 6, 40_000)]
-    texts += ["One TWO\tthree", "one\x0btwo three\n", "É a", "é a", "é\x1ca", *[prose(rng, 50)] * 40]
+    texts += ["One TWO\tthree", "one\x0btwo three\n", "É a", "é a", "é\x1ca"]
+    texts += [prose(rng, 50)] * 40
     rows = [*enumerate(reversed(texts)), *odd_documents(rng), (None, texts[0])]
 
     prints = [plain_fingerprint(text) for _, text in rows]

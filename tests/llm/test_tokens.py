@@ -1,4 +1,5 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,9 +24,9 @@ def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
 
 
 def whole_counts(rows: list[tuple], path: str) -> list[tuple]:
-    tokenizer = Tokenizer.from_file(path)
+    encode = partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
     texts = [(doc_id, text or "") for doc_id, text in rows]
-    return [(i, len(t.encode()), len(tokenizer.encode(t, add_special_tokens=False))) for i, t in texts]
+    return [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text in texts]
 
 
 @pytest.fixture(scope="module")
@@ -43,8 +44,8 @@ def test_counting_each_word_once_changes_no_count(encoder, texts):
 @pytest.mark.parametrize(("chunk_chars", "overlap_chars"), [(7, 1), (64, 8)])
 def test_spliced_chunks_equal_the_whole(spark, rng, chunk_chars, overlap_chars):
     texts = ["".join(rng.choices(TRICKY, k=rng.randint(1, 150))) for _ in range(300)]
-    needing_wider_overlaps = ["ab" * 400, f"a{' ' * 700}b", f"x {'7' * 500} y", "<|endoftext|>" * 30]
-    rows = [*enumerate(texts + needing_wider_overlaps), *odd_documents(rng)]
+    hard_to_align = ["ab" * 400, f"a{' ' * 700}b", f"x {'7' * 500} y", "<|endoftext|>" * 30]
+    rows = [*enumerate(texts + hard_to_align), *odd_documents(rng)]
     counts = count_tokens(documents(spark, rows), None, chunk_chars, overlap_chars)
     assert_same_rows(counts, whole_counts(rows, tokenizer_path()))
 

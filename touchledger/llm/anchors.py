@@ -48,7 +48,8 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, slack: int)
         starts, windows, text = starts[fits], windows[fits], text[fits]
 
         powers = np.cumprod(np.full(window - slack, _ODD_64, np.uint64))
-        anchor = (sliding_window_view(sweep, window - slack)[chosen[starts]] @ powers).view(np.int64)
+        contents = sliding_window_view(sweep, window - slack)[chosen[starts]]
+        anchor = (contents @ powers).view(np.int64)
         firsts = run_starts(text, anchor, starts // _PERIODIC_RUN)
         yield Runs(
             text[firsts],

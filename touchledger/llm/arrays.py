@@ -14,12 +14,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each element combined with all before it, in a logarithmic number of passes over the array."""
+    """Each element combined with all before it, in a logarithmic number of passes."""
 
     def double(partial: Column, turn: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), turn)
         return F.transform(
-            partial, lambda own, i: F.when(i < reach, own).otherwise(combine(partial[i - reach], own))
+            partial,
+            lambda own, i: F.when(i < reach, own).otherwise(combine(partial[i - reach], own)),
         )
 
     def scan(start: Column) -> Column:

@@ -52,7 +52,9 @@ def whole_groups(
     yield from held
 
 
-def map_texts(function: Callable[[list[str]], Iterable], returns: str, text: Column | str) -> Column:
+def map_texts(
+    function: Callable[[list[str]], Iterable], returns: str, text: Column | str
+) -> Column:
     """A column of type ``returns`` that ``function`` computes from short lists of texts.
 
     Null is passed as the empty string.

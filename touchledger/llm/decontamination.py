@@ -185,7 +185,7 @@ def _window_fingerprints(stretches: DataFrame, sizes: list[int], threshold: floa
 
 
 def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """All pairs of one ``size`` whose ``fingerprint`` and ``item_fingerprint`` are within ``radius``.
+    """All pairs of one ``size`` with ``fingerprint`` within ``radius`` of ``item_fingerprint``.
 
     The fingerprint is cut into so many blocks that, by the pigeonhole principle, one of them has at
     most two of the differing bits. Items are indexed under all such variants of each block.

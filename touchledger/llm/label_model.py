@@ -36,7 +36,8 @@ def estimate_reliabilities(
     """
     reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
     for _ in range(_MOST_STEPS):
-        inferred = np.where(votes.any(axis=1), _probability(votes @ log_odds(reliabilities)), BACKGROUND)
+        voted = _probability(votes @ log_odds(reliabilities))
+        inferred = np.where(votes.any(axis=1), voted, BACKGROUND)
         labels = np.where(np.isnan(known), inferred, known)
         right = (counts * labels) @ (votes > 0) + (counts * (1 - labels)) @ (votes < 0)
         share = (right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (counts @ (votes != 0) + _PRIOR_VOTES)

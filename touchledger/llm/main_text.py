@@ -7,6 +7,7 @@ blocks that this leaves undecided take their label from the nearest decided neig
 Markup counts where a page offers it. Navigation, adverts, comments and the like are boilerplate
 even when they read like prose. If a page marks its article, nothing outside is kept, and inside a
 lack of stop words (a table, a listing, another language) leaves a block undecided, not rejected.
+Otherwise the headline shows which part of the page to keep.
 """
 
 from __future__ import annotations
@@ -41,16 +42,20 @@ STOP_WORDS = frozenset(
 
 # HTML elements by what they mean for extraction.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_UNSEEN = frozenset("button iframe noscript script select style svg template textarea title".split())
+_UNSEEN = frozenset(
+    "button iframe noscript script select style svg template textarea title".split()
+)
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_CONTAINERS = frozenset("article body div main section".split())
+_CONTAINERS = frozenset("article div main section".split())
 _BLOCKS = _FURNITURE | _HEADINGS | _CONTAINERS | frozenset(
-    "address blockquote caption center dd details dl dt fieldset figcaption figure hr li ol p pre "
-    "summary table td th tr ul".split()
+    "address blockquote body caption center dd details dl dt fieldset figcaption figure hr li ol p "
+    "pre summary table td th tr ul".split()
 )
 # ARIA roles, and words in class names and ids, that mark what is not the article.
-_FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
+_FURNITURE_ROLES = frozenset(
+    "alert banner complementary contentinfo dialog navigation search".split()
+)
 _FURNITURE_WORDS = frozenset(
     """
     ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie
@@ -95,11 +100,11 @@ def extract_main_text(
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = _BlockReader().read(html)
-    labels = [_first_pass(block, rules) for block in blocks]
-    article = [pair for pair in zip(blocks, labels) if pair[0].element.zone is _Zone.ARTICLE]
-    if is_marked := any(label is not _Label.BAD for _, label in article):
-        blocks, labels = zip(*article)
+    page = _Page(html)
+    blocks = [block for block in page.blocks if block.element.zone is _Zone.ARTICLE]
+    labels = [_first_pass(block, rules, in_article=True) for block in blocks]
+    if not (is_marked := any(label is not _Label.BAD for label in labels)):
+        blocks, labels = page.blocks, _first_pass_unmarked(page, rules)
     kept = _second_pass(blocks, labels, is_marked)
     return " ".join(block.text for block, keep in zip(blocks, kept) if keep)
 
@@ -134,8 +139,7 @@ class _Block(NamedTuple):
     element: _Element
 
 
-def _first_pass(block: _Block, rules: BlockRules) -> _Label:
-    in_article = block.element.zone is _Zone.ARTICLE
+def _first_pass(block: _Block, rules: BlockRules, in_article: bool) -> _Label:
     if block.element.zone is _Zone.FURNITURE:
         return _Label.BAD
     if block.link_density > rules.max_link_density:
@@ -152,6 +156,34 @@ def _first_pass(block: _Block, rules: BlockRules) -> _Label:
     return _Label.NEARLY_GOOD if in_article or density >= rules.few_stop_words else _Label.BAD
 
 
+def _first_pass_unmarked(page: _Page, rules: BlockRules) -> list[_Label]:
+    """Labels for a page that does not mark its article.
+
+    Paragraphs beside the headline are judged like those of an article. Whatever lies outside the
+    smallest container with the headline and half of the page's prose is bad.
+    """
+    elements = [block.element for block in page.blocks]
+    headline = next((e.container for e in elements if e.block == "h1" and e.zone is _Zone.PAGE), 0)
+    labels = [
+        _first_pass(block, rules, element.block == "p" and element.container == headline != 0)
+        for block, element in zip(page.blocks, elements)
+    ]
+    prose = [0] * len(page.parents)
+    for block, label in zip(page.blocks, labels):
+        if label in (_Label.GOOD, _Label.NEARLY_GOOD):
+            prose[block.element.container] += len(block.text)
+    for container in range(len(prose) - 1, 0, -1):
+        prose[page.parents[container]] += prose[container]
+
+    story = headline
+    while 2 * prose[story] < prose[0]:
+        story = page.parents[story]
+    # Containers are numbered as they open, so those within the story follow it without a gap.
+    end = next((c for c in range(story + 1, len(prose)) if page.parents[c] < story), len(prose))
+    inside = (story <= element.container < end for element in elements)
+    return [label if is_inside else _Label.BAD for label, is_inside in zip(labels, inside)]
+
+
 def _second_pass(blocks: Sequence[_Block], labels: Sequence[_Label], is_marked: bool) -> list[bool]:
     """Which blocks to keep. The edges of a marked article count as good, those of a page as bad.
 
@@ -184,7 +216,8 @@ def _second_pass(blocks: Sequence[_Block], labels: Sequence[_Label], is_marked:
 
 def _zone(tag: str, attributes: dict[str, str | None], around: _Zone) -> _Zone:
     style = (attributes.get("style") or "").replace(" ", "")
-    if around is _Zone.UNSEEN or tag in _UNSEEN or "hidden" in attributes or "display:none" in style:
+    is_hidden = "hidden" in attributes or "display:none" in style
+    if around is _Zone.UNSEEN or tag in _UNSEEN or is_hidden:
         return _Zone.UNSEEN
     if "main" in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody":
         return _Zone.ARTICLE
@@ -199,19 +232,20 @@ def _zone(tag: str, attributes: dict[str, str | None], around: _Zone) -> _Zone:
     return _Zone.ARTICLE if tag == "article" and around is _Zone.PAGE else around
 
 
-class _BlockReader(HTMLParser):
-    """Cuts a page into blocks of text at block-level tags."""
+class _Page(HTMLParser):
+    """A page cut into ``blocks`` at block-level tags, with the ``parents`` of its containers."""
 
-    def read(self, html: str) -> list[_Block]:
+    def __init__(self, html: str):
+        super().__init__()
         self.blocks: list[_Block] = []
+        self.parents = [0]
         self.open = [_Element("", _Zone.PAGE, "", 0, False)]
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
-        self.linked = self.containers = 0
+        self.linked = 0
         self.feed(html)
         self.close()
         self._end_block()
-        return self.blocks
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -228,8 +262,10 @@ class _BlockReader(HTMLParser):
             zone = _Zone.ARTICLE
         if zone not in (around.zone, _Zone.UNSEEN):
             self._end_block()
-        self.containers += tag in _CONTAINERS
-        container = self.containers if tag in _CONTAINERS else around.container
+        container = around.container
+        if tag in _CONTAINERS:
+            container = len(self.parents)
+            self.parents.append(around.container)
         block = tag if tag in _BLOCKS else around.block
         in_link = around.in_link or (tag == "a" and "href" in dict(attrs))
         self.open.append(_Element(tag, zone, block, container, in_link))

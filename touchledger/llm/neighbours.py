@@ -96,7 +96,7 @@ def _block_count(rows: DataFrame, block_components: int) -> int:
 
 
 class _Quantised(NamedTuple):
-    """Vectors that lie within ``error`` of ``codes * scale``, whose squared length is ``square``."""
+    """Vectors within ``error`` of ``codes * scale``, whose squared length is ``square``."""
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -139,7 +139,7 @@ def _search_blocks(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
 def _surviving_pairs(
     asked: _Quantised, offered: _Quantised, reached: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that may be among the ``k`` nearest and no farther than the distance ``reached``."""
+    """The pairs that may be among the ``k`` nearest and within the distance ``reached``."""
     # BLAS has no integer product, but floats hold these sums exactly.
     exact_type = np.float32 if asked.codes.shape[1] * 127**2 < 2**24 else np.float64
     products = asked.codes.astype(exact_type) @ offered.codes.astype(exact_type).T

@@ -34,7 +34,7 @@ _PAGE_CHARS = 4096
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """A bias for each kind and a weight for each labeler and shape; and how reliable labelers are."""
+    """A bias per kind and a weight per labeler and shape, with the labelers' reliabilities."""
 
     biases: dict[str, float]
     weights: dict[str, float]
@@ -113,7 +113,9 @@ def _candidates(text: Column) -> Column:
     triggers = list(dict.fromkeys(kind.trigger for kind in KINDS))
 
     def of_all_kinds(present: Column) -> Column:
-        found = [F.when(present[triggers.index(kind.trigger)], _of_kind(text, kind)) for kind in KINDS]
+        found = [
+            F.when(present[triggers.index(kind.trigger)], _of_kind(text, kind)) for kind in KINDS
+        ]
         return F.flatten(F.filter(F.array(*found), lambda spans: spans.isNotNull()))
 
     return let(F.array(*map(text.rlike, triggers)), of_all_kinds)
@@ -161,7 +163,8 @@ def _matches(text: Column, pattern: str) -> Column:
 
 def _spans(text: Column, classifier: SpanClassifier) -> Column:
     def scored(candidate: Column) -> Column:
-        probability = F.coalesce(candidate["ruled"].cast("double"), classifier.probability(candidate))
+        by_rule = candidate["ruled"].cast("double")
+        probability = F.coalesce(by_rule, classifier.probability(candidate))
         return F.struct(
             F.array(*[F.lit(kind.name) for kind in KINDS])[candidate["kind"]].alias("kind"),
             candidate["start"].alias("start"),

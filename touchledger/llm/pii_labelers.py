@@ -169,7 +169,8 @@ KINDS = (
     Kind(
         "name",
         trigger=" ",
-        pattern=rf"\p{{Lu}}\p{{Ll}}++(?= \p{{Lu}})(?<!\b{_any_of(TITLES)})(?: \p{{Lu}}\p{{Ll}}++)++",
+        pattern=rf"\p{{Lu}}\p{{Ll}}++(?= \p{{Lu}})(?<!\b{_any_of(TITLES)})"
+        r"(?: \p{Lu}\p{Ll}++)++",
         listed=rf"(?:^| ){_any_of(GIVEN_NAMES)} | {_any_of(FAMILY_NAMES)}$",
         cues=f"{TITLES} name named nom nombre regards signed sincerely",
     ),
@@ -184,7 +185,8 @@ def _vote(text: Column, pattern: str | None) -> Column:
 def _preceded_by(span: Column, words: str) -> Column:
     """Whether one of ``words`` comes just before, with only signs and linking words between."""
     links = _any_of("am at el est is ist le me no number on to us")
-    return _vote(span["before"], rf"(?iu)(?<!\p{{L}}){_any_of(words)}(?: {links}){{0,2}}\P{{L}}{{1,4}}$")
+    pattern = rf"(?iu)(?<!\p{{L}}){_any_of(words)}(?: {links}){{0,2}}\P{{L}}{{1,4}}$"
+    return _vote(span["before"], pattern)
 
 
 # Each labeler sees a kind and a span with its ``value`` and the text ``before`` and ``after`` it.
@@ -198,7 +200,7 @@ LABELERS: dict[str, Callable[[Kind, Column], Column]] = {
         span["value"], rf"(?:^| ){_any_of(COMMON_WORDS)}(?: |$)"
     ),
     "context: cue": lambda kind, span: _preceded_by(span, kind.cues),
-    "context: reference": lambda kind, span: -_preceded_by(
+    "context: document number": lambda kind, span: -_preceded_by(
         span, "build chapter checksum commit invoice isbn md5 order release section sha1 version"
     ),
     "context: quantity": lambda kind, span: -_vote(

@@ -98,7 +98,8 @@ def _repeated_windows(texts: DataFrame, window: int, slack: int, block_bytes: in
         again = _repeated_windows(stored(frequent), window, slack // _SLACK_DIVISOR, block_bytes)
         found = _search(ordinary, window, block_bytes).union(again)
     in_pieces = stored(found.toDF("digest", "offset", "windows"))
-    located = lookup_join(pieces.select("key", "start", "digest"), in_pieces, "digest", "key", "inner")
+    places = pieces.select("key", "start", "digest")
+    located = lookup_join(places, in_pieces, "digest", "key", "inner")
     return located.selectExpr("key", "start + offset AS start", "windows")
 
 
@@ -132,7 +133,8 @@ def _shared_pieces(texts: DataFrame, window: int, slack: int) -> DataFrame:
     run_columns = "anchor long, start long, windows long"
     runs = stored(texts.mapInArrow(find_runs, _keyed(texts, f"{run_columns}, sightings long")))
     shared = with_group_totals(runs, ["anchor"], "key", "seen > 1", seen="sum(sightings)")
-    wanted = shared.groupBy("key").agg(F.expr("collect_set(struct(anchor, start, windows)) AS runs"))
+    of_text = F.expr("collect_set(struct(anchor, start, windows)) AS runs")
+    wanted = shared.groupBy("key").agg(of_text)
     return (
         texts.join(stored(wanted), "key")
         .mapInArrow(cut_pieces, _keyed(texts, f"copies long, {run_columns}, piece binary"))

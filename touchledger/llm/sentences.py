@@ -30,7 +30,7 @@ _FOLDED = np.array([_fold(chr(point)) for point in range(1 << 16)], np.uint16)
 
 
 class Sentences(NamedTuple):
-    """The ``text``, ``start`` and ``end`` of each sentence; the ``sentence`` of each ``feature``."""
+    """Each sentence's ``text``, ``start`` and ``end``, and each ``feature``'s ``sentence``."""
 
     text: np.ndarray
     start: np.ndarray

@@ -82,8 +82,8 @@ def drop_near_duplicates(
     tied = unsettled.where("stays").select(F.col("key").alias("tied"))
     if tied.isEmpty():
         return kept
-    whole = documents.select(row_key(documents, id_col, text_col), F.struct("*")).toDF("tied", "row")
-    one_each = whole.join(tied, "tied", "left_semi").groupBy("tied")
+    whole = documents.select(row_key(documents, id_col, text_col), F.struct("*"))
+    one_each = whole.toDF("tied", "row").join(tied, "tied", "left_semi").groupBy("tied")
     return kept.union(one_each.agg(F.expr("min_by(row, md5(string(row))) AS row")).select("row.*"))
 
 

@@ -133,8 +133,9 @@ def _chunks(pending: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
 
     def cut_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        for chunks in batched((chunk for row in rows for chunk in around(**row)), _CHUNKS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(chunks))
+        chunks = (chunk for row in rows for chunk in around(**row))
+        for some in batched(chunks, _CHUNKS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some))
 
     return pending.mapInArrow(cut_chunks, _CHUNK)
 
