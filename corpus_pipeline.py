@@ -56,7 +56,7 @@ def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give all tokens of every row a place in a batch. Null and empty texts get a row without one."""
+    """Give every row's tokens places in batches. Null and empty texts get a row without one."""
     return pack_batches(count_tokens(docs))
 
 
