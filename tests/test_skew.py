@@ -16,6 +16,7 @@ from touchledger.operators.skew import (
     hot_keys_by_side,
     lookup_join,
     most_pieces,
+    with_group_totals,
 )
 from touchledger.schemas import Table
 from touchledger.sources.keyed_table import KeyedTable
@@ -48,7 +49,7 @@ def largest_task_share(rows, *computed: str) -> float:
 def test_only_large_keys_are_hot(spark):
     rows = lopsided(spark, 200_000)
     hot = hot_keys(rows, "user_id")
-    assert rows.where(hot.matches).select("user_id").distinct().collect() == [("hot",)]
+    assert hot.split(rows)[0].select("user_id").distinct().collect() == [("hot",)]
     assert not hot_keys(lopsided(spark, 2_000), "user_id")
 
 
@@ -58,6 +59,19 @@ def test_a_key_is_hot_if_its_join_output_is_large(spark):
     assert all(hot_keys_by_side([rows, rows], ["user_id"]))
 
 
+@pytest.mark.parametrize("visits, orders", [(40_000, 300), (4_000, 3_000)])
+@pytest.mark.parametrize("partitions", [1, 5, 11])
+def test_a_heavy_buyer_is_always_split(spark, visits, orders, partitions):
+    def by_user(total: int, own: int):
+        rows = spark.range(total, numPartitions=partitions)
+        return rows.selectExpr(f"if(id < {own}, 'buyer', string(id div 3)) AS user_id")
+
+    sessions = by_user(400_000, visits)
+    visitors, _ = hot_keys_by_side([sessions, by_user(30_000, orders)], ["user_id"])
+    assert list(visitors.pieces.values()) == [most_pieces(spark)]
+    assert visitors.split(sessions)[0].count() == visits
+
+
 def test_the_number_of_hot_keys_is_bounded(spark, small_keys_are_hot):
     rows = spark.range(20_000).selectExpr("id div 20 AS key")
     assert not hot_keys(rows, "key")
@@ -80,6 +94,12 @@ def test_lookup_join_spreads_a_hot_key(spark, fixed_partitions):
     assert largest_task_share(joined, "count") < 0.25
 
 
+def test_group_totals_spread_a_hot_key(spark, fixed_partitions):
+    rows = with_group_totals(lopsided(spark, 20_000), ["user_id"], "id", "n > 4", n="count(*)")
+    assert rows.groupBy("user_id", "n").count().collect() == [("hot", 10_000, 10_000)]
+    assert largest_task_share(rows, "n") < 0.25
+
+
 def test_a_keyed_table_spreads_a_hot_key(spark, fixed_partitions, tmp_path):
     layout = Table("visits", {"user_id": "string", "id": "bigint"}, key=("user_id",))
     table = KeyedTable(spark, str(tmp_path), layout, row_id="id")

@@ -19,11 +19,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchledger.operators.skew import HotKeys, broadcast_if_small, hot_keys, most_pieces
+from touchledger.operators.skew import UNSALTED, HotKeys, broadcast_if_small, hot_keys, most_pieces
 from touchledger.workspace import checkpointed
 
 _SLICE = "_slice"
-_UNSLICED = -1
 
 
 class _Function(NamedTuple):
@@ -109,10 +108,11 @@ class Groups:
         hot = hot_keys(rows, *keys) if hot is None else hot
         if hot:
             count = min(sum(hot.pieces.values()), most_pieces(rows.sparkSession))
-            ranges = rows.where(hot.matches).repartitionByRange(count, *keys, *order)
+            of_hot_keys, others = hot.split(rows)
+            ranges = of_hot_keys.repartitionByRange(count, *keys, *order)
             # Range bounds come from a sample, so the slices are stored to keep them fixed.
             slices = checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id()))
-            rows = rows.where(~hot.matches).withColumn(_SLICE, F.lit(_UNSLICED)).union(slices)
+            rows = others.withColumn(_SLICE, F.lit(UNSALTED)).union(slices)
         return cls(rows, tuple(keys), tuple(order), bool(hot))
 
     @classmethod
@@ -122,8 +122,7 @@ class Groups:
         """Groups for ``overall`` aggregates only; hot ones are sliced by a hash of ``row_id``."""
         hot = hot_keys(rows, *keys) if hot is None else hot
         if hot:
-            piece = F.when(hot.matches, hot.salt(row_id)).otherwise(_UNSLICED)
-            rows = rows.withColumn(_SLICE, piece)
+            rows = hot.salted(rows, _SLICE, row_id)
         return cls(rows, tuple(keys), has_slices=bool(hot))
 
     @property
@@ -183,7 +182,7 @@ class Groups:
         small even when ``keys`` divide a hot group finely.
         """
         summaries = (
-            self.sliced_rows.where(F.col(_SLICE) != _UNSLICED)
+            self.sliced_rows.where(F.col(_SLICE) != UNSALTED)
             .groupBy(*keys, _SLICE)
             .agg(*[self._summary(aggregate).alias(name) for name, aggregate in aggregates.items()])
         )

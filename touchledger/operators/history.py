@@ -119,12 +119,12 @@ class History:
         """
         sessions, orders, keys = self.sessions, self.orders, ["user_id"]
         if self.hot_visitors:
-            sessions = sessions.withColumn("_session_salt", self.hot_visitors.salt("session_id"))
-            orders = orders.withColumn("_session_salt", self.hot_visitors.every_salt())
+            sessions = self.hot_visitors.salted(sessions, "_session_salt", "session_id")
+            orders = self.hot_visitors.repeated(orders, "_session_salt")
             keys.append("_session_salt")
         if self.hot_buyers:
-            sessions = sessions.withColumn("_order_salt", self.hot_buyers.every_salt())
-            orders = orders.withColumn("_order_salt", self.hot_buyers.salt("conv_id"))
+            sessions = self.hot_buyers.repeated(sessions, "_order_salt")
+            orders = self.hot_buyers.salted(orders, "_order_salt", "conv_id")
             keys.append("_order_salt")
         return sessions.join(orders, keys).where(self.profile.in_journey).drop(*keys[1:])
 

@@ -10,8 +10,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.touchledger.hotKeyRows"
@@ -24,6 +26,14 @@ _TINY_BYTES = 64 * 1024
 _SIGHTINGS_AT_THRESHOLD = 100
 _PIECES_AT_THRESHOLD = 10
 _PIECES_PER_PARTITION = 4
+# A join streams out this many pairs in about the time that one input row takes to shuffle and sort.
+_PAIRS_PER_ROW = 10
+# Up to this many wanted keys are handed to the scan, which can then skip files and pages.
+# Spark passes only the range of a longer list to Parquet, so they go in several short ones.
+_FEW_KEYS, _KEYS_PER_LIST = 100, 10
+
+# The salt of every row whose key is not hot.
+UNSALTED = -1
 
 
 @dataclass(frozen=True)
@@ -41,27 +51,28 @@ class HotKeys:
         both = {key: max(self.pieces.get(key, 1), other.pieces.get(key, 1)) for key in keys}
         return HotKeys(self.columns, both)
 
-    @property
-    def matches(self) -> Column:
-        """True for the rows of a hot key."""
-        return F.expr(f"{self._hash} IN ({', '.join(f'{key}L' for key in self.pieces)})")
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of hot keys, and all others."""
+        return self._join(rows, "left_semi"), self._join(rows, "left_anti")
 
-    def salt(self, row_id: str) -> Column:
-        """The piece of its key that a row falls in; the same again when a task is retried."""
-        return F.pmod(F.xxhash64(row_id), self._piece_count).cast("int")
+    def salted(self, rows: DataFrame, name: str, row_id: str) -> DataFrame:
+        """Add the piece of its key that a row falls in; the same again when a task is retried."""
+        return self._add(rows, name, f"nvl(int(pmod(xxhash64({row_id}), _pieces)), {UNSALTED})")
 
-    def every_salt(self) -> Column:
-        """Repeats a row once for each piece of its key."""
-        return F.explode(F.sequence(F.lit(0), self._piece_count - 1))
+    def repeated(self, rows: DataFrame, name: str) -> DataFrame:
+        """Repeat each row once for every piece of its key."""
+        every_piece = f"nvl(sequence(0, _pieces - 1), array({UNSALTED}))"
+        return self._add(rows, name, f"explode({every_piece})")
 
-    @property
-    def _hash(self) -> str:
-        return f"xxhash64({', '.join(self.columns)})"
+    def _add(self, rows: DataFrame, name: str, value: str) -> DataFrame:
+        return self._join(rows, "left").withColumn(name, F.expr(value)).drop("_hash", "_pieces")
 
-    @property
-    def _piece_count(self) -> Column:
-        entries = ", ".join(f"{key}L, {count}" for key, count in self.pieces.items())
-        return F.when(self.matches, F.expr(f"map({entries})[{self._hash}]")).otherwise(1)
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join the table of hot keys, whose size is bounded by ``most_pieces``."""
+        hashes = pa.array(self.pieces.keys(), pa.int64())
+        table = pa.table({"_hash": hashes, "_pieces": pa.array(self.pieces.values(), pa.int32())})
+        hot = F.broadcast(rows.sparkSession.createDataFrame(table))
+        return rows.join(hot, F.xxhash64(*self.columns) == F.col("_hash"), how)
 
 
 def most_pieces(spark: SparkSession) -> int:
@@ -75,12 +86,13 @@ def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
 
 
 def hot_keys_by_side(sides: Sequence[DataFrame], columns: Sequence[str]) -> list[HotKeys]:
-    """The hot keys on each side of a join, from one job over a sample of the key columns.
+    """The hot keys on each side of a join, from one job over the key columns.
 
-    A key is hot if it has about ``spark.touchledger.hotKeyRows`` rows or more and would weigh on
-    its shuffle partition. It is sized by the product of its counts, since that is what the join
-    emits. At most ``most_pieces`` keys are fetched; any other holds less than a partition's fair
-    share and is processed as usual.
+    The first side, which should be the largest, is sampled. The others are counted exactly, since a
+    few hundred rows there already multiply the output. A key is hot if it has about
+    ``spark.touchledger.hotKeyRows`` rows, or ten times as many pairs, and would weigh on its
+    shuffle partition. At most ``most_pieces`` keys are fetched; any other holds less than a
+    partition's fair share and is processed as usual.
     """
     spark = sides[0].sparkSession
     threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
@@ -92,7 +104,8 @@ def hot_keys_by_side(sides: Sequence[DataFrame], columns: Sequence[str]) -> list
     for key, counts in sizes.items():
         output = math.prod(max(count, 1) for count in counts)
         for side, count in zip(hot, counts):
-            pieces = min(limit, output / harmless, _PIECES_AT_THRESHOLD * count / threshold)
+            work = max(count, output / _PAIRS_PER_ROW) if count == max(counts) else count
+            pieces = min(limit, output / harmless, _PIECES_AT_THRESHOLD * work / threshold)
             if pieces > 1:
                 side.pieces[key] = math.ceil(pieces)
     return hot
@@ -104,23 +117,21 @@ def _largest_keys(
     """Estimated rows on each side for the largest keys by hash, and under None for all keys."""
     rate = min(1.0, _SIGHTINGS_AT_THRESHOLD / threshold)
     key = f"xxhash64({', '.join(columns)}) AS key"
-    samples = [
-        rows.select(*columns).sample(rate, seed=0).selectExpr(key, f"{side} AS side")
-        for side, rows in enumerate(sides)
-    ]
-    counts = [f"count_if(side = {side})" for side in range(len(sides))]
+    counted = [sides[0].select(*columns).sample(rate, seed=0), *sides[1:]]
+    keys = [rows.selectExpr(key, f"{side} AS side") for side, rows in enumerate(counted)]
+    counts = [f"count_if(side = {side}) / {1 if side else rate}D" for side in range(len(sides))]
     largest = (
-        reduce(DataFrame.union, samples)
+        reduce(DataFrame.union, keys)
         .rollup("key")
         .agg(
-            F.expr(f"array({', '.join(counts)})").alias("sightings"),
-            F.expr(" * ".join(f"greatest({count}, 1D)" for count in counts)).alias("size"),
+            F.expr(f"array({', '.join(counts)})").alias("counts"),
+            F.expr(" * ".join(f"greatest({count}, 1D)" for count in counts)).alias("pairs"),
         )
-        .where(f"size >= {threshold * rate}")
-        .orderBy(F.desc("size"), "key")
+        .where(f"array_max(counts) >= {threshold} OR pairs >= {threshold * _PAIRS_PER_ROW}")
+        .orderBy(F.desc("pairs"), "key")
         .limit(limit + 1)
     )
-    return {row.key: [seen / rate for seen in row.sightings] for row in largest.collect()}
+    return {row.key: row.counts for row in largest.collect()}
 
 
 def lookup_join(
@@ -138,8 +149,7 @@ def lookup_join(
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
-    salted = rows.withColumn("_salt", hot.salt(row_id))
-    repeated = lookup.withColumn("_salt", hot.every_salt())
+    salted, repeated = hot.salted(rows, "_salt", row_id), hot.repeated(lookup, "_salt")
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
@@ -164,14 +174,19 @@ def with_group_totals(
     return salted.join(groups, [*keys, "_salt"]).select(*rows.columns, *totals)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether stored rows fit ``spark.sql.autoBroadcastJoinThreshold``.
+def _measure(rows: DataFrame) -> tuple[int, bool]:
+    """The number of stored rows, and whether they fit ``spark.sql.autoBroadcastJoinThreshold``.
 
     They are measured, because Spark has no usable estimate for a checkpoint or a database table.
     """
     row_size = f"octet_length(string(struct(*))) + {8 * (len(rows.columns) + 1)}"
-    ((size,),) = rows.selectExpr(f"coalesce(sum({row_size}), 0)").collect()
-    return size <= max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), _TINY_BYTES)
+    ((count, size),) = rows.selectExpr("count(*)", f"coalesce(sum({row_size}), 0)").collect()
+    return count, size <= max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), _TINY_BYTES)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether stored rows are measured to be small enough for a broadcast."""
+    return _measure(rows)[1]
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -189,5 +204,18 @@ def broadcast_or_salt(
 
 
 def having_key_in(rows: DataFrame, keys: DataFrame, key: str, row_id: str) -> DataFrame:
-    """The ``rows`` whose ``key`` occurs in the stored table ``keys``."""
-    return broadcast_or_salt(rows, keys.select(key), key, row_id, "left_semi")
+    """The ``rows`` whose ``key`` occurs in the stored table ``keys``.
+
+    A few keys become a filter that reaches the scan. More are broadcast, or else shuffled.
+    """
+    keys = keys.select(key).dropna()
+    count, fits = _measure(keys)
+    if not fits:
+        return lookup_join(rows, keys.distinct(), key, row_id, "left_semi")
+    if count > _FEW_KEYS:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    kind = keys.schema[key].dataType.simpleString()
+    encoded = sorted({row[0] for row in keys.selectExpr(f"hex(string({key}))").collect()})
+    values = (f"cast(string(X'{value}') AS {kind})" for value in encoded)
+    lists = (f"{key} IN ({', '.join(some)})" for some in batched(values, _KEYS_PER_LIST))
+    return rows.where(" OR ".join(lists) or "false")
