@@ -209,6 +209,7 @@ def write_awkward_shop(folder: Path, seed: int = 1) -> str:
         conversions=orders,
         channel_weights=WEIGHTS,
         redistribution_rules=RULES,
+        shared_user_ids=[(n, user, "crawler") for n, user in enumerate(["anonymous", None, "7"])],
         weight_files=WEIGHT_FILES,
         csv_files=[shop.csv_file(file_id) for file_id in range(40)],
         session_feed=shop.feed(shop.session, range(350, 470), 200) + resent,

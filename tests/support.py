@@ -23,6 +23,7 @@ SOURCE_TABLES = (
     *schemas.INPUTS,
     schemas.WEIGHTS,
     schemas.RULES,
+    schemas.SHARED_IDS,
     schemas.CSV_FILES,
     schemas.WEIGHT_FILES,
     schemas.SESSION_FEED,
@@ -36,6 +37,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
     schemas.MONEY: pa.decimal128(18, 4),

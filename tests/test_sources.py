@@ -55,6 +55,18 @@ def test_store_creates_appends_and_replaces(spark, small_shop, awkward_shop, sto
     assert_same_rows(store.replace(table, second), second.collect())
 
 
+def test_a_failed_replacement_leaves_the_table_and_an_update_changes_its_keys(spark, store):
+    store.create(COSTS, lambda: pairs(spark, "('a', 1), ('b', 2), ('c', 3)").toDF(*COSTS.columns))
+    before = store.snapshot(COSTS)
+    failing = spark.range(8).selectExpr("id session_id", "if(id = 7, raise_error('lost'), 0) cost")
+    with pytest.raises((Py4JJavaError, PySparkException), match="lost"):
+        store.replace(COSTS, failing)
+    changes = pairs(spark, "('a', 5), ('b', 0)").toDF(*COSTS.columns)
+    store.update(COSTS, changes, changes.where("cost > 0"))
+    assert_same_rows(store.read_checked(COSTS), [("a", 5), ("c", 3)])
+    assert_same_rows(before, [("a", 1), ("b", 2), ("c", 3)])
+
+
 def test_database_is_read_in_parallel_and_float_money_keeps_its_digits(spark, embedded_database):
     as_float = Table(COSTS.name, COSTS.types | {"cost": "float"}, COSTS.key)
     embedded_database.append(as_float, spark.sql("SELECT 'a1' AS session_id, 12345.67 AS cost"))
@@ -121,8 +133,9 @@ def pairs(spark, values: str):
 
 @pytest.mark.parametrize("compact_after", [1, 100])
 @pytest.mark.parametrize("row_id", [None, "value"])
-def test_keyed_table_replaces_rows_by_key(spark, tmp_path, row_id, compact_after):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, row_id, compact_after)
+@pytest.mark.parametrize("lookups", [(), ("key", "value")])
+def test_keyed_table_replaces_rows_by_key(spark, tmp_path, row_id, compact_after, lookups):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, row_id, compact_after, lookups)
     assert table.read().isEmpty()
     table.overwrite(pairs(spark, "('a', 1), ('a', 2), ('b', 3), ('', 4)"))
     table.append(pairs(spark, "('c', 5)"))
@@ -135,6 +148,23 @@ def test_keyed_table_replaces_rows_by_key(spark, tmp_path, row_id, compact_after
     assert len(list(tmp_path.glob("pairs/*-full"))) == (2 if compact_after == 1 else 1)
 
 
+def test_a_lookup_reads_no_more_of_a_table_ten_times_as_large(spark, tmp_path):
+    def rows_scanned(size: int) -> list[int]:
+        table = KeyedTable(spark, str(tmp_path / str(size)), PAIRS, lookups=PAIRS.columns)
+        rows = spark.range(size).selectExpr("md5(string(id)) AS key", "int(id) AS value")
+        table.overwrite(rows)
+        scanned = []
+        for column in PAIRS.columns:
+            found = table.read(matching=rows.where("value < 12").select(column))
+            assert len(found.collect()) == 12
+            scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+            scanned.append(scan.metrics().apply("numOutputRows").value())
+        return scanned
+
+    for small, large in zip(rows_scanned(60_000), rows_scanned(600_000)):
+        assert 0 < large < 2 * small
+
+
 def test_keyed_table_ignores_failed_and_repeated_loads(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS)
     table.upsert(pairs(spark, "('a', 1)"), load=1)

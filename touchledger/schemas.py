@@ -22,12 +22,20 @@ FLAGS = ("holder_engagement", "closer_engagement", "impression_interaction")
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their Spark types, its key and its nullable columns."""
+    """A table's name, its columns with their Spark types, its key and its nullable columns.
+
+    Rows are replaced one by one, or all of a ``unit`` together if that names a part of the key.
+    """
 
     name: str
     types: dict[str, str]
     key: tuple[str, ...]
     optional: tuple[str, ...] = ()
+    unit: str | None = None
+
+    @property
+    def replaced_by(self) -> list[str]:
+        return [self.unit] if self.unit else list(self.key)
 
     @property
     def columns(self) -> list[str]:
@@ -99,6 +107,13 @@ RULES = Table(
     key=("phase",),
 )
 
+SHARED_IDS = Table(
+    "shared_user_ids",
+    {"entry_id": "bigint", "user_id": "string", "reason": "string"},
+    key=("entry_id",),
+    optional=("user_id",),
+)
+
 JOURNEYS = Table(
     "customer_journeys",
     {
@@ -118,6 +133,7 @@ ATTRIBUTION = Table(
     {"conv_id": "string", "session_id": "string", "ihc": "double"},
     key=("conv_id", "session_id"),
     optional=("ihc",),
+    unit="conv_id",
 )
 REPORT = Table(
     "channel_reporting",

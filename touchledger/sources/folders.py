@@ -15,6 +15,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def create(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def same(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two paths name one place, however they are written."""
     located = _locate(spark, path), _locate(spark, other)

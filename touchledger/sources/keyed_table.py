@@ -11,6 +11,7 @@ There must be one writer at a time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from touchledger.operators.skew import broadcast_or_salt, having_key_in
 from touchledger.schemas import Table
 from touchledger.sources import folders
 
-_BOOKKEEPING = {"_load": "bigint", "_is_row": "boolean", "_replaces": "boolean"}
+_BOOKKEEPING = {"_load": "bigint", "_is_row": "boolean", "_replaces": "boolean", "_copy": "string"}
+_PAGE_ROWS = 2_000
 
 
 class _Load(NamedTuple):
@@ -34,7 +36,12 @@ class KeyedTable:
 
     If one key can have very many rows, name the column that tells them apart as ``row_id``, so that
     reading can spread them. Writes take the next free load number unless given one. After
-    ``compact_after`` change loads, the next write stores the table in full again.
+    ``compact_after`` change loads, the next write stores the table in full again. Plain Parquet at
+    ``base`` counts as a full load before all others, and is never written.
+
+    ``lookups`` are the columns that the table is searched by, the first key column among them. A
+    load holds a sorted copy for each, so that Parquet's page statistics let a search for a few
+    values skip nearly all of a large table.
     """
 
     def __init__(
@@ -44,16 +51,21 @@ class KeyedTable:
         table: Table,
         row_id: str | None = None,
         compact_after: int = 100,
+        lookups: Sequence[str] = (),
+        base: str | None = None,
     ):
         self.spark = spark
         self.path = f"{folder}/{table.name}"
         self.table = table
         self.row_id = row_id
         self.compact_after = compact_after
+        self.lookups = lookups
+        self.base = base
         self._layout = Table(table.name, table.types | _BOOKKEEPING, table.key)
 
     def _loads(self) -> list[_Load]:
-        loads = []
+        has_base = self.base and folders.exists(self.spark, self.base)
+        loads = [_Load(-1, True, self.base)] if has_base else []
         for marker in folders.matching(self.spark, f"{self.path}/*-*/_SUCCESS"):
             path = marker.removesuffix("/_SUCCESS")
             number, kind = path.rpartition("/")[2].split("-")
@@ -72,9 +84,9 @@ class KeyedTable:
         loads = _in_effect(self._loads(), before)
         if not loads:
             return self.table.empty(self.spark)
-        rows = self._scan(loads).where("_is_row")
+        (column,) = [None] if matching is None else matching.columns
+        rows = self._scan(loads, column).where("_is_row IS NOT FALSE")
         if matching is not None:
-            (column,) = matching.columns
             rows = having_key_in(rows, matching, column, self.row_id or self.table.key[-1])
         if len(loads) > 1:
             rows = self._still_current(rows, self._scan(loads[1:]).where("_replaces"))
@@ -98,8 +110,20 @@ class KeyedTable:
         removed = _marked(keys.select(*self.table.key), is_row=False, replaces=True)
         self._write(added.unionByName(removed, allowMissingColumns=True), load)
 
-    def _scan(self, loads: list[_Load]) -> DataFrame:
-        return self.spark.read.schema(self._layout.ddl).parquet(*[load.path for load in loads])
+    def _scan(self, loads: list[_Load], sorted_by: str | None = None) -> DataFrame:
+        """One copy of the loads' entries. The base lacks the bookkeeping columns."""
+        copy = sorted_by if sorted_by in self.lookups else self.table.key[0]
+        entries = self.spark.read.schema(self._layout.ddl).parquet(*[load.path for load in loads])
+        return entries.where(f"_copy = '{copy}' OR _copy IS NULL").fillna({"_load": -1})
+
+    def _laid_out(self, entries: DataFrame, is_full: bool) -> DataFrame:
+        """The entries as they are stored. Only a full load is worth a shuffle to sort it whole."""
+        if not self.lookups:
+            return self._layout.conform(entries.withColumn("_copy", F.lit(None)))
+        copies = entries.withColumn("_copy", F.explode(F.lit(list(self.lookups))))
+        order = ["_copy", *[F.expr(f"if(_copy = '{name}', {name}, NULL)") for name in self.lookups]]
+        copies = self._layout.conform(copies)
+        return copies.orderBy(*order) if is_full else copies.sortWithinPartitions(*order)
 
     def _still_current(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
         """The rows whose key no later load has replaced."""
@@ -122,9 +146,9 @@ class KeyedTable:
             rows = self.table.conform(kept).union(self.table.conform(entries.where("_is_row")))
             entries, is_full = _marked(rows, is_row=True, replaces=False), True
         path = f"{self.path}/{number:010d}-{'full' if is_full else 'change'}"
-        stored = self._layout.conform(entries.withColumn("_load", F.lit(number)))
+        stored = self._laid_out(entries.withColumn("_load", F.lit(number)), is_full)
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, mode="overwrite")
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path, mode="overwrite")
 
 
 def _marked(rows: DataFrame, is_row: bool, replaces: bool) -> DataFrame:

@@ -16,9 +16,11 @@ from touchledger.workspace import checkpointed
 class MergedTable:
     """Rows remember which delivery they came from, so feeds can be merged in any order."""
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table):
+    def __init__(self, spark: SparkSession, folder: str, table: Table, *lookups: str):
+        """The table is searched by its key and by ``lookups``."""
         self.table = table
-        self.stored = KeyedTable(spark, folder, replace(table, types=table.types | DELIVERY))
+        versioned = replace(table, types=table.types | DELIVERY)
+        self.stored = KeyedTable(spark, folder, versioned, lookups=(*table.key, *lookups))
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill the table, unless it exists, with rows that any delivery supersedes."""

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
+from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchledger.operators.skew import having_key_in
 from touchledger.schemas import Table
+from touchledger.sources.keyed_table import KeyedTable
+from touchledger.workspace import checkpointed
 
 
 class SchemaError(ValueError):
@@ -17,7 +23,10 @@ class SchemaError(ValueError):
 
 
 class Store(ABC):
-    """Reads and writes declared tables. Every job takes one, or a location for ``open_store``."""
+    """Reads and writes declared tables. Every job takes one, or a location for ``open_store``.
+
+    A write that fails leaves the table readable, and one that replaces rows leaves it as it was.
+    """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -27,36 +36,48 @@ class Store(ABC):
         """The table with the schema that it is stored with."""
 
     @abstractmethod
-    def _save(self, table: Table, rows: DataFrame, mode: str) -> None:
-        """Write rows under one of Spark's save modes."""
-
-    def read(self, table: Table) -> DataFrame:
-        """The table with its declared schema."""
-        return table.conform(self._load(table))
-
-    def read_checked(self, table: Table) -> DataFrame:
-        """Like ``read``, but raise ``SchemaError`` unless it is stored exactly as declared."""
-        rows = self._load(table)
-        if dict(rows.dtypes) != table.types:
-            raise SchemaError(f"{table.name} has {dict(rows.dtypes)}, expected {table.types}")
-        return rows.select(*table.columns)
-
-    def create(self, table: Table) -> None:
-        """Create the table, empty, unless it exists."""
-        self._save(table, table.empty(self.spark), "ignore")
+    def create(self, table: Table, first_rows: Callable[[], DataFrame] | None = None) -> None:
+        """Create the table unless it exists: empty, or with rows that are only then computed."""
 
+    @abstractmethod
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
-        self._save(table, table.conform(rows), "append")
 
+    @abstractmethod
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's content and return it as stored."""
-        self._save(table, table.conform(rows), "overwrite")
+
+    @abstractmethod
+    def update(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the rows that agree with ``keys`` on ``table.replaced_by``."""
+
+    @abstractmethod
+    def snapshot(self, table: Table) -> DataFrame:
+        """The table as it is now, whatever is written to it later."""
+
+    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        """The table with its declared schema, or only rows with a value of ``matching``."""
+        return _picked(table, table.conform(self._load(table)), matching)
+
+    def read_checked(self, table: Table) -> DataFrame:
+        """Like ``read``, but raise ``SchemaError`` unless it is stored exactly as declared."""
+        if (types := dict(self._load(table).dtypes)) != table.types:
+            raise SchemaError(f"{table.name} has {types}, expected {table.types}")
         return self.read(table)
 
 
+def _picked(table: Table, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    if matching is None:
+        return rows
+    return having_key_in(rows, matching, *matching.columns, table.key[-1]).select(*table.columns)
+
+
 class FolderStore(Store):
-    """Each table is a Parquet file or folder called ``<name>.parquet``."""
+    """A table is Parquet supplied as ``<name>.parquet``, plus what jobs wrote under ``<name>/``.
+
+    Supplied files are never changed. Writes are loads of a ``KeyedTable`` on top of them, so a
+    table that was replaced no longer depends on the supplied files.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
@@ -65,18 +86,81 @@ class FolderStore(Store):
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
-    def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        if self._was_written(table):
+            return self._loads(table).read(matching=matching)
+        return _picked(table, self.spark.read.schema(table.ddl).parquet(self.path(table)), matching)
+
+    def snapshot(self, table: Table) -> DataFrame:
+        return self.read(table)
+
+    def create(self, table: Table, first_rows: Callable[[], DataFrame] | None = None) -> None:
+        if not (loads := self._loads(table)).exists():
+            loads.overwrite(first_rows() if first_rows else table.empty(self.spark))
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        self._loads(table).append(rows)
+
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        self._loads(table).overwrite(rows)
+        return self.read(table)
+
+    def update(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+        self._loads(table).replace(keys, rows)
 
     def _load(self, table: Table) -> DataFrame:
+        if self._was_written(table):
+            return self.read(table)
         return self.spark.read.parquet(self.path(table))
 
+    def _was_written(self, table: Table) -> bool:
+        return KeyedTable(self.spark, self.folder, table).exists()
+
+    def _loads(self, table: Table) -> KeyedTable:
+        by_unit = replace(table, key=tuple(table.replaced_by))
+        row_id = table.key[-1] if table.unit else None
+        return KeyedTable(self.spark, self.folder, by_unit, row_id, base=self.path(table))
+
+
+class _StagingStore(Store):
+    """A store that changes a table by writing all its new content beside it and then switching."""
+
+    @abstractmethod
     def _save(self, table: Table, rows: DataFrame, mode: str) -> None:
-        rows.write.parquet(self.path(table), mode=mode)
+        """Write rows under one of Spark's save modes."""
+
+    @abstractmethod
+    def _switch(self, table: Table, staged: Table) -> None:
+        """Make the rows of ``staged`` those of ``table``; ``staged`` is gone afterwards."""
 
+    def snapshot(self, table: Table) -> DataFrame:
+        return checkpointed(self.read(table))
 
-class CatalogStore(Store):
-    """Each table belongs to one database of the session's catalog."""
+    def create(self, table: Table, first_rows: Callable[[], DataFrame] | None = None) -> None:
+        self._save(table, table.empty(self.spark), "ignore")
+        if first_rows and self.read(table).isEmpty():
+            self.replace(table, first_rows())
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        self._save(table, table.conform(rows), "append")
+
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        staged = replace(table, name=f"{table.name}_{uuid.uuid4().hex[:12]}")
+        self._save(staged, table.conform(rows), "errorifexists")
+        self._switch(table, staged)
+        return self.read(table)
+
+    def update(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+        kept = self.read(table).join(keys, table.replaced_by, "left_anti")
+        self.replace(table, kept.unionByName(table.conform(rows)))
+
+
+class CatalogStore(_StagingStore):
+    """Each table belongs to one database of the session's catalog.
+
+    A catalog cannot swap two tables in one step. A stop just between its two steps leaves the
+    complete new table under its name with a suffix.
+    """
 
     def __init__(self, spark: SparkSession, database: str):
         super().__init__(spark)
@@ -88,8 +172,13 @@ class CatalogStore(Store):
     def _save(self, table: Table, rows: DataFrame, mode: str) -> None:
         rows.write.saveAsTable(f"{self.database}.{table.name}", mode=mode)
 
+    def _switch(self, table: Table, staged: Table) -> None:
+        live = f"{self.database}.{table.name}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {live}")
+        self.spark.sql(f"ALTER TABLE {self.database}.{staged.name} RENAME TO {live}")
+
 
-class JdbcStore(Store):
+class JdbcStore(_StagingStore):
     """Each table is in a relational database; ``options`` are those of Spark's JDBC source.
 
     Spark divides a read only along numbers and dates, and these keys are text. So a table is read
@@ -132,6 +221,24 @@ class JdbcStore(Store):
     def _save(self, table: Table, rows: DataFrame, mode: str) -> None:
         rows.write.jdbc(self.url, table.name, mode=mode, properties=self.options)
 
+    def _switch(self, table: Table, staged: Table) -> None:
+        """One transaction, in which the table keeps its constraints and grants."""
+        self.create(table)
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.options)
+        columns = ", ".join(f'"{column}"' for column in table.columns)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            execute = connection.createStatement().executeUpdate
+            try:
+                execute(f"DELETE FROM {table.name}")
+                execute(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staged.name}")
+                execute(f"DROP TABLE {staged.name}")
+                connection.commit()
+            finally:
+                connection.rollback()
+
 
 Source = str | Store
 
