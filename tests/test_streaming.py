@@ -1,8 +1,10 @@
 """Streams resume after a stop, follow a folder, and keep their side tables right."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
@@ -53,6 +55,19 @@ def test_a_stopped_stream_resumes_exactly(spark, awkward_shop, tmp_path, monkeyp
     assert_matches_sql(result, awkward_shop, statement_of(getattr(streaming, name)))
 
 
+@pytest.mark.parametrize("name", LAST_WRITES)
+def test_rows_added_to_a_single_file_count_once_on_resume(spark, awkward_shop, tmp_path, name):
+    job, source, output = getattr(streaming, name), tmp_path / "shop", str(tmp_path / "out")
+    shutil.copytree(awkward_shop, source)
+    for feed in (SESSION_FEED, COST_FEED, CONVERSION_FEED, REPLIES):
+        rows = pq.read_table(path := source / f"{feed.name}.parquet")
+        pq.write_table(rows[: len(rows) // 2], path)
+    job(spark, str(source), output, Pace(batches=1))
+    shutil.copytree(awkward_shop, source, dirs_exist_ok=True)
+    result = job(spark, str(source), output, Pace(batches=2))
+    assert_matches_sql(result, awkward_shop, statement_of(job))
+
+
 def test_each_delivery_is_landed_or_set_aside(spark, awkward_shop, tmp_path):
     landed = streaming.stream_session_ingest(spark, awkward_shop, str(tmp_path))
     rejected = spark.read.parquet(str(tmp_path / "quarantine/session_feed"))
@@ -136,18 +151,19 @@ def test_a_job_with_an_interval_follows_its_folder(spark, inbox):
     assert [row.delivery_id for row in job.result()] == [1, 2]
 
 
-def test_hourly_traffic_can_forget_old_hours(inbox):
+def test_hourly_traffic_counts_rows_months_late_without_state(inbox):
     inbox.deliver(SESSION_FEED, visit(1, "a", "2024-06-01"))
-    inbox.run(streaming.stream_hourly_traffic, forget_after="30 days")
+    inbox.run(streaming.stream_hourly_traffic)
     recent, ancient = visit(2, "b", "2024-05-20"), visit(3, "c", "2024-01-01")
     inbox.deliver(SESSION_FEED, visit(1, "a", "2024-06-01"), recent, ancient)
-    counts = inbox.run(streaming.stream_hourly_traffic, forget_after="30 days")
-    assert [(row.hour_start.month, row.sessions) for row in counts] == [(5, 1), (6, 1)]
+    counts = inbox.run(streaming.stream_hourly_traffic)
+    assert [(row.hour_start.month, row.sessions) for row in counts] == [(1, 1), (5, 1), (6, 1)]
+    assert not (inbox.folder / "out/checkpoint/state").exists()
 
 
-def test_reply_monitor_can_forget_old_windows(inbox):
+def test_reply_monitor_counts_rows_months_late_without_state(inbox):
     inbox.deliver(REPLIES, (1, 1, "2024-06-01", "{}"))
-    first = inbox.run(streaming.stream_reply_monitor, forget_after="1 day")
+    inbox.run(streaming.stream_reply_monitor)
     inbox.deliver(REPLIES, (1, 1, "2024-06-01", "{}"), (2, 2, "2024-01-01", "{}"))
-    assert inbox.run(streaming.stream_reply_monitor, forget_after="1 day") == first
-    assert [row.refused for row in first] == [1, 1, 1, 1]
+    assert [row.refused for row in inbox.run(streaming.stream_reply_monitor)] == [1] * 8
+    assert not (inbox.folder / "out/checkpoint/state").exists()

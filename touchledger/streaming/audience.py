@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.operators.constraints import is_complete
-from touchledger.operators.groups import Groups, overall
 from touchledger.operators.history import timed_orders, timed_sessions
+from touchledger.operators.skew import broadcast_or_salt
 from touchledger.operators.unions import stack
 from touchledger.parallel import side_by_side
 from touchledger.schemas import CONVERSION_FEED, CONVERSIONS, SESSION_FEED, SESSIONS, Table
@@ -15,18 +15,17 @@ from touchledger.sources.keyed_table import KeyedTable
 from touchledger.streaming.runner import Pace, read_feeds, rows_of, run_batches
 from touchledger.workspace import checkpointed, output_folder
 
-# Each user's latest order and the sessions that it has not closed.
-OPEN_EVENTS = Table(
-    "open_events",
+LAST_ORDERS = Table("last_orders", {"user_id": "string", "conv_at": "timestamp_ntz"}, ("user_id",))
+OPEN_SESSIONS = Table(
+    "open_sessions",
     {
-        "is_session": "boolean",
+        "session_id": "string",
         "delivery_id": "bigint",
         "user_id": "string",
-        "moment": "timestamp_ntz",
-        "session_id": "string",
+        "event_at": "timestamp_ntz",
         "channel_name": "string",
     },
-    key=("is_session", "delivery_id"),
+    key=("session_id", "delivery_id"),
 )
 AUDIENCE = Table(
     "open_journeys",
@@ -35,6 +34,7 @@ AUDIENCE = Table(
         "open_sessions": "bigint",
         "first_at": "timestamp_ntz",
         "last_at": "timestamp_ntz",
+        "last_delivery": "bigint",
         "last_channel": "string",
     },
     key=("user_id",),
@@ -47,51 +47,82 @@ def stream_open_journeys(
     """Keep the users who have sessions that no order has followed, and return them.
 
     An order closes the sessions strictly before it, however late it arrives, and a user without
-    open sessions leaves the table. A closed session never reopens, so it is forgotten. A batch
-    updates only the users that it names.
+    open sessions leaves the table. A closed session never reopens, so it is forgotten. New sessions
+    are added to their user's row; only a new last order makes the job read a user's open sessions.
     """
     output = output_folder(spark, output, "open_journeys")
-    remembered = KeyedTable(spark, output, OPEN_EVENTS)
-    audience = KeyedTable(spark, output, AUDIENCE)
+    last_orders = KeyedTable(spark, output, LAST_ORDERS, lookups=["user_id"])
+    remembered = KeyedTable(spark, output, OPEN_SESSIONS, lookups=["session_id", "user_id"])
+    audience = KeyedTable(spark, output, AUDIENCE, lookups=["user_id"])
 
     def update(batch: DataFrame, load: int) -> None:
         arrived = checkpointed(_events(batch))
-        users = arrived.select("user_id")
-        known = remembered.read(before=load, matching=users)
-        both = [known.selectExpr("*", "false AS is_new"), arrived.selectExpr("*", "true AS is_new")]
-        events = checkpointed(
-            Groups.unordered(stack(both), ["user_id"], "delivery_id")
-            .add(last_order_at=overall.max("if(is_session, NULL, moment)"))
-            .derive(is_open="coalesce(moment >= last_order_at, true)")
-            .rows
+        named = arrived.select("user_id")
+        users = checkpointed(_with_last_order(arrived, last_orders.read(load, named)))
+        buyers, visits = users.where("has_new_order"), arrived.where("session_id IS NOT NULL")
+        known = stack(
+            remembered.read(load, keys)
+            for keys in (buyers.select("user_id"), visits.select("session_id"))
         )
+        sessions = checkpointed(_judged(visits, known, users))
         opened, closed = F.expr("is_new AND is_open"), F.expr("NOT is_new AND NOT is_open")
-        summaries = _summaries(events.where("is_open AND is_session"))
+        changed = sessions.where(opened | closed)
+        continued = audience.read(load, named).join(buyers, "user_id", "left_anti")
+        summaries = _summaries(sessions.where("is_open"), continued)
         side_by_side(
             spark,
-            lambda: remembered.replace(events.where(opened | closed), events.where(opened), load),
-            lambda: audience.replace(users.distinct(), summaries, load),
+            lambda: last_orders.upsert(buyers, load),
+            lambda: remembered.replace(changed, changed.where(opened), load),
+            lambda: audience.replace(users, summaries, load),
         )
 
     feeds = read_feeds(spark, source, [SESSION_FEED, CONVERSION_FEED], output, pace)
     run_batches(feeds, update, output, pace)
-    return audience.read()
+    return audience.read().drop("last_delivery")
 
 
 def _events(batch: DataFrame) -> DataFrame:
     sessions = timed_sessions(rows_of(SESSION_FEED, batch).where(is_complete(SESSIONS)))
     orders = timed_orders(rows_of(CONVERSION_FEED, batch).where(is_complete(CONVERSIONS)))
-    both = [
-        sessions.selectExpr("*", "true AS is_session", "event_at AS moment"),
-        orders.selectExpr("*", "false AS is_session", "conv_at AS moment"),
-    ]
-    return OPEN_EVENTS.conform(stack(both)).distinct()
-
-
-def _summaries(open_sessions: DataFrame) -> DataFrame:
-    return open_sessions.groupBy("user_id").agg(
-        F.count_distinct("session_id").alias("open_sessions"),
-        F.min("moment").alias("first_at"),
-        F.max("moment").alias("last_at"),
-        F.max_by("channel_name", F.struct("moment", "delivery_id")).alias("last_channel"),
+    return stack([OPEN_SESSIONS.conform(sessions), LAST_ORDERS.conform(orders)])
+
+
+def _with_last_order(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each user's last order so far, and whether the events brought it."""
+    return (
+        stack([events, stored.withColumnRenamed("conv_at", "stored_at")])
+        .groupBy("user_id")
+        .agg(F.max("conv_at").alias("new_at"), F.max("stored_at").alias("stored_at"))
+        .withColumn("conv_at", F.greatest("new_at", "stored_at"))
+        .selectExpr("user_id", "conv_at", "NOT conv_at <=> stored_at AS has_new_order")
+    )
+
+
+def _judged(visits: DataFrame, known: DataFrame, users: DataFrame) -> DataFrame:
+    """Each delivery of the ``users`` once, with ``is_new`` and ``is_open``."""
+    deliveries = (
+        stack([visits, known.withColumn("is_known", F.lit(True))])
+        .groupBy(*OPEN_SESSIONS.columns)
+        .agg(F.expr("count(is_known) = 0 AS is_new"))
+    )
+    of_users = broadcast_or_salt(deliveries, users, "user_id", "delivery_id", "inner")
+    return of_users.withColumn("is_open", F.expr("coalesce(event_at >= conv_at, true)"))
+
+
+def _summaries(open_deliveries: DataFrame, continued: DataFrame) -> DataFrame:
+    """Audience rows from open deliveries, added to ``continued`` rows that count known ones."""
+    ends = [F.min("first_at").alias("first_at"), F.max("last").alias("last")]
+    last = F.struct("last_at", "last_delivery", "last_channel")
+    names = {"event_at": "last_at", "delivery_id": "last_delivery", "channel_name": "last_channel"}
+    by_session = (
+        open_deliveries.withColumnsRenamed(names)
+        .withColumns({"first_at": F.col("last_at"), "last": last})
+        .groupBy("user_id", "session_id")
+        .agg(F.expr("bigint(bool_and(is_new OR has_new_order)) AS open_sessions"), *ends)
+    )
+    return (
+        stack([by_session, continued.withColumn("last", last)])
+        .groupBy("user_id")
+        .agg(F.sum("open_sessions").alias("open_sessions"), *ends)
+        .select("user_id", "open_sessions", "first_at", "last.*")
     )

@@ -1,71 +1,50 @@
-"""Live counts over time windows, kept in Spark's state store and mirrored to a table.
+"""Live counts over time windows, exact however late a row comes.
 
-Both jobs remember what they have counted, so that repeats never count twice. By default they
-remember for ever. ``forget_after``, such as "60 days", bounds that state with a watermark; rows
-later than that are then ignored.
+What has been counted is remembered in a table by week, not in Spark's state store, so the streams
+keep no state. Each batch is added to that table, and the windows that it touches are counted anew.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.json_values import json_int, json_list, with_document
 from touchledger.functions.measures import total
+from touchledger.functions.times import week_start
 from touchledger.operators.history import timed_sessions
+from touchledger.parallel import side_by_side
 from touchledger.schemas import REPLIES, SESSION_FEED, Table
 from touchledger.sources.documents import FAILURES, SCORES, STATUS
 from touchledger.sources.keyed_table import KeyedTable
 from touchledger.streaming.runner import Pace, read_feed, run_batches
+from touchledger.streaming.sinks import DatedLog
 from touchledger.workspace import output_folder
 
+_HOUR = {"channel_name": "string", "hour_start": "timestamp_ntz"}
+_SIGHTING = _HOUR | {"session_id": "string", "is_on_time": "boolean"}
+_REPLY_COUNTS = ("replies", "malformed", "refused", "scored_items", "failed_items")
+
 HOURLY_TRAFFIC = Table(
-    "hourly_traffic",
-    {
-        "channel_name": "string",
-        "hour_start": "timestamp_ntz",
-        "sessions": "bigint",
-        "late_sessions": "bigint",
-    },
-    key=("channel_name", "hour_start"),
+    "hourly_traffic", _HOUR | {"sessions": "bigint", "late_sessions": "bigint"}, key=tuple(_HOUR)
 )
+SIGHTINGS = Table("sightings", _SIGHTING | {"week": "date"}, key=tuple(_SIGHTING))
 REPLY_WINDOWS = Table(
     "reply_windows",
-    {"window_start": "timestamp_ntz"}
-    | dict.fromkeys(("replies", "malformed", "refused", "scored_items", "failed_items"), "bigint"),
+    {"window_start": "timestamp_ntz"} | dict.fromkeys(_REPLY_COUNTS, "bigint"),
     key=("window_start",),
 )
-
-# A watermark needs an instant. Clock times are mapped to instants as if they were in UTC, and back,
-# so that the session's time zone plays no part.
-_EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01'"
-_WINDOW_START = f"{_EPOCH_CLOCK} + make_dt_interval(0, 0, 0, unix_seconds(window.start))"
-
-
-def _with_instant(stream: DataFrame, clock: str, forget_after: str | None) -> DataFrame:
-    seconds = f"cast({clock} - {_EPOCH_CLOCK} AS decimal(18,6))"
-    stream = stream.withColumn("instant", F.expr(f"timestamp_seconds({seconds})"))
-    return stream.withWatermark("instant", forget_after) if forget_after else stream
-
-
-def _mirror(aggregates: DataFrame, table: KeyedTable, output: str, pace: Pace) -> DataFrame:
-    """Run the stream, writing the windows that each batch updated to ``table``."""
-
-    def store(updated: DataFrame, load: int) -> None:
-        # Computing a batch is what commits its state, even when a repeated load is not written.
-        updated.count()
-        table.upsert(updated, load)
-
-    run_batches(aggregates, store, output, pace)
-    return table.read()
+COUNTED_REPLIES = Table(
+    "counted_replies",
+    REPLY_WINDOWS.types | {"reply_id": "bigint", "week": "date"},
+    key=("reply_id", "window_start"),
+)
 
 
 def stream_hourly_traffic(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    pace: Pace = Pace(),
-    forget_after: str | None = None,
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep distinct sessions per channel and event hour current, and return the counts.
 
@@ -73,30 +52,25 @@ def stream_hourly_traffic(
     and in ``late_sessions`` otherwise. One delivered under two channels or hours counts in both.
     """
     output = output_folder(spark, output, "hourly_traffic")
-    deliveries = timed_sessions(read_feed(spark, source, SESSION_FEED, output, pace))
-    is_on_time = "received_at <= event_at + INTERVAL 24 HOURS"
-    facts = F.expr(f"explode(if({is_on_time}, array('seen', 'on time'), array('seen'))) AS fact")
-    counts = (
-        _with_instant(deliveries, "event_at", forget_after)
+    sightings = (
+        timed_sessions(read_feed(spark, source, SESSION_FEED, output, pace))
         .dropna(subset=["session_id", "channel_name"])
-        .select("channel_name", F.window("instant", "1 hour"), "session_id", facts)
-        .distinct()
-        .groupBy("channel_name", "window")
-        .agg(
-            F.expr("count_if(fact = 'on time') AS sessions"),
-            F.expr("count_if(fact = 'seen') - count_if(fact = 'on time') AS late_sessions"),
-        )
-        .withColumn("hour_start", F.expr(_WINDOW_START))
+        .withColumn("hour_start", F.expr(_rounded_down("event_at", minutes=60)))
+        .withColumn("is_on_time", F.expr("received_at <= event_at + INTERVAL 24 HOURS"))
     )
-    return _mirror(counts, KeyedTable(spark, output, HOURLY_TRAFFIC), output, pace)
+
+    def count(rows: DataFrame) -> DataFrame:
+        sessions = rows.groupBy(*_HOUR, "session_id").agg(F.expr("bool_or(is_on_time) AS on_time"))
+        return sessions.groupBy(*_HOUR).agg(
+            F.expr("count_if(on_time) AS sessions"), F.expr("count_if(!on_time) AS late_sessions")
+        )
+
+    log = DatedLog(spark, output, SIGHTINGS, "week", "hour_start")
+    return _monitor(sightings, log, count, KeyedTable(spark, output, HOURLY_TRAFFIC), output, pace)
 
 
 def stream_reply_monitor(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    pace: Pace = Pace(),
-    forget_after: str | None = None,
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the scoring service's health per one-hour window, starting every quarter hour.
 
@@ -104,26 +78,56 @@ def stream_reply_monitor(
     the 200s. ``scored_items`` and ``failed_items`` add up the lengths of their two lists.
     """
     output = output_folder(spark, output, "reply_monitor")
-    replies = with_document(read_feed(spark, source, REPLIES, output, pace), "reply_json")
-    windows = (
-        _with_instant(replies, "received_at", forget_after)
-        .select(
-            "reply_id",
-            "instant",
-            F.isnull("document").alias("is_malformed"),
-            json_int("document", STATUS).between(200, 299).alias("is_accepted"),
-            F.array_size(json_list("document", SCORES)).alias("scored_items"),
-            F.array_size(json_list("document", FAILURES)).alias("failed_items"),
-        )
-        .dropDuplicates(["reply_id", "instant"])
-        .groupBy(F.window("instant", "1 hour", "15 minutes"))
-        .agg(
-            F.count("*").alias("replies"),
-            F.count_if("is_malformed").alias("malformed"),
-            F.expr("count_if(NOT is_malformed AND is_accepted IS NOT TRUE) AS refused"),
-            total("scored_items", kind="bigint"),
-            total("failed_items", kind="bigint"),
+    latest = _rounded_down("received_at", minutes=15)
+    starts = ", ".join(f"{latest} - INTERVAL {back} MINUTES" for back in range(0, 60, 15))
+    is_accepted = F.coalesce(json_int("document", STATUS).between(200, 299), F.lit(False))
+    replies = (
+        with_document(read_feed(spark, source, REPLIES, output, pace), "reply_json")
+        .withColumns(
+            {
+                "replies": F.lit(1),
+                "malformed": F.isnull("document"),
+                "refused": F.isnotnull("document") & ~is_accepted,
+                "scored_items": F.array_size(json_list("document", SCORES)),
+                "failed_items": F.array_size(json_list("document", FAILURES)),
+            }
         )
-        .withColumn("window_start", F.expr(_WINDOW_START))
+        .withColumn("window_start", F.expr(f"explode(array({starts}))"))
     )
-    return _mirror(windows, KeyedTable(spark, output, REPLY_WINDOWS), output, pace)
+
+    def count(rows: DataFrame) -> DataFrame:
+        sums = [total(name, kind="bigint") for name in _REPLY_COUNTS]
+        return rows.distinct().groupBy("window_start").agg(*sums)
+
+    log = DatedLog(spark, output, COUNTED_REPLIES, "week", "window_start")
+    return _monitor(replies, log, count, KeyedTable(spark, output, REPLY_WINDOWS), output, pace)
+
+
+def _rounded_down(clock: str, minutes: int) -> str:
+    """SQL for a clock time's last multiple of ``minutes``, whatever the session's time zone."""
+    minute = f"int(minute({clock}) DIV {minutes} * {minutes})"
+    return f"cast(date({clock}) AS timestamp_ntz) + make_dt_interval(0, hour({clock}), {minute})"
+
+
+def _monitor(
+    facts: DataFrame,
+    log: DatedLog,
+    count: Callable[[DataFrame], DataFrame],
+    counts: KeyedTable,
+    output: str,
+    pace: Pace,
+) -> DataFrame:
+    """Run a stream of ``facts`` about windows. ``count`` must count a repeated fact once."""
+
+    def update(batch: DataFrame, load: int) -> None:
+        _, known = log.known_around(batch)
+        # The calendar bounds the number of windows.
+        touched = F.broadcast(batch.select(log.clock).distinct())
+        current = count(known.join(touched, log.clock, "left_semi").unionByName(batch))
+        side_by_side(
+            log.spark, lambda: log.append(batch, known), lambda: counts.upsert(current, load)
+        )
+
+    by_week = facts.withColumn(log.date, week_start(F.to_date(log.clock)))
+    run_batches(log.table.conform(by_week), update, output, pace)
+    return counts.read()

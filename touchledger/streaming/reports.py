@@ -122,10 +122,12 @@ class _LiveReport:
 
     def __init__(self, spark: SparkSession, source: str, output: str):
         self.spark, self.source, self.output = spark, source, output
-        self.sessions = MergedTable(spark, output, SESSIONS)
+        self.sessions = MergedTable(spark, output, SESSIONS, "user_id")
         self.costs = MergedTable(spark, output, COSTS)
-        self.conversions = MergedTable(spark, output, CONVERSIONS)
-        self.attribution = KeyedTable(spark, output, LIVE_ATTRIBUTION, row_id="session_id")
+        self.conversions = MergedTable(spark, output, CONVERSIONS, "user_id")
+        self.attribution = KeyedTable(
+            spark, output, LIVE_ATTRIBUTION, row_id="session_id", lookups=["conv_id"]
+        )
         self.report = KeyedTable(spark, output, LIVE_REPORT)
 
     def start(self) -> None:
@@ -135,7 +137,7 @@ class _LiveReport:
 
         def attribute() -> None:
             touches = credited_touches(read_scored_history(self.spark, self.source))
-            self.attribution.overwrite(_credit(touches), load=0)
+            self.attribution.overwrite(checkpointed(_credit(touches)), load=0)
 
         side_by_side(self.spark, copy_inputs, attribute)
         spend = _spend(read_spend(self.spark, self.source).withColumn("sign", F.lit(1)))
@@ -166,7 +168,8 @@ class _LiveReport:
     def _reattribute(self, new_sessions: DataFrame, new_orders: DataFrame, load: int) -> DataFrame:
         """Replace the credit of the affected orders, and return the difference that it makes."""
         moved = stack([new_sessions, new_sessions.select("previous.*")])
-        orders = orders_to_rescore(self.conversions.read(), new_orders, moved)
+        of_their_users = self.conversions.read(matching=moved.select("user_id"))
+        orders = orders_to_rescore(of_their_users, new_orders, moved)
         weights = read_table(self.spark, self.source, WEIGHTS)
         theirs = self.sessions.read(matching=orders.select("user_id"))
         credit = checkpointed(_credit(rescore(theirs, orders, weights)))

@@ -2,7 +2,7 @@
 
 Every job keeps its checkpoint beside its tables in ``output``, and resumes when started with the
 same ``output`` again. After a stop Spark repeats the unfinished batch, so every write is built to
-be repeatable. No job sets a watermark unless asked to: rows can be weeks late and still count.
+be repeatable. No job sets a watermark: rows can be weeks late and still count.
 """
 
 from __future__ import annotations
@@ -39,15 +39,17 @@ class Pace:
 def read_feed(spark: SparkSession, source: str, feed: Table, output: str, pace: Pace) -> DataFrame:
     """A feed as a stream of the files that arrive in its folder.
 
-    A feed archived as a single file is first cut into several, so that it too comes in batches.
+    Spark follows only folders. So of a feed kept in a single file, each start copies the deliveries
+    that it has not seen yet to a folder in ``output``, cut into several files.
     """
-    store = FolderStore(spark, source)
-    path = store.path(feed)
+    path = FolderStore(spark, source).path(feed)
     if folders.is_file(spark, path):
         pieces = pace.batches * math.ceil(folders.size_in_bytes(spark, path) / _BYTES_PER_PIECE)
-        path = f"{output}/incoming/{feed.name}"
-        if not folders.exists(spark, f"{path}/_SUCCESS"):
-            store.read(feed).repartition(pieces).write.parquet(path, mode="overwrite")
+        new, path = spark.read.schema(feed.ddl).parquet(path), f"{output}/incoming/{feed.name}"
+        if resumes := folders.exists(spark, path):
+            new = new.join(spark.read.schema(feed.ddl).parquet(path), list(feed.key), "left_anti")
+        if not (resumes and new.isEmpty()):
+            new.repartition(pieces).write.parquet(path, mode="append")
 
     reader = spark.readStream.schema(feed.ddl)
     if pace.files_per_batch or not pace.interval:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from touchledger.schemas import Table
 from touchledger.sources import folders
 from touchledger.sources.keyed_table import KeyedTable
+from touchledger.workspace import checkpointed
 
 
 class DatedLog:
@@ -40,25 +41,34 @@ class DatedLog:
 
     def append_new(self, rows: DataFrame) -> list[dt.date]:
         """Append the rows whose key is not there yet, and return the dates of all ``rows``."""
+        dates, known = self.known_around(rows)
+        if dates:
+            self.append(rows, known)
+        return dates
+
+    def known_around(self, rows: DataFrame) -> tuple[list[dt.date], DataFrame]:
+        """The dates of ``rows``, and what the table now holds on them within the rows' time."""
         ((dates, start, end),) = rows.selectExpr(
             f"collect_set(date({self.date}))",
             f"string(min({self.clock}))",
             f"string(max({self.clock}))",
         ).collect()
-        if dates:
-            key = list(self.table.key)
-            known = self.read(dates).where(F.col(self.clock).between(start, end))
-            new = self.table.conform(rows).dropDuplicates(key).join(known, key, "left_anti")
-            # Rebalancing gives each date few files, yet splits a date that holds most of the batch.
-            writer = new.hint("rebalance", self.date).write
-            writer.parquet(self.path, mode="append", partitionBy=self.date)
-        return dates
+        return dates, self.read(dates).where(F.col(self.clock).between(start, end))
+
+    def append(self, rows: DataFrame, known: DataFrame) -> None:
+        """Append each key of ``rows`` that is not ``known``, once."""
+        key = list(self.table.key)
+        new = self.table.conform(rows).dropDuplicates(key).join(known, key, "left_anti")
+        # Rebalancing gives each date few files, yet splits a date that holds most of the batch.
+        writer = new.hint("rebalance", self.date).write
+        writer.parquet(self.path, mode="append", partitionBy=self.date)
 
 
 def add_to_totals(totals: KeyedTable, changes: DataFrame, load: int) -> None:
     """Add signed ``changes`` to a table of sums; a group whose ``sessions`` reach 0 disappears.
 
-    The sums are integers and decimals, so taking back what was added leaves exactly 0.
+    Only the groups that change are written. The sums are integers and decimals, so taking back
+    what was added leaves exactly 0.
     """
     table = totals.table
     sums = [
@@ -66,5 +76,7 @@ def add_to_totals(totals: KeyedTable, changes: DataFrame, load: int) -> None:
         for column in table.columns
         if column not in table.key
     ]
-    updated = totals.read(before=load).union(table.conform(changes)).groupBy(*table.key).agg(*sums)
-    totals.overwrite(updated.where("sessions > 0"), load)
+    changes = checkpointed(table.conform(changes).groupBy(*table.key).agg(*sums))
+    stored = totals.read(before=load).join(changes, list(table.key), "left_semi")
+    updated = stored.unionByName(changes).groupBy(*table.key).agg(*sums)
+    totals.replace(changes, updated.where("sessions > 0"), load)
