@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, sql_rows, write_rows, write_tables
 from touchledger import plans
 from touchledger.__main__ import main
 from touchledger.operators.constraints import ConstraintError
-from touchledger.plans.batch import run_attribution
+from touchledger.plans.batch import report_from_attribution, run_attribution
 from touchledger.schemas import ATTRIBUTION, COSTS, JOURNEYS, REPORT, Table
 from touchledger.sources.stores import FolderStore, SchemaError
 
@@ -127,6 +127,23 @@ def test_run_can_redistribute_credit(spark, tmp_path, profile, credits):
     assert_same_rows(stored.where("conv_id = 'c1'").drop("conv_id"), credits.items())
 
 
+@pytest.mark.parametrize(
+    "profile, first_search",
+    [("as_coded", (9.5, 5.0, 375.0)), ("corrected", (3.5, 2.5, 225.0))],
+)
+def test_report_takes_supplied_credit_as_given(spark, tmp_path, profile, first_search):
+    def report(*credit: tuple):
+        write_rows(tmp_path / "theirs.parquet", ATTRIBUTION, credit)
+        return report_from_attribution(spark, source, source, profile, table="theirs")
+
+    source = write_tables(tmp_path, **SHOP)
+    rows = report(("c1", "s1", 2.0), ("c2", "s1", 0.5)).collect()
+    assert [row for row in rows if row.ihc] == [("Search", "2024-05-01", *first_search)]
+    with pytest.raises(ConstraintError, match="theirs: 1 repeated"):
+        report(("c1", "s1", 2.0), ("c1", "s1", 0.5))
+    assert_same_rows(FolderStore(spark, source).read(REPORT), rows)
+
+
 def test_without_orders_the_report_has_only_cost(spark, tmp_path):
     source = write_tables(tmp_path, **SHOP | {"conversions": []})
     report = plans.attribution_run_corrected(spark, source, str(tmp_path / "out"))

@@ -5,8 +5,9 @@ import re
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, sql_rows, write_tables
 from touchledger import analytics, loading
+from touchledger.__main__ import main
 from touchledger.loading.csv_loads import OUTCOMES, create_tables, load_files
 from touchledger.schemas import ATTRIBUTION, COSTS, INPUTS, PHASE_FLAGS, REPORT, SESSIONS, WEIGHTS
 from touchledger.sources.deliveries import read_delivery_folder
@@ -98,6 +99,41 @@ def test_column_types_are_inferred(spark, shop):
     assert_same_rows(loading.csv_schema_inference(spark, shop), expected)
 
 
+def test_an_empty_first_line_is_no_header(spark, tmp_path):
+    source = write_tables(tmp_path, csv_files=[(1, COSTS.name, "\nsession_id,cost\nabc\n")])
+    assert loading.csv_schema_inference(spark, source).collect() == []
+
+
+def test_the_command_line_loads_folders_of_files(spark, shop, tmp_path):
+    tables = {table.name: table for table in INPUTS}
+    stored = {name: {r[0]: r for r in sql_rows(shop, f"SELECT * FROM {name}")} for name in tables}
+    loaded, expected = defaultdict(dict), []
+    for file_id, target, text in sql_rows(shop, "SELECT * FROM csv_files"):
+        (tmp_path / target).mkdir(exist_ok=True)
+        (tmp_path / target / f"{file_id}.csv").write_bytes(text.encode())
+    for file_id, target, header, lines in delivered(shop):
+        for line_no, fields in lines if (table := tables.get(target)) else []:
+            values = header == table.columns and typed(fields, table)
+            if not values or None in values[: len(table.required)]:
+                outcome = "incomplete" if values else "malformed", None
+            elif values[0] in stored[target]:
+                outcome = "stored", values[0]
+            else:
+                outcome = "duplicate" if values[0] in loaded[target] else "loaded", values[0]
+                loaded[target].setdefault(values[0], values)
+            expected.append((file_id, line_no, target, *outcome))
+
+    folders = dict(zip(("sessions", "costs", "conversions"), map(tmp_path.joinpath, tables)))
+    options = {"source": shop, "output": tmp_path / "out"} | folders
+    for run in ("first", "second"):
+        given = options | {"save": tmp_path / run}
+        main(["load_csv_folders", *[f"--{name}={value}" for name, value in given.items()]])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "first")), expected)
+    for name, table in tables.items():
+        rows = FolderStore(spark, str(tmp_path / "out")).read_checked(table)
+        assert_same_rows(rows, [*stored[name].values(), *loaded[name].values()])
+
+
 def test_warehouse_is_loaded_once(spark, shop, tmp_path):
     tables = {table.name: table for table in INPUTS}
     loaded, counts = defaultdict(dict), []

@@ -1,12 +1,18 @@
 """Jobs that change stored tables write only what changed, and can be repeated or resumed."""
 
+import shutil
+import uuid
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows, write_tables
 from touchledger import exchange, loading, plans
 from touchledger.plans import maintenance
+from touchledger.plans.batch import report_from_attribution
+from touchledger.schemas import FEEDS, REPORT
+from touchledger.sources.inputs import read_table
 from touchledger.sources.keyed_table import KeyedTable
 from touchledger.statements import statement_of
 
@@ -28,6 +34,7 @@ def changes(spark, table: Path):
         loading.session_sources_upsert,
         loading.session_costs_upsert,
         exchange.remote_scores_upsert,
+        plans.attribution_incremental_merge,
         plans.report_cost_restatement,
         plans.report_daily_backfill,
     ],
@@ -77,11 +84,75 @@ def test_only_affected_orders_are_scored_again(spark, tmp_path):
 def test_restatement_rewrites_only_dates_that_differ(spark, small_shop, tmp_path):
     listed = plans.report_cost_restatement(spark, small_shop, str(tmp_path))
     differing = listed.where("cost_before != cost_after").select("date").distinct().collect()
-    rewritten = changes(spark, tmp_path / "channel_costs").select("date").distinct()
+    rewritten = changes(spark, tmp_path / REPORT.name).select("date").distinct()
     assert_same_rows(rewritten, differing)
-    report = KeyedTable(spark, str(tmp_path), maintenance.DAILY_COSTS)
-    assert listed.select("channel_name", "date", "cost_after").subtract(report.read()).isEmpty()
-    assert report.read().count() == report.read(before=1).count()
+
+
+def with_part_of_the_feeds(shop: str, folder: Path, part: int) -> str:
+    """A copy of a shop whose feeds hold every second row, from row ``part`` on."""
+    shutil.copytree(shop, folder)
+    for feed, _ in FEEDS:
+        pq.write_table(pq.read_table(path := folder / f"{feed.name}.parquet")[part::2], path)
+    return str(folder)
+
+
+def test_two_feeds_in_turn_equal_a_rebuild_over_both(spark, awkward_shop, tmp_path):
+    output = str(tmp_path / "out")
+    plans.attribution_run_corrected(spark, awkward_shop, output)
+    for part in (1, 0):
+        source = with_part_of_the_feeds(awkward_shop, tmp_path / str(part), part)
+        table = plans.attribution_incremental_merge(spark, source, output)
+    assert_matches_sql(table, awkward_shop, statement_of(plans.attribution_incremental_merge))
+    assert len(list(tmp_path.glob("out/attribution_customer_journey/*-full"))) == 1
+
+
+def test_restatements_add_up_in_the_report_of_the_batch(spark, awkward_shop, tmp_path):
+    output = str(tmp_path / "out")
+    plans.channel_report_corrected(spark, awkward_shop, output)
+    for part in (1, 0):
+        source = with_part_of_the_feeds(awkward_shop, tmp_path / str(part), part)
+        plans.report_cost_restatement(spark, source, output)
+    restated = """SELECT channel_name, event_date,
+                         sum(if(n.session_id IS NULL, l.cost, coalesce(n.cost, 0)))::DOUBLE,
+                         sum(ihc), sum(ihc_revenue)
+                  FROM ledger l LEFT JOIN latest_costs n ON n.session_id = l.session_id
+                  GROUP BY ALL"""
+    assert_same_rows(read_table(spark, output, REPORT), sql_rows(awkward_shop, restated))
+
+
+def test_all_jobs_share_the_tables_of_one_folder(spark, tmp_path):
+    def visit(name: str, channel: str, user: str = "ann") -> tuple:
+        return name, user, "2024-01-10", "10:00:00", channel, 1, 0, 0
+
+    sessions = "session_id,user_id,event_date,event_time,channel_name,holder_engagement,"
+    sessions += "closer_engagement,impression_interaction\na,ann,2024-01-10,10:00:00,Mail,1,0,0"
+    shop = write_tables(
+        tmp_path,
+        csv_files=[(1, "session_sources", sessions), (2, "session_costs", "session_id,cost\na,1")],
+        session_feed=[(1, "2024-02-01", *visit("b", "Ads"))],
+        cost_feed=[(1, "2024-02-01", "a", 4)],
+        conversion_feed=[(1, "2024-02-01", "c", "ann", "2024-01-20", "10:00:00", 60)],
+    )
+    loaders = [loading.session_sources_upsert, loading.session_costs_upsert]
+    for job in (loading.warehouse_setup_load, *loaders, loading.conversions_append):
+        job(spark, shop, shop)
+    first = plans.attribution_run_corrected(spark, shop, shop).drop("date", "cpo", "roas")
+    assert_same_rows(first, [("Mail", 4.0, 0.5, 30.0), ("Ads", 0.0, 0.5, 30.0)])
+
+    later = enumerate([visit("b", "Ads", "bob"), visit("d", "TV", "cy")], 2)
+    write_tables(tmp_path, session_feed=[(number, "2024-02-02", *row) for number, row in later])
+    loading.session_sources_upsert(spark, shop, shop)
+    assert plans.attribution_incremental_merge(spark, shop, shop).collect() == [("c", "a", 1.0)]
+    report = report_from_attribution(spark, shop, shop, "corrected").select("channel_name", "ihc")
+    assert_same_rows(report, [("Mail", 1.0), ("Ads", 0.0), ("TV", 0.0)])
+
+
+def test_the_nightly_job_can_be_repeated_on_a_catalog(spark, awkward_shop, tmp_path):
+    database, output = f"shop_{uuid.uuid4().hex}", str(tmp_path)
+    spark.sql(f"CREATE DATABASE {database}")
+    for _ in range(2):
+        report = plans.warehouse_refresh_run(spark, awkward_shop, output, f"catalog:{database}")
+    assert_matches_sql(report, awkward_shop, statement_of(plans.warehouse_refresh_run))
 
 
 def test_backfill_continues_with_unfinished_dates(spark, awkward_shop, tmp_path, monkeypatch):
@@ -91,20 +162,26 @@ def test_backfill_continues_with_unfinished_dates(spark, awkward_shop, tmp_path,
     dates = {str(row.date) for row in backfill(first="2024-03-09", last="2024-03-10").collect()}
     assert dates == {"2024-03-09", "2024-03-10"}
 
-    steps, bookings = [], maintenance._bookings
+    computed, finished = [], []
+    bookings, record = maintenance._bookings, KeyedTable.upsert
 
-    def stop_in_the_second_step(history, spend, days):
-        steps.append(days)
-        if len(steps) == 2:
-            raise InterruptedError
+    def noting_days(history, spend, days):
+        computed.append(days)
         return bookings(history, spend, days)
 
-    monkeypatch.setattr(maintenance, "_bookings", stop_in_the_second_step)
+    def stop_in_the_second_step(table, step):
+        finished.append(step)
+        if len(finished) == 2:
+            raise InterruptedError
+        record(table, step)
+
+    monkeypatch.setattr(maintenance, "_bookings", noting_days)
+    monkeypatch.setattr(KeyedTable, "upsert", stop_in_the_second_step)
     with pytest.raises(InterruptedError):
         backfill(days_per_step=5)
-    backfill()
-    assert not {*dates, *steps[0]} & set(steps[2])
+    backfill(days_per_step=5)
+    assert dates.isdisjoint(computed[0]) and computed[1:] == [computed[0][5:]]
 
     ledger = backfill(first="2024-03-10", last="2024-03-10", reopen=True)
-    assert steps[3:] == [("2024-03-10",)]
+    assert computed[2:] == [("2024-03-10",)]
     assert_matches_sql(ledger, awkward_shop, statement_of(plans.report_daily_backfill))

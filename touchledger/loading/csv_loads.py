@@ -7,13 +7,16 @@ line ends. Text is kept verbatim: leading zeros, spaces and words such as NA are
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.csv_text import INTEGER, NUMBER
 from touchledger.operators.groups import Groups, overall
+from touchledger.operators.skew import hot_keys
 from touchledger.operators.unions import stack
+from touchledger.parallel import side_by_side
 from touchledger.schemas import (
     ATTRIBUTION,
     CSV_FILES,
@@ -28,6 +31,7 @@ from touchledger.sources.deliveries import (
     file_lines,
     lacks_required_field,
     line_fault,
+    read_delivery_folder,
     typed_values,
     weight_file_verdicts,
 )
@@ -90,8 +94,8 @@ def csv_schema_inference(spark: SparkSession, source: Source) -> DataFrame:
 
 def create_tables(warehouse: Store) -> None:
     """Create the three input tables and the two output tables unless they exist."""
-    for table in (*INPUTS, ATTRIBUTION, REPORT):
-        warehouse.create(table)
+    tables = (*INPUTS, ATTRIBUTION, REPORT)
+    side_by_side(warehouse.spark, *[partial(warehouse.create, table) for table in tables])
 
 
 def warehouse_setup_load(
@@ -115,15 +119,56 @@ def load_files(files: DataFrame, warehouse: Store, output: str) -> DataFrame:
     and otherwise ``loaded``. The first three go to quarantine. A line whose very row is stored
     already counts as loaded and is not appended again, so a load that stopped can be repeated.
     """
-    lines = checkpointed(_settle_keys(_read_lines(files), warehouse))
+    outcome = "if(is_first AND coalesce(stored_row = row, true), 'loaded', 'duplicate')"
+    lines = _load(files, warehouse, output, outcome)
+    counts = [F.expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in OUTCOMES]
+    return lines.groupBy("file_id", "target_table").agg(*counts)
+
+
+def load_csv_folders(
+    spark: SparkSession,
+    source: Source,
+    output: str | None,
+    sessions: str | None = None,
+    costs: str | None = None,
+    conversions: str | None = None,
+    warehouse: Source | None = None,
+) -> DataFrame:
+    """Append the new, sound lines of a folder of CSV files to each input table.
+
+    The tables are kept in ``output`` unless ``warehouse`` names another store, and start from the
+    rows in ``source`` if they are absent. Returns every data line with its ``outcome`` and, unless
+    it is ``malformed`` or ``incomplete``, its key as ``row_id``. It is ``stored`` if the table had
+    that key already, ``duplicate`` if an earlier line had, and otherwise ``loaded``. Lines that
+    were not loaded go to quarantine, and a rerun loads nothing twice.
+    """
+    given = [pair for pair in zip((sessions, costs, conversions), INPUTS) if pair[0]]
+    if not given:
+        raise ValueError("name a folder of sessions, costs or conversions")
+    output = output_folder(spark, output, "warehouse")
+    target = open_store(spark, warehouse or output)
     for table in INPUTS:
-        new = lines.where(f"target_table = '{table.name}' AND outcome = 'loaded' AND NOT is_stored")
+        target.create(table, partial(read_table, spark, source, table))
+    files = stack(read_delivery_folder(spark, folder, table) for folder, table in given)
+    outcome = "if(stored_row IS NULL, if(is_first, 'loaded', 'duplicate'), 'stored')"
+    lines = _load(files, target, output, outcome).where("line_no > 1")
+    return lines.selectExpr("file_id", "line_no", "target_table", "outcome", "row[0] AS row_id")
+
+
+def _load(files: DataFrame, warehouse: Store, output: str, outcome: str) -> DataFrame:
+    """Append the first sound line of each new key; the SQL ``outcome`` labels the sound lines."""
+    settled = _with_key_status(_read_lines(files), warehouse)
+    lines = checkpointed(settled.withColumn("outcome", F.expr(f"nvl2(row, {outcome}, outcome)")))
+
+    def append(table: Table) -> None:
+        new = lines.where(f"target_table = '{table.name}' AND is_first AND stored_row IS NULL")
         columns = [f"row[{index}] AS {column}" for index, column in enumerate(table.columns)]
         warehouse.append(table, new.selectExpr(*columns))
-    rejected = lines.where("outcome != 'loaded'").drop("row", "is_stored")
-    quarantine(rejected, output, "csv_lines")
-    counts = [F.expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in OUTCOMES]
-    return lines.groupBy("file_id", "target_table").agg(*counts)
+
+    rejected = lines.where("outcome != 'loaded'").drop("row", "is_first", "stored_row")
+    set_aside = partial(quarantine, rejected, output, "csv_lines")
+    side_by_side(warehouse.spark, set_aside, *[partial(append, table) for table in INPUTS])
+    return lines
 
 
 def _by_target(value: Callable[[Table], Column], otherwise: str | None = None) -> Column:
@@ -139,7 +184,7 @@ def _as_text(values) -> Column:
 
 
 def _read_lines(files: DataFrame) -> DataFrame:
-    """Lines with the outcome that each has on its own; loadable ones get a ``row`` and ``key``."""
+    """Lines with the outcome that each has on its own; sound ones get a ``row``."""
     outcome = (
         F.when(F.expr("line_no = 1"), None)
         .when(F.expr("fault IS NOT NULL"), "malformed")
@@ -156,26 +201,29 @@ def _read_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _settle_keys(lines: DataFrame, warehouse: Store) -> DataFrame:
-    """Turn loadable lines whose key is taken into duplicates, and add ``is_stored``."""
-    stored = stack(
-        warehouse.read(table).select(
+def _with_key_status(lines: DataFrame, warehouse: Store) -> DataFrame:
+    """Add to each sound line whether it ``is_first`` with its key, and that key's ``stored_row``.
+
+    Only the stored rows of delivered keys are read on from the scan.
+    """
+    sound = lines.where("row IS NOT NULL").selectExpr(
+        "*", "row[0] AS key", "struct(file_id, line_no) AS place"
+    )
+
+    def stored(table: Table) -> DataFrame:
+        keys = sound.where(F.col("target_table") == table.name).select("key").toDF(*table.key)
+        return warehouse.read(table, matching=keys).select(
             F.lit(table.name).alias("target_table"),
             F.col(*table.key).alias("key"),
-            _as_text(map(F.col, table.columns)).alias("stored_row"),
+            _as_text(map(F.col, table.columns)).alias("taken_by"),
         )
-        for table in INPUTS
-    )
-    loadable = lines.where("row IS NOT NULL").selectExpr(
-        "*", "row[0] AS key", "struct(file_id, line_no) AS place"
-    )
+
+    taken = side_by_side(warehouse.spark, *[partial(stored, table) for table in INPUTS])
+    by_key = ["target_table", "key"]
     settled = (
-        Groups.unordered(stack([loadable, stored]), ["target_table", "key"], "place")
-        .add(first=overall.min("place"), taken_by=overall.max("stored_row"))
-        .where("place IS NOT NULL")
-        .derive(
-            outcome="if(place = first AND coalesce(taken_by = row, true), 'loaded', 'duplicate')",
-            is_stored="taken_by IS NOT NULL",
-        )
+        Groups.unordered(stack([sound, *taken]), by_key, "place", hot_keys(sound, *by_key))
+        .add(first=overall.min("place"), stored_row=overall.max("taken_by"))
+        .rows.where("place IS NOT NULL")
+        .selectExpr(*lines.columns, "place = first AS is_first", "stored_row")
     )
-    return stack([settled.rows.select(*lines.columns, "is_stored"), lines.where("row IS NULL")])
+    return stack([settled, lines.where("row IS NULL")])

@@ -1,95 +1,129 @@
-"""Bringing stored copies of the input tables up to date from the feeds.
+"""Bringing a warehouse's input tables up to date from the feeds.
 
-Each job creates its table under ``output`` from the stored rows on the first run, and afterwards
-writes only what changed. Running it again with the same feed writes nothing.
+The jobs read their feed from ``source`` and keep the table in ``output``, or in ``warehouse`` if
+that names another store. All three may be one place. A table that is absent starts from the rows in
+``source``. Any other job can then read it by name. Running a job again with the same feed changes
+no table.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.operators.constraints import incomplete_rows, is_complete
-from touchledger.operators.versions import earliest_versions, with_previous
-from touchledger.parallel import side_by_side
-from touchledger.schemas import (
-    CONVERSION_FEED,
-    CONVERSIONS,
-    COST_FEED,
-    COSTS,
-    SESSION_FEED,
-    SESSIONS,
-    Table,
-)
+from touchledger.operators.unions import stack
+from touchledger.operators.versions import earliest_versions, latest_versions, with_previous
+from touchledger.schemas import CONVERSIONS, COSTS, DELIVERY, FEEDS, SESSIONS, Table
 from touchledger.sources.files import quarantine
-from touchledger.sources.inputs import read_tables
-from touchledger.sources.keyed_table import KeyedTable
-from touchledger.sources.merged_table import MergedTable
-from touchledger.sources.stores import Source
+from touchledger.sources.stores import Source, open_store
 from touchledger.workspace import checkpointed, output_folder
 
-# Conversions with the delivery that brought each; null for those that were there from the start.
-APPENDED_CONVERSIONS = Table(
-    CONVERSIONS.name, CONVERSIONS.types | {"delivery_id": "bigint"}, CONVERSIONS.key
-)
+_FEED_OF = {table.name: feed for feed, table in FEEDS}
+
+
+class FeedLoader:
+    """Applies the feeds of ``source`` to the tables of ``warehouse``.
 
+    Beside each table, ``<table>_deliveries`` holds the delivery that won for each key. It is
+    written first, so feeds may come in any order and a load that stopped is simply repeated.
+    """
 
-def conversions_append(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    def __init__(
+        self, spark: SparkSession, source: Source, output: str | None, warehouse: Source | None
+    ):
+        self.source = open_store(spark, source)
+        self.output = output_folder(spark, output, "warehouse")
+        self.warehouse = open_store(spark, warehouse or self.output)
+
+    def feed(self, table: Table) -> DataFrame:
+        return self.source.read(_FEED_OF[table.name])
+
+    def start(self, table: Table) -> None:
+        """Create the table from the source's rows unless it exists."""
+        self.warehouse.create(table, partial(self.source.read, table))
+
+    def upsert(self, table: Table) -> DataFrame:
+        """Give each delivered key its latest complete version, and return those rows."""
+        self.start(table)
+        feed, log = self.feed(table), self._log(table)
+        delivered = checkpointed(latest_versions(feed, table))
+        keys = delivered.select(*table.key)
+        logged = checkpointed(self.warehouse.read(log, keys))
+        latest = checkpointed(log.conform(latest_versions(stack([delivered, logged]), table)))
+        self._update(log, latest.subtract(logged))
+        self._update(table, table.conform(latest).subtract(self.warehouse.read(table, keys)))
+        quarantine(incomplete_rows(feed, table), self.output, _FEED_OF[table.name].name)
+        return table.conform(latest)
+
+    def append(self, table: Table) -> DataFrame:
+        """Add each new key's first complete version, and return all that feeds have ever added."""
+        self.start(table)
+        feed, log, key = self.feed(table), self._log(table), list(table.key)
+        first = checkpointed(earliest_versions(feed, table))
+        stored = self.warehouse.read(table, first.select(*key))
+        new = checkpointed(first.join(stored, key, "left_anti"))
+        if not new.isEmpty():
+            self.warehouse.update(log, new, new)
+            self.warehouse.append(table, new)
+
+        used = self.warehouse.read(log)
+        unused = feed.where(is_complete(table)).distinct().join(used, "delivery_id", "left_anti")
+        taken = unused.withColumn("reason", F.lit(f"{key[0]} is taken"))
+        rejected = incomplete_rows(feed, table).unionByName(taken)
+        quarantine(rejected, self.output, _FEED_OF[table.name].name)
+        return used
+
+    def _log(self, table: Table) -> Table:
+        log = replace(table, name=f"{table.name}_deliveries", types=table.types | DELIVERY)
+        self.warehouse.create(log)
+        return log
+
+    def _update(self, table: Table, rows: DataFrame) -> None:
+        if not (rows := checkpointed(rows)).isEmpty():
+            self.warehouse.update(table, rows, rows)
+
+
+def conversions_append(
+    spark: SparkSession, source: Source, output: str | None = None, warehouse: Source | None = None
+) -> DataFrame:
     """Append each new order's first complete delivery; stored rows never change.
 
     Deliveries with a null, or whose key is taken, go to quarantine. Returns the table, with
-    ``appended`` true for rows that came from the feed.
+    ``appended`` true for rows that came from a feed.
     """
-    stored, feed = read_tables(spark, source, CONVERSIONS, CONVERSION_FEED)
-    output = output_folder(spark, output, "conversions")
-    target = KeyedTable(spark, output, APPENDED_CONVERSIONS)
-    target.overwrite(stored.withColumn("delivery_id", F.lit(None)), load=0)
-
-    first = earliest_versions(feed, CONVERSIONS)
-    new = checkpointed(first.join(target.read(), "conv_id", "left_anti"))
-    if not new.isEmpty():
-        target.append(new)
-
-    conversions = target.read()
-    used = conversions.where("delivery_id IS NOT NULL")
-    unused = feed.where(is_complete(CONVERSIONS)).distinct().join(used, "delivery_id", "left_anti")
-    taken = unused.withColumn("reason", F.lit("conv_id is taken"))
-    quarantine(incomplete_rows(feed, CONVERSIONS).unionByName(taken), output, CONVERSION_FEED.name)
+    loader = FeedLoader(spark, source, output, warehouse)
+    added = loader.append(CONVERSIONS).select("conv_id", "delivery_id")
+    conversions = loader.warehouse.read(CONVERSIONS).join(added, "conv_id", "left")
     return conversions.selectExpr(*CONVERSIONS.columns, "delivery_id IS NOT NULL AS appended")
 
 
-def _merge(
-    spark: SparkSession, source: Source, output: str | None, table: Table, feed_table: Table
-) -> DataFrame:
-    """Merge a feed and return the table afterwards, compared with the one in ``source``."""
-    stored, feed = read_tables(spark, source, table, feed_table)
-    output = output_folder(spark, output, table.name)
-    target = MergedTable(spark, output, table)
-    side_by_side(
-        spark,
-        lambda: target.start_from(stored),
-        lambda: quarantine(incomplete_rows(feed, table), output, feed_table.name),
-    )
-    target.merge(feed)
-    return with_previous(target.read(), stored, table)
+def _merged(loader: FeedLoader, table: Table) -> DataFrame:
+    """Merge a feed and return the table afterwards, compared with the source's before."""
+    before = loader.source.snapshot(table)
+    loader.upsert(table)
+    return with_previous(loader.warehouse.read(table), before, table)
 
 
 def session_sources_upsert(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, warehouse: Source | None = None
 ) -> DataFrame:
     """Merge new, late and corrected sessions: each id's latest complete delivery replaces its row.
 
     Returns the table with each row's ``change``: inserted, updated or unchanged.
     """
-    return _merge(spark, source, output, SESSIONS, SESSION_FEED).drop("previous")
+    return _merged(FeedLoader(spark, source, output, warehouse), SESSIONS).drop("previous")
 
 
 def session_costs_upsert(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, warehouse: Source | None = None
 ) -> DataFrame:
     """Merge restated costs: the latest amount replaces the stored one, even if it is null.
 
     Returns the table with each row's ``previous_cost`` and ``change``.
     """
-    merged = _merge(spark, source, output, COSTS, COST_FEED)
+    merged = _merged(FeedLoader(spark, source, output, warehouse), COSTS)
     return merged.selectExpr(*COSTS.columns, "previous.cost AS previous_cost", "change")

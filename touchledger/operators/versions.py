@@ -44,9 +44,3 @@ def with_previous(rows: DataFrame, earlier: DataFrame, table: Table) -> DataFram
                       WHEN {same} THEN 'unchanged' ELSE 'updated' END"""
     earlier = earlier.select(*table.key, F.struct("*").alias("previous"))
     return rows.join(earlier, list(table.key), "left").withColumn("change", F.expr(change))
-
-
-def with_versions_applied(stored: DataFrame, versions: DataFrame, table: Table) -> DataFrame:
-    """The stored rows with ``versions`` in place of, or added to, them."""
-    kept = stored.join(versions, list(table.key), "left_anti")
-    return kept.unionByName(versions.select(*table.columns))

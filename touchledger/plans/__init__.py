@@ -10,6 +10,7 @@ from touchledger.plans.batch import (
     customer_journeys_corrected,
     journey_attribution,
     journey_attribution_corrected,
+    warehouse_refresh_run,
 )
 from touchledger.plans.maintenance import (
     attribution_incremental_merge,
@@ -44,4 +45,5 @@ __all__ = [
     "score_breakdown_corrected",
     "session_contributions",
     "session_contributions_corrected",
+    "warehouse_refresh_run",
 ]

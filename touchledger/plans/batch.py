@@ -8,11 +8,13 @@ simply started again. ``Profile`` describes the two rule sets.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from touchledger.loading.merges import FeedLoader
 from touchledger.operators.attribution import score_journeys
 from touchledger.operators.constraints import enforce_constraints, time_texts
 from touchledger.operators.history import Profile
@@ -47,6 +49,7 @@ class Batch:
 
     ``output`` is a folder for the two CSV exports and the quarantine. The two tables go there too
     unless ``warehouse`` names another store. ``weights_csv`` replaces the stored channel weights.
+    Sessions, costs and conversions come from ``source`` unless ``inputs`` names another store.
     """
 
     def __init__(
@@ -57,9 +60,11 @@ class Batch:
         profile: Profile | str,
         warehouse: Source | None = None,
         weights_csv: str | None = None,
+        inputs: Source | None = None,
     ):
         self.spark = spark
         self.source = open_store(spark, source)
+        self.input_store = open_store(spark, inputs or source)
         self.output = output_folder(spark, output, "attribution")
         self.profile = Profile(profile)
         self.warehouse = open_store(spark, warehouse or self.output)
@@ -68,7 +73,7 @@ class Batch:
         self.report_csv = f"{self.output}/channel_metrics.csv"
 
     def inputs(self) -> list[DataFrame]:
-        return [self.source.read(table) for table in INPUTS]
+        return [self.input_store.read(table) for table in INPUTS]
 
     def weights(self) -> DataFrame:
         if self.weights_csv:
@@ -77,12 +82,12 @@ class Batch:
 
     def check_inputs(self) -> None:
         """Stop on a wrong schema, a repeated key or a missing value."""
-        stored = [(table, self.source.read_checked(table)) for table in INPUTS]
+        stored = [(table, self.input_store.read_checked(table)) for table in INPUTS]
         enforce_constraints([*stored, (WEIGHTS, self.weights())])
 
     def report_invalid_times(self) -> None:
         """List the rows that join no journey because they cannot be placed in time."""
-        rows = time_texts(self.source.read(SESSIONS), self.source.read(CONVERSIONS))
+        rows = time_texts(*map(self.input_store.read, (SESSIONS, CONVERSIONS)))
         invalid = rows.where(self.profile.moment("date", "time").isNull())
         seen = Observation()
         counted = invalid.observe(seen, F.count("*").alias("rows"))
@@ -91,8 +96,8 @@ class Batch:
 
     def journeys(self, numbered: bool = False) -> DataFrame:
         """The journeys, computed once: sorting and scoring each read them twice."""
-        sessions, conversions = self.source.read(SESSIONS), self.source.read(CONVERSIONS)
-        costs = self.source.read(COSTS) if self.profile is Profile.AS_CODED else None
+        sessions, conversions = map(self.input_store.read, (SESSIONS, CONVERSIONS))
+        costs = self.input_store.read(COSTS) if self.profile is Profile.AS_CODED else None
         return checkpointed(build_journeys(sessions, conversions, costs, self.profile, numbered))
 
     def export_journeys(self, journeys: DataFrame) -> DataFrame:
@@ -106,9 +111,8 @@ class Batch:
         attribution = score_journeys(journeys, self.weights(), self.profile, rules)
         return self.warehouse.replace(ATTRIBUTION, attribution)
 
-    def store_report(self) -> DataFrame:
-        """Rebuild the report from the stored attribution table."""
-        attribution = self.warehouse.read(ATTRIBUTION)
+    def store_report(self, attribution: DataFrame) -> DataFrame:
+        """Rebuild the report from a stored attribution table."""
         ledger = ledger_from_attribution(*self.inputs(), attribution, self.profile)
         return self.warehouse.replace(REPORT, daily_report(ledger))
 
@@ -117,6 +121,17 @@ class Batch:
         files.write_report_csv(metrics, self.report_csv)
         return metrics
 
+    def run(self, redistribute: bool = False) -> DataFrame:
+        """All stages. Nothing is written unless the inputs pass their checks."""
+        self.check_inputs()
+        journeys = self.journeys()
+
+        def report() -> DataFrame:
+            attribution = self.store_attribution(journeys, redistribute)
+            return self.export_metrics(self.store_report(attribution))
+
+        return side_by_side(self.spark, report, lambda: self.export_journeys(journeys))[0]
+
 
 def run_attribution(
     spark: SparkSession,
@@ -132,15 +147,45 @@ def run_attribution(
     Nothing is written unless the inputs pass their checks. See ``Batch`` for the locations. With
     ``redistribute``, the stored redistribution rules are applied to the phase credits.
     """
-    batch = Batch(spark, source, output, profile, warehouse, weights_csv)
-    batch.check_inputs()
-    journeys = batch.journeys()
+    return Batch(spark, source, output, profile, warehouse, weights_csv).run(redistribute)
+
+
+def warehouse_refresh_run(
+    spark: SparkSession, source: Source, output: str | None = None, warehouse: Source | None = None
+) -> DataFrame:
+    """The nightly job: load all three feeds into one warehouse, then run the corrected batch on it.
+
+    Sessions and costs take their latest version, while orders are only appended. Feeds and weights
+    come from ``source``; see ``FeedLoader`` and ``Batch`` for what is written. Returns the report
+    with CPO and ROAS.
+    """
+    loader = FeedLoader(spark, source, output, warehouse)
+    upserts = [partial(loader.upsert, table) for table in (SESSIONS, COSTS)]
+    side_by_side(spark, *upserts, partial(loader.append, CONVERSIONS))
+    store = loader.warehouse
+    return Batch(spark, source, loader.output, Profile.CORRECTED, store, inputs=store).run()
 
-    def report() -> DataFrame:
-        batch.store_attribution(journeys, redistribute)
-        return batch.export_metrics(batch.store_report())
 
-    return side_by_side(spark, report, lambda: batch.export_journeys(journeys))[0]
+def report_from_attribution(
+    spark: SparkSession,
+    source: Source,
+    output: str | None,
+    profile: Profile | str,
+    attribution: Source | None = None,
+    table: str = ATTRIBUTION.name,
+    warehouse: Source | None = None,
+) -> DataFrame:
+    """Replace the stored daily report from any model's credit, without scoring anything.
+
+    The credit is ``table`` (conv_id, session_id, ihc) in the store ``attribution``, by default the
+    one that the report goes to. It is taken as given and left unchanged. A wrong schema or a
+    repeated pair of ids stops the job. Returns the report as stored.
+    """
+    batch = Batch(spark, source, output, profile, warehouse)
+    supplied = replace(ATTRIBUTION, name=table)
+    credit = open_store(spark, attribution or batch.warehouse).read_checked(supplied)
+    enforce_constraints([(supplied, credit)])
+    return batch.store_report(credit)
 
 
 def attribution_run(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -192,8 +237,7 @@ def journey_attribution_corrected(
 
 
 def _rebuild_report(batch: Batch) -> DataFrame:
-    batch.store_attribution(batch.journeys())
-    return batch.store_report()
+    return batch.store_report(batch.store_attribution(batch.journeys()))
 
 
 def channel_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -1,9 +1,16 @@
-"""Keeping stored results current without running the whole batch again."""
+"""Keeping stored results current without running the whole batch again.
+
+The two merging jobs work on the corrected batch's own tables, in ``output`` or in ``warehouse``.
+They first load their feeds into the input tables there (see ``FeedLoader``), so earlier feeds are
+remembered. They then compute the affected results from those tables and write the ones that differ,
+so a repeated feed writes nothing and a run that stopped is simply started again.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,108 +18,114 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.measures import money_total
 from touchledger.functions.times import parse_date
+from touchledger.loading.merges import FeedLoader
 from touchledger.operators.attribution import credit_by_days, credited_touches
-from touchledger.operators.constraints import is_complete
 from touchledger.operators.history import History
 from touchledger.operators.reporting import costed_sessions, totals_by
 from touchledger.operators.rescoring import orders_to_rescore, rescore
-from touchledger.operators.skew import having_key_in
+from touchledger.operators.skew import broadcast_if_small, having_key_in
 from touchledger.operators.unions import stack
-from touchledger.operators.versions import latest_versions, with_versions_applied
 from touchledger.parallel import side_by_side
 from touchledger.schemas import (
     ATTRIBUTION,
-    CONVERSION_FEED,
     CONVERSIONS,
-    COST_FEED,
     COSTS,
     INPUTS,
-    MONEY_TOTAL,
     REPORT,
-    SESSION_FEED,
     SESSIONS,
     WEIGHTS,
     Table,
 )
-from touchledger.sources.inputs import read_scored_history, read_tables
+from touchledger.sources.inputs import read_history, read_spend, read_tables
 from touchledger.sources.keyed_table import KeyedTable
 from touchledger.sources.stores import Source
 from touchledger.workspace import checkpointed, output_folder
 
-ATTRIBUTION_BY_ORDER = replace(ATTRIBUTION, key=("conv_id",))
-DAILY_COSTS = Table(
-    "channel_costs", {"channel_name": "string", "date": "string", "cost": MONEY_TOTAL}, ("date",)
-)
 DAILY_LEDGER = Table("daily_ledger", REPORT.types | {"date": "date"}, ("date",))
 FINISHED_DATES = Table("finished_dates", {"date": "date"}, ("date",))
 
+_GROUP = ["channel_name", "event_date"]
+
 
 def attribution_incremental_merge(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, warehouse: Source | None = None
 ) -> DataFrame:
     """Update the stored attribution table from the session and conversion feeds, and return it.
 
-    Only delivered orders, and orders that follow any version of a delivered session, are scored
-    again; their rows are replaced in one step. The result equals a full corrected rebuild over the
-    stored tables with each id's latest complete delivery applied.
+    Only orders that were delivered, that credit a delivered session or that follow one are scored
+    again. The result equals a full corrected rebuild over the stored tables with each id's latest
+    complete delivery applied. An absent attribution table is first built from the stored tables.
     """
-    sessions, conversions, weights, session_feed, conversion_feed = read_tables(
-        spark, source, SESSIONS, CONVERSIONS, WEIGHTS, SESSION_FEED, CONVERSION_FEED
+    loader = FeedLoader(spark, source, output, warehouse)
+    store, weights, tables = loader.warehouse, loader.source.read(WEIGHTS), (SESSIONS, CONVERSIONS)
+    side_by_side(spark, *[partial(loader.start, table) for table in tables])
+    store.create(
+        ATTRIBUTION, lambda: credited_touches(read_history(spark, store).with_weights(weights))
     )
-    output = output_folder(spark, output, "attribution")
-    attribution = KeyedTable(spark, output, ATTRIBUTION_BY_ORDER, row_id="session_id")
-
-    def start() -> None:
-        if not attribution.exists():
-            attribution.overwrite(credited_touches(read_scored_history(spark, source)))
+    sessions, delivered = side_by_side(spark, *[partial(loader.upsert, table) for table in tables])
 
-    def changes() -> tuple[DataFrame, DataFrame]:
-        new_sessions = checkpointed(latest_versions(session_feed, SESSIONS))
-        new_orders = checkpointed(latest_versions(conversion_feed, CONVERSIONS))
-        superseded = having_key_in(sessions, new_sessions, "session_id", "session_id")
-        every_version = stack([superseded, session_feed.where(is_complete(SESSIONS))])
-        undelivered = conversions.join(new_orders, "conv_id", "left_anti")
+    crediting = store.read(ATTRIBUTION, matching=sessions.select("session_id"))
+    named = checkpointed(stack([delivered, crediting]).select("conv_id").distinct())
+    of_their_users = store.read(CONVERSIONS, matching=sessions.select("user_id"))
+    orders = orders_to_rescore(of_their_users, store.read(CONVERSIONS, matching=named), sessions)
+    journeys = store.read(SESSIONS, matching=orders.select("user_id"))
+    credit = checkpointed(ATTRIBUTION.conform(rescore(journeys, orders, weights)))
 
-        orders = orders_to_rescore(undelivered, new_orders, every_version)
-        theirs = having_key_in(sessions, orders, "user_id", "session_id")
-        current = with_versions_applied(theirs, new_sessions, SESSIONS)
-        return orders, rescore(current, orders, weights)
-
-    _, (orders, credit) = side_by_side(spark, start, changes)
-    attribution.replace(orders, credit)
-    return attribution.read()
+    old_and_new = store.read(ATTRIBUTION, matching=orders.select("conv_id")).unionByName(credit)
+    unmatched = old_and_new.groupBy(*ATTRIBUTION.columns).count().where("count = 1")
+    if not (stale := checkpointed(unmatched.select("conv_id").distinct())).isEmpty():
+        store.update(ATTRIBUTION, stale, having_key_in(credit, stale, "conv_id", "session_id"))
+    return store.read(ATTRIBUTION)
 
 
 def report_cost_restatement(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, warehouse: Source | None = None
 ) -> DataFrame:
-    """Apply restated costs to the stored daily channel costs, rewriting only dates that differ.
+    """Apply restated costs to the stored corrected report, rewriting only the rows that differ.
 
-    Returns each channel and date where a stored session's cost changed, even if changes cancel,
-    with the number of such sessions and the total before and after. A null cost counts as 0.
+    Returns each channel and date where the feed changes a session's cost from that in ``source``,
+    even if changes cancel, with the number of such sessions and the total before and after. A null
+    cost counts as 0. Only the groups of delivered sessions are summed again. An absent report is
+    first built from the old costs, with its credit null until a batch fills it.
     """
-    sessions, costs, feed = read_tables(spark, source, SESSIONS, COSTS, COST_FEED)
-    latest = latest_versions(feed, COSTS).selectExpr("session_id", "coalesce(cost, 0) AS restated")
+    loader = FeedLoader(spark, source, output, warehouse)
+    store, old_costs = loader.warehouse, loader.source.snapshot(COSTS)
+    side_by_side(spark, *[partial(loader.start, table) for table in (SESSIONS, COSTS)])
+    store.create(REPORT, lambda: _cost_report(read_spend(spark, store)))
+
+    restated = loader.upsert(COSTS)
+    old = having_key_in(old_costs, restated, "session_id", "session_id").toDF("session_id", "old")
+    changes = checkpointed(
+        store.read(SESSIONS, matching=restated.select("session_id"))
+        .join(restated.join(old, "session_id", "left"), "session_id")
+        .selectExpr("session_id", *_GROUP, "nvl(cost, 0) - nvl(old, 0) AS change")
+    )
+    groups = checkpointed(changes.select(*_GROUP).distinct())
+    of_their_dates = store.read(SESSIONS, matching=groups.select("event_date").distinct())
+    sessions = checkpointed(of_their_dates.join(broadcast_if_small(groups), _GROUP, "left_semi"))
+    costs = store.read(COSTS, matching=sessions.select("session_id"))
     totals = checkpointed(
-        costed_sessions(sessions, costs)
-        .join(latest, "session_id", "left")
+        stack([costed_sessions(sessions, costs), changes])
         .groupBy("channel_name", F.col("event_date").alias("date"))
         .agg(
-            F.expr("count_if(restated != coalesce(cost, 0)) AS changed_sessions"),
-            money_total("cost", "cost_before"),
-            money_total("coalesce(restated, cost)", "cost_after"),
+            F.expr("count_if(change != 0) AS changed_sessions"),
+            money_total("coalesce(cost, -change)", "cost_before"),
+            money_total("cost", "cost_after"),
         )
     )
 
-    report = KeyedTable(spark, output_folder(spark, output, "restatement"), DAILY_COSTS)
-    report.overwrite(totals.withColumnRenamed("cost_before", "cost"), load=0)
-    wanted = DAILY_COSTS.conform(totals.withColumnRenamed("cost_after", "cost"))
-    stale = checkpointed(wanted.subtract(report.read()).select("date").distinct())
+    compared = totals.join(store.read(REPORT), list(REPORT.key), "left")
+    stale = checkpointed(compared.where("NOT cost <=> double(cost_after)"))
     if not stale.isEmpty():
-        report.replace(stale, wanted.join(stale, "date", "left_semi"))
+        store.update(REPORT, stale, stale.withColumn("cost", F.col("cost_after")))
     return totals.where("changed_sessions > 0")
 
 
+def _cost_report(spend: DataFrame) -> DataFrame:
+    costs = spend.groupBy(*_GROUP).agg(money_total("cost"))
+    return costs.selectExpr("*", "event_date AS date", "NULL AS ihc", "NULL AS ihc_revenue")
+
+
 def report_daily_backfill(
     spark: SparkSession,
     source: Source,
@@ -125,8 +138,9 @@ def report_daily_backfill(
     """Fill the daily ledger from ``first`` to ``last`` and return the whole ledger.
 
     Cost is booked on the session's day, but credit on the order's day, so later orders never change
-    a finished day. Journeys still reach back before ``first``. Dates are filled ``days_per_step``
-    at a time and then recorded as finished. Later runs skip those, unless told to ``reopen`` them.
+    a finished day. Journeys still reach back before ``first``. The pending dates are computed
+    in one pass, then stored and recorded as finished ``days_per_step`` at a time. Later runs skip
+    finished dates, unless told to ``reopen`` them.
     """
     first, last = (dt.date.fromisoformat(str(date)) for date in (first, last))
     sessions, costs, conversions, weights = read_tables(spark, source, *INPUTS, WEIGHTS)
@@ -138,12 +152,16 @@ def report_daily_backfill(
     dates = texts.select(parse_date("event_date").alias("date"))
     dates = dates.union(finished.read()).distinct() if reopen else dates.subtract(finished.read())
     pending = sorted(date for (date,) in dates.dropna().collect() if first <= date <= last)
+    if not pending:
+        return ledger.read()
 
     history = History.of(sessions, conversions).with_weights(weights)
-    for days in batched(map(dt.date.isoformat, pending), days_per_step):
+    spend, texts = costed_sessions(sessions, costs), tuple(map(dt.date.isoformat, pending))
+    bookings = checkpointed(_bookings(history, spend, texts))
+    for days in batched(texts, days_per_step):
         step = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(days))).alias("date"))
         step = FINISHED_DATES.conform(step)
-        ledger.replace(step, _bookings(history, costed_sessions(sessions, costs), days))
+        ledger.replace(step, bookings.where(F.col("date").between(days[0], days[-1])))
         finished.upsert(step)
     return ledger.read()
 

@@ -14,9 +14,13 @@ from touchledger.sources.files import WEIGHTS_HEADER
 
 
 def read_delivery_folder(spark: SparkSession, path: str, target: Table) -> DataFrame:
-    """The CSV files of a folder as rows of ``csv_files``; a file's id is a hash of its path."""
+    """The CSV files of a folder as rows of ``csv_files``.
+
+    A file's id is the number that it is named by, as in ``17.csv``, or else a hash of its path.
+    """
+    number = F.regexp_extract("_metadata.file_name", r"^(-?[0-9]+)(\.csv)?$", 1).try_cast("bigint")
     return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.coalesce(number, F.xxhash64("_metadata.file_path")).alias("file_id"),
         F.lit(target.name).alias("target_table"),
         F.col("value").alias("file_text"),
     )
@@ -26,12 +30,12 @@ def file_lines(files: DataFrame) -> DataFrame:
     """One row per line of each ``file_text``: ``line_no``, ``line``, ``fields`` and ``header``.
 
     Empty lines are skipped but counted in ``line_no``. Line 1, the header, is always there, so a
-    file without data does not vanish.
+    file without data does not vanish. If it is empty, ``header`` is null.
     """
     ids = [column for column in files.columns if column != "file_text"]
     return (
         files.select(*ids, split_lines("file_text").alias("lines"))
-        .withColumn("header", split_fields(F.col("lines")[0]))
+        .withColumn("header", split_fields(F.expr("nullif(lines[0], '')")))
         .select(*ids, "header", F.posexplode_outer("lines").alias("index", "line"))
         .where("index = 0 OR line != ''")
         .selectExpr(*ids, "header", "index + 1 AS line_no", "line")
