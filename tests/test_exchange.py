@@ -10,9 +10,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, database, sql_rows
+from tests.support import assert_same_rows, database, sql_rows, write_tables
 from touchledger import exchange, plans
-from touchledger.exchange.client import EXCHANGE_LOG, exchange_requests, http_transport
+from touchledger.__main__ import API_KEY_VARIABLE, main
+from touchledger.exchange.client import exchange_requests, http_transport
+from touchledger.exchange.remote_run import remote_attribution_run
 from touchledger.exchange.requests import journey_documents
 from touchledger.operators.journeys import build_journeys
 from touchledger.schemas import CONVERSIONS, JOURNEYS, RULES, SESSIONS
@@ -72,6 +74,17 @@ def test_malformed_documents_are_set_aside(spark, awkward_shop, tmp_path):
     assert_same_rows(replies.select("reply_id", "reply_json"), sql_rows(awkward_shop, no_object))
 
 
+def test_repeated_members_and_trailing_text_in_a_plain_session(spark, tmp_path):
+    records = '{"customer_journeys": [{"session_id": "a", "extra": 1, "extra": 2}]}'
+    texts = [records, f'{records},"end of document"', f'{records},"end of document"]']
+    requests = [(number, "2024-01-01", text) for number, text in enumerate(texts)]
+    source = write_tables(tmp_path, journey_requests=requests)
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    rows = exchange.supplied_journeys_read(plain, source).select("request_id", "session_id")
+    assert rows.collect() == [(0, "a")]
+
+
 def numbered_requests(spark, count: int):
     return spark.range(count).selectExpr("id AS request_id", "'{}' AS request_json")
 
@@ -91,37 +104,80 @@ def test_only_unanswered_requests_are_sent_again(spark, tmp_path):
     def troubled(request_id: int) -> int:
         if request_id == 0:
             raise ConnectionError
-        return {1: 503, 2: 429, 3: 400}.get(request_id, 200)
+        return {1: 503, 2: 429, 3: 400, 4: 401}.get(request_id, 200)
 
     def run(calls, answer):
         requests, transport = numbered_requests(spark, 6), recording(calls, answer)
         replies = exchange_requests(requests, transport, str(tmp_path), 2, backoff_seconds=0)
         return [row.http_status for row in replies.orderBy("request_id").collect()]
 
-    assert run(tmp_path / "first", troubled) == [None, 503, 429, 400, 200, 200]
-    assert Counter((tmp_path / "first").read_text().split()) == Counter("000111222345")
+    assert run(tmp_path / "first", troubled) == [None, 503, 429, 400, 401, 200]
+    assert Counter((tmp_path / "first").read_text().split()) == Counter("00011122234445")
     for _ in range(2):
         assert run(tmp_path / "later", lambda request_id: 200) == [200, 200, 200, 400, 200, 200]
-    assert sorted((tmp_path / "later").read_text().split()) == ["0", "1", "2"]
-    assert exchange.scoring_replies_unpack(spark, str(tmp_path)).count() == 9
+    assert sorted((tmp_path / "later").read_text().split()) == ["0", "1", "2", "4"]
+    assert exchange.scoring_replies_unpack(spark, str(tmp_path)).count() == 10
 
 
-def test_replies_of_finished_tasks_survive_a_crash(spark, tmp_path):
+def test_a_stop_in_mid_task_repeats_only_the_request_in_flight(spark, tmp_path):
     calls, output = tmp_path / "calls", str(tmp_path)
-    count = 4 * spark.sparkContext.defaultParallelism
 
-    def crash_near_the_end(request_id: int) -> int:
-        assert len(calls.read_text().split()) < count, "crashed"
+    def crash_at_the_last(request_id: int) -> int:
+        assert len(calls.read_text().split()) < 300, "crashed"
         return 200
 
-    requests = numbered_requests(spark, count)
+    requests = numbered_requests(spark, 300)
     with pytest.raises((Py4JJavaError, PySparkException), match="crashed"):
-        exchange_requests(requests, recording(calls, crash_near_the_end), output, 1)
-    kept = {str(row.request_id) for row in read_table(spark, output, EXCHANGE_LOG).collect()}
-
+        exchange_requests(requests, recording(calls, crash_at_the_last), output)
     resumed = recording(tmp_path / "resumed", lambda request_id: 200)
-    assert exchange_requests(requests, resumed, output).where("answered").count() == count
-    assert kept and kept.isdisjoint((tmp_path / "resumed").read_text().split())
+    for _ in range(2):
+        assert exchange_requests(requests, resumed, output).where("answered").count() == 300
+    assert (tmp_path / "resumed").read_text().split() == calls.read_text().split()[-1:]
+    assert exchange.scoring_replies_unpack(spark, output).count() == 300
+
+
+def test_error_pages_are_no_answers_and_missing_documents_are_reported(spark, tmp_path):
+    bodies = [None, "<html>", '{"statusCode": 200', '{"statusCode": 500}', '{"statusCode": 206}']
+    requests = numbered_requests(spark, 5).union(spark.sql("SELECT 5, NULL"))
+    replies = exchange_requests(
+        requests, lambda number, _: (200, bodies[number]), str(tmp_path), max_attempts=1
+    )
+    assert [row.answered for row in sorted(replies.collect())] == [False] * 4 + [True, False]
+    assert spark.read.parquet(str(tmp_path / "quarantine/unsent_requests")).collect() == [(5, None)]
+
+
+def test_exported_requests_can_be_sent_by_command(spark, awkward_shop, tmp_path, monkeypatch):
+    transport = recording(tmp_path / "calls", lambda request_id: 200)
+    monkeypatch.setenv(API_KEY_VARIABLE, "made-up")
+    monkeypatch.setattr("touchledger.__main__.http_transport", lambda url, headers: transport)
+    documents = exchange.scoring_requests_export(spark, awkward_shop, str(tmp_path))
+    main(["send_requests", f"--source={tmp_path}/outbox", f"--output={tmp_path}", "--url=unused"])
+    assert len(set((tmp_path / "calls").read_text().split())) == documents.count()
+
+
+def test_the_remote_batch_weights_chunks_and_reports_what_is_unscored(spark, tmp_path):
+    users = ["ann"] * 1_500 + ["bob"]
+    source = write_tables(
+        tmp_path,
+        session_sources=[
+            (f"{n:04}", user, "2024-01-01", "10:00:00", "Ads" if n < 1_000 else "Mail", 0, 0, 0)
+            for n, user in enumerate(users)
+        ],
+        conversions=[(user, user, "2024-02-01", "10:00:00", 30) for user in set(users)],
+    )
+
+    def last_touch_for_ann(request_id: int, document: str) -> tuple[int, str]:
+        records = json.loads(document)["customer_journeys"]
+        of_ann = [record for record in records if record["conversion_id"] == "ann"]
+        scores = [record | {"ihc": int(record is records[-1])} for record in of_ann]
+        return 206, json.dumps({"statusCode": 206, "value": scores})
+
+    for transport in (last_touch_for_ann, lambda *request: pytest.fail("sent again")):
+        report = remote_attribution_run(spark, source, str(tmp_path / "out"), transport)
+        credit = report.select("channel_name", "ihc", "ihc_revenue")
+        assert_same_rows(credit, [("Ads", 2 / 3, 20.0), ("Mail", 1 / 3, 10.0)])
+    unscored = spark.read.parquet(str(tmp_path / "out/quarantine/unscored_conversions"))
+    assert unscored.collect() == [("bob", 1, 0)]
 
 
 def test_http_transport_posts_the_document(monkeypatch):

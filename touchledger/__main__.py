@@ -11,9 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.exchange.client import exchange_requests, http_transport
+from touchledger.exchange.client import Transport, exchange_requests, http_transport
+from touchledger.exchange.remote_run import remote_attribution_run
 from touchledger.jobs import JOBS
-from touchledger.plans.batch import run_attribution
+from touchledger.loading.csv_loads import load_csv_folders
+from touchledger.plans.batch import report_from_attribution, run_attribution
 from touchledger.schemas import REQUESTS
 from touchledger.session import build_session
 from touchledger.sources.inputs import read_table
@@ -22,13 +24,30 @@ from touchledger.streaming.runner import Pace
 API_KEY_VARIABLE = "SCORING_API_KEY"
 
 
+def _service(url: str) -> Transport:
+    return http_transport(url, {"x-api-key": os.environ[API_KEY_VARIABLE]})
+
+
 def send_requests(spark: SparkSession, source: str, output: str, url: str) -> DataFrame:
     """Send unanswered requests to the scoring service, with the key in $SCORING_API_KEY."""
-    transport = http_transport(url, {"x-api-key": os.environ[API_KEY_VARIABLE]})
-    return exchange_requests(read_table(spark, source, REQUESTS), transport, output)
+    return exchange_requests(read_table(spark, source, REQUESTS), _service(url), output)
+
+
+def run_remotely(
+    spark: SparkSession, source: str, output: str, url: str, warehouse: str | None = None
+) -> DataFrame:
+    """Run the batch with the scoring service as its model, with the key in $SCORING_API_KEY."""
+    return remote_attribution_run(spark, source, output, _service(url), warehouse)
 
 
-COMMANDS = {"run_attribution": run_attribution, "send_requests": send_requests, **JOBS}
+_ENTRY_POINTS = (
+    run_attribution,
+    report_from_attribution,
+    load_csv_folders,
+    send_requests,
+    run_remotely,
+)
+COMMANDS = {entry.__name__: entry for entry in _ENTRY_POINTS} | JOBS
 
 _NUMBERS = {"int": int, "int | None": int, "Sequence[int]": int, "float": float}
 

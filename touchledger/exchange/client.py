@@ -6,24 +6,31 @@ this package installed.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import math
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from http.client import HTTPException
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.schemas import REPLIES, Table
+from touchledger.sources import folders
+from touchledger.sources.files import quarantine
 from touchledger.sources.stores import FolderStore
 from touchledger.workspace import checkpointed
 
 # Takes a request's id and document and returns the HTTP status and body of the reply.
 # Raises OSError if no reply came.
-Transport = Callable[[int, str], tuple[int, str]]
+Transport = Callable[[int, str], tuple[int, str | None]]
 
 # The replies table, readable by all jobs on replies, with how each exchange went.
 EXCHANGE_LOG = Table(
@@ -32,15 +39,15 @@ EXCHANGE_LOG = Table(
     REPLIES.key,
 )
 
-# Statuses below 500 that ask for the request to be sent again: timeout and too many requests.
-_TRY_AGAIN = (408, 429)
+# Statuses that fault the document itself: unreadable, too large, unprocessable.
+_REFUSED_FOR_GOOD = (400, 413, 422)
 
 
 def http_transport(url: str, headers: Mapping[str, str], timeout: float = 60) -> Transport:
     """Posts documents to ``url``; put the service's API key in ``headers``.
 
-    Each request carries its id as ``Idempotency-Key``, so the service can recognize one that a
-    retried task sends again.
+    Each request carries its id as ``Idempotency-Key``, so the service can recognize one that is
+    sent again because its reply was lost.
     """
     common = {"Content-Type": "application/json", **headers}
 
@@ -69,55 +76,113 @@ def exchange_requests(
 ) -> DataFrame:
     """Send every request that has no answer in ``output`` yet, and store the replies there.
 
-    A refusal counts as an answer. A lost connection or a busy or failing service does not: it is
-    tried ``max_attempts`` times with growing pauses, and again by the next run. Each task's replies
-    are kept as soon as it ends, so a run that stops repeats only the tasks that were in flight.
+    An answer is a whole JSON document with a status in the 200s, or a refusal of the document
+    itself. Anything else, such as a refused key, a busy service or an error page, is tried
+    ``max_attempts`` times with growing pauses, and again by the next run. Requests without a
+    document go to quarantine.
 
-    Returns each request's latest exchange.
+    Each reply is noted in a journal as it arrives, so neither a retried task nor a run after a stop
+    sends an answered request again. Executors write that journal with PyArrow, which must be able
+    to open ``output``. Returns each request's latest exchange.
     """
-    store = FolderStore(requests.sparkSession, output)
-    store.create(EXCHANGE_LOG)
-    answered = store.read(EXCHANGE_LOG).where("answered")
-    documents = requests.select("request_id", "request_json").dropna()
-    pending = checkpointed(documents.join(answered, "request_id", "left_anti"))
+    spark = requests.sparkSession
+    log = _ReplyLog(spark, output)
+    log.recover()
+    documents = requests.select("request_id", "request_json")
+    quarantine(documents.where("request_json IS NULL"), output, "unsent_requests")
+    unanswered = documents.join(log.read().where("answered"), "request_id", "left_anti")
+    pending = checkpointed(unanswered.where("request_json IS NOT NULL"))
 
     if tasks := math.ceil(pending.count() / requests_per_task):
-        replies = pending.repartition(tasks, "request_id").mapInPandas(
-            _sender(transport, max_attempts, backoff_seconds),
-            "request_id bigint, http_status int, reply_json string, attempts int, answered boolean,"
-            " received_at timestamp_ntz",
-        )
-        logged = replies.withColumn("reply_id", F.xxhash64("request_id", "received_at"))
-        writer = EXCHANGE_LOG.conform(logged).write
-        # Version 2 of the committer publishes a task's file without waiting for the whole job.
-        writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        writer.parquet(store.path(EXCHANGE_LOG), mode="append")
+        journal = f"{log.journals}/{uuid.uuid4().hex}"
+        storage, folder = FileSystem.from_uri(folders.uri(spark, journal))
+        storage.create_dir(folder)
+        send = _sender(transport, storage, folder, max_attempts, backoff_seconds)
+        log.append(pending.repartition(tasks, "request_id").mapInArrow(send, "value string"))
+        storage.delete_dir(folder)
 
     outcome = F.struct("answered", "http_status", "attempts", "reply_json")
     return (
-        store.read(EXCHANGE_LOG)
+        log.read()
         .groupBy("request_id")
         .agg(F.max_by(outcome, F.struct("answered", "received_at")).alias("latest"))
+        .join(documents.select("request_id"), "request_id", "right")
         .select("request_id", "latest.*")
+        .fillna({"answered": False, "attempts": 0})
     )
 
 
-def _sender(transport: Transport, max_attempts: int, backoff_seconds: float):
-    def exchange(request_id: int, document: str) -> tuple:
+class _ReplyLog:
+    """The table of replies in a folder, and the journals of runs that stopped early."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.spark = spark
+        self.path = FolderStore(spark, output).path(EXCHANGE_LOG)
+        self.journals = f"{output}/reply_journals"
+        EXCHANGE_LOG.empty(spark).write.parquet(self.path, mode="ignore")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(EXCHANGE_LOG.ddl).parquet(self.path)
+
+    def append(self, notes: DataFrame) -> None:
+        self._replies(notes).write.parquet(self.path, mode="append")
+
+    def recover(self) -> None:
+        """Add the replies that only journals hold, and mark those journals as recorded."""
+        for journal in folders.matching(self.spark, f"{self.journals}/*"):
+            if not folders.exists(self.spark, marker := f"{journal}/_RECORDED"):
+                replies = self._replies(self.spark.read.text(journal)).dropna(subset="received_at")
+                new = replies.join(self.read(), "reply_id", "left_anti")
+                new.write.parquet(self.path, mode="append")
+                folders.create(self.spark, marker)
+
+    @staticmethod
+    def _replies(notes: DataFrame) -> DataFrame:
+        parsed = notes.select(F.inline(F.array(F.from_json("value", EXCHANGE_LOG.ddl))))
+        return parsed.withColumn("reply_id", F.xxhash64("request_id", "received_at"))
+
+
+def _sender(
+    transport: Transport, storage: FileSystem, journal: str, max_attempts: int, backoff: float
+):
+    def is_answer(status: int | None, body: str | None) -> bool:
+        if status in range(200, 300):
+            try:
+                status = json.loads(body)["statusCode"]
+            except (ValueError, TypeError, KeyError):
+                return False
+        return status in range(200, 300) or status in _REFUSED_FOR_GOOD
+
+    def exchange(request_id: int, document: str) -> dict:
         for attempt in range(1, max_attempts + 1):
             try:
                 status, body = transport(request_id, document)
             except OSError:
                 status, body = None, None
-            answered = status is not None and status < 500 and status not in _TRY_AGAIN
-            if answered or attempt == max_attempts:
+            if (answered := is_answer(status, body)) or attempt == max_attempts:
                 break
-            time.sleep(backoff_seconds * 2 ** (attempt - 1))
-        now = pd.Timestamp.now("UTC").tz_localize(None)
-        return request_id, status, body, attempt, answered, now
-
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            time.sleep(backoff * 2 ** (attempt - 1))
+        return {
+            "request_id": request_id,
+            "http_status": status,
+            "reply_json": body,
+            "attempts": attempt,
+            "answered": answered,
+            # Last, so that a note that a stop cut short has no time and is not recovered.
+            "received_at": dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(),
+        }
+
+    def noted(request_id: int, document: str) -> str:
+        path = f"{journal}/{request_id}.json"
+        with suppress(FileNotFoundError, ValueError), storage.open_input_stream(path) as earlier:
+            return json.dumps(json.loads(earlier.read()))
+        note = json.dumps(exchange(request_id, document))
+        with storage.open_output_stream(path) as file:
+            file.write(note.encode())
+        return note
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame(map(exchange, batch["request_id"], batch["request_json"]))
+            yield pa.record_batch({"value": list(map(noted, *batch.to_pydict().values()))})
 
     return send

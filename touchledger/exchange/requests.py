@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.times import TIMESTAMP_FORMAT
-from touchledger.operators.constraints import incomplete_rows, is_complete
+from touchledger.operators.constraints import enforce_constraints, incomplete_rows, is_complete
 from touchledger.operators.groups import Groups
 from touchledger.operators.journeys import build_journeys
 from touchledger.operators.redistribution import credit_after, redistribute, session_rule
 from touchledger.operators.scoring import with_scores
 from touchledger.operators.skew import hot_keys
 from touchledger.operators.unions import stack
+from touchledger.parallel import side_by_side
 from touchledger.schemas import CONVERSIONS, JOURNEYS, PHASES, REQUESTS, RULES, SESSIONS, WEIGHTS
 from touchledger.sources.documents import malformed_requests, request_records, request_rule
 from touchledger.sources.files import quarantine
 from touchledger.sources.inputs import read_table, read_tables
-from touchledger.sources.stores import Source
+from touchledger.sources.stores import FolderStore, Source
 from touchledger.workspace import checkpointed, output_folder
 
 RECORDS_PER_REQUEST = 1_000
@@ -27,19 +28,26 @@ RECORDS_PER_REQUEST = 1_000
 _SCORABLE = replace(JOURNEYS, optional=("channel_label", "conversion"))
 
 
+def chunk_number(records_per_request: int = RECORDS_PER_REQUEST) -> Column:
+    """Which of its journey's requests a session goes out in, from 1."""
+    return F.expr(f"int((position - 1) div {records_per_request} + 1)")
+
+
 def journey_documents(
     journeys: DataFrame, rules: DataFrame, records_per_request: int = RECORDS_PER_REQUEST
 ) -> DataFrame:
-    """Numbered journeys as request documents, a long journey in several consecutive chunks."""
+    """Numbered journeys as request documents, a long journey in several consecutive chunks.
+
+    ``request_id`` is a hash of the document, so it stays the same as long as that does.
+    """
     rule = F.struct("phase", F.struct(*RULES.columns[1:]))
     by_phase = rules.agg(F.map_from_entries(F.sort_array(F.collect_list(rule)))).scalar()
     document = F.struct(
         F.col("chunk.record").alias("customer_journeys"), by_phase.alias("redistribution_parameter")
     )
     numbered_record = F.struct("position", F.struct(*JOURNEYS.columns).alias("record"))
-    chunk_no = F.expr(f"int((position - 1) div {records_per_request} + 1) AS chunk_no")
     return (
-        journeys.groupBy("conversion_id", chunk_no)
+        journeys.groupBy("conversion_id", chunk_number(records_per_request).alias("chunk_no"))
         .agg(F.sort_array(F.collect_list(numbered_record)).alias("chunk"))
         .select(
             "conversion_id",
@@ -47,22 +55,37 @@ def journey_documents(
             F.size("chunk").alias("records"),
             F.to_json(document, {"timestampNTZFormat": TIMESTAMP_FORMAT}).alias("request_json"),
         )
+        .withColumn("request_id", F.xxhash64("request_json"))
     )
 
 
+def store_requests(documents: DataFrame, output: str) -> tuple[str, DataFrame]:
+    """Replace the requests table in ``<output>/outbox``; return that folder and the table."""
+    outbox = FolderStore(documents.sparkSession, f"{output}/outbox")
+    requests = documents.withColumn("sent_at", F.expr("convert_timezone('UTC', localtimestamp())"))
+    enforce_constraints([(REQUESTS, requests)])
+    return outbox.folder, outbox.replace(REQUESTS, requests)
+
+
 def scoring_requests_export(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Write every corrected journey with the stored rules as JSON requests, one per line.
 
-    They replace ``<output>/scoring_requests``. A request holds at most 1,000 sessions.
+    They replace ``<output>/scoring_requests``. A request holds at most 1,000 sessions. To send
+    them, give ``<output>/outbox`` to the command ``send_requests`` as its source.
     """
     sessions, conversions, rules = read_tables(spark, source, SESSIONS, CONVERSIONS, RULES)
     journeys = build_journeys(sessions, conversions, numbered=True)
     documents = checkpointed(journey_documents(journeys, rules))
-    path = f"{output_folder(spark, output, 'requests')}/scoring_requests"
-    documents.select("request_json").write.mode("overwrite").text(path)
-    return documents
+    output = output_folder(spark, output, "requests")
+    lines = documents.select("request_json").write.mode("overwrite")
+    side_by_side(
+        spark,
+        lambda: lines.text(f"{output}/scoring_requests"),
+        lambda: store_requests(documents, output),
+    )
+    return documents.drop("request_id")
 
 
 def supplied_journeys_read(

@@ -6,23 +6,30 @@ would hide faults of the other side, so documents are parsed to VARIANT and type
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.evaluation import computed_once
 from touchledger.functions.times import parse_timestamp
 
-_END = "end of document"
+_REPEATED_MEMBERS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add ``document``: the column ``text`` parsed, or null unless it is exactly one JSON object.
 
-    The parser stops after the first value. Wrapping the text in a list that ends in a marker
-    makes it read on, so that trailing text is noticed.
+    Of a repeated member, the last value counts. Spark offers that only as a setting of the session,
+    which this turns on. A VARIANT holds at most 128 MiB; a larger document is null as well.
+
+    The parser stops after the first value. Wrapping the text in a list makes it read on, and the
+    list's next item must be a random marker, which the text cannot have supplied.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    complete = F.try_variant_get("_wrapped", "$[1]", "string") == _END
+    rows.sparkSession.conf.set(_REPEATED_MEMBERS_SETTING, "true")
+    marker = uuid.uuid4().hex
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{marker}"]')))
+    complete = F.try_variant_get("_wrapped", "$[1]", "string") == marker
     return (
         rows.withColumn("_wrapped", computed_once(F.when(F.col(text).rlike(r"^\s*\{"), wrapped)))
         .withColumn("document", F.when(complete, F.variant_get("_wrapped", "$[0]", "variant")))

@@ -11,13 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Let Spark delete a checkpoint once no DataFrame uses it; streams make some in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Keep streaming state on executor disks instead of the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Read a JSON object that repeats a member by its last value instead of calling it malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Compile generated code once: iterations and stream batches run the same plans again.
