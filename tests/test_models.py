@@ -9,11 +9,12 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests.support import assert_same_rows, sql_rows, write_tables
-from touchledger import analytics, models
+from tests.support import assert_matches_sql, assert_same_rows, sql_rows, write_tables
+from touchledger import analytics, models, plans
 from touchledger.models.propensity import session_examples
 from touchledger.operators.components import connected_components
 from touchledger.sources.inputs import read_history
+from touchledger.statements import statement_of
 
 
 def visit(session: str, user: str, channel: str, date: str = "2024-01-01") -> tuple:
@@ -51,9 +52,9 @@ def removal_effects(shop: str) -> list[tuple]:
     return [(name, e, converted * e / sum(effects)) for name, e in zip(names, effects)]
 
 
-@pytest.mark.parametrize("dense_channels", [1_000, 0])
-def test_markov_removal_effects(spark, shop, dense_channels):
-    result = models.markov_removal_attribution(spark, shop, dense_channels)
+@pytest.mark.parametrize("block_size", [500, 17])
+def test_markov_removal_effects(spark, shop, block_size):
+    result = models.markov_removal_attribution(spark, shop, block_size)
     assert_same_rows(result, removal_effects(shop))
 
 
@@ -150,12 +151,30 @@ def test_stitched_journeys_span_a_login(spark, tmp_path, shared_ids, credit):
     sessions = [visit("1", "phone", "Ads"), visit("2", "ann", "Mail"), visit("3", "guest", "TV")]
     logins = [(n, "2024-01-02", *visit(str(n), "ann", "Ads")) for n in (1, 3)]
     source = write_tables(
-        tmp_path, session_sources=sessions, session_feed=logins, conversions=[order("ann")]
+        tmp_path,
+        session_sources=sessions,
+        session_feed=logins,
+        conversions=[order("ann")],
+        shared_user_ids=[(1, user, "placeholder") for user in shared_ids],
     )
-    report = models.stitched_channel_metrics(spark, source, shared_ids)
+    report = models.stitched_channel_metrics(spark, source)
     assert [row.ihc for row in sorted(report.collect())] == pytest.approx(credit)
 
 
+def test_stitched_report_equals_that_of_a_shop_keyed_by_person(spark, shop, tmp_path):
+    query = """SELECT list(user_id)
+               FROM (SELECT * FROM session_sources UNION ALL BY NAME SELECT * FROM session_feed)
+               ANTI JOIN shared_user_ids USING (user_id)
+               WHERE session_id IS NOT NULL AND user_id IS NOT NULL GROUP BY session_id"""
+    person = people(ids for (ids,) in sql_rows(shop, query))
+    names = ("session_sources", "conversions", "session_costs", "channel_weights")
+    tables = {name: sql_rows(shop, f"SELECT * FROM {name}") for name in names}
+    for name in names[:2]:
+        tables[name] = [(key, min(person.get(u, [u])), *rest) for key, u, *rest in tables[name]]
+    expected = write_tables(tmp_path, **tables), statement_of(plans.channel_metrics_corrected)
+    assert_matches_sql(models.stitched_channel_metrics(spark, shop), *expected)
+
+
 def test_budgets_match_a_bisection(spark, shop):
     query = """SELECT channel_name, sum(cost)::DOUBLE AS c, sum(ihc_revenue) AS r
                FROM ledger GROUP BY ALL HAVING c > 0 AND r > 0"""
@@ -169,8 +188,8 @@ def test_budgets_match_a_bisection(spark, shop):
     assert_same_rows(models.budget_reallocation(spark, shop), expected)
 
 
-@pytest.mark.parametrize("newton_channels, slack", [(500, 1e-8), (0, 1e-3)])
-def test_odds_ratios_minimize_the_penalized_loss(spark, shop, newton_channels, slack):
+@pytest.mark.parametrize("block_size", [500, 12])
+def test_odds_ratios_minimize_the_penalized_loss(spark, shop, block_size):
     users = sql_rows(
         shop,
         """SELECT list(DISTINCT channel_name), first_at IS NOT NULL
@@ -179,7 +198,7 @@ def test_odds_ratios_minimize_the_penalized_loss(spark, shop, newton_channels, s
                USING (user_id)
            WHERE event_at < coalesce(first_at, 'infinity') GROUP BY user_id, first_at""",
     )
-    result = models.channel_conversion_effects(spark, shop, newton_channels).toPandas()
+    result = models.channel_conversion_effects(spark, shop, block_size).toPandas()
     assert set(result.channel_name) == {name for channels, _ in users for name in channels}
     exposed = np.array([result.channel_name.isin(channels) for channels, _ in users], float)
     bought = np.array([label for _, label in users], float)
@@ -190,7 +209,7 @@ def test_odds_ratios_minimize_the_penalized_loss(spark, shop, newton_channels, s
     for _ in range(500):
         errors = 1 / (1 + np.exp(-exposed @ coefficients - intercept)) - bought
         intercept -= 4 * errors.mean()
-    assert np.abs(errors @ exposed + coefficients).max() < slack
+    assert np.abs(errors @ exposed + coefficients).max() < 1e-8
 
 
 def test_odds_are_even_when_nobody_buys(spark, tmp_path):
@@ -251,6 +270,14 @@ def test_propensity_beats_the_closer_flag_on_held_out_days(spark, request, tmp_p
     assert PipelineModel.load(str(tmp_path / "propensity_model")).stages
 
 
+def test_a_model_is_saved_even_if_nobody_ordered(spark, tmp_path):
+    sessions = [visit(str(day), "a", "Ads", f"2024-01-{day}") for day in range(10, 30)]
+    source = write_tables(tmp_path, session_sources=sessions)
+    scored = models.conversion_propensity(spark, source, source).collect()
+    assert len(scored) == 14 and all(0 < row.probability < 0.2 for row in scored)
+    assert PipelineModel.load(str(tmp_path / "propensity_model")).stages
+
+
 def test_features_ignore_the_same_second_and_the_future(spark, tmp_path):
     def features(folder: str, sessions: list, orders: list):
         source = write_tables(tmp_path / folder, session_sources=sessions, conversions=orders)

@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchledger.operators.groups import Groups, before
 from touchledger.operators.history import timed_orders, timed_sessions
+from touchledger.operators.skew import broadcast_or_salt
 from touchledger.operators.unions import stack
 from touchledger.schemas import CONVERSIONS, SESSIONS
 from touchledger.sources.inputs import read_tables
 from touchledger.sources.stores import Source
 from touchledger.workspace import checkpointed
 
-# Up to this many channels, the Hessian is at most 2 MB and Newton's method is used.
-NEWTON_CHANNELS = 500
+# The preconditioner holds the exact curvature among this many parameters, in at most 2 MB.
+BLOCK_SIZE = 500
 
 _MAX_STEPS = 100
 _LAST_STEP = 1e-6
 _LONGEST_STEP = 2.0
+_RESIDUAL_SHARE = 1e-10
 
 
 def channel_conversion_effects(
-    spark: SparkSession, source: Source, newton_channels: int = NEWTON_CHANNELS
+    spark: SparkSession, source: Source, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Each channel's exposed users, the buyers among them, and its odds ratio for ordering.
 
@@ -37,7 +37,8 @@ def channel_conversion_effects(
     penalized by half the squared coefficients. They are 1 if everyone or no one buys.
 
     Users with the same set of channels are interchangeable, so the model is fitted to one weighted
-    row per set.
+    row per set. Channel names stay on the cluster; only the model's numbers are collected.
+    ``block_size`` changes how many passes the fit takes, not its result.
     """
     patterns = checkpointed(_exposure_patterns(*read_tables(spark, source, SESSIONS, CONVERSIONS)))
     channels = checkpointed(
@@ -49,13 +50,17 @@ def channel_conversion_effects(
     if not buyers or buyers == users:
         return channels.withColumn("odds_ratio", F.lit(1.0))
 
-    if (count := channels.count()) <= newton_channels:
-        names = sorted(row.channel_name for row in channels.collect())
-        coefficients = _fit_by_newton(patterns, names, np.log(buyers / (users - buyers)))
-    else:
-        names, coefficients = _fit_by_lbfgs(patterns, count, users)
-    odds = pa.table({"channel_name": names, "odds_ratio": np.exp(coefficients)})
-    return channels.join(spark.createDataFrame(odds), "channel_name")
+    by_reach = Groups.ordered(
+        channels.selectExpr("*", "true AS model", "-users AS rarity"),
+        ["model"],
+        ["rarity", "channel_name"],
+    )
+    numbered = checkpointed(by_reach.add(rank=before.count()).derive(place="rank + 1").rows)
+    design = _Design(checkpointed(_by_place(patterns, numbered)), numbered.count() + 1, block_size)
+    parameters = _fit(design, intercept=np.log(buyers / (users - buyers)))
+    odds = pa.table({"place": np.arange(design.size), "odds_ratio": np.exp(parameters)})
+    fitted = numbered.join(spark.createDataFrame(odds), "place")
+    return fitted.select(*channels.columns, "odds_ratio")
 
 
 def _exposure_patterns(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -79,54 +84,94 @@ def _exposure_patterns(sessions: DataFrame, conversions: DataFrame) -> DataFrame
     )
 
 
-def _fit_by_newton(patterns: DataFrame, names: list[str], intercept: float) -> np.ndarray:
-    """Coefficients to full precision in a few passes. The intercept is the last parameter."""
-    parameters = np.append(np.zeros(len(names)), intercept)
-    penalty = np.append(np.ones(len(names)), 0.0)
+def _by_place(patterns: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The patterns with the ``places`` of their parameters; place 0 is the intercept."""
+    exposures = patterns.selectExpr(
+        "md5(to_json(channels)) AS pattern", "users", "buyers", "explode(channels) AS channel_name"
+    )
+    places = numbered.select("channel_name", "place")
+    placed = broadcast_or_salt(exposures, places, "channel_name", "pattern")
+    by_pattern = placed.groupBy("pattern", "users", "buyers")
+    return by_pattern.agg(F.expr("array_append(collect_list(place), 0L) AS places"))
+
+
+class _Design:
+    """The sparse design matrix. Each method is one pass: tasks compute parts, Spark adds them."""
+
+    def __init__(self, patterns: DataFrame, size: int, block_size: int):
+        self.patterns, self.size, self.block = patterns, size, min(block_size, size)
+
+    def derivatives(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The log loss's gradient, its Hessian's diagonal, and that Hessian's leading block."""
+        size, block = self.size, self.block
+
+        def parts(rows, places, errors, curvature) -> np.ndarray:
+            leading = np.zeros((len(errors), block))
+            leading[rows[places < block], places[places < block]] = 1
+            by_place = [np.bincount(places, values[rows], size) for values in (errors, curvature)]
+            return np.concatenate([*by_place, (leading.T * curvature @ leading).ravel()])
+
+        gradient, diagonal, square = np.split(self._total(parameters, parts), [size, 2 * size])
+        return gradient, diagonal, square.reshape(block, block)
+
+    def hessian_times(self, parameters: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        def parts(rows, places, errors, curvature) -> np.ndarray:
+            by_row = curvature * np.bincount(rows, vector[places])
+            return np.bincount(places, by_row[rows], len(vector))
+
+        return self._total(parameters, parts)
+
+    def _total(self, parameters: np.ndarray, parts: Callable[..., np.ndarray]) -> np.ndarray:
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = 0
+            for batch in batches:
+                rows = batch["places"].value_parent_indices().to_numpy()
+                places = batch["places"].flatten().to_numpy()
+                chance = (1 + np.tanh(np.bincount(rows, parameters[places]) / 2)) / 2
+                expected = batch["users"].to_numpy() * chance
+                errors = expected - batch["buyers"].to_numpy()
+                sums = sums + parts(rows, places, errors, expected * (1 - chance))
+            sums = np.atleast_1d(sums).astype(float)
+            yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
+
+        cells = self.patterns.mapInArrow(partial_sums, "cell long, value double").groupBy("cell")
+        totals = cells.agg(F.sum("value").alias("value")).toArrow()
+        return totals.sort_by("cell")["value"].to_numpy()
+
+
+def _fit(design: _Design, intercept: float) -> np.ndarray:
+    """The parameters to full precision, by Newton's method."""
+    parameters = np.append(intercept, np.zeros(design.size - 1))
     for _ in range(_MAX_STEPS):
-        gradient, hessian = _loss_derivatives(patterns, names, parameters)
-        step = np.linalg.solve(hessian + np.diag(penalty), gradient + penalty * parameters)
+        step = _newton_step(design, parameters)
         length = np.abs(step).max()
         parameters = parameters - step * (_LONGEST_STEP / max(length, _LONGEST_STEP))
         if length < _LAST_STEP:
-            return parameters[:-1]
+            return parameters
     raise RuntimeError(f"the exposure model did not converge in {_MAX_STEPS} steps")
 
 
-def _loss_derivatives(
-    patterns: DataFrame, names: list[str], parameters: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient and Hessian of the summed log loss: tasks compute parts, Spark adds them."""
-    size = len(parameters)
-
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((size + 1, size))
-        for batch in batches:
-            exposures = batch["channels"].reset_index(drop=True).explode()
-            features = np.zeros((len(batch), size))
-            features[exposures.index, pd.Index(names).get_indexer(exposures)] = 1
-            features[:, -1] = 1
-            chance = 1 / (1 + np.exp(-features @ parameters))
-            expected = batch["users"].to_numpy() * chance
-            sums[0] += features.T @ (expected - batch["buyers"].to_numpy())
-            sums[1:] += features.T * (expected * (1 - chance)) @ features
-        yield pd.DataFrame({"cell": np.arange(sums.size), "value": sums.ravel()})
-
-    parts = patterns.mapInPandas(partial_sums, "cell int, value double")
-    cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
-    sums = cells["value"].to_numpy().reshape(size + 1, size)
-    return sums[0], sums[1:]
-
-
-def _fit_by_lbfgs(patterns: DataFrame, channels: int, users: int) -> tuple[list[str], np.ndarray]:
-    """The same model on sparse vectors, for any number of channels, in many more passes."""
-    vectorizer = CountVectorizer(inputCol="channels", outputCol="features", vocabSize=channels)
-    encoding = vectorizer.fit(patterns)
-    examples = encoding.transform(patterns).selectExpr(
-        "features", "stack(2, 1, buyers, 0, users - buyers) AS (label, weight)"
-    )
-    # MLlib averages the loss, so the penalty is divided by the number of users to match.
-    regression = LogisticRegression(
-        weightCol="weight", regParam=1 / users, standardization=False, tol=1e-14, maxIter=1_000
-    )
-    return encoding.vocabulary, regression.fit(examples).coefficients.toArray()
+def _newton_step(design: _Design, parameters: np.ndarray) -> np.ndarray:
+    """Solve for the step by conjugate gradients, so that the whole Hessian is never formed.
+
+    The preconditioner is exact for the most widely seen channels and diagonal for the others.
+    """
+    penalty = np.append(0, np.ones(design.size - 1))
+    gradient, diagonal, leading = design.derivatives(parameters)
+    leading = leading + np.diag(penalty[: design.block])
+
+    def preconditioned(vector: np.ndarray) -> np.ndarray:
+        solved = vector / (diagonal + penalty)
+        solved[: design.block] = np.linalg.solve(leading, vector[: design.block])
+        return solved
+
+    step, residual = np.zeros(design.size), gradient + penalty * parameters
+    direction = preconditioned(residual)
+    left = at_first = residual @ direction
+    while left > _RESIDUAL_SHARE * at_first:
+        response = design.hessian_times(parameters, direction) + penalty * direction
+        length = left / (direction @ response)
+        step, residual = step + length * direction, residual - length * response
+        steepest = preconditioned(residual)
+        direction, left = steepest + (residual @ steepest) / left * direction, residual @ steepest
+    return step

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.operators.components import connected_components
 from touchledger.operators.groups import Groups, overall
 from touchledger.operators.reporting import corrected_ledger, daily_report, with_ratios
-from touchledger.operators.skew import lookup_join
-from touchledger.schemas import INPUTS, SESSION_FEED, SESSIONS, WEIGHTS
-from touchledger.sources.inputs import read_tables
+from touchledger.operators.skew import broadcast_or_salt, lookup_join
+from touchledger.schemas import INPUTS, SESSION_FEED, SESSIONS, SHARED_IDS, WEIGHTS
+from touchledger.sources.inputs import read_table, read_tables
 from touchledger.sources.stores import Source
 
 
@@ -53,16 +51,17 @@ def identity_stitching(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def stitched_channel_metrics(
-    spark: SparkSession, source: Source, shared_ids: Sequence[str] = ()
-) -> DataFrame:
+def stitched_channel_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """The corrected daily report with CPO and ROAS when journeys span all ids of a person.
 
-    Sessions from before a login then share in the order placed after it. Ids in ``shared_ids``,
-    such as a placeholder, keep their rows but link nobody.
+    Sessions from before a login then share in the order placed after it. The ids listed in the
+    table ``shared_user_ids`` (placeholders, crawlers, shared devices) keep their rows but link
+    nobody.
     """
     sessions, costs, conversions, weights = read_tables(spark, source, *INPUTS, WEIGHTS)
-    aliases = _aliases(_sightings(spark, source).where(~F.col("user_id").isin(list(shared_ids))))
+    sightings, shared = _sightings(spark, source), read_table(spark, source, SHARED_IDS)
+    personal = broadcast_or_salt(sightings, shared, "user_id", "session_id", "left_anti")
+    aliases = _aliases(personal)
 
     def by_person(rows: DataFrame, row_id: str) -> DataFrame:
         known = lookup_join(rows, aliases, "user_id", row_id)

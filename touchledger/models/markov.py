@@ -2,119 +2,60 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchledger.operators.elimination import BLOCK_SIZE, selected_inverse
 from touchledger.operators.groups import after
 from touchledger.operators.history import History
 from touchledger.sources.inputs import read_history
 from touchledger.sources.stores import Source
 from touchledger.workspace import checkpointed
 
-# Up to this many channels, the chain is solved as one dense matrix of at most 8 MB.
-DENSE_CHANNELS = 1_000
-
-_NEGLIGIBLE = 1e-14
-
 
 def markov_removal_attribution(
-    spark: SparkSession, source: Source, dense_channels: int = DENSE_CHANNELS
+    spark: SparkSession, source: Source, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """How much the chance of converting falls without each channel, and orders shared by that.
 
     A path is a user's run of sessions up to an order, or up to the end of their history. Removing a
     channel loses exactly the walks that reach it and then convert. For a chain estimated from whole
-    paths, expected visits equal observed visits, which gives
+    paths, expected visits equal observed visits. With Z the inverse of diag(visits) - moves, in
+    which an order is one more state, that gives
 
-        removal_effect = visits / revisits * conversion_chance / converted paths
+        removal_effect = Z[channel, order] / Z[channel, channel] / converted paths
 
-    where ``revisits`` is how often a walk from the channel is in it, its start included. So the
-    chain is solved once, not once per channel.
+    So the chain is solved once, not once per channel. ``block_size`` only divides that work; see
+    ``selected_inverse``.
     """
     moves = checkpointed(_moves(read_history(spark, source)))
-    channels = checkpointed(
-        moves.groupBy(F.col("origin").alias("channel_name")).agg(
-            F.sum("moves").alias("visits"), F.expr("sum(if(converts, moves, 0)) AS conversions")
-        )
-    )
-    steps = (
-        moves.where("target IS NOT NULL")
-        .join(channels.withColumnRenamed("channel_name", "origin"), "origin")
-        .selectExpr("origin", "target", "moves / visits AS amount")
-    )
-    count, converted = channels.agg(F.count("*"), F.sum("conversions")).first()
-    if not converted:
-        return channels.selectExpr("channel_name", "0D AS removal_effect", "0D AS orders")
-
-    solve = _solve_dense if count <= dense_channels else _solve_by_joins
-    effects = channels.join(solve(channels, steps), "channel_name").selectExpr(
-        "channel_name", f"visits / revisits * conversion_chance / {converted} AS removal_effect"
+    # The zeros from the order to each channel ask for the inverse in the other direction.
+    terms = moves.selectExpr(
+        """stack(3, origin, origin, moves, origin, target, -moves, 'order', origin, 0D)
+           AS (i, j, value)"""
+    ).union(spark.sql("SELECT 'order', 'order', 1D"))
+    inverse = selected_inverse(terms.where("j IS NOT NULL"), block_size)
+    converted = moves.where("target = 'order'").agg(F.sum("moves")).scalar()
+    effects = (
+        inverse.where("i != 'order' AND j IN (i, 'order')")
+        .groupBy(F.expr("substring(i, 2) AS channel_name"))
+        .agg(F.expr("sum(if(i = j, 0, value)) / sum(if(i = j, value, 0)) AS lost"))
+        .withColumn("removal_effect", F.col("lost") / F.greatest(converted, F.lit(1)))
     )
-    all_effects = effects.agg(F.sum("removal_effect")).scalar()
-    return effects.withColumn("orders", F.col("removal_effect") / all_effects * converted)
+    orders = F.try_divide(F.col("lost") * converted, effects.agg(F.sum("lost")).scalar())
+    return effects.select("channel_name", "removal_effect", F.zeroifnull(orders).alias("orders"))
 
 
 def _moves(history: History) -> DataFrame:
-    """Counts of what follows a session: a ``target`` channel, an order or nothing."""
+    """Counts of the ``target`` after a session: a channel, ``order`` or null.
+
+    Channels are written with a leading colon, so that none can be taken for the order.
+    """
+    state = "if(is_session, ':' || channel_name, 'order')"
     return (
         history.timeline("channel_name")
-        .add(next=after.nearest("struct(is_session, channel_name)"))
+        .add(target=after.nearest(state))
         .rows.where("is_session")
-        .groupBy(
-            F.expr("channel_name AS origin"),
-            F.expr("next.channel_name AS target"),
-            F.expr("NOT next.is_session AS converts"),
-        )
-        .agg(F.count("*").alias("moves"))
-    )
-
-
-def _solve_dense(channels: DataFrame, steps: DataFrame) -> DataFrame:
-    """``revisits`` and ``conversion_chance`` from the inverse of I - Q."""
-    names, exits = zip(*channels.selectExpr("channel_name", "conversions / visits").collect())
-    index = {name: place for place, name in enumerate(names)}
-    chances = np.zeros((len(names), len(names)))
-    for origin, target, chance in steps.collect():
-        chances[index[origin], index[target]] = chance
-    expected_visits = np.linalg.inv(np.eye(len(names)) - chances)
-
-    # Rounding must not give a chance to a channel from which no order can be reached.
-    can_convert = np.array(exits) > 0
-    while (reaching := can_convert | (chances @ can_convert > 0)).sum() > can_convert.sum():
-        can_convert = reaching
-
-    solution = {
-        "channel_name": names,
-        "revisits": expected_visits.diagonal(),
-        "conversion_chance": np.where(can_convert, expected_visits @ exits, 0.0),
-    }
-    return channels.sparkSession.createDataFrame(pa.table(solution))
-
-
-def _solve_by_joins(channels: DataFrame, steps: DataFrame) -> DataFrame:
-    """The same from sparse matrices: I + Q + Q^2 + ..., doubling the number of terms each time."""
-
-    def product(left: DataFrame, right: DataFrame) -> DataFrame:
-        right = right.toDF("target", "onward", "factor")
-        return left.join(right, "target").selectExpr("origin", "onward", "amount * factor")
-
-    def summed(terms: DataFrame) -> DataFrame:
-        cells = terms.toDF("origin", "target", "amount").groupBy("origin", "target")
-        return checkpointed(cells.agg(F.sum("amount").alias("amount")))
-
-    visits = summed(channels.selectExpr("channel_name", "channel_name AS target", "1D"))
-    power = summed(steps)
-    while (power.agg(F.sum("amount")).first()[0] or 0) > _NEGLIGIBLE:
-        visits, power = summed(visits.union(product(visits, power))), summed(product(power, power))
-
-    exits = channels.selectExpr("channel_name AS target", "conversions / visits AS exit")
-    return (
-        visits.join(exits, "target")
-        .groupBy(F.col("origin").alias("channel_name"))
-        .agg(
-            F.expr("sum(if(origin = target, amount, 0)) AS revisits"),
-            F.expr("sum(amount * exit) AS conversion_chance"),
-        )
+        .groupBy(F.expr(f"{state} AS origin"), "target")
+        .agg(F.expr("double(count(*)) AS moves"))
     )

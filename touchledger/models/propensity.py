@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from touchledger.sources.inputs import read_history
 from touchledger.sources.stores import Source
 from touchledger.workspace import checkpointed, output_folder
 
+_MAX_ITERATIONS = 1_000
+
 
 def _magnitude(value: str, base: int, most: int) -> str:
     """SQL for a value's order of magnitude, up to ``most``; -1 if it is null."""
@@ -66,7 +68,7 @@ def session_examples(history: History) -> DataFrame:
             "row_id AS session_id",
             "date(moment) AS date",
             "label",
-            *[f"string({value}) AS {name}" for name, value in FEATURES.items()],
+            *[f"'=' || string({value}) AS {name}" for name, value in FEATURES.items()],
         )
     )
 
@@ -76,31 +78,35 @@ def conversion_propensity(
 ) -> DataFrame:
     """Train on all but the last days, and return those days' sessions with label and probability.
 
-    The model is a logistic regression on hashed categories, so it takes channels that it has never
-    seen. It is saved to ``<output>/propensity_model``, and the saved copy makes the predictions.
-    Without both labels to learn from there is no model, and the probability is the smoothed share
-    of ones.
+    The model is a logistic regression on categories, fitted to convergence; a category that it has
+    never seen adds nothing. It is saved to ``<output>/propensity_model``, and the saved copy makes
+    the predictions. One imaginary session of each label is always learnt as well, so there is a
+    model even without both labels or without any earlier day.
     """
     examples = checkpointed(session_examples(read_history(spark, source)))
-    by_date = examples.groupBy("date").agg(F.count("*").alias("all"), F.sum("label").alias("ones"))
-    days = sorted(by_date.collect())
-    earlier = [day for day in days if (days[-1].date - day.date).days >= held_out_days]
-    is_training = F.col("date") <= earlier[-1].date if earlier else F.lit(False)
-    held_out = examples.where(~is_training)
-
-    count, ones = sum(day.all for day in earlier), sum(day.ones for day in earlier)
-    if ones in (0, count):
-        share = F.lit((ones + 1) / (count + 2))
-        return held_out.select("session_id", "label", share.alias("probability"))
-
-    stages = [
-        FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**12),
-        LogisticRegression(weightCol="count", regParam=0.01, maxIter=15),
-    ]
+    is_held_out = F.datediff(examples.agg(F.max("date")).scalar(), "date") < held_out_days
+    unknown = [f"'none' AS {name}" for name in FEATURES]
+    imaginary = spark.range(2).selectExpr(*unknown, "int(id) AS label", "1 AS count")
     # Equal examples become one weighted row, so the passes of the fit do not grow with the data.
-    training = checkpointed(examples.where(is_training).groupBy(*FEATURES, "label").count())
+    weighted = examples.where(~is_held_out).groupBy(*FEATURES, "label").count()
+    model = _pipeline().fit(checkpointed(weighted.union(imaginary).hint("rebalance")))
+    if model.stages[-1].summary.totalIterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"the propensity model did not converge in {_MAX_ITERATIONS} steps")
+
     path = f"{output_folder(spark, output, 'propensity')}/propensity_model"
-    Pipeline(stages=stages).fit(training).write().overwrite().save(path)
-    predictions = PipelineModel.load(path).transform(held_out)
+    model.write().overwrite().save(path)
+    predictions = PipelineModel.load(path).transform(examples.where(is_held_out))
     probability = vector_to_array("probability")[1].alias("probability")
     return predictions.select("session_id", "label", probability)
+
+
+def _pipeline() -> Pipeline:
+    indices, vectors = ([f"{name}_{form}" for name in FEATURES] for form in ("index", "vector"))
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCols=list(FEATURES), outputCols=indices, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indices, outputCols=vectors),
+            VectorAssembler(inputCols=vectors, outputCol="features"),
+            LogisticRegression(weightCol="count", regParam=0.01, maxIter=_MAX_ITERATIONS),
+        ]
+    )

@@ -45,13 +45,14 @@ def journey_segments(
     """
     profiles = checkpointed(journey_profiles(read_history(spark, source)))
     kind = F.array(*map(F.expr, FEATURES))
-    moments = [f"(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0))" for x in FEATURES]
-    kinds, *scales = profiles.agg(F.approx_count_distinct(kind), *map(F.expr, moments)).first()
-    if kinds <= segments:
-        every_kind = profiles.agg(F.sort_array(F.collect_set(kind))).scalar()
-        place = F.least(F.array_position(every_kind, kind), F.lit(segments))
-        return profiles.withColumn("segment", (place - 1).cast("int"))
+    # MLlib cannot seed more centers than there are points, but then the optimum is known.
+    kinds = profiles.select(kind.alias("kind")).distinct().limit(segments + 1)
+    if kinds.count() <= segments:
+        every_kind = kinds.agg(F.sort_array(F.collect_list("kind"))).scalar()
+        return profiles.withColumn("segment", (F.array_position(every_kind, kind) - 1).cast("int"))
 
+    moments = [f"(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0))" for x in FEATURES]
+    scales = profiles.agg(*map(F.expr, moments)).first()
     varying = [(F.expr(x) - mean) / spread for x, (mean, spread) in zip(FEATURES, scales) if spread]
     points = profiles.withColumn("features", array_to_vector(F.array(*varying)))
     # MLlib fails if its seeding finds fewer centers than segments, which more steps prevent.
