@@ -18,6 +18,7 @@ from touchledger.loading.csv_loads import load_csv_folders
 from touchledger.plans.batch import report_from_attribution, run_attribution
 from touchledger.schemas import REQUESTS
 from touchledger.session import build_session
+from touchledger.sources.files import read_csv, read_journeys_json
 from touchledger.sources.inputs import read_table
 from touchledger.streaming.runner import Pace
 
@@ -44,6 +45,8 @@ _ENTRY_POINTS = (
     run_attribution,
     report_from_attribution,
     load_csv_folders,
+    read_csv,
+    read_journeys_json,
     send_requests,
     run_remotely,
 )
