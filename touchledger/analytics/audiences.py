@@ -23,6 +23,8 @@ from touchledger.workspace import checkpointed
 # Sketch sizes as powers of two. They give standard errors of 0.8% and 0.55%.
 _REACH_PRECISION = 14
 _OVERLAP_PRECISION = 15
+# Channels are paired in a square of this many tiles a side.
+_OVERLAP_TILES = 32
 
 _SKETCH_MERGERS = 256
 
@@ -119,12 +121,20 @@ def approx_audience_overlap(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("channel_name")
         .agg(F.theta_sketch_agg(F.xxhash64("user_id"), _OVERLAP_PRECISION))
     )
-    names = audiences.agg(F.collect_list("channel_name")).scalar()
+
+    def in_tiles(name: str, own: str, across: str) -> DataFrame:
+        return audiences.selectExpr(
+            f"channel_name AS {name}",
+            f"int(pmod(xxhash64(channel_name), {_OVERLAP_TILES})) AS {own}",
+            f"explode(sequence(0, {_OVERLAP_TILES - 1})) AS {across}",
+        )
+
     pairs = (
-        audiences.selectExpr("channel_name AS channel_a")
-        .repartition(spark.sparkContext.defaultParallelism, "channel_a")
-        .withColumn("channel_b", F.explode(names))
+        in_tiles("channel_a", "row", "column")
+        .join(in_tiles("channel_b", "column", "row"), ["row", "column"])
         .where("channel_a < channel_b")
+        .drop("row", "column")
+        .repartition(spark.sparkContext.defaultParallelism, "channel_a")
     )
     sketches = broadcast_if_small(audiences)
     combined = F.theta_sketch_estimate(F.theta_union("a", "b", _OVERLAP_PRECISION))
