@@ -15,7 +15,7 @@ from touchledger.llm.tokens import TOKENIZER_FILE, _Encoder, count_tokens
 # Pieces around which the pre-tokenizer behaves in special ways.
 TRICKY = [
     *" \n\t\r \u0085 　\x1c'sta1.!|é漢。😀́",
-    *("  ", "'ll", "'re", " the", "hello", "2024", "<|endoftext|>", "<|endof"),
+    *("  ", "'ll", "'re", " the", "hello", "íßж", "2024", "<|endoftext|>", "<|endof"),
 ]
 
 

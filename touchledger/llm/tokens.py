@@ -38,8 +38,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _WIDENING = 8
 _SHARED_WORDS_BYTES, _ENCODE_BYTES, _CHUNKS_PER_BATCH = 1 << 25, 1 << 15, 16
-# First bytes of the characters that cannot be white space.
-_STARTS_WORD = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
+# Latin, Greek or Cyrillic letters after at most one space, which the pre-tokenizer leaves whole.
+_PLAIN_WORD = r"^ ?[^\P{L}\x{530}-\x{10FFFF}]+$"
+# Byte-level vocabularies spell the bytes that do not print as the characters from U+0100 on.
+_UNPRINTED = (byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable())
+_BYTE_SPELLING = {byte: 256 + place for place, byte in enumerate(_UNPRINTED)}
 _CHUNK = "digest string, start long, stop long, origin long, is_last boolean, text string"
 
 
@@ -140,6 +143,22 @@ def _chunks(pending: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     return pending.mapInArrow(cut_chunks, _CHUNK)
 
 
+def _word_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether UTF-8 text can be cut before each byte into two parts that encode as they did in it.
+
+    It can before the space that precedes a word, between an ASCII letter and any other ASCII sign,
+    and after a lone line break. Only bytes that start no white space are taken to start a word.
+    """
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_ascii = data < 0x80
+    starts_word = (data > 0x20) & (data != 0xC2) & (data - np.uint8(0xE1) > 2)
+    cuts = np.zeros(len(data), bool)
+    cuts[:-1] = (data[:-1] == ord(" ")) & starts_word[1:]
+    cuts[1:] |= is_letter[:-1] & is_ascii[1:] & ~is_letter[1:]
+    cuts[2:] |= is_ascii[:-2] & starts_word[:-2] & (data[1:-1] == ord("\n")) & starts_word[2:]
+    return cuts
+
+
 class _Encoder:
     """One task's tokenizer."""
 
@@ -161,12 +180,11 @@ class _Encoder:
     def count_by_words(self, texts: pa.Array) -> np.ndarray:
         """Like ``count``, but a word that the texts repeat is encoded once.
 
-        The pre-tokenizer always cuts before the space that precedes a word, and what lies between
-        two such cuts is encoded alike on its own. Texts with a special token are not cut.
+        Texts with a special token are not cut into words.
         """
         data, offsets = byte_view(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[: len(data[1:])] = (data[:-1] == ord(" ")) & _STARTS_WORD[data[1:]]
+        stretches = np.split(data, range(_ENCODE_BYTES, len(data), _ENCODE_BYTES))
+        cuts = np.concatenate([*map(_word_cuts, stretches), [True]])
         cuts[offsets[1:] - 1] = False
         for special in self.specials:
             for index in pc.indices_nonzero(pc.match_substring(texts, special)).to_pylist():
@@ -175,9 +193,9 @@ class _Encoder:
         edges = np.flatnonzero(cuts)
         buffers = pa.py_buffer(edges), pa.py_buffer(data)
         words = pa.LargeStringArray.from_buffers(len(edges) - 1, *buffers).dictionary_encode()
-        totals = np.zeros(len(edges), np.int64)
-        np.cumsum(self.count(words.dictionary)[words.indices.to_numpy()], out=totals[1:])
-        return np.diff(totals[np.searchsorted(edges, offsets)])
+        totals = np.zeros(len(edges), np.int32)
+        totals[1:] = pc.cumulative_sum(pc.take(self._count_words(words.dictionary), words.indices))
+        return np.diff(totals[np.searchsorted(edges, offsets)]).astype(np.int64)
 
     def count_between_splices(
         self, text: str, origin: int, start: int, stop: int, is_last: bool
@@ -200,6 +218,16 @@ class _Encoder:
             return 0
         return None if (last := splice(stop)) is None else last - first
 
+    def _count_words(self, words: pa.Array) -> np.ndarray:
+        """Like ``count``, but plain words go straight to the merges."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain).cast(pa.binary()).to_numpy(zero_copy_only=False)
+        spelled = (word.decode("latin-1").translate(_BYTE_SPELLING) for word in plain)
+        counts = np.zeros(len(words), np.int32)
+        counts[is_plain] = list(map(len, map(self.tokenizer.model.tokenize, spelled)))
+        counts[~is_plain] = self.count(words.filter(~is_plain))
+        return counts
+
     def _is_stable(self, text: str, at: int) -> bool:
         pair = text[at - 1 : at + 1]
         in_special = any(
