@@ -1,7 +1,9 @@
-"""Looking at folders on whichever file system Spark is configured for."""
+"""Folders on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,14 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def new_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a unique name under ``parent``; it goes when the application ends."""
+    file_system, location = _locate(spark, path := f"{parent}/scratch-{uuid.uuid4().hex}")
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The path in full, with its scheme."""
     file_system, location = _locate(spark, path)

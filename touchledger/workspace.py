@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchledger.sources.folders import new_scratch_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -41,8 +43,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as a compressed table whose columns can be read separately."""
     spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(folder, compression="zstd")
+    folder = new_scratch_folder(spark, shared_folder(spark))
+    rows.write.parquet(folder, mode="append", compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
