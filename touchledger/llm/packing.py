@@ -110,7 +110,8 @@ def _bucket_of_each_length(
 
 def _numbered(sequences: DataFrame) -> DataFrame:
     """Add each sequence's ``number`` in its bucket, from 0 and without gaps."""
-    sharded = sequences.withColumn("shard", F.pmod(F.xxhash64("id", "segment"), F.lit(_SHARDS)))
+    identity = ["id", "segment", "n_tokens"]
+    sharded = sequences.withColumn("shard", F.pmod(F.xxhash64(*identity), F.lit(_SHARDS)))
     shard = ["padded_length", "shard"]
     up_to_here = Window.partitionBy("padded_length").orderBy("shard")
     # One row per bucket and shard, however many sequences there are.
@@ -119,7 +120,7 @@ def _numbered(sequences: DataFrame) -> DataFrame:
         .count()
         .select(*shard, (F.sum("count").over(up_to_here) - F.col("count")).alias("offset"))
     )
-    in_shard = Window.partitionBy(*shard).orderBy("id", "segment", "n_tokens")
+    in_shard = Window.partitionBy(*shard).orderBy(*identity)
     return sharded.join(F.broadcast(offsets), shard).withColumn(
         "number", F.col("offset") + F.row_number().over(in_shard) - 1
     )
