@@ -51,6 +51,11 @@ def test_furniture_goes_inside_and_outside_the_article(furniture):
     assert main_text(wrappers + page) == f"First. {KEYWORDS}"
 
 
+def test_of_several_articles_the_one_with_the_headline_is_kept():
+    page = f"<main><article>{PROSE}</article><article><h1>Fog</h1>Late.</article><p>{PROSE}</main>"
+    assert main_text(page) == "Fog Late."
+
+
 def test_references_white_space_and_broken_markup():
     page = """<title>No</title></div>
         <article><header><h1> Caf&eacute;\n&amp; b<b>ar</h1>By me</header>

@@ -102,6 +102,8 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     page = _Page(html)
     blocks = [block for block in page.blocks if block.element.zone is _Zone.ARTICLE]
+    if headlined := next((b.element.article for b in blocks if b.element.block == "h1"), 0):
+        blocks = [block for block in blocks if block.element.article == headlined]
     labels = [_first_pass(block, rules, in_article=True) for block in blocks]
     if not (is_marked := any(label is not _Label.BAD for label in labels)):
         blocks, labels = page.blocks, _first_pass_unmarked(page, rules)
@@ -124,12 +126,16 @@ class _Label(Enum):
 
 
 class _Element(NamedTuple):
-    """An open element, with its innermost block tag and the number of its innermost container."""
+    """An open element with its innermost block tag.
+
+    Its innermost ``container`` and outermost ``article`` are given by number, 0 for none.
+    """
 
     tag: str
     zone: _Zone
     block: str
     container: int
+    article: int
     in_link: bool
 
 
@@ -239,7 +245,7 @@ class _Page(HTMLParser):
         super().__init__()
         self.blocks: list[_Block] = []
         self.parents = [0]
-        self.open = [_Element("", _Zone.PAGE, "", 0, False)]
+        self.open = [_Element("", _Zone.PAGE, "", 0, 0, False)]
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.linked = 0
@@ -266,9 +272,10 @@ class _Page(HTMLParser):
         if tag in _CONTAINERS:
             container = len(self.parents)
             self.parents.append(around.container)
+        article = around.article or (container if tag == "article" else 0)
         block = tag if tag in _BLOCKS else around.block
         in_link = around.in_link or (tag == "a" and "href" in dict(attrs))
-        self.open.append(_Element(tag, zone, block, container, in_link))
+        self.open.append(_Element(tag, zone, block, container, article, in_link))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
