@@ -37,7 +37,9 @@ from touchledger.workspace import checkpointed, stored
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _WIDENING = 8
-_SHARED_WORDS_BYTES, _ENCODE_BYTES, _CHUNKS_PER_BATCH = 1 << 25, 1 << 15, 16
+_CHUNKS_PER_BATCH = 16
+# Bytes that share one list of distinct words, are cut into words at once, and are encoded at once.
+_SHARED_WORDS_BYTES, _CUT_BYTES, _ENCODE_BYTES = 1 << 25, 1 << 18, 1 << 15
 # Latin, Greek or Cyrillic letters after at most one space, which the pre-tokenizer leaves whole.
 _PLAIN_WORD = r"^ ?[^\P{L}\x{530}-\x{10FFFF}]+$"
 # Byte-level vocabularies spell the bytes that do not print as the characters from U+0100 on.
@@ -178,24 +180,13 @@ class _Encoder:
         return counts
 
     def count_by_words(self, texts: pa.Array) -> np.ndarray:
-        """Like ``count``, but a word that the texts repeat is encoded once.
-
-        Texts with a special token are not cut into words.
-        """
-        data, offsets = byte_view(texts)
-        stretches = np.split(data, range(_ENCODE_BYTES, len(data), _ENCODE_BYTES))
-        cuts = np.concatenate([*map(_word_cuts, stretches), [True]])
-        cuts[offsets[1:] - 1] = False
-        for special in self.specials:
-            for index in pc.indices_nonzero(pc.match_substring(texts, special)).to_pylist():
-                cuts[offsets[index] : offsets[index + 1]] = False
-        cuts[offsets] = True
-        edges = np.flatnonzero(cuts)
-        buffers = pa.py_buffer(edges), pa.py_buffer(data)
-        words = pa.LargeStringArray.from_buffers(len(edges) - 1, *buffers).dictionary_encode()
-        totals = np.zeros(len(edges), np.int32)
-        totals[1:] = pc.cumulative_sum(pc.take(self._count_words(words.dictionary), words.indices))
-        return np.diff(totals[np.searchsorted(edges, offsets)]).astype(np.int64)
+        """Like ``count``, but a word that the texts repeat is encoded once."""
+        parts = portions(byte_view(texts)[1], _CUT_BYTES)
+        words, firsts = zip(*(self._words(texts[first:stop]) for first, stop in parts))
+        coded = pa.chunked_array(words).dictionary_encode().chunks
+        counts = self._count_words(coded[-1].dictionary)
+        totals = (np.append(0, np.cumsum(counts[part.indices.to_numpy()])) for part in coded)
+        return np.concatenate([np.diff(sums[at]) for sums, at in zip(totals, firsts, strict=True)])
 
     def count_between_splices(
         self, text: str, origin: int, start: int, stop: int, is_last: bool
@@ -218,6 +209,22 @@ class _Encoder:
             return 0
         return None if (last := splice(stop)) is None else last - first
 
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts and then an empty one, with the index at which each text starts.
+
+        A text with a special token is not cut.
+        """
+        data, offsets = byte_view(texts)
+        cuts = np.append(_word_cuts(data), True)
+        cuts[offsets[1:] - 1] = False
+        for special in self.specials:
+            for index in pc.indices_nonzero(pc.match_substring(texts, special)).to_pylist():
+                cuts[offsets[index] : offsets[index + 1]] = False
+        cuts[offsets] = True
+        edges = np.append(np.flatnonzero(cuts), len(data)).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+        return words, np.searchsorted(edges, offsets)
+
     def _count_words(self, words: pa.Array) -> np.ndarray:
         """Like ``count``, but plain words go straight to the merges."""
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
