@@ -148,7 +148,9 @@ class KeyedTable:
         path = f"{self.path}/{number:010d}-{'full' if is_full else 'change'}"
         stored = self._laid_out(entries.withColumn("_load", F.lit(number)), is_full)
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path, mode="overwrite")
+        if self.lookups:
+            writer = writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.parquet(path, mode="overwrite")
 
 
 def _marked(rows: DataFrame, is_row: bool, replaces: bool) -> DataFrame:
