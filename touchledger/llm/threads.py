@@ -20,6 +20,8 @@ from touchledger.workspace import checkpointed, stored
 
 TEMPLATE = "<|%s|>\n%s<|end|>\n"
 
+_MESSAGE_KEY = ["conversation", "arrival"]
+
 
 def thread_conversations(
     messages: DataFrame,
@@ -46,18 +48,11 @@ def thread_conversations(
     turns come last, and equal turns are ordered by a hash of role and text. Rows with a null
     conversation form one of their own. Other columns are ignored; an empty table gives no rows.
     """
-    numbered = _numbered(
-        messages.select(
-            F.struct(F.col(conversation_col).alias("id")).alias("conversation"),
-            F.col(turn_col).alias("turn"),
-            F.col(role_col).alias("role"),
-            text_or_empty(text_col).alias("text"),
-        )
-    )
+    parsed = stored(_parsed(messages, conversation_col, turn_col, role_col, text_col))
+    numbered = checkpointed(_numbered(parsed))
     message = ["conversation", "message"]
     tree = checkpointed(
-        numbered.select(*message, "size")
-        .join(_quoted_parents(numbered), message, "left")
+        numbered.join(_quoted_parents(parsed, numbered), message, "left")
         .withColumn("parent", F.expr("coalesce(parent, nullif(message - 1, -1))"))
         .withColumn("linked_by", F.expr("coalesce(linked_by, if(message > 0, 'turn', NULL))"))
     )
@@ -65,10 +60,11 @@ def thread_conversations(
     placed = tree.join(positions, message).join(
         positions.toDF("conversation", "parent", "reply_to"), ["conversation", "parent"], "left"
     )
-    return numbered.join(placed, message).select(
+    bodies = parsed.select(*_MESSAGE_KEY, "role", "body").dropDuplicates(_MESSAGE_KEY)
+    return bodies.join(placed, _MESSAGE_KEY).select(
         F.col("conversation.id").alias(conversation_col),
         "position",
-        F.col("turn").alias(turn_col),
+        F.col("arrival.turn").alias(turn_col),
         F.col("role").alias(role_col),
         "reply_to",
         "linked_by",
@@ -77,21 +73,42 @@ def thread_conversations(
     )
 
 
-def _numbered(messages: DataFrame) -> DataFrame:
-    """Parsed messages, numbered from 0 by turn, with the ``size`` of their conversation."""
-    order = F.expr("struct(turn IS NULL, turn, sha2(to_json(struct(role, text)), 256))")
-    distinct = stored(messages.distinct()).withColumn("arrival", order)
-    conversations = Groups.ordered(distinct, ["conversation"], ["arrival"])
-    return stored(
-        conversations.add(message=before.count(), size=overall.count())
-        .rows.withColumn("parsed", map_texts(partial(map, parse_message), PARSED, "text"))
-        .select("conversation", "message", "size", "turn", "role", "parsed.*")
+def _parsed(messages: DataFrame, conversation: str, turn: str, role: str, text: str) -> DataFrame:
+    """Each row's ``body`` and ``passages``; ``arrival`` orders and identifies it.
+
+    This comes before any shuffle, since nested quotations can be most of the text.
+    """
+    given = messages.select(conversation, turn, role, text_or_empty(text))
+    return (
+        given.toDF("id", "turn", "role", "text")
+        .withColumn("parsed", map_texts(partial(map, parse_message), PARSED, "text"))
+        .selectExpr(
+            "struct(id) AS conversation",
+            "struct(turn IS NULL, turn, xxhash64(role IS NULL, role, text)) AS arrival",
+            "role",
+            "parsed.*",
+            "exists(parsed.passages, passage -> passage.level > 0) AS quotes",
+        )
     )
 
 
-def _quoted_parents(numbered: DataFrame) -> DataFrame:
+def _numbered(parsed: DataFrame) -> DataFrame:
+    """Each ``message``'s number, with its conversation's ``size`` and whether that ``quotes``."""
+    distinct = checkpointed(parsed.select(*_MESSAGE_KEY, "quotes").distinct())
+    conversations = Groups.ordered(distinct, ["conversation"], ["arrival"])
+    return conversations.add(
+        message=before.count(), size=overall.count(), quotes=overall.max("quotes")
+    ).rows
+
+
+def _quoted_parents(parsed: DataFrame, numbered: DataFrame) -> DataFrame:
     """The ``parent`` of each message for which quotations show one."""
-    passages = numbered.select("conversation", "message", F.inline("passages"))
+    passages = (
+        parsed.select(*_MESSAGE_KEY, "passages")
+        .dropDuplicates(_MESSAGE_KEY)
+        .join(numbered.where("quotes"), _MESSAGE_KEY)
+        .select("conversation", "message", F.inline("passages"))
+    )
     # An as-of join on the hash. Within a message, quotations sort before its own passages.
     same_passage = Groups.ordered(
         passages.withColumn("outward", -F.col("level")),
