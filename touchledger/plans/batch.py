@@ -123,8 +123,7 @@ class Batch:
 
     def run(self, redistribute: bool = False) -> DataFrame:
         """All stages. Nothing is written unless the inputs pass their checks."""
-        self.check_inputs()
-        journeys = self.journeys()
+        _, journeys = side_by_side(self.spark, self.check_inputs, self.journeys)
 
         def report() -> DataFrame:
             attribution = self.store_attribution(journeys, redistribute)
