@@ -67,9 +67,9 @@ def test_a_heavy_buyer_is_always_split(spark, visits, orders, partitions):
         return rows.selectExpr(f"if(id < {own}, 'buyer', string(id div 3)) AS user_id")
 
     sessions = by_user(400_000, visits)
-    visitors, _ = hot_keys_by_side([sessions, by_user(30_000, orders)], ["user_id"])
-    assert list(visitors.pieces.values()) == [most_pieces(spark)]
-    assert visitors.split(sessions)[0].count() == visits
+    visitors, buyers = hot_keys_by_side([sessions, by_user(30_000, orders)], ["user_id"])
+    assert list((visitors | buyers).pieces.values()) == [most_pieces(spark)]
+    assert (visitors | buyers).split(sessions)[0].count() == visits
 
 
 def test_the_number_of_hot_keys_is_bounded(spark, small_keys_are_hot):

@@ -117,7 +117,7 @@ def _largest_keys(
     """Estimated rows on each side for the largest keys by hash, and under None for all keys."""
     rate = min(1.0, _SIGHTINGS_AT_THRESHOLD / threshold)
     key = f"xxhash64({', '.join(columns)}) AS key"
-    counted = [sides[0].select(*columns).sample(rate, seed=0), *sides[1:]]
+    counted = [sides[0].select(*columns).sample(fraction=rate, seed=0), *sides[1:]]
     keys = [rows.selectExpr(key, f"{side} AS side") for side, rows in enumerate(counted)]
     counts = [f"count_if(side = {side}) / {1 if side else rate}D" for side in range(len(sides))]
     largest = (
