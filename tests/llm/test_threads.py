@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 
 from tests.llm.samples import prose, table
@@ -9,6 +11,11 @@ from touchledger.llm.threads import thread_conversations
 COLUMNS = "conv_id long, turn long, role string, text string"
 
 
+@pytest.fixture(params=[{}, {"task_bytes": 0}], ids=["within tasks", "across tasks"])
+def thread(request):
+    return partial(thread_conversations, **request.param)
+
+
 @pytest.mark.parametrize(
     ("text", "body", "levels"),
     [
@@ -24,7 +31,7 @@ def test_parsing(text, body, levels):
     assert (parsed, [level for level, _, _ in passages]) == (body, levels)
 
 
-def test_a_conversation_worked_by_hand(spark):
+def test_a_conversation_worked_by_hand(spark, thread):
     rows = [
         (1, 0, "user", "Shall we meet on Friday? I can book a room."),
         (1, 1, "user", "Who brings the slides?"),
@@ -34,7 +41,7 @@ def test_a_conversation_worked_by_hand(spark):
         (1, 5, "user", "> Nobody wrote this.\nAnything else?"),
         (2, 0, "user", "> Please do.\nWrong thread."),
     ]
-    result = thread_conversations(table(spark, rows, COLUMNS)).collect()
+    result = thread(table(spark, rows, COLUMNS)).collect()
     assert_same_rows(
         [(r.conv_id, r.position, r.turn, r.reply_to, r.linked_by, r.text) for r in result],
         [
@@ -50,7 +57,9 @@ def test_a_conversation_worked_by_hand(spark):
     assert "<|assistant|>\nPlease do.<|end|>\n" in [row.formatted for row in result]
 
 
-def test_random_trees_are_recovered_even_in_a_hot_conversation(spark, rng, small_keys_are_hot):
+def test_random_trees_are_recovered_even_in_a_hot_conversation(
+    spark, rng, thread, small_keys_are_hot
+):
     rows, expected = [], []
     for conv_id, size in enumerate([120, 1, 2, 3, 8, 9, 17]):
         own = [f"Message {turn} says {prose(rng, 6)}.\nKind regards" for turn in range(size)]
@@ -65,15 +74,34 @@ def test_random_trees_are_recovered_even_in_a_hot_conversation(spark, rng, small
         place = {turn: position for position, turn in enumerate(order)}
         rows += [(conv_id, turn, "user", text) for turn, text in enumerate(texts)]
         expected += [(conv_id, place[t], t, place.get(parents[t]), own[t]) for t in range(size)]
-    result = thread_conversations(table(spark, rows, COLUMNS))
+    result = thread(table(spark, rows, COLUMNS))
     assert_same_rows(result.select("conv_id", "position", "turn", "reply_to", "text"), expected)
 
 
-def test_odd_rows(spark, rng):
+def test_the_size_of_a_task_changes_no_result(spark, rng):
+    sentences = [f"{prose(rng, rng.randint(1, 2))}." for _ in range(12)]
+
+    def tangled_text() -> str:
+        lines = rng.choices(sentences, k=rng.randint(0, 6))
+        return "\n".join("> " * rng.randint(0, 3) + line for line in lines)
+
+    sizes = {None: 40, **{conv_id: rng.randint(1, 40) for conv_id in range(60)}}
+    rows = [
+        (conv_id, rng.choice([None, *range(size)]), rng.choice([None, "user"]), tangled_text())
+        for conv_id, size in sizes.items()
+        for _ in range(size)
+    ]
+    messages = table(spark, rows + rows[::7], COLUMNS)
+    expected = thread_conversations(messages).collect()
+    assert {row.linked_by for row in expected} == {None, "turn", "quote", "nested quote"}
+    assert_same_rows(thread_conversations(messages, task_bytes=3_000), expected)
+
+
+def test_odd_rows(spark, rng, thread):
     long = "\n".join(prose(rng, 5) for _ in range(5000))
     rows = [(1, None, "user", "last"), (1, 7, None, None), (1, 7, None, None), (1, 3, "user", long)]
     rows += [(None, 0, "user", "one"), (None, 0, "user", "other")]
-    result = thread_conversations(table(spark, rows, COLUMNS)).collect()
+    result = thread(table(spark, rows, COLUMNS)).collect()
     first = sorted((row.position, row.text) for row in result if row.conv_id == 1)
     assert first == [(0, long), (1, ""), (2, "last")]
     assert sorted(row.position for row in result if row.conv_id is None) == [0, 1]

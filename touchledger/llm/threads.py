@@ -1,8 +1,9 @@
 """Chat transcripts in reply order, with the replies recovered from what messages quote.
 
 Hashes of quoted passages are joined to the messages that wrote them. That gives each conversation
-a tree, which is laid out depth first by ranking its Euler tour. No step gathers a conversation in
-one task, so one of them may hold any share of the messages.
+a tree, which is laid out depth first. Conversations are measured first. Those of bounded size are
+shuffled once and joined inside their task (``reply_tree``). A larger one, which may hold any share
+of the messages, is joined across tasks and laid out by ranking its Euler tour.
 """
 
 from __future__ import annotations
@@ -14,13 +15,17 @@ from pyspark.sql import functions as F
 
 from touchledger.llm.batches import map_texts
 from touchledger.llm.quotes import PARSED, parse_message
+from touchledger.llm.reply_tree import places
 from touchledger.llm.rows import text_or_empty
 from touchledger.operators.groups import Groups, after, before, overall
-from touchledger.workspace import checkpointed, stored
+from touchledger.operators.skew import broadcast_or_salt
+from touchledger.workspace import checkpointed, releasing_shuffles, stored
 
 TEMPLATE = "<|%s|>\n%s<|end|>\n"
 
 _MESSAGE_KEY = ["conversation", "arrival"]
+# About what a message, apart from its text, and one of its passages take in memory.
+_MESSAGE_BYTES, _PASSAGE_BYTES = 100, 40
 
 
 def thread_conversations(
@@ -30,6 +35,7 @@ def thread_conversations(
     turn_col: str = "turn",
     role_col: str = "role",
     text_col: str = "text",
+    task_bytes: int = 1 << 22,
 ) -> DataFrame:
     """One row per message, numbered by ``position`` so that replies follow what they answer.
 
@@ -47,21 +53,19 @@ def thread_conversations(
     Repeated rows count once. A null text is empty and a null role is formatted as "unknown". Null
     turns come last, and equal turns are ordered by a hash of role and text. Rows with a null
     conversation form one of their own. Other columns are ignored; an empty table gives no rows.
+    No conversation over ``task_bytes`` is gathered in one task; that bound never changes a result.
     """
-    parsed = stored(_parsed(messages, conversation_col, turn_col, role_col, text_col))
-    numbered = checkpointed(_numbered(parsed))
-    message = ["conversation", "message"]
-    tree = checkpointed(
-        numbered.join(_quoted_parents(parsed, numbered), message, "left")
-        .withColumn("parent", F.expr("coalesce(parent, nullif(message - 1, -1))"))
-        .withColumn("linked_by", F.expr("coalesce(linked_by, if(message > 0, 'turn', NULL))"))
-    )
-    positions = checkpointed(_depth_first_positions(tree))
-    placed = tree.join(positions, message).join(
-        positions.toDF("conversation", "parent", "reply_to"), ["conversation", "parent"], "left"
-    )
-    bodies = parsed.select(*_MESSAGE_KEY, "role", "body").dropDuplicates(_MESSAGE_KEY)
-    return bodies.join(placed, _MESSAGE_KEY).select(
+    with releasing_shuffles(messages.sparkSession):
+        parsed = stored(_parsed(messages, conversation_col, turn_col, role_col, text_col))
+        sizes = parsed.groupBy("conversation").agg(F.sum("bytes").alias("bytes"))
+        large = stored(sizes.where(F.col("bytes") > task_bytes).select("conversation"))
+    if large.isEmpty():
+        placed = _placed_within_tasks(parsed)
+    else:
+        part = partial(broadcast_or_salt, parsed, large, "conversation", "arrival")
+        small = _placed_within_tasks(part("left_anti"))
+        placed = small.union(_placed_across_tasks(stored(part("left_semi"))).select(small.columns))
+    return placed.select(
         F.col("conversation.id").alias(conversation_col),
         "position",
         F.col("arrival.turn").alias(turn_col),
@@ -74,11 +78,12 @@ def thread_conversations(
 
 
 def _parsed(messages: DataFrame, conversation: str, turn: str, role: str, text: str) -> DataFrame:
-    """Each row's ``body`` and ``passages``; ``arrival`` orders and identifies it.
+    """Each row's ``body``, ``passages`` and their ``bytes``; ``arrival`` orders and identifies it.
 
     This comes before any shuffle, since nested quotations can be most of the text.
     """
     given = messages.select(conversation, turn, role, text_or_empty(text))
+    overhead = f"{_MESSAGE_BYTES} + {_PASSAGE_BYTES}L * size(parsed.passages)"
     return (
         given.toDF("id", "turn", "role", "text")
         .withColumn("parsed", map_texts(partial(map, parse_message), PARSED, "text"))
@@ -88,10 +93,42 @@ def _parsed(messages: DataFrame, conversation: str, turn: str, role: str, text:
             "role",
             "parsed.*",
             "exists(parsed.passages, passage -> passage.level > 0) AS quotes",
+            f"octet_length(concat_ws('', role, parsed.body)) + {overhead} AS bytes",
         )
     )
 
 
+def _placed_within_tasks(parsed: DataFrame) -> DataFrame:
+    """Each message with its place, for conversations that are known to be small."""
+    in_order = "sort_array(collect_list(struct(arrival, role, body, passages)))"
+    return (
+        parsed.repartition("conversation")
+        .dropDuplicates(_MESSAGE_KEY)
+        .groupBy("conversation")
+        .agg(F.expr(in_order).alias("message"))
+        .withColumn("place", places("message.passages"))
+        .select("conversation", F.inline(F.arrays_zip("message", "place")))
+        .select("conversation", "message.arrival", "message.role", "message.body", "place.*")
+    )
+
+
+def _placed_across_tasks(parsed: DataFrame) -> DataFrame:
+    """Each message with its place, for conversations of any size."""
+    numbered = checkpointed(_numbered(parsed))
+    message = ["conversation", "message"]
+    tree = checkpointed(
+        numbered.join(_quoted_parents(parsed, numbered), message, "left")
+        .withColumn("parent", F.expr("coalesce(parent, nullif(message - 1, -1))"))
+        .withColumn("linked_by", F.expr("coalesce(linked_by, if(message > 0, 'turn', NULL))"))
+    )
+    positions = checkpointed(_depth_first_positions(tree))
+    placed = tree.join(positions, message).join(
+        positions.toDF("conversation", "parent", "reply_to"), ["conversation", "parent"], "left"
+    )
+    bodies = parsed.select(*_MESSAGE_KEY, "role", "body").dropDuplicates(_MESSAGE_KEY)
+    return bodies.join(placed, _MESSAGE_KEY)
+
+
 def _numbered(parsed: DataFrame) -> DataFrame:
     """Each ``message``'s number, with its conversation's ``size`` and whether that ``quotes``."""
     distinct = checkpointed(parsed.select(*_MESSAGE_KEY, "quotes").distinct())
