@@ -6,11 +6,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.samples import documents, odd_documents, prose
 from tests.support import assert_same_rows
-from touchledger.llm.tokens import TOKENIZER_FILE, _Encoder, count_tokens
+from touchledger.llm.tokens import TOKENIZER_FILE, _Encoder, count_tokens, token_ids
 
 # Pieces around which the pre-tokenizer behaves in special ways.
 TRICKY = [
@@ -23,10 +24,17 @@ def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
-def whole_counts(rows: list[tuple], path: str) -> list[tuple]:
+def whole_ids(rows: list[tuple], path: str) -> list[list[int]]:
+    texts = [text or "" for _, text in rows]
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode(texts)
     encode = partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
-    texts = [(doc_id, text or "") for doc_id, text in rows]
-    return [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text in texts]
+    return [encode(text).ids for text in texts]
+
+
+def whole_counts(rows: list[tuple], path: str) -> list[tuple]:
+    encoded = zip(rows, whole_ids(rows, path))
+    return [(doc_id, len((text or "").encode()), len(ids)) for (doc_id, text), ids in encoded]
 
 
 @pytest.fixture(scope="module")
@@ -36,9 +44,10 @@ def encoder() -> _Encoder:
 
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join), min_size=2))
-def test_counting_each_word_once_changes_no_count(encoder, texts):
+def test_encoding_each_word_once_changes_no_token(encoder, texts):
     column = pa.array(texts)[1:]
     assert encoder.count_by_words(column).tolist() == encoder.count(column).tolist()
+    assert encoder.encode_by_words(column) == encoder.encode(column)
 
 
 @pytest.mark.parametrize(("chunk_chars", "overlap_chars"), [(7, 1), (64, 8)])
@@ -50,11 +59,13 @@ def test_spliced_chunks_equal_the_whole(spark, rng, chunk_chars, overlap_chars):
     assert_same_rows(counts, whole_counts(rows, tokenizer_path()))
 
 
-@pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
+@pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_very_long_texts(spark, rng, name):
     rows = [(1, prose(rng, 40_000)), (2, "z" * 120_000), *odd_documents(rng)]
     path = tokenizer_path(name)
     assert_same_rows(count_tokens(documents(spark, rows), path), whole_counts(rows, path))
+    encoded = documents(spark, rows).select(token_ids("text", path)).collect()
+    assert sorted(ids for (ids,) in encoded) == sorted(whole_ids(rows, path))
 
 
 def test_empty_table(spark):

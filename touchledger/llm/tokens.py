@@ -1,4 +1,4 @@
-"""Exact token counts, with huge texts spread over tasks by overlap resynchronisation.
+"""Exact tokens and their counts, with huge texts spread over tasks by overlap resynchronisation.
 
 A huge text is cut into overlapping chunks, which are encoded with offsets. Near its edges a chunk's
 tokens may be wrong, so neighbours are spliced at a token boundary that both have and that is proven
@@ -18,7 +18,7 @@ import json
 import os
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import batched
 from pathlib import Path
 
@@ -27,9 +27,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from touchledger.llm.batches import byte_view, portions
+from touchledger.llm.batches import byte_view, map_texts, portions
 from touchledger.llm.rows import text_or_empty
 from touchledger.operators.skew import lookup_join
 from touchledger.workspace import checkpointed, stored
@@ -58,16 +59,23 @@ def count_tokens(
 ) -> DataFrame:
     """For each input row its id, ``n_bytes`` of UTF-8 and ``n_tokens``.
 
-    The count equals that of the ``tokenizers`` library on the whole text, without added tokens,
-    truncation or padding. ``tokenizer_path`` is a JSON file that only the submitting machine needs;
-    it defaults to ``TOKENIZER_FILE`` in $TOKENIZER_DIR. Texts over ``chunk_chars`` are chunked.
+    The count equals that of the tokenizer's library on the whole text, without added tokens,
+    truncation or padding. ``tokenizer_path`` is a JSON file of ``tokenizers`` or a ``.model`` of
+    ``sentencepiece``, which only the submitting machine needs; it defaults to ``TOKENIZER_FILE`` in
+    $TOKENIZER_DIR. Texts over ``chunk_chars`` are chunked.
 
     Null and empty texts count 0. Null ids and repeated rows are counted like any others, other
     columns are ignored, and an empty table gives no rows.
     """
-    path = tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    settings = json.loads(Path(path).read_text("utf-8"))
-    definition = json.dumps(settings | dict.fromkeys(["truncation", "padding", "post_processor"]))
+    texts = documents.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    texts = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
+    columns = [F.col("id").alias(id_col), "n_bytes", "n_tokens"]
+    if _is_sentencepiece(tokenizer_path):
+        n_tokens = F.size(token_ids("text", tokenizer_path)).cast("long")
+        return texts.withColumn("n_tokens", n_tokens).select(*columns)
+
+    settings = _read_settings(tokenizer_path)
+    definition = json.dumps(settings)
     can_splice = _can_splice(settings)
 
     def count_whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -77,18 +85,44 @@ def count_tokens(
             parts = portions(byte_view(texts)[1], _SHARED_WORDS_BYTES)
             yield pa.array(np.concatenate([count(texts[first:stop]) for first, stop in parts]))
 
-    texts = documents.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    texts = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
     is_huge = F.expr(f"{can_splice} AND n_bytes > {chunk_chars} AND length(text) > {chunk_chars}")
     whole = texts.where(~is_huge).withColumn("n_tokens", F.arrow_udf(count_whole, "long")("text"))
     huge = stored(texts.where(is_huge).withColumn("digest", F.sha2("text", 256)))
     margin = max((len(token["content"]) for token in settings["added_tokens"]), default=1)
     totals = _spliced_counts(huge, definition, chunk_chars, overlap_chars + margin)
     spliced = lookup_join(huge, totals, "digest", "id")
-    columns = [F.col("id").alias(id_col), "n_bytes", "n_tokens"]
     return whole.select(*columns).union(spliced.select(*columns))
 
 
+def token_ids(text: Column | str, tokenizer_path: str | None = None) -> Column:
+    """The ids of the tokens that ``count_tokens`` counts; none for a null or empty text."""
+    if _is_sentencepiece(tokenizer_path):
+        return map_texts(_Pieces(Path(tokenizer_path).read_bytes()), "array<int>", text)
+
+    settings = _read_settings(tokenizer_path)
+    definition, can_splice = json.dumps(settings), _can_splice(settings)
+
+    def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _Encoder(definition)
+        encode = encoder.encode_by_words if can_splice else encoder.encode
+        for texts in batches:
+            parts = portions(byte_view(texts)[1], _SHARED_WORDS_BYTES)
+            yield pa.concat_arrays([encode(texts[first:stop]) for first, stop in parts])
+
+    return F.arrow_udf(of_texts, "array<int>")(text_or_empty(text))
+
+
+def _is_sentencepiece(path: str | None) -> bool:
+    return path is not None and Path(path).suffix == ".model"
+
+
+def _read_settings(path: str | None) -> dict:
+    """A tokenizer's settings, without those that add or remove tokens."""
+    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    unwanted = dict.fromkeys(["truncation", "padding", "post_processor"])
+    return json.loads(file.read_text("utf-8")) | unwanted
+
+
 def _can_splice(settings: dict) -> bool:
     """Whether the tokenizer is of the kind that the proof of stable boundaries is about."""
     byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -161,6 +195,20 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+class _Pieces:
+    """Encodes texts with a SentencePiece model, which each task loads once."""
+
+    def __init__(self, model: bytes):
+        self.model = model
+
+    @cached_property
+    def processor(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self.model)
+
+    def __call__(self, texts: list[str]) -> list[list[int]]:
+        return self.processor.encode(texts, num_threads=1)
+
+
 class _Encoder:
     """One task's tokenizer."""
 
@@ -181,13 +229,30 @@ class _Encoder:
 
     def count_by_words(self, texts: pa.Array) -> np.ndarray:
         """Like ``count``, but a word that the texts repeat is encoded once."""
-        parts = portions(byte_view(texts)[1], _CUT_BYTES)
-        words, firsts = zip(*(self._words(texts[first:stop]) for first, stop in parts))
-        coded = pa.chunked_array(words).dictionary_encode().chunks
+        coded, firsts = self._coded_words(texts)
         counts = self._count_words(coded[-1].dictionary)
         totals = (np.append(0, np.cumsum(counts[part.indices.to_numpy()])) for part in coded)
         return np.concatenate([np.diff(sums[at]) for sums, at in zip(totals, firsts, strict=True)])
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of each text."""
+        lists = []
+        for first, stop in portions(byte_view(texts)[1], _ENCODE_BYTES):
+            some = texts[first:stop].to_pylist()
+            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lists.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
+        return pa.concat_arrays(lists)
+
+    def encode_by_words(self, texts: pa.Array) -> pa.ListArray:
+        """Like ``encode``, but a word that the texts repeat is encoded once."""
+        coded, firsts = self._coded_words(texts)
+        known = self.encode(coded[-1].dictionary)
+        lists = []
+        for part, at in zip(coded, firsts, strict=True):
+            by_word = known.take(part.indices)
+            lists.append(pa.ListArray.from_arrays(by_word.offsets.take(at), by_word.values))
+        return pa.concat_arrays(lists)
+
     def count_between_splices(
         self, text: str, origin: int, start: int, stop: int, is_last: bool
     ) -> int | None:
@@ -209,6 +274,12 @@ class _Encoder:
             return 0
         return None if (last := splice(stop)) is None else last - first
 
+    def _coded_words(self, texts: pa.Array) -> tuple[list[pa.Array], tuple[np.ndarray, ...]]:
+        """The ``_words`` of each portion of the texts, as indices into one dictionary."""
+        parts = portions(byte_view(texts)[1], _CUT_BYTES)
+        words, firsts = zip(*(self._words(texts[first:stop]) for first, stop in parts))
+        return pa.chunked_array(words).dictionary_encode().chunks, firsts
+
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts and then an empty one, with the index at which each text starts.
 
