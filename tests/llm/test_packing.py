@@ -4,9 +4,10 @@ from itertools import combinations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.samples import table
+from tests.llm.samples import documents, odd_documents, prose, table
+from tests.llm.test_tokens import tokenizer_path, whole_ids
 from tests.support import assert_same_rows
-from touchledger.llm.packing import optimal_boundaries, pack_batches
+from touchledger.llm.packing import optimal_boundaries, pack_batches, token_batches
 
 COLUMNS = "doc_id long, n_tokens long"
 HISTOGRAMS = st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=9)
@@ -55,5 +56,28 @@ def test_every_token_gets_one_place_in_full_batches(spark, rng):
     assert_same_rows(pack_batches(counts.repartition(5), 100, 4, 512), packed)
 
 
+def test_filled_batches_follow_the_plan_and_hold_every_token(spark, rng):
+    rows = [(doc_id, prose(rng, rng.randint(1, 60))) for doc_id in range(200)]
+    rows += [*odd_documents(rng), (300, "yes"), (300, "no"), (301, prose(rng, 30_000))]
+    limits = {"max_length": 100, "n_buckets": 4, "token_budget": 512}
+    batches = token_batches(documents(spark, rows), pad_id=-1, **limits).collect()
+    places, contents = [], []
+    for batch_id, padded_length, input_ids, sequences in batches:
+        for slot, (ids, (doc_id, start, n)) in enumerate(zip(input_ids, sequences, strict=True)):
+            assert ids[n:] == [-1] * (padded_length - n)
+            places.append((doc_id, start, n, padded_length, batch_id, slot))
+            contents.append((doc_id, start, tuple(ids[:n])))
+
+    encoded = [(doc_id, ids) for (doc_id, _), ids in zip(rows, whole_ids(rows, tokenizer_path()))]
+    assert Counter(contents) == Counter(
+        (doc_id, start, tuple(ids[start : start + 100]))
+        for doc_id, ids in encoded
+        for start in range(0, len(ids), 100)
+    )
+    counts = table(spark, [(doc_id, len(ids)) for doc_id, ids in encoded], COLUMNS)
+    assert_same_rows(pack_batches(counts, **limits).where("n_tokens > 0").drop("segment"), places)
+
+
 def test_empty_table(spark):
+    assert token_batches(documents(spark, [])).collect() == []
     assert pack_batches(table(spark, [], COLUMNS)).collect() == []

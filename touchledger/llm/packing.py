@@ -2,7 +2,8 @@
 
 Spark counts sequences by length. Dynamic programming over that histogram, which has at most
 ``max_length`` rows, chooses the lengths to pad to. The sequences of each such bucket are numbered
-in the order of a hash and dealt into batches that fill the token budget.
+in the order of a hash and dealt into batches that fill the token budget. ``pack_batches`` plans
+this from lengths alone; ``token_batches`` also fills the batches with token ids.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchledger.llm.tokens import token_ids
 from touchledger.workspace import stored
 
 # A bucket is numbered in so many independent parts, so that no task has to sort a whole one.
@@ -65,31 +67,80 @@ def pack_batches(
     and repeated rows get slots like any others. Other columns are ignored; an empty table gives no
     rows.
     """
+    _check_limits(max_length, n_buckets, token_budget)
+    length = F.greatest(F.col(length_col).cast("long"), F.lit(0))
+    lengths = counts.select(F.col(id_col).alias("id"), length.alias("length"))
+    sequences = stored(_sequences(lengths, max_length))
+    placed = _placed(sequences.where("n_tokens > 0"), n_buckets, token_budget)
+    everything = placed.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)
+    return everything.withColumnRenamed("id", id_col)
+
+
+def token_batches(
+    documents: DataFrame,
+    tokenizer_path: str | None = None,
+    max_length: int = 2048,
+    n_buckets: int = 16,
+    token_budget: int = 65_536,
+    pad_id: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The batches that ``pack_batches`` plans, one per row and filled with the texts' token ids.
+
+    A row has ``batch_id``, ``padded_length`` and two arrays by slot: ``input_ids``, each padded
+    with ``pad_id``, and ``sequences``, each with its document's id, ``token_start`` and
+    ``n_tokens``, the length before padding. No row holds more than ``token_budget`` ids.
+
+    Null and empty texts have no tokens and take no slot; long ones take several. Null ids and
+    repeated rows get slots like any others. Other columns are ignored; an empty table gives no
+    rows.
+    """
+    _check_limits(max_length, n_buckets, token_budget)
+    encoded = documents.select(id_col, token_ids(text_col, tokenizer_path)).toDF("id", "tokens")
+    cut = _sequences(encoded.withColumn("length", F.size("tokens").cast("long")), max_length)
+    sequences = stored(cut.withColumn("tokens", F.expr("slice(tokens, token_start + 1, n_tokens)")))
+    padded = F.expr(f"concat(tokens, array_repeat({pad_id:d}, int(padded_length - n_tokens)))")
+    origin = F.struct(F.col("id").alias(id_col), "token_start", "n_tokens")
+    slot = F.struct("slot", padded.alias("input_ids"), origin.alias("sequences"))
+    return (
+        _placed(sequences.where("n_tokens > 0"), n_buckets, token_budget)
+        .repartition("batch_id")
+        .groupBy("batch_id", "padded_length")
+        .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
+        .select("batch_id", "padded_length", "slots.input_ids", "slots.sequences")
+    )
+
+
+def _check_limits(max_length: int, n_buckets: int, token_budget: int) -> None:
     if not 0 < max_length <= token_budget or n_buckets < 1:
         raise ValueError("need 0 < max_length <= token_budget and at least one bucket")
-    length = F.greatest(F.col(length_col).cast("long"), F.lit(0))
+
+
+def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
+    """One row for each ``segment`` of a ``length``, and one for a length of 0."""
     segments = F.expr(f"sequence(0, greatest(length - 1, 0) DIV {max_length})")
-    sequences = stored(
-        counts.select(F.col(id_col).alias("id"), length.alias("length"))
-        .withColumn("segment", F.explode(segments))
+    return (
+        lengths.withColumn("segment", F.explode(segments))
         .withColumn("token_start", F.col("segment") * max_length)
         .withColumn("n_tokens", F.expr(f"least(length - token_start, {max_length})"))
         .drop("length")
     )
-    filled = sequences.where("n_tokens > 0")
-    histogram = dict(filled.groupBy("n_tokens").count().collect())
-    buckets = counts.sparkSession.createDataFrame(
+
+
+def _placed(sequences: DataFrame, n_buckets: int, token_budget: int) -> DataFrame:
+    """Add ``padded_length``, ``batch_id`` and ``slot`` to stored sequences that are not empty."""
+    histogram = dict(sequences.groupBy("n_tokens").count().collect())
+    buckets = sequences.sparkSession.createDataFrame(
         _bucket_of_each_length(histogram, n_buckets, token_budget),
         "n_tokens long, padded_length long, slots long, first_batch long",
     )
-    placed = _numbered(filled.join(F.broadcast(buckets), "n_tokens")).selectExpr(
+    return _numbered(sequences.join(F.broadcast(buckets), "n_tokens")).selectExpr(
         *sequences.columns,
         "padded_length",
         "first_batch + number DIV slots AS batch_id",
         "number % slots AS slot",
     )
-    everything = placed.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)
-    return everything.withColumnRenamed("id", id_col)
 
 
 def _bucket_of_each_length(
@@ -120,7 +171,8 @@ def _numbered(sequences: DataFrame) -> DataFrame:
         .count()
         .select(*shard, (F.sum("count").over(up_to_here) - F.col("count")).alias("offset"))
     )
-    in_shard = Window.partitionBy(*shard).orderBy(*identity)
+    ties = [column for column in sequences.columns if column not in identity]
+    in_shard = Window.partitionBy(*shard).orderBy(*identity, *ties)
     return sharded.join(F.broadcast(offsets), shard).withColumn(
         "number", F.col("offset") + F.row_number().over(in_shard) - 1
     )

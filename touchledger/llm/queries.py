@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchledger.llm.decontamination import find_leaks
 from touchledger.llm.main_text import extract_main_text
 from touchledger.llm.neighbours import nearest_neighbours
-from touchledger.llm.packing import pack_batches
+from touchledger.llm.packing import pack_batches, token_batches
 from touchledger.llm.pii import find_personal_data, train_span_classifier
 from touchledger.llm.pii_labelers import BASE_KINDS
 from touchledger.llm.repeats import remove_repeats
@@ -109,6 +109,11 @@ def length_bucket_batches(spark: SparkSession, folder: str) -> DataFrame:
     return pack_batches(count_tokens(read_corpus(spark, folder, "documents")))
 
 
+def training_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as padded batches of token ids, one per row, ready for a trainer to read."""
+    return token_batches(read_corpus(spark, folder, "documents"))
+
+
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, with its length in code points."""
     pages = extract_main_text(read_corpus(spark, folder, "pages"))
