@@ -51,6 +51,19 @@ def test_furniture_goes_inside_and_outside_the_article(furniture):
     assert main_text(wrappers + page) == f"First. {KEYWORDS}"
 
 
+@pytest.mark.parametrize("story", ["article", "div", 'article class="post comments-open"'])
+@pytest.mark.parametrize("wrapper", ["<form>", '<div class="content-sidebar-wrap"><form>'])
+def test_a_wrapper_of_the_headline_is_no_furniture(wrapper, story):
+    furniture = f'<div class="sidebar"><p>{PROSE}</div><form><p>{PROSE}</form>'
+    page = f"{wrapper}{LINKS}{furniture}<{story}><h1>Fog</h1><p>{PROSE}{furniture}"
+    assert main_text(page) == f"Fog {PROSE}"
+
+
+@pytest.mark.parametrize("titled", ["<header>", '<div id="header">', '<div class="cookie-notice">'])
+def test_a_title_alone_makes_no_article(titled):
+    assert main_text(f"{titled}<h1>Island News</h1><p>{PROSE}") == ""
+
+
 def test_of_several_articles_the_one_with_the_headline_is_kept():
     page = f"<main><article>{PROSE}</article><article><h1>Fog</h1>Late.</article><p>{PROSE}</main>"
     assert main_text(page) == "Fog Late."

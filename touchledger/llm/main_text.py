@@ -7,14 +7,15 @@ blocks that this leaves undecided take their label from the nearest decided neig
 Markup counts where a page offers it. Navigation, adverts, comments and the like are boilerplate
 even when they read like prose. If a page marks its article, nothing outside is kept, and inside a
 lack of stop words (a table, a listing, another language) leaves a block undecided, not rejected.
-Otherwise the headline shows which part of the page to keep.
+Otherwise the headline shows which part of the page to keep. If nothing is left because a form or a
+class like "content-sidebar-wrap" encloses the headline, that element is read as a mere wrapper.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import partial
@@ -65,6 +66,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class like "has-sidebar" or "tag-social" describes an element; it does not name it.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# A heading within these names the site or a message, so they never count as wrappers.
+_TITLED_WORDS = frozenset("banner consent cookie cookies header masthead modal popup".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORD = re.compile(r"\w+")
 
@@ -101,6 +104,11 @@ def extract_main_text(
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     page = _Page(html)
+    text = _kept_text(page, rules)
+    return _kept_text(_Page(html, page.wrappers), rules) if not text and page.wrappers else text
+
+
+def _kept_text(page: _Page, rules: BlockRules) -> str:
     blocks = [block for block in page.blocks if block.element.zone is _Zone.ARTICLE]
     if headlined := next((b.element.article for b in blocks if b.element.block == "h1"), 0):
         blocks = [block for block in blocks if block.element.article == headlined]
@@ -128,7 +136,8 @@ class _Label(Enum):
 class _Element(NamedTuple):
     """An open element with its innermost block tag.
 
-    Its innermost ``container`` and outermost ``article`` are given by number, 0 for none.
+    Its innermost ``container`` and outermost ``article`` are given by number, 0 for none, and so
+    is the innermost ``suspect``: an element that looks like furniture but might wrap the article.
     """
 
     tag: str
@@ -137,6 +146,7 @@ class _Element(NamedTuple):
     container: int
     article: int
     in_link: bool
+    suspect: int
 
 
 class _Block(NamedTuple):
@@ -231,21 +241,47 @@ def _zone(tag: str, attributes: dict[str, str | None], around: _Zone) -> _Zone:
         return around
     if tag in _FURNITURE or attributes.get("role") in _FURNITURE_ROLES:
         return _Zone.FURNITURE
+    if _furniture_words(attributes):
+        return _Zone.FURNITURE
+    return _unmarked_zone(tag, around)
+
+
+def _unmarked_zone(tag: str, around: _Zone) -> _Zone:
+    return _Zone.ARTICLE if tag == "article" and around is _Zone.PAGE else around
+
+
+def _furniture_words(attributes: dict[str, str | None]) -> set[str]:
+    """The words in an element's class names and id that call it furniture."""
+    found: set[str] = set()
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if words & _FURNITURE_WORDS and not words & _DESCRIBING_WORDS:
-            return _Zone.FURNITURE
-    return _Zone.ARTICLE if tag == "article" and around is _Zone.PAGE else around
+        if not words & _DESCRIBING_WORDS:
+            found |= words & _FURNITURE_WORDS
+    return found
+
+
+def _may_wrap(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether the element counts as furniture for a reason that wrappers often give as well."""
+    words = _furniture_words(attributes)
+    if attributes.get("role") in _FURNITURE_ROLES or words & _TITLED_WORDS:
+        return False
+    return tag == "form" or (tag in _CONTAINERS and bool(words))
 
 
 class _Page(HTMLParser):
-    """A page cut into ``blocks`` at block-level tags, with the ``parents`` of its containers."""
+    """A page cut into ``blocks`` at block-level tags, with the ``parents`` of its containers.
 
-    def __init__(self, html: str):
+    ``wrappers`` are the suspects that enclose a headline. Those in ``cleared`` are no furniture.
+    """
+
+    def __init__(self, html: str, cleared: Collection[int] = ()):
         super().__init__()
+        self.cleared = cleared
+        self.wrappers: set[int] = set()
+        self.outer_suspects = [0]
         self.blocks: list[_Block] = []
         self.parents = [0]
-        self.open = [_Element("", _Zone.PAGE, "", 0, 0, False)]
+        self.open = [_Element("", _Zone.PAGE, "", 0, 0, False, 0)]
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.linked = 0
@@ -263,7 +299,14 @@ class _Page(HTMLParser):
         if tag in _VOID:
             return
         around = self.open[-1]
-        zone = _zone(tag, dict(attrs), around.zone)
+        zone, suspect = _zone(tag, dict(attrs), around.zone), around.suspect
+        if zone is _Zone.FURNITURE and _may_wrap(tag, dict(attrs)):
+            suspect = len(self.outer_suspects)
+            self.outer_suspects.append(around.suspect)
+            if suspect in self.cleared:
+                zone = _unmarked_zone(tag, around.zone)
+        if tag == "h1":
+            self._note_wrappers(suspect)
         if tag == "h1" and around.tag == "header" and self.open[-2].zone is _Zone.ARTICLE:
             zone = _Zone.ARTICLE
         if zone not in (around.zone, _Zone.UNSEEN):
@@ -275,7 +318,7 @@ class _Page(HTMLParser):
         article = around.article or (container if tag == "article" else 0)
         block = tag if tag in _BLOCKS else around.block
         in_link = around.in_link or (tag == "a" and "href" in dict(attrs))
-        self.open.append(_Element(tag, zone, block, container, article, in_link))
+        self.open.append(_Element(tag, zone, block, container, article, in_link, suspect))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -292,6 +335,11 @@ class _Page(HTMLParser):
             self.pieces.append(data)
             self.linked += len(data.strip()) if self.open[-1].in_link else 0
 
+    def _note_wrappers(self, suspect: int) -> None:
+        while suspect and suspect not in self.wrappers:
+            self.wrappers.add(suspect)
+            suspect = self.outer_suspects[suspect]
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
             self.blocks.append(_Block(text, self.linked / len(text), self.open[-1]))
