@@ -6,6 +6,7 @@ import uuid
 from decimal import Decimal
 from math import inf
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -15,7 +16,7 @@ from tests.awkward import JUNK_CHANNELS
 from tests.support import assert_same_rows
 from touchledger import loading
 from touchledger.schemas import CONVERSIONS, COSTS, SESSIONS, Table
-from touchledger.sources import files
+from touchledger.sources import files, folders
 from touchledger.sources.inputs import read_table
 from touchledger.sources.keyed_table import KeyedTable
 from touchledger.sources.stores import JdbcStore, open_store
@@ -177,6 +178,21 @@ def test_keyed_table_ignores_failed_and_repeated_loads(spark, tmp_path):
     assert table.read().collect() == [("a", 3)]
 
 
+def test_keyed_table_opens_no_load_before_the_full_one_it_needs(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), PAIRS)
+    for load in range(8, 12):
+        write = table.overwrite if load == 10 else table.upsert
+        write(pairs(spark, f"('a', {load})"), load=load)
+    assert table.read(before=10).collect() == [("a", 9)]
+
+    exists = Mock(wraps=folders.exists)
+    monkeypatch.setattr(folders, "exists", exists)
+    table.upsert(pairs(spark, "('b', 12)"))
+    assert_same_rows(table.read(), [("a", 11), ("b", 12)])
+    opened = {call.args[1].split("/")[-2] for call in exists.call_args_list}
+    assert opened == {"0000000010-full", "0000000011-change", "0000000012-change"}
+
+
 def test_scratch_output_goes_to_the_shared_folder(spark):
     assert output_folder(spark, None, "job").startswith(spark.conf.get(CHECKPOINT_SETTING))
 

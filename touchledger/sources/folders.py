@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +53,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def matching_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, last first; each is fetched only when asked for."""
+    file_system, location = _locate(spark, pattern)
+    entries = file_system.globStatus(location) or []
+    return (entries[index].getPath().toString() for index in reversed(range(len(entries))))
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
     file_system, location = _locate(spark, pattern)

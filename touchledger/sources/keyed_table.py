@@ -11,7 +11,8 @@ There must be one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,17 +64,31 @@ class KeyedTable:
         self.base = base
         self._layout = Table(table.name, table.types | _BOOKKEEPING, table.key)
 
-    def _loads(self) -> list[_Load]:
-        has_base = self.base and folders.exists(self.spark, self.base)
-        loads = [_Load(-1, True, self.base)] if has_base else []
-        for marker in folders.matching(self.spark, f"{self.path}/*-*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            number, kind = path.rpartition("/")[2].split("-")
-            loads.append(_Load(int(number), kind == "full", path))
-        return sorted(loads)
+    def _newest_first(self) -> Iterator[_Load]:
+        """The complete loads. Older folders are not opened unless the caller reads on."""
+        for path in folders.matching_backwards(self.spark, f"{self.path}/*-*"):
+            if folders.exists(self.spark, f"{path}/_SUCCESS"):
+                number, kind = path.rpartition("/")[2].split("-")
+                yield _Load(int(number), kind == "full", path)
+        if self.base and folders.exists(self.spark, self.base):
+            yield _Load(-1, True, self.base)
+
+    def _in_effect(self, before: int | None) -> list[_Load]:
+        """The latest full load and the changes after it, oldest first."""
+        loads = []
+        for load in self._newest_first():
+            if before is None or load.number < before:
+                loads.append(load)
+                if load.is_full:
+                    break
+        return loads[::-1]
+
+    def _has_load(self, number: int) -> bool:
+        recent = takewhile(lambda load: load.number >= number, self._newest_first())
+        return any(load.number == number for load in recent)
 
     def exists(self) -> bool:
-        return bool(self._loads())
+        return any(self._newest_first())
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was before the given load.
@@ -81,7 +96,7 @@ class KeyedTable:
         ``matching`` is a stored table of one column; only rows with one of its values are read.
         They are picked out first, so looking up a few keys never shuffles the table.
         """
-        loads = _in_effect(self._loads(), before)
+        loads = self._in_effect(before)
         if not loads:
             return self.table.empty(self.spark)
         (column,) = [None] if matching is None else matching.columns
@@ -135,12 +150,11 @@ class KeyedTable:
         return broadcast_or_salt(rows, latest, key, self.row_id).where("_load >= nvl(_latest, 0)")
 
     def _write(self, entries: DataFrame, number: int | None, is_full: bool = False) -> None:
-        loads = self._loads()
         if number is None:
-            number = loads[-1].number + 1 if loads else 0
-        if any(load.number == number for load in loads):
+            number = next((load.number + 1 for load in self._newest_first()), 0)
+        elif self._has_load(number):
             return
-        if not is_full and len(_in_effect(loads, number)) > self.compact_after:
+        if not is_full and len(self._in_effect(number)) > self.compact_after:
             replaced = entries.where("_replaces").withColumn("_load", F.lit(number))
             kept = self._still_current(self.read(number).withColumn("_load", F.lit(0)), replaced)
             rows = self.table.conform(kept).union(self.table.conform(entries.where("_is_row")))
@@ -155,10 +169,3 @@ class KeyedTable:
 
 def _marked(rows: DataFrame, is_row: bool, replaces: bool) -> DataFrame:
     return rows.selectExpr("*", f"{is_row} AS _is_row", f"{replaces} AS _replaces")
-
-
-def _in_effect(loads: list[_Load], before: int | None) -> list[_Load]:
-    """The latest full load and the changes after it."""
-    loads = [load for load in loads if before is None or load.number < before]
-    start = max((index for index, load in enumerate(loads) if load.is_full), default=0)
-    return loads[start:]
