@@ -19,13 +19,13 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import partial
-from html.parser import HTMLParser
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from touchledger.llm.batches import map_texts
+from touchledger.llm.markup import EndTag, StartTag, tags_and_text
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -94,8 +94,8 @@ def extract_main_text(
 
     Character references are decoded, white space becomes one space, and blocks are joined in page
     order by one space. Null or empty HTML, and a page with no main text, give the empty string.
-    Unclosed and stray tags are tolerated. Each row is handled whole and by itself, so nulls in
-    other columns and repeated rows pass through, and nothing is shuffled.
+    Broken markup is read as a browser would (see ``markup``). Each row is handled whole and by
+    itself, so nulls in other columns and repeated rows pass through, and nothing is shuffled.
     """
     of_pages = partial(map, partial(main_text, rules=rules))
     return pages.withColumn(text_col, map_texts(of_pages, "string", html_col))
@@ -230,8 +230,8 @@ def _second_pass(blocks: Sequence[_Block], labels: Sequence[_Label], is_marked:
     return list(map(inherits, blocks, labels, nearest(decided), nearest(decided[::-1])[::-1]))
 
 
-def _zone(tag: str, attributes: dict[str, str | None], around: _Zone) -> _Zone:
-    style = (attributes.get("style") or "").replace(" ", "")
+def _zone(tag: str, attributes: dict[str, str], around: _Zone) -> _Zone:
+    style = attributes.get("style", "").replace(" ", "")
     is_hidden = "hidden" in attributes or "display:none" in style
     if around is _Zone.UNSEEN or tag in _UNSEEN or is_hidden:
         return _Zone.UNSEEN
@@ -250,17 +250,17 @@ def _unmarked_zone(tag: str, around: _Zone) -> _Zone:
     return _Zone.ARTICLE if tag == "article" and around is _Zone.PAGE else around
 
 
-def _furniture_words(attributes: dict[str, str | None]) -> set[str]:
+def _furniture_words(attributes: dict[str, str]) -> set[str]:
     """The words in an element's class names and id that call it furniture."""
     found: set[str] = set()
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
         if not words & _DESCRIBING_WORDS:
             found |= words & _FURNITURE_WORDS
     return found
 
 
-def _may_wrap(tag: str, attributes: dict[str, str | None]) -> bool:
+def _may_wrap(tag: str, attributes: dict[str, str]) -> bool:
     """Whether the element counts as furniture for a reason that wrappers often give as well."""
     words = _furniture_words(attributes)
     if attributes.get("role") in _FURNITURE_ROLES or words & _TITLED_WORDS:
@@ -268,14 +268,13 @@ def _may_wrap(tag: str, attributes: dict[str, str | None]) -> bool:
     return tag == "form" or (tag in _CONTAINERS and bool(words))
 
 
-class _Page(HTMLParser):
+class _Page:
     """A page cut into ``blocks`` at block-level tags, with the ``parents`` of its containers.
 
     ``wrappers`` are the suspects that enclose a headline. Those in ``cleared`` are no furniture.
     """
 
     def __init__(self, html: str, cleared: Collection[int] = ()):
-        super().__init__()
         self.cleared = cleared
         self.wrappers: set[int] = set()
         self.outer_suspects = [0]
@@ -285,22 +284,28 @@ class _Page(HTMLParser):
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.linked = 0
-        self.feed(html)
-        self.close()
+        for token in tags_and_text(html):
+            match token:
+                case StartTag(tag, attributes):
+                    self._start(tag, attributes)
+                case EndTag(tag):
+                    self._end(tag)
+                case text:
+                    self._add_text(text)
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
-            self.handle_endtag("p")
+            self._end("p")
         elif tag == "a":
-            self.handle_endtag("a")
+            self._end("a")
         elif tag == "br":
-            self.handle_data(" ")
+            self._add_text(" ")
         if tag in _VOID:
             return
         around = self.open[-1]
-        zone, suspect = _zone(tag, dict(attrs), around.zone), around.suspect
-        if zone is _Zone.FURNITURE and _may_wrap(tag, dict(attrs)):
+        zone, suspect = _zone(tag, attributes, around.zone), around.suspect
+        if zone is _Zone.FURNITURE and _may_wrap(tag, attributes):
             suspect = len(self.outer_suspects)
             self.outer_suspects.append(around.suspect)
             if suspect in self.cleared:
@@ -317,11 +322,11 @@ class _Page(HTMLParser):
             self.parents.append(around.container)
         article = around.article or (container if tag == "article" else 0)
         block = tag if tag in _BLOCKS else around.block
-        in_link = around.in_link or (tag == "a" and "href" in dict(attrs))
+        in_link = around.in_link or (tag == "a" and "href" in attributes)
         self.open.append(_Element(tag, zone, block, container, article, in_link, suspect))
         self.open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
         remaining = max(self.open_tags[tag] - 1, 0)
@@ -330,7 +335,7 @@ class _Page(HTMLParser):
                 self._end_block()
             self.open_tags[self.open.pop().tag] -= 1
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         if self.open[-1].zone is not _Zone.UNSEEN:
             self.pieces.append(data)
             self.linked += len(data.strip()) if self.open[-1].in_link else 0
