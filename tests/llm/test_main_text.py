@@ -42,6 +42,8 @@ def test_block_rules_on_pages_without_telling_markup(page, expected):
         f'<section id="comments"><article><p>{PROSE}</article></section>',
         f'<div role="dialog">{PROSE}</div><p hidden>{PROSE}</p><!-- {PROSE} -->',
         f'<script>write("</p>{PROSE}")</script><style>p {{}}</style>',
+        f'<video>{PROSE}</video><p style="DISPLAY: none">{PROSE}<p style=visibility:hidden>No</p>',
+        f"<div><h3>3 Comments</h3><div><p>{PROSE}</div>{PROSE}</div>",
         LINKS,
     ],
 )
@@ -69,6 +71,26 @@ def test_of_several_articles_the_one_with_the_headline_is_kept():
     assert main_text(page) == "Fog Late."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<table><tr><td class=menu>{LINKS}<td><h1>Fog</h1><p>{PROSE}</table>",
+        f"<table><tr class=ad><td>{PROSE}<tr><td><h1>Fog</h1><p>{PROSE}</table>",
+        f"<article><ul><li class=ad>Buy<ul><li>now</ul><li>Fog<li>{PROSE}</ul></article>",
+        f"<article><header><div><h1>Fog</h1>By me</div></header><p>{PROSE}</article>",
+        f"<main><h1>Fog</h1><p>{PROSE}<h2>Leave a Reply</h2><p>{PROSE}</main>",
+        f"<h1>Fog</h1><p>{PROSE}<h2>Kommentare (2)</h2><p>{PROSE}",
+    ],
+)
+def test_other_layouts(page):
+    assert main_text(page) == f"Fog {PROSE}"
+
+
+def test_headings_that_only_mention_comments_stay():
+    page = f"<article><h1>Comments</h1><h2>Comments on the fog</h2><p>{PROSE}</article>"
+    assert main_text(page) == f"Comments Comments on the fog {PROSE}"
+
+
 def test_references_white_space_and_broken_markup():
     page = """<title>No</title></div>
         <article><header><h1> Caf&eacute;\n&amp; b<b>ar</h1>By me</header>

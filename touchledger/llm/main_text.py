@@ -9,12 +9,13 @@ even when they read like prose. If a page marks its article, nothing outside is
 lack of stop words (a table, a listing, another language) leaves a block undecided, not rejected.
 Otherwise the headline shows which part of the page to keep. If nothing is left because a form or a
 class like "content-sidebar-wrap" encloses the headline, that element is read as a mere wrapper.
+A subheading like "3 Comments" makes boilerplate of the rest of the element that holds it.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -44,7 +45,8 @@ STOP_WORDS = frozenset(
 # HTML elements by what they mean for extraction.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = frozenset(
-    "button iframe noscript script select style svg template textarea title".split()
+    "audio button canvas iframe noscript object script select style svg template textarea title "
+    "video".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -53,6 +55,14 @@ _BLOCKS = _FURNITURE | _HEADINGS | _CONTAINERS | frozenset(
     "address blockquote body caption center dd details dl dt fieldset figcaption figure hr li ol p "
     "pre summary table td th tr ul".split()
 )
+# Start tags that end an open sibling, and the lists and tables within which they look for one.
+_SIBLINGS = {
+    "li": ("li",),
+    "tr": ("tr",),
+    **dict.fromkeys(["dd", "dt"], ("dd", "dt")),
+    **dict.fromkeys(["td", "th"], ("td", "th")),
+}
+_SCOPES = frozenset("dl menu ol table ul".split())
 # ARIA roles, and words in class names and ids, that mark what is not the article.
 _FURNITURE_ROLES = frozenset(
     "alert banner complementary contentinfo dialog navigation search".split()
@@ -68,6 +78,13 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 # A heading within these names the site or a message, so they never count as wrappers.
 _TITLED_WORDS = frozenset("banner consent cookie cookies header masthead modal popup".split())
+# Headings that open the readers' comments in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader |readers' )?(?:comments?|kommentare?|commentaires?|comentarios?)"
+    r"(?: \(\d+\))?:?|\d+ (?:replies|responses)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORD = re.compile(r"\w+")
 
@@ -231,8 +248,7 @@ def _second_pass(blocks: Sequence[_Block], labels: Sequence[_Label], is_marked:
 
 
 def _zone(tag: str, attributes: dict[str, str], around: _Zone) -> _Zone:
-    style = attributes.get("style", "").replace(" ", "")
-    is_hidden = "hidden" in attributes or "display:none" in style
+    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
     if around is _Zone.UNSEEN or tag in _UNSEEN or is_hidden:
         return _Zone.UNSEEN
     if "main" in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody":
@@ -281,7 +297,7 @@ class _Page:
         self.blocks: list[_Block] = []
         self.parents = [0]
         self.open = [_Element("", _Zone.PAGE, "", 0, 0, False, 0)]
-        self.open_tags: Counter[str] = Counter()
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
         self.pieces: list[str] = []
         self.linked = 0
         for token in tags_and_text(html):
@@ -297,6 +313,7 @@ class _Page:
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
             self._end("p")
+            self._end_sibling(tag)
         elif tag == "a":
             self._end("a")
         elif tag == "br":
@@ -312,7 +329,7 @@ class _Page:
                 zone = _unmarked_zone(tag, around.zone)
         if tag == "h1":
             self._note_wrappers(suspect)
-        if tag == "h1" and around.tag == "header" and self.open[-2].zone is _Zone.ARTICLE:
+        if tag == "h1" and zone is _Zone.FURNITURE and self._in_article_header():
             zone = _Zone.ARTICLE
         if zone not in (around.zone, _Zone.UNSEEN):
             self._end_block()
@@ -323,17 +340,36 @@ class _Page:
         article = around.article or (container if tag == "article" else 0)
         block = tag if tag in _BLOCKS else around.block
         in_link = around.in_link or (tag == "a" and "href" in attributes)
+        self.depths[tag].append(len(self.open))
         self.open.append(_Element(tag, zone, block, container, article, in_link, suspect))
-        self.open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
+        is_subheading = tag in _HEADINGS and tag != "h1"
+        opens_comments = is_subheading and _COMMENTS_HEADING.fullmatch(self._block_text())
         if tag in _BLOCKS:
             self._end_block()
-        remaining = max(self.open_tags[tag] - 1, 0)
-        while self.open_tags[tag] > remaining:
+        depth = self._depth(tag)
+        while 0 < depth < len(self.open):
             if self.open[-1].zone not in (self.open[-2].zone, _Zone.UNSEEN):
                 self._end_block()
-            self.open_tags[self.open.pop().tag] -= 1
+            self.depths[self.open.pop().tag].pop()
+        if opens_comments:
+            self.open[-1] = self.open[-1]._replace(zone=_Zone.FURNITURE)
+            self.blocks[-1] = self.blocks[-1]._replace(element=self.open[-1])
+
+    def _depth(self, tag: str) -> int:
+        """Where the innermost open element with this tag stands in ``open``; 0 if there is none."""
+        return depths[-1] if (depths := self.depths[tag]) else 0
+
+    def _end_sibling(self, tag: str) -> None:
+        """End the item or cell before this one, whose end tag may be left out."""
+        for sibling in _SIBLINGS.get(tag, ()):
+            if (depth := self._depth(sibling)) and depth > max(map(self._depth, _SCOPES)):
+                self._end(sibling)
+
+    def _in_article_header(self) -> bool:
+        depth = self._depth("header")
+        return depth > 0 and self.open[depth - 1].zone is _Zone.ARTICLE
 
     def _add_text(self, data: str) -> None:
         if self.open[-1].zone is not _Zone.UNSEEN:
@@ -345,7 +381,10 @@ class _Page:
             self.wrappers.add(suspect)
             suspect = self.outer_suspects[suspect]
 
+    def _block_text(self) -> str:
+        return " ".join("".join(self.pieces).split())
+
     def _end_block(self) -> None:
-        if text := " ".join("".join(self.pieces).split()):
+        if text := self._block_text():
             self.blocks.append(_Block(text, self.linked / len(text), self.open[-1]))
         self.pieces, self.linked = [], 0
