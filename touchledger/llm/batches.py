@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from touchledger.llm.rows import text_or_empty
+from touchledger.llm.rows import decodable
 
 _TEXT_PORTION_BYTES = 1 << 17
 
@@ -57,7 +57,7 @@ def map_texts(
 ) -> Column:
     """A column of type ``returns`` that ``function`` computes from short lists of texts.
 
-    Null is passed as the empty string.
+    Null is passed as the empty string, and invalid UTF-8 as U+FFFD.
     """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
@@ -69,4 +69,4 @@ def map_texts(
         ]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
-    return F.arrow_udf(per_text, spark_type)(text_or_empty(text))
+    return F.arrow_udf(per_text, spark_type)(decodable(text))

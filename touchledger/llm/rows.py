@@ -23,6 +23,11 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str) -> Column:
+    """``text_or_empty`` with U+FFFD for invalid UTF-8, which Spark stores but Python refuses."""
+    return F.make_valid_utf8(text_or_empty(text))
+
+
 def without_keys(documents: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The ``documents``, with all their columns, whose ``row_key`` is not a ``key`` of ``keys``."""
     return documents.join(keys, row_key(documents, id_col, text_col) == keys["key"], "left_anti")

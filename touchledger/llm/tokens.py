@@ -25,13 +25,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from touchledger.llm.batches import byte_view, map_texts, portions
-from touchledger.llm.rows import text_or_empty
+from touchledger.llm.rows import decodable
 from touchledger.operators.skew import lookup_join
 from touchledger.workspace import checkpointed, stored
 
@@ -64,10 +64,10 @@ def count_tokens(
     ``sentencepiece``, which only the submitting machine needs; it defaults to ``TOKENIZER_FILE`` in
     $TOKENIZER_DIR. Texts over ``chunk_chars`` are chunked.
 
-    Null and empty texts count 0. Null ids and repeated rows are counted like any others, other
-    columns are ignored, and an empty table gives no rows.
+    Null and empty texts count 0, and invalid UTF-8 counts as U+FFFD. Null ids and repeated rows are
+    counted like any others, other columns are ignored, and an empty table gives no rows.
     """
-    texts = documents.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    texts = documents.select(F.col(id_col).alias("id"), decodable(text_col).alias("text"))
     texts = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
     columns = [F.col("id").alias(id_col), "n_bytes", "n_tokens"]
     if _is_sentencepiece(tokenizer_path):
@@ -109,7 +109,7 @@ def token_ids(text: Column | str, tokenizer_path: str | None = None) -> Column:
             parts = portions(byte_view(texts)[1], _SHARED_WORDS_BYTES)
             yield pa.concat_arrays([encode(texts[first:stop]) for first, stop in parts])
 
-    return F.arrow_udf(of_texts, "array<int>")(text_or_empty(text))
+    return F.arrow_udf(of_texts, "array<int>")(decodable(text))
 
 
 def _is_sentencepiece(path: str | None) -> bool:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.llm.batches import byte_view, map_texts, portions, run_starts
-from touchledger.llm.rows import text_or_empty
+from touchledger.llm.rows import decodable
 from touchledger.llm.sentences import Sentences, read_sentences
 from touchledger.workspace import stored
 
@@ -125,7 +125,7 @@ def _sample(
         .orderBy("lot", "id")
         .limit(max_documents)
     )
-    texts = documents.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    texts = documents.select(F.col(id_col).alias("id"), decodable(text_col).alias("text"))
     drawn = stored(
         texts.join(F.broadcast(chosen), "id")
         .selectExpr("xxhash64(id, text) AS bag", "lot", "toxic", "text")
