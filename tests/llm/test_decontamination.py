@@ -59,6 +59,20 @@ def test_equals_brute_force(spark, rng):
     assert passages.index(template) not in {row.doc_id for row in leaks}
 
 
+def test_long_items_and_texts_that_are_all_benchmark(spark, rng):
+    essay, short = words(rng, 12_000), [prose(rng, 20 + number % 7) for number in range(40)]
+    edited = " ".join([*essay[:6000], "changed", *essay[6001:]])
+    rows = [(1, f"{prose(rng, 100)} {edited}"), (2, " ".join(essay[:9000]))]
+    leaks = find_leaks(documents(spark, rows), table(spark, [(7, " ".join(essay))], ITEMS))
+    assert_same_rows(leaks.drop("bit_distance"), [(1, 7, 11_991 / 12_001, 100)], tolerance=1e-8)
+
+    rows = [(1, " ".join(short)), (2, f"{short[3]} " * 2000)]
+    starts = [sum(len(item.split()) for item in short[:number]) for number in range(len(short))]
+    expected = [(1, number, 1.0, start, 0) for number, start in enumerate(starts)]
+    leaks = find_leaks(documents(spark, rows), table(spark, enumerate(short), ITEMS))
+    assert_same_rows(leaks, [*expected, (2, 3, 1.0, 0, 0)])
+
+
 def test_the_index_finds_every_fingerprint_within_the_radius(spark, rng):
     def signed(value: int) -> int:
         return value - (value >> 63 << 64)

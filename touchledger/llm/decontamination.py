@@ -9,11 +9,15 @@ by many questions proves little. A shingle that no item has weighs 1 in the simi
 fingerprint, where it could only add noise. A window with too many of those cannot reach the
 threshold against any item and is not fingerprinted. The corpus is therefore read once and never
 shuffled, and a passage that many documents share is examined once.
+
+No window is ever spelled out. Its fingerprint is a difference of running sums, and its overlap with
+an item is updated as shingles enter and leave, so the work is linear in the length of an item.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Iterable
 from itertools import combinations, pairwise
 
 from pyspark.sql import DataFrame, Window
@@ -29,6 +33,8 @@ WORD = r"[\p{L}\p{N}]+"
 _FLIPS_PER_BLOCK = 2
 # Sums of weights depend on their order in the last digits; they are rounded before a comparison.
 _DIGITS = 9
+# A shingle's weighted vote on each bit of a fingerprint.
+_VOTES = [f"weight * (2 * getbit(shingle, {bit}) - 1)" for bit in range(64)]
 
 
 def find_leaks(
@@ -82,8 +88,8 @@ def _leaks(
     item_shingles = checkpointed(_weighted(_shingles(distinct, shingle_words)))
     items = checkpointed(
         item_shingles.groupBy("wording", "size").agg(
-            F.expr(_simhash(lambda vote: f"sum(times * {vote})")).alias("item_fingerprint"),
-            F.expr("collect_list(struct(shingle, times * weight AS weight)) AS wanted"),
+            F.expr(_simhash(f"sum(times * {vote})" for vote in _VOTES)).alias("item_fingerprint"),
+            F.expr("sum(times * weight) AS item_weight"),
         )
     )
     # n different sizes take at least n * n / 2 words of benchmark, so this list stays short.
@@ -98,13 +104,19 @@ def _leaks(
     stretches = checkpointed(places.select("stretch", "room", "known").distinct())
 
     windows = _window_fingerprints(stretches, sizes, threshold)
-    close = within_radius(windows, items.drop("wanted"), radius)
-    similar = _similarities(close, stretches, items).where(F.col("similarity") >= threshold)
-    matches = checkpointed(similar.join(worded.select("wording", "item_id").distinct(), "wording"))
+    close = checkpointed(within_radius(windows, items, radius))
+    similar = _similarities(close, stretches, item_shingles).where(F.col("similarity") >= threshold)
+    in_stretch = _best(similar, "stretch", "wording").select("stretch", "wording", "best.*")
+    matches = checkpointed(in_stretch.join(worded.drop("text").distinct(), "wording"))
     found = lookup_join(places.drop("room", "known"), matches, "stretch", "key", "inner")
-    best = "struct(similarity, position AS first_word, bit_distance)"
-    return found.groupBy("key", "item_id").agg(
-        F.expr(f"min_by({best}, struct(-similarity, position, bit_distance)) AS best")
+    return _best(found.withColumn("first_word", F.expr("origin + first_word")), "key", "item_id")
+
+
+def _best(windows: DataFrame, *keys: str) -> DataFrame:
+    """The most similar window of each group as ``best``; the first of equals."""
+    best = "struct(similarity, first_word, bit_distance)"
+    return windows.groupBy(*keys).agg(
+        F.expr(f"min_by({best}, struct(-similarity, first_word, bit_distance)) AS best")
     )
 
 
@@ -127,11 +139,10 @@ def _weighted(item_shingles: DataFrame) -> DataFrame:
     return with_group_totals(counted, ["shingle"], "wording", weight="1 / count(*)")
 
 
-def _simhash(total: Callable[[str], str]) -> str:
-    """SQL for the fingerprint, given SQL for the ``total`` of the weighted votes on one bit."""
-    votes = (total(f"weight * (2 * getbit(shingle, {bit}) - 1)") for bit in range(64))
+def _simhash(totals: Iterable[str]) -> str:
+    """SQL for the fingerprint, given SQL for the total of the ``_VOTES`` on each bit."""
     return " | ".join(
-        f"if({vote} > 1e-{_DIGITS}, shiftleft(1L, {bit}), 0L)" for bit, vote in enumerate(votes)
+        f"if({total} > 1e-{_DIGITS}, shiftleft(1L, {bit}), 0L)" for bit, total in enumerate(totals)
     )
 
 
@@ -150,37 +161,78 @@ def _known_shingles(shingles: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _stretches(known: DataFrame, sizes: list[int], threshold: float) -> DataFrame:
-    """What the longest window from each known shingle holds; ``stretch`` is a digest of that.
+    """The parts of each text that may hold a match; ``stretch`` is a digest of one's content.
 
-    ``room`` is the length of that window, and ``known`` lists its known shingles by ``offset``.
+    Known shingles are divided into runs at the gaps that no matching window can span. Within a
+    run, a stretch begins every longest item's length and is at most twice as long, so each window
+    lies in the stretch in whose first half it starts. A stretch has ``room`` for so many shingles
+    from its ``origin`` in the text, and lists the ``known`` ones by ``offset``.
     """
-    ahead = Window.partitionBy("key").orderBy("position").rangeBetween(0, sizes[-1] - 1)
-    relative = "transform(ahead, s -> struct(s.position - position AS offset, s.shingle, s.weight))"
+    longest = sizes[-1]
+    gap = math.ceil((1 - threshold) * longest) + 1
+    in_text = "OVER (PARTITION BY key ORDER BY position)"
+    opening = f"if(position - lag(position) {in_text} <= {gap}, NULL, position)"
+    origins = f"explode(if(own > run, array(own - {longest}, own), array(own)))"
+    listed = "sort_array(collect_list(struct(position - origin AS offset, shingle, weight)))"
+    without_gaps = "size(known) + room - element_at(known, -1).offset - 1"
     return (
-        known.withColumn("room", F.expr(f"least(size - position, {sizes[-1]})"))
-        .withColumn("ahead", F.collect_list(F.struct("position", "shingle", "weight")).over(ahead))
-        .where(_may_reach(threshold, "size(ahead)", str(sizes[0])))
-        .selectExpr("key", "position", "room", f"{relative} AS known")
+        known.withColumn("opening", F.expr(opening))
+        .withColumn("run", F.expr(f"max(opening) {in_text}"))
+        .withColumn("own", F.expr(f"position - (position - run) % {longest}"))
+        .withColumn("origin", F.expr(origins))
+        .groupBy("key", "origin")
+        .agg(
+            F.expr(f"{listed} AS known"),
+            F.expr(f"least(max(size), max(position) + 1 + {gap}) - origin AS room"),
+        )
+        .where(_may_reach(threshold, "size(known)", f"least({sizes[0]}, {without_gaps})"))
         .withColumn("stretch", F.expr("unhex(sha2(string(struct(room, known)), 256))"))
     )
 
 
-def _may_reach(threshold: float, known: str, size: str) -> str:
+def _may_reach(threshold: float, known: str, length: str) -> str:
     """SQL for whether a window's share of known shingles, a bound on its similarity, suffices."""
-    return f"round({known} / least({size}, room), {_DIGITS}) >= {threshold}D"
+    return f"{known} >= {threshold - 10**-_DIGITS}D * ({length})"
+
+
+def _running_totals(stretches: DataFrame) -> DataFrame:
+    """Each stretch's ``totals`` before every offset: known shingles seen, weight and votes."""
+    marks = "transform(sequence(0, room), i -> struct(i AS offset, 0L AS shingle, 0D AS weight))"
+    so_far = "OVER (PARTITION BY stretch ORDER BY offset, weight ROWS UNBOUNDED PRECEDING)"
+    votes = ", ".join(f"sum({vote}) {so_far}" for vote in _VOTES)
+    total = f"""struct(offset, count_if(weight > 0) {so_far} AS seen,
+        sum(weight) {so_far} AS weight, array({votes}) AS votes)"""
+    return (
+        stretches.selectExpr("stretch", "room", f"inline(concat(known, {marks}))")
+        .withColumn("total", F.expr(total))
+        .where("weight = 0")
+        .groupBy("stretch", "room")
+        .agg(F.sort_array(F.collect_list("total")).alias("totals"))
+    )
 
 
 def _window_fingerprints(stretches: DataFrame, sizes: list[int], threshold: float) -> DataFrame:
-    """The ``fingerprint`` of each stretch's first ``size`` shingles, from running sums of votes."""
-    so_far = "OVER (PARTITION BY stretch ORDER BY pos ROWS UNBOUNDED PRECEDING)"
-    ends_here = "n > offset AND n <= coalesce(next_offset, n)"
+    """The ``fingerprint`` and ``window_weight`` of the windows, by ``first_word`` and ``size``."""
+    end = "least(i + size, room)"
+    enough = _may_reach(threshold, f"totals[{end}].seen - totals[i].seen", f"{end} - i")
+    starts = f"""filter(sequence(0, least(room, {sizes[-1]}) - 1),
+        i -> totals[i + 1].seen > totals[i].seen AND {enough})"""
+    edges = f"inline(transform({starts}, i -> struct(totals[i] AS low, totals[{end}] AS high)))"
+
+    def inside(total: str) -> str:
+        return f"(high.{total} - low.{total})"
+
     return (
-        stretches.selectExpr("*", "posexplode(known)")
-        .selectExpr("stretch", "room", "pos", "col.*", "get(known, pos + 1).offset AS next_offset")
-        .withColumn("fingerprint", F.expr(_simhash(lambda vote: f"sum({vote}) {so_far}")))
-        .withColumn("size", F.expr(f"explode(filter(array({str(sizes)[1:-1]}), n -> {ends_here}))"))
-        .where(_may_reach(threshold, "(pos + 1)", "size"))
-        .select("stretch", "size", "fingerprint")
+        _running_totals(stretches)
+        .withColumn("size", F.explode(F.lit(sizes)))
+        .selectExpr("stretch", "size", edges)
+        .selectExpr(
+            "stretch",
+            "size",
+            "low.offset AS first_word",
+            f"{_simhash(inside(f'votes[{bit}]') for bit in range(64))} AS fingerprint",
+            f"{inside('weight')} + {inside('offset')} - {inside('seen')} AS window_weight",
+        )
     )
 
 
@@ -216,21 +268,31 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFram
     )
 
 
-def _similarities(pairs: DataFrame, stretches: DataFrame, items: DataFrame) -> DataFrame:
-    """The weighted Jaccard ``similarity`` of each pair; a repeated shingle counts each time."""
-    pair = ["stretch", "wording", "bit_distance", "unknown"]
-    sides = """concat(
-        transform(inside, s -> struct(s.shingle, s.weight AS in_window, 0D AS in_item)),
-        transform(wanted, s -> struct(s.shingle, 0D AS in_window, s.weight AS in_item)))"""
-    jaccard = "sum(least(in_window, in_item)) / (sum(greatest(in_window, in_item)) + unknown)"
+def _similarities(pairs: DataFrame, stretches: DataFrame, item_shingles: DataFrame) -> DataFrame:
+    """The weighted Jaccard ``similarity`` of each pair of a window and an item.
+
+    As a window slides along its stretch, a shingle adds to the overlap from when it enters until it
+    leaves, unless the window already has it as many ``times`` as the item does.
+    """
+    moves = "stack(2, offset - size + 1, 1, offset + 1, -1) AS (first_word, step)"
+    held = """sum(step) OVER (PARTITION BY stretch, wording, shingle
+        ORDER BY first_word, step ROWS UNBOUNDED PRECEDING)"""
+    gain = "weight * (least(held, times) - least(held - step, times)) AS gain"
+    gains = (
+        pairs.select("stretch", "wording")
+        .distinct()
+        .join(item_shingles, "wording")
+        .join(stretches.select("stretch", F.inline("known")).drop("weight"), ["stretch", "shingle"])
+        .repartition("stretch", "wording")
+        .selectExpr("*", moves)
+        .withColumn("held", F.expr(held))
+        .selectExpr("stretch", "wording", "first_word", gain)
+    )
+    overlap = F.sum("gain").over(Window.partitionBy("stretch", "wording").orderBy("first_word"))
+    jaccard = f"round(overlap / (window_weight + item_weight - overlap), {_DIGITS})"
     return (
-        pairs.join(stretches, "stretch")
-        .join(items.select("wording", "wanted"), "wording")
-        .withColumn("inside", F.expr("filter(known, s -> s.offset < size)"))
-        .withColumn("unknown", F.expr("least(size, room) - size(inside)"))
-        .selectExpr(*pair, f"inline({sides})")
-        .groupBy(*pair, "shingle")
-        .agg(F.sum("in_window").alias("in_window"), F.sum("in_item").alias("in_item"))
-        .groupBy(*pair)
-        .agg(F.expr(f"round({jaccard}, {_DIGITS}) AS similarity"))
+        pairs.unionByName(gains, allowMissingColumns=True)
+        .withColumn("overlap", overlap)
+        .where("gain IS NULL")
+        .withColumn("similarity", F.expr(jaccard))
     )
