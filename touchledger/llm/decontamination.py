@@ -202,8 +202,11 @@ def _running_totals(stretches: DataFrame) -> DataFrame:
     votes = ", ".join(f"sum({vote}) {so_far}" for vote in _VOTES)
     total = f"""struct(offset, count_if(weight > 0) {so_far} AS seen,
         sum(weight) {so_far} AS weight, array({votes}) AS votes)"""
+    # A stretch is much work for its size, so adaptive execution must not merge these partitions.
+    partitions = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        stretches.selectExpr("stretch", "room", f"inline(concat(known, {marks}))")
+        stretches.repartition(partitions, "stretch")
+        .selectExpr("stretch", "room", f"inline(concat(known, {marks}))")
         .withColumn("total", F.expr(total))
         .where("weight = 0")
         .groupBy("stretch", "room")
