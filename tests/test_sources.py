@@ -149,6 +149,28 @@ def test_keyed_table_replaces_rows_by_key(spark, tmp_path, row_id, compact_after
     assert len(list(tmp_path.glob("pairs/*-full"))) == (2 if compact_after == 1 else 1)
 
 
+@pytest.mark.parametrize(("row_id", "lookups"), [(None, ("key", "value")), ("value", ())])
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path, row_id, lookups):
+    base = str(tmp_path / "base")
+    rows = spark.range(20_000).selectExpr("sha2(string(id), 256) AS key", "0 AS value")
+    rows.union(pairs(spark, "('a', 1), ('b', 2), ('c', 3)")).write.parquet(base)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, row_id, 2, lookups, base)
+    table.upsert(pairs(spark, "('a', 4)"))
+    table.replace(pairs(spark, "('b', 0)"), pairs(spark, "('d', 5)"))
+    table.upsert(pairs(spark, "('a', 6)"))
+    table.upsert(pairs(spark, "('d', 7)"))
+    assert_same_rows(table.read().where("value > 0"), [("a", 6), ("c", 3), ("d", 7)])
+    assert_same_rows(table.read(before=3).where("value > 0"), [("a", 6), ("c", 3), ("d", 5)])
+
+    table.upsert(rows)
+    table.append(pairs(spark, "('e', 8)"))
+    table.upsert(pairs(spark, "('c', 9)"))
+    kinds = [path.name.split("-")[-1] for path in sorted(tmp_path.glob("pairs/*-*"))]
+    assert kinds == ["change", "change", "merged", "change", "merged", "change", "full"]
+    assert_same_rows(table.read().where("value > 0"), [("a", 6), ("c", 9), ("d", 7), ("e", 8)])
+    assert table.read().count() == 20_004
+
+
 def test_a_lookup_reads_no_more_of_a_table_ten_times_as_large(spark, tmp_path):
     def rows_scanned(size: int) -> list[int]:
         table = KeyedTable(spark, str(tmp_path / str(size)), PAIRS, lookups=PAIRS.columns)

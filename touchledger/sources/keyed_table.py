@@ -5,14 +5,14 @@ folder complete. So a write that stops midway leaves the table as it was, and wr
 number again changes nothing, which is what a restarted stream needs.
 
 A *full* load holds the whole table. A *change* load holds new rows and the keys whose older rows
-they replace. Folders older than the latest full load can be expired; nothing here deletes them.
-There must be one writer at a time.
+they replace. A *merged* load stands for all changes since the latest full load. Folders older than
+that full load can be expired; nothing here deletes them. There must be one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import takewhile
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +24,14 @@ from touchledger.sources import folders
 
 _BOOKKEEPING = {"_load": "bigint", "_is_row": "boolean", "_replaces": "boolean", "_copy": "string"}
 _PAGE_ROWS = 2_000
+_FULL, _MERGED, _CHANGE = "full", "merged", "change"
+# The table is rewritten only once its changes take this share of the bytes of its full load.
+_REWRITE_SHARE = 0.25
 
 
 class _Load(NamedTuple):
     number: int
-    is_full: bool
+    kind: str
     path: str
 
 
@@ -37,8 +40,9 @@ class KeyedTable:
 
     If one key can have very many rows, name the column that tells them apart as ``row_id``, so that
     reading can spread them. Writes take the next free load number unless given one. After
-    ``compact_after`` change loads, the next write stores the table in full again. Plain Parquet at
-    ``base`` counts as a full load before all others, and is never written.
+    ``compact_after`` change loads, the next write merges them, or stores the table in full again if
+    they have grown to a good share of it. Plain Parquet at ``base`` counts as a full load before
+    all others, and is never written.
 
     ``lookups`` are the columns that the table is searched by, the first key column among them. A
     load holds a sorted copy for each, so that Parquet's page statistics let a search for a few
@@ -64,14 +68,14 @@ class KeyedTable:
         self.base = base
         self._layout = Table(table.name, table.types | _BOOKKEEPING, table.key)
 
-    def _newest_first(self) -> Iterator[_Load]:
+    def _newest_first(self, of_kind: str = "*") -> Iterator[_Load]:
         """The complete loads. Older folders are not opened unless the caller reads on."""
-        for path in folders.matching_backwards(self.spark, f"{self.path}/*-*"):
+        for path in folders.matching_backwards(self.spark, f"{self.path}/*-{of_kind}"):
             if folders.exists(self.spark, f"{path}/_SUCCESS"):
-                number, kind = path.rpartition("/")[2].split("-")
-                yield _Load(int(number), kind == "full", path)
+                number, *_, kind = path.rpartition("/")[2].split("-")
+                yield _Load(int(number), kind, path)
         if self.base and folders.exists(self.spark, self.base):
-            yield _Load(-1, True, self.base)
+            yield _Load(-1, _FULL, self.base)
 
     def _in_effect(self, before: int | None) -> list[_Load]:
         """The latest full load and the changes after it, oldest first."""
@@ -79,8 +83,11 @@ class KeyedTable:
         for load in self._newest_first():
             if before is None or load.number < before:
                 loads.append(load)
-                if load.is_full:
+                if load.kind != _CHANGE:
                     break
+        if loads and loads[-1].kind == _MERGED:
+            merged_at = loads[-1].number
+            loads += islice((old for old in self._newest_first(_FULL) if old.number < merged_at), 1)
         return loads[::-1]
 
     def _has_load(self, number: int) -> bool:
@@ -109,7 +116,7 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame, load: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(_marked(rows, is_row=True, replaces=False), load, is_full=True)
+        self._write(_marked(rows, is_row=True, replaces=False), load, _FULL)
 
     def append(self, rows: DataFrame, load: int | None = None) -> None:
         """Add rows whose keys are new."""
@@ -131,14 +138,14 @@ class KeyedTable:
         entries = self.spark.read.schema(self._layout.ddl).parquet(*[load.path for load in loads])
         return entries.where(f"_copy = '{copy}' OR _copy IS NULL").fillna({"_load": -1})
 
-    def _laid_out(self, entries: DataFrame, is_full: bool) -> DataFrame:
-        """The entries as they are stored. Only a full load is worth a shuffle to sort it whole."""
+    def _laid_out(self, entries: DataFrame, kind: str) -> DataFrame:
+        """The entries as they are stored. One change is not worth a shuffle to sort it whole."""
         if not self.lookups:
             return self._layout.conform(entries.withColumn("_copy", F.lit(None)))
         copies = entries.withColumn("_copy", F.explode(F.lit(list(self.lookups))))
         order = ["_copy", *[F.expr(f"if(_copy = '{name}', {name}, NULL)") for name in self.lookups]]
         copies = self._layout.conform(copies)
-        return copies.orderBy(*order) if is_full else copies.sortWithinPartitions(*order)
+        return copies.sortWithinPartitions(*order) if kind == _CHANGE else copies.orderBy(*order)
 
     def _still_current(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
         """The rows whose key no later load has replaced."""
@@ -147,24 +154,37 @@ class KeyedTable:
             return rows.join(replaced, [*same_key, rows["_load"] < replaced["_load"]], "left_anti")
         (key,) = self.table.key
         latest = replaced.groupBy(key).agg(F.max("_load").alias("_latest"))
-        return broadcast_or_salt(rows, latest, key, self.row_id).where("_load >= nvl(_latest, 0)")
-
-    def _write(self, entries: DataFrame, number: int | None, is_full: bool = False) -> None:
+        return broadcast_or_salt(rows, latest, key, self.row_id).where("_load >= nvl(_latest, -1)")
+
+    def _compacted(self, loads: list[_Load], entries: DataFrame) -> tuple[DataFrame, str]:
+        """The entries and kind of a load that holds ``entries`` and makes older ones needless."""
+        first, *changes = (folders.size_in_bytes(self.spark, load.path) for load in loads)
+        if loads[0].kind == _FULL and 0 < sum(changes) < _REWRITE_SHARE * first:
+            new = self._layout.conform(entries.withColumn("_copy", F.lit(None)))
+            return self._scan(loads[1:]).unionByName(new), _MERGED
+        latest = loads[-1].number
+        older = self.read(latest + 1).withColumn("_load", F.lit(latest))
+        kept = self._still_current(older, entries.where("_replaces"))
+        rows = self.table.conform(kept).union(self.table.conform(entries.where("_is_row")))
+        return _marked(rows, is_row=True, replaces=False).withColumn("_load", F.lit(latest)), _FULL
+
+    def _write(self, entries: DataFrame, number: int | None, kind: str = _CHANGE) -> None:
         if number is None:
             number = next((load.number + 1 for load in self._newest_first()), 0)
         elif self._has_load(number):
             return
-        if not is_full and len(self._in_effect(number)) > self.compact_after:
-            replaced = entries.where("_replaces").withColumn("_load", F.lit(number))
-            kept = self._still_current(self.read(number).withColumn("_load", F.lit(0)), replaced)
-            rows = self.table.conform(kept).union(self.table.conform(entries.where("_is_row")))
-            entries, is_full = _marked(rows, is_row=True, replaces=False), True
-        path = f"{self.path}/{number:010d}-{'full' if is_full else 'change'}"
-        stored = self._laid_out(entries.withColumn("_load", F.lit(number)), is_full)
+        entries = entries.withColumn("_load", F.lit(number))
+        if kind == _CHANGE and len(loads := self._in_effect(number)) > self.compact_after:
+            entries, kind = self._compacted(loads, entries)
+        # What stopped attempts left behind stays as it is, and is never read.
+        prefix = f"{self.path}/{number:010d}"
+        stopped = len(folders.matching(self.spark, f"{prefix}-*"))
+        path = f"{prefix}-retry{stopped}-{kind}" if stopped else f"{prefix}-{kind}"
+        stored = self._laid_out(entries, kind)
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if self.lookups:
             writer = writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
-        writer.parquet(path, mode="overwrite")
+        writer.parquet(path)
 
 
 def _marked(rows: DataFrame, is_row: bool, replaces: bool) -> DataFrame:
