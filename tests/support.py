@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -115,6 +116,24 @@ def assert_matches_sql(
     assert_same_rows(result if rows is None else rows, expected.fetchall())
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block ends, the rows that each stage shuffled; automatic broadcasts are off."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+
+
 @contextmanager
 def running_jobs(request, spark: SparkSession, source: str) -> Iterator[dict[str, Future]]:
     """Start the jobs that a module's selected tests ``name``; each gives its result and rows.

@@ -13,12 +13,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
 from tests.awkward import JUNK_CHANNELS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_rows
 from touchledger import loading
 from touchledger.schemas import CONVERSIONS, COSTS, SESSIONS, Table
 from touchledger.sources import files, folders
 from touchledger.sources.inputs import read_table
 from touchledger.sources.keyed_table import KeyedTable
+from touchledger.sources.merged_table import MergedTable
 from touchledger.sources.stores import JdbcStore, open_store
 from touchledger.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
 
@@ -188,6 +189,40 @@ def test_a_lookup_reads_no_more_of_a_table_ten_times_as_large(spark, tmp_path):
         assert 0 < large < 2 * small
 
 
+def test_starting_a_merged_table_and_looking_up_many_keys_shuffle_little(spark, tmp_path):
+    rows = spark.range(100_000).selectExpr("md5(string(id)) AS key", "int(id) AS value")
+    table = MergedTable(spark, str(tmp_path), PAIRS)
+    with shuffled_rows(spark) as shuffled:
+        table.start_from(rows)
+        found = table.read(matching=rows.where("value < 3000").select("key")).collect()
+    assert sorted(row.value for row in found) == list(range(3_000))
+    assert 0 < sum(shuffled) < 20_000
+
+
+@pytest.mark.parametrize("row_id", [None, "value"])
+def test_reading_past_many_replaced_keys_shuffles_little(spark, tmp_path, row_id):
+    rows = spark.range(100_000).selectExpr("md5(string(nullif(id, 5000))) key", "int(id) value")
+    table = KeyedTable(spark, str(tmp_path), PAIRS, row_id)
+    table.overwrite(rows)
+    table.replace(rows.where("value < 3000"), rows.where("value < 10"))
+    with shuffled_rows(spark) as shuffled:
+        values = table.read().toArrow()["value"].to_pylist()
+    assert sorted(values) == [*range(10), *range(3_000, 100_000)]
+    assert 0 < sum(shuffled) < 30_000
+
+
+def test_a_lookup_of_many_keys_leaves_the_rows_of_a_hot_one_in_place(spark, tmp_path):
+    rows = spark.range(100_000).selectExpr("md5(string(least(id, 9000))) key", "int(id) value")
+    table = KeyedTable(spark, str(tmp_path), PAIRS, "value")
+    table.overwrite(rows)
+    table.replace(rows.where("value BETWEEN 4000 AND 6999"), PAIRS.empty(spark))
+    with shuffled_rows(spark) as shuffled:
+        wanted = rows.where("value BETWEEN 6000 AND 9000").select("key")
+        values = table.read(matching=wanted).toArrow()["value"].to_pylist()
+    assert sorted(values) == list(range(7_000, 100_000))
+    assert 0 < max(shuffled) < 10_000
+
+
 def test_keyed_table_ignores_failed_and_repeated_loads(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS)
     table.upsert(pairs(spark, "('a', 1)"), load=1)

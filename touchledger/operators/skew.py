@@ -31,6 +31,8 @@ _PAIRS_PER_ROW = 10
 # Up to this many wanted keys are handed to the scan, which can then skip files and pages.
 # Spark passes only the range of a longer list to Parquet, so they go in several short ones.
 _FEW_KEYS, _KEYS_PER_LIST = 100, 10
+# A Bloom filter in 64-bit words. Until it reaches its largest size, 1 in 60 other keys passes it.
+_KEYS_PER_WORD, _BITS_PER_KEY, _MOST_WORDS = 6, 4, 1 << 21
 
 # The salt of every row whose key is not hot.
 UNSALTED = -1
@@ -153,6 +155,20 @@ def lookup_join(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def join_hot_keys_in_place(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: HotKeys | None
+) -> DataFrame:
+    """Join stored ``rows`` to a table with one row per ``key``, without shuffling hot keys' rows.
+
+    Hot keys are few, so their part of ``lookup`` can be broadcast however large the rest is.
+    """
+    if not hot:
+        return rows.join(lookup, key, how)
+    of_hot_keys, others = hot.split(rows)
+    in_place = of_hot_keys.join(F.broadcast(hot.split(lookup)[0]), key, how)
+    return others.join(lookup, key, how).unionByName(in_place)
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], row_id: str, having: str = "true", **totals: str
 ) -> DataFrame:
@@ -203,15 +219,40 @@ def broadcast_or_salt(
     return lookup_join(rows, lookup.distinct(), key, row_id, how)
 
 
+def screened(
+    rows: DataFrame, keys: DataFrame, count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may agree with one of the ``count`` stored ``keys``, and those that cannot.
+
+    A broadcast Bloom filter of bounded size tells them apart, so only the former have to be
+    shuffled for an exact join. The columns of ``keys`` must have the same types in ``rows``.
+    """
+    words = min((keys.count() if count is None else count) // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = f"pmod(shiftright({hashed}, {6 * _BITS_PER_KEY}), {words})"
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright({hashed}, {6 * bit}) & 63))" for bit in range(_BITS_PER_KEY)
+    )
+    marks = keys.selectExpr(f"{word} AS _word", f"{bits} AS _bits")
+    bloom = F.broadcast(marks.groupBy("_word").agg(F.bit_or("_bits").alias("_bits")))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
 def having_key_in(rows: DataFrame, keys: DataFrame, key: str, row_id: str) -> DataFrame:
     """The ``rows`` whose ``key`` occurs in the stored table ``keys``.
 
-    A few keys become a filter that reaches the scan. More are broadcast, or else shuffled.
+    A few keys become a filter that reaches the scan. More are broadcast, or else shuffled along
+    with just the rows that are ``screened`` as possible matches.
     """
     keys = keys.select(key).dropna()
     count, fits = _measure(keys)
     if not fits:
-        return lookup_join(rows, keys.distinct(), key, row_id, "left_semi")
+        hot = None if key == row_id else hot_keys(rows, key)
+        if rows.schema[key].dataType == keys.schema[key].dataType:
+            rows, _ = screened(rows, keys, count)
+            return join_hot_keys_in_place(rows, keys.distinct(), key, "left_semi", hot)
+        return lookup_join(rows, keys.distinct(), key, row_id, "left_semi", hot)
     if count > _FEW_KEYS:
         return rows.join(F.broadcast(keys), key, "left_semi")
     kind = keys.schema[key].dataType.simpleString()

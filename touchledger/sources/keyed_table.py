@@ -18,7 +18,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.operators.skew import broadcast_or_salt, having_key_in
+from touchledger.operators.skew import (
+    having_key_in,
+    hot_keys,
+    is_small,
+    join_hot_keys_in_place,
+    screened,
+)
+from touchledger.operators.unions import stack
 from touchledger.schemas import Table
 from touchledger.sources import folders
 
@@ -101,7 +108,8 @@ class KeyedTable:
         """The table now, or as it was before the given load.
 
         ``matching`` is a stored table of one column; only rows with one of its values are read.
-        They are picked out first, so looking up a few keys never shuffles the table.
+        They are picked out first, so a lookup never shuffles the table. Nor does reading it whole:
+        only rows that a later load may have replaced are compared with the changes.
         """
         loads = self._in_effect(before)
         if not loads:
@@ -111,7 +119,14 @@ class KeyedTable:
         if matching is not None:
             rows = having_key_in(rows, matching, column, self.row_id or self.table.key[-1])
         if len(loads) > 1:
-            rows = self._still_current(rows, self._scan(loads[1:]).where("_replaces"))
+            replaced = self._scan(loads[1:]).where("_replaces").select(*self.table.key, "_load")
+            if matching is not None:
+                rows = self._still_current(rows, replaced)
+            elif is_small(replaced):
+                rows = self._not_replaced(rows, F.broadcast(replaced))
+            else:
+                doubtful, untouched = screened(rows, replaced.drop("_load"))
+                rows = stack([untouched, self._still_current(doubtful, replaced)])
         return rows.select(*self.table.columns)
 
     def overwrite(self, rows: DataFrame, load: int | None = None) -> None:
@@ -142,19 +157,31 @@ class KeyedTable:
         """The entries as they are stored. One change is not worth a shuffle to sort it whole."""
         if not self.lookups:
             return self._layout.conform(entries.withColumn("_copy", F.lit(None)))
+        if kind == _CHANGE:
+            named = {by: entries.withColumn("_copy", F.lit(by)) for by in self.lookups}
+            return stack(self._layout.conform(named[by]).sortWithinPartitions(by) for by in named)
         copies = entries.withColumn("_copy", F.explode(F.lit(list(self.lookups))))
         order = ["_copy", *[F.expr(f"if(_copy = '{name}', {name}, NULL)") for name in self.lookups]]
-        copies = self._layout.conform(copies)
-        return copies.sortWithinPartitions(*order) if kind == _CHANGE else copies.orderBy(*order)
+        return self._layout.conform(copies).orderBy(*order)
 
-    def _still_current(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
+    def _not_replaced(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
         """The rows whose key no later load has replaced."""
+        names = [f"_later_{column}" for column in self.table.key]
+        later = replaced.select(*self.table.key, "_load").toDF(*names, "_later")
+        same_key = [F.col(column) == F.col(name) for column, name in zip(self.table.key, names)]
+        return rows.join(later, [*same_key, F.expr("_load < _later")], "left_anti")
+
+    def _still_current(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
+        """Like ``_not_replaced``, for any number of replaced keys and of rows per key."""
         if self.row_id is None:
-            same_key = [rows[column] == replaced[column] for column in self.table.key]
-            return rows.join(replaced, [*same_key, rows["_load"] < replaced["_load"]], "left_anti")
+            return self._not_replaced(rows, replaced)
         (key,) = self.table.key
         latest = replaced.groupBy(key).agg(F.max("_load").alias("_latest"))
-        return broadcast_or_salt(rows, latest, key, self.row_id).where("_load >= nvl(_latest, -1)")
+        if is_small(latest):
+            dated = rows.join(F.broadcast(latest), key, "left")
+        else:
+            dated = join_hot_keys_in_place(rows, latest, key, "left", hot_keys(rows, key))
+        return dated.where("_load >= nvl(_latest, -1)")
 
     def _compacted(self, loads: list[_Load], entries: DataFrame) -> tuple[DataFrame, str]:
         """The entries and kind of a load that holds ``entries`` and makes older ones needless."""
@@ -184,7 +211,7 @@ class KeyedTable:
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if self.lookups:
             writer = writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
-        writer.parquet(path)
+        writer.parquet(path, compression="zstd")
 
 
 def _marked(rows: DataFrame, is_row: bool, replaces: bool) -> DataFrame:

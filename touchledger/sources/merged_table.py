@@ -24,7 +24,7 @@ class MergedTable:
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill the table, unless it exists, with rows that any delivery supersedes."""
-        self.stored.overwrite(rows.withColumns(dict.fromkeys(VERSION, F.lit(None))), load=0)
+        self.stored.append(rows.withColumns(dict.fromkeys(VERSION, F.lit(None))), load=0)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         return self.stored.read(before, matching).drop(*VERSION)
@@ -39,5 +39,5 @@ class MergedTable:
         is_newer = "(received_at, delivery_id) > (previous.received_at, previous.delivery_id)"
         newer = checkpointed(with_previous(delivered, known, self.table).where(is_newer))
         if not newer.isEmpty():
-            self.stored.upsert(newer, load)
+            self.stored.replace(newer.where("previous IS NOT NULL"), newer, load)
         return newer

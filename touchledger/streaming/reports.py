@@ -137,7 +137,7 @@ class _LiveReport:
 
         def attribute() -> None:
             touches = credited_touches(read_scored_history(self.spark, self.source))
-            self.attribution.overwrite(checkpointed(_credit(touches)), load=0)
+            self.attribution.append(_credit(touches), load=0)
 
         side_by_side(self.spark, copy_inputs, attribute)
         spend = _spend(read_spend(self.spark, self.source).withColumn("sign", F.lit(1)))
@@ -168,7 +168,7 @@ class _LiveReport:
     def _reattribute(self, new_sessions: DataFrame, new_orders: DataFrame, load: int) -> DataFrame:
         """Replace the credit of the affected orders, and return the difference that it makes."""
         moved = stack([new_sessions, new_sessions.select("previous.*")])
-        of_their_users = self.conversions.read(matching=moved.select("user_id"))
+        of_their_users = checkpointed(self.conversions.read(matching=moved.select("user_id")))
         orders = orders_to_rescore(of_their_users, new_orders, moved)
         weights = read_table(self.spark, self.source, WEIGHTS)
         theirs = self.sessions.read(matching=orders.select("user_id"))
@@ -199,17 +199,22 @@ def _spend_changes(
 ) -> DataFrame:
     """Minus what sessions contributed before the load changed them or their cost, plus what now."""
     new_sessions, new_costs = changed
-    ids = new_sessions.select("session_id").union(new_costs.select("session_id"))
-
-    def old_and_new(table: MergedTable, new: DataFrame) -> DataFrame:
-        old = (
-            table.read(before=load, matching=ids)
-            .join(new.selectExpr("session_id", "true AS is_replaced"), "session_id", "left")
-            .withColumn("sign", F.explode(F.expr("if(is_replaced, array(-1), array(-1, 1))")))
+    ids = checkpointed(
+        new_sessions.selectExpr("session_id", "true AS new_session").join(
+            new_costs.selectExpr("session_id", "true AS new_cost"), "session_id", "full"
         )
-        return stack([old, new.withColumn("sign", F.lit(1))]).select(*table.table.columns, "sign")
+    )
 
-    both = old_and_new(sessions, new_sessions).join(
-        old_and_new(costs, new_costs), ["session_id", "sign"], "left"
+    def old_and_new(table: MergedTable, new: DataFrame, is_new: str) -> DataFrame:
+        kept = table.read(before=load, matching=ids.where(F.isnull(is_new)).select("session_id"))
+        signed = [
+            kept.selectExpr("*", "explode(array(-1, 1)) AS sign"),
+            new.where("previous IS NOT NULL").selectExpr("previous.*", "-1 AS sign"),
+            new.selectExpr("*", "1 AS sign"),
+        ]
+        return stack(rows.select(*table.table.columns, "sign") for rows in signed)
+
+    both = old_and_new(sessions, new_sessions, "new_session").join(
+        old_and_new(costs, new_costs, "new_cost"), ["session_id", "sign"], "left"
     )
     return _spend(both)
