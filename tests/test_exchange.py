@@ -5,15 +5,18 @@ import json
 import urllib.error
 import urllib.request
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, database, sql_rows, write_tables
 from touchledger import exchange, plans
 from touchledger.__main__ import API_KEY_VARIABLE, main
-from touchledger.exchange.client import exchange_requests, http_transport
+from touchledger.exchange.client import _sender, exchange_requests, http_transport
 from touchledger.exchange.remote_run import remote_attribution_run
 from touchledger.exchange.requests import journey_documents
 from touchledger.operators.journeys import build_journeys
@@ -136,6 +139,34 @@ def test_a_stop_in_mid_task_repeats_only_the_request_in_flight(spark, tmp_path):
     assert exchange.scoring_replies_unpack(spark, output).count() == 300
 
 
+@pytest.mark.parametrize(
+    "storage, files", [(LocalFileSystem(), 1), (SubTreeFileSystem("/", LocalFileSystem()), 30)]
+)
+def test_a_retried_task_resumes_from_its_journal(tmp_path, monkeypatch, storage, files):
+    def crash_at_thirty(request_id: int) -> int:
+        notes = "".join(path.read_text() for path in tmp_path.rglob("*.json"))
+        assert notes.count("received_at") == request_id
+        if request_id == 30:
+            raise RuntimeError("crashed")
+        return 200
+
+    def attempt(calls, answer) -> list[int]:
+        requests = pa.record_batch({"request_id": range(40), "request_json": ["{}"] * 40})
+        journal = str(tmp_path) if files == 1 else str(tmp_path).lstrip("/")
+        batches = _sender(recording(calls, answer), storage, journal, 1, 0)(iter([requests]))
+        return [json.loads(note.as_py())["request_id"] for batch in batches for note in batch[0]]
+
+    monkeypatch.setattr("pyspark.TaskContext.get", lambda: SimpleNamespace(partitionId=lambda: 3))
+    with pytest.raises(RuntimeError, match="crashed"):
+        attempt(tmp_path / "first", crash_at_thirty)
+    assert len(journals := list(tmp_path.rglob("*.json"))) == files
+    with journals[0].open("a") as journal:
+        # A made-up note that the crash cut short.
+        journal.write('{"request_id": 30, "http_st')
+    assert sorted(attempt(tmp_path / "retry", lambda request_id: 200)) == list(range(40))
+    assert (tmp_path / "retry").read_text().split() == list(map(str, range(30, 40)))
+
+
 def test_error_pages_are_no_answers_and_missing_documents_are_reported(spark, tmp_path):
     bodies = [None, "<html>", '{"statusCode": 200', '{"statusCode": 500}', '{"statusCode": 206}']
     requests = numbered_requests(spark, 5).union(spark.sql("SELECT 5, NULL"))

@@ -7,6 +7,7 @@ this package installed.
 from __future__ import annotations
 
 import datetime as dt
+import io
 import json
 import math
 import time
@@ -14,19 +15,20 @@ import urllib.error
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import suppress
 from http.client import HTTPException
+from itertools import batched, chain
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchledger.operators.skew import most_pieces
 from touchledger.schemas import REPLIES, Table
 from touchledger.sources import folders
 from touchledger.sources.files import quarantine
 from touchledger.sources.stores import FolderStore
-from touchledger.workspace import checkpointed
 
 # Takes a request's id and document and returns the HTTP status and body of the reply.
 # Raises OSError if no reply came.
@@ -41,6 +43,9 @@ EXCHANGE_LOG = Table(
 
 # Statuses that fault the document itself: unreadable, too large, unprocessable.
 _REFUSED_FOR_GOOD = (400, 413, 422)
+# File systems that keep what was flushed to an open file. Object stores keep only closed files.
+_FLUSHING = ("local", "hdfs")
+_NOTES_PER_BATCH = 100
 
 
 def http_transport(url: str, headers: Mapping[str, str], timeout: float = 60) -> Transport:
@@ -83,7 +88,8 @@ def exchange_requests(
 
     Each reply is noted in a journal as it arrives, so neither a retried task nor a run after a stop
     sends an answered request again. Executors write that journal with PyArrow, which must be able
-    to open ``output``. Returns each request's latest exchange.
+    to open ``output``. A task sends about ``requests_per_task`` requests, or more once there are
+    enough tasks to fill every shuffle partition. Returns each request's latest exchange.
     """
     spark = requests.sparkSession
     log = _ReplyLog(spark, output)
@@ -91,9 +97,9 @@ def exchange_requests(
     documents = requests.select("request_id", "request_json")
     quarantine(documents.where("request_json IS NULL"), output, "unsent_requests")
     unanswered = documents.join(log.read().where("answered"), "request_id", "left_anti")
-    pending = checkpointed(unanswered.where("request_json IS NOT NULL"))
+    pending = unanswered.where("request_json IS NOT NULL")
 
-    if tasks := math.ceil(pending.count() / requests_per_task):
+    if tasks := min(math.ceil(pending.count() / requests_per_task), most_pieces(spark)):
         journal = f"{log.journals}/{uuid.uuid4().hex}"
         storage, folder = FileSystem.from_uri(folders.uri(spark, journal))
         storage.create_dir(folder)
@@ -131,7 +137,8 @@ class _ReplyLog:
         """Add the replies that only journals hold, and mark those journals as recorded."""
         for journal in folders.matching(self.spark, f"{self.journals}/*"):
             if not folders.exists(self.spark, marker := f"{journal}/_RECORDED"):
-                replies = self._replies(self.spark.read.text(journal)).dropna(subset="received_at")
+                notes = self.spark.read.text(journal, recursiveFileLookup=True)
+                replies = self._replies(notes).dropna(subset="received_at")
                 new = replies.join(self.read(), "reply_id", "left_anti")
                 new.write.parquet(self.path, mode="append")
                 folders.create(self.spark, marker)
@@ -172,17 +179,38 @@ def _sender(
             "received_at": dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(),
         }
 
-    def noted(request_id: int, document: str) -> str:
-        path = f"{journal}/{request_id}.json"
-        with suppress(FileNotFoundError, ValueError), storage.open_input_stream(path) as earlier:
-            return json.dumps(json.loads(earlier.read()))
-        note = json.dumps(exchange(request_id, document))
-        with storage.open_output_stream(path) as file:
-            file.write(note.encode())
-        return note
+    def earlier_notes(folder: str, done: set[int]) -> Iterator[str]:
+        """The whole notes that failed attempts at this task left; adds their ids to ``done``."""
+        for entry in storage.get_file_info(FileSelector(folder)):
+            with io.BufferedReader(storage.open_input_stream(entry.path)) as lines:
+                for line in lines:
+                    try:
+                        done.add(json.loads(line)["request_id"])
+                    except ValueError:
+                        continue
+                    yield line.decode()
+
+    def noted(folder: str, notes: Iterator[str]) -> Iterator[str]:
+        """The notes, each made safe before the next is asked for; in one file where possible."""
+        for first in notes:
+            with storage.open_output_stream(f"{folder}/{uuid.uuid4().hex}.json") as file:
+                for note in chain([first], notes if storage.type_name in _FLUSHING else ()):
+                    file.write(f"{note}\n".encode())
+                    file.flush()
+                    yield note
+
+    def new_notes(batches: Iterator[pa.RecordBatch], done: set[int]) -> Iterator[str]:
+        for batch in batches:
+            for request_id, document in zip(batch[0].to_pylist(), batch[1]):
+                if request_id not in done:
+                    done.add(request_id)
+                    yield json.dumps(exchange(request_id, document.as_py()))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"value": list(map(noted, *batch.to_pydict().values()))})
+        storage.create_dir(folder := f"{journal}/{TaskContext.get().partitionId()}")
+        done: set[int] = set()
+        notes = chain(earlier_notes(folder, done), noted(folder, new_notes(batches, done)))
+        for some in batched(notes, _NOTES_PER_BATCH):
+            yield pa.record_batch({"value": list(some)})
 
     return send

@@ -14,7 +14,7 @@ from touchledger.schemas import ATTRIBUTION, RULES
 from touchledger.sources.documents import scored_items
 from touchledger.sources.files import quarantine
 from touchledger.sources.stores import Source
-from touchledger.workspace import checkpointed
+from touchledger.workspace import checkpointed, stored
 
 
 def remote_attribution_run(
@@ -35,7 +35,7 @@ def remote_attribution_run(
     """
     batch = Batch(spark, source, output, Profile.CORRECTED, warehouse)
     journeys = batch.journeys(numbered=True)
-    documents = checkpointed(journey_documents(journeys, batch.source.read(RULES)))
+    documents = stored(journey_documents(journeys, batch.source.read(RULES)))
     outbox, requests = store_requests(documents, batch.output)
     answers = exchange_requests(requests, transport, outbox).where("answered")
 
@@ -52,13 +52,15 @@ def _credit(journeys: DataFrame, documents: DataFrame, answers: DataFrame) -> Da
     """Every sent session with its ``ihc``: the reply's last score for it, weighted, or null."""
     replies = answers.withColumns(dict.fromkeys(["reply_id", "received_at"], F.lit(None)))
     item = ["request_id", "conversion_id", "session_id"]
-    scores = scored_items(replies).dropna(subset="ihc").groupBy(*item)
+    # A filter on the items would be pushed down and read each score from its JSON a second time.
+    last_score = F.expr("max_by(ihc, position) FILTER (WHERE ihc IS NOT NULL) AS ihc")
+    scores = scored_items(replies).groupBy(*item).agg(last_score)
     chunks = with_group_totals(
         documents.drop("request_json"), ["conversion_id"], "chunk_no", length="sum(records)"
     )
     return (
         journeys.withColumn("chunk_no", chunk_number())
         .join(chunks, ["conversion_id", "chunk_no"])
-        .join(scores.agg(F.max_by("ihc", "position").alias("ihc")), item, "left")
+        .join(scores, item, "left")
         .selectExpr("conversion_id AS conv_id", "session_id", "ihc * records / length AS ihc")
     )
