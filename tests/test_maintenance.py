@@ -61,6 +61,19 @@ def test_an_older_feed_does_not_undo_a_newer_one(spark, tmp_path):
     assert merged.collect() == [("a", None, 1, "updated")]
 
 
+def test_an_upsert_names_only_stored_keys_that_differ_as_replaced(spark, tmp_path):
+    stored = [("same", 1), ("unknown", None), ("restated", 1), ("withdrawn", 1)]
+    sent = [("same", 1), ("unknown", None), ("restated", 2), ("withdrawn", None), ("new", 3)]
+    feed = [(number, "2024-01-01", *row) for number, row in enumerate(sent)]
+    source = write_tables(tmp_path, session_costs=stored, cost_feed=feed)
+    merged = loading.session_costs_upsert(spark, source, str(tmp_path / "out"))
+    assert_same_rows(merged.select("session_id", "cost"), sent)
+    written = changes(spark, tmp_path / "out/session_costs")
+    replaced = [("restated",), ("withdrawn",)]
+    assert_same_rows(written.where("_replaces").select("session_id"), replaced)
+    assert_same_rows(written.where("_is_row").select("session_id"), [*replaced, ("new",)])
+
+
 def test_only_affected_orders_are_scored_again(spark, tmp_path):
     def session(name, user, day):
         return name, user, f"2024-01-{day}", "10:00:00", "Mail", 1, 0, 0

@@ -50,12 +50,15 @@ class FeedLoader:
         """Give each delivered key its latest complete version, and return those rows."""
         self.start(table)
         feed, log = self.feed(table), self._log(table)
-        delivered = checkpointed(latest_versions(feed, table))
-        keys = delivered.select(*table.key)
-        logged = checkpointed(self.warehouse.read(log, keys))
-        latest = checkpointed(log.conform(latest_versions(stack([delivered, logged]), table)))
-        self._update(log, latest.subtract(logged))
-        self._update(table, table.conform(latest).subtract(self.warehouse.read(table, keys)))
+        latest = checkpointed(latest_versions(feed, table))
+        keys = latest.select(*table.key)
+        if not self.warehouse.read(log).isEmpty():
+            logged = checkpointed(self.warehouse.read(log, keys))
+            latest = checkpointed(latest_versions(stack([latest, logged]), table))
+            self._update(log, latest, logged)
+        elif not latest.isEmpty():
+            self.warehouse.update(log, log.empty(latest.sparkSession), latest)
+        self._update(table, latest, self.warehouse.read(table, keys))
         quarantine(incomplete_rows(feed, table), self.output, _FEED_OF[table.name].name)
         return table.conform(latest)
 
@@ -82,9 +85,17 @@ class FeedLoader:
         self.warehouse.create(log)
         return log
 
-    def _update(self, table: Table, rows: DataFrame) -> None:
-        if not (rows := checkpointed(rows)).isEmpty():
-            self.warehouse.update(table, rows, rows)
+    def _update(self, table: Table, rows: DataFrame, stored: DataFrame) -> None:
+        """Write those ``rows``, one per key, that are not among the ``stored`` rows of their keys.
+
+        Only keys that were stored are named as replaced, which spares every later read the others.
+        """
+        row = F.struct(*table.columns)
+        known = table.conform(stored).groupBy(*table.key).agg(F.collect_set(row).alias("known"))
+        compared = table.conform(rows).join(known, list(table.key), "left")
+        changed = checkpointed(compared.where(F.isnull("known") | ~F.array_contains("known", row)))
+        if not changed.isEmpty():
+            self.warehouse.update(table, changed.where("known IS NOT NULL"), changed)
 
 
 def conversions_append(
