@@ -7,7 +7,7 @@ from operator import xor
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_rows
 from touchledger.operators.groups import Groups, after, before, overall
 from touchledger.operators.history import History
 from touchledger.operators.skew import (
@@ -121,6 +121,20 @@ def test_touches_spread_a_user_who_is_hot_on_both_sides(
     assert largest_task_share(touches) < 0.25
 
 
+def test_journeys_shuffle_few_sessions_of_users_who_never_buy(spark):
+    sessions = lopsided(spark, 240_000).where("user_id != 'hot' OR id < 140000")
+    sessions = sessions.selectExpr("user_id", "id AS session_id", "0 AS event_at")
+    orders = spark.range(3_000).selectExpr(
+        "if(id = 0, 'hot', string(id)) AS user_id", "id AS conv_id", "1 AS conv_at"
+    )
+    with shuffled_rows(spark) as shuffled:
+        journeys = History.of_timed(sessions, orders).journeys().add(length=overall.count())
+        lengths = journeys.rows.groupBy("length").count().collect()
+    assert journeys.has_slices
+    assert_same_rows(lengths, [(70_000, 70_000), (4, 4 * 2_999)])
+    assert 0 < max(shuffled) < 90_000
+
+
 def test_only_small_tables_are_broadcast(spark):
     few, many = spark.range(100), spark.range(1_000_000)
     wide = few.selectExpr("repeat(id, 200000)")

@@ -125,6 +125,20 @@ class Groups:
             rows = hot.salted(rows, _SLICE, row_id)
         return cls(rows, tuple(keys), has_slices=bool(hot))
 
+    @classmethod
+    def of_parts(
+        cls,
+        of_hot_keys: DataFrame,
+        others: DataFrame,
+        keys: Sequence[str],
+        row_id: str,
+        hot: HotKeys,
+    ) -> Groups:
+        """Like ``unordered``, for rows that are costly to make: ``others`` are made only once."""
+        slices = hot.salted(of_hot_keys, _SLICE, row_id)
+        rows = others.withColumn(_SLICE, F.lit(UNSALTED)).unionByName(slices)
+        return cls(rows, tuple(keys), has_slices=True)
+
     @property
     def rows(self) -> DataFrame:
         return self.sliced_rows.drop(_SLICE)

@@ -18,7 +18,7 @@ from touchledger.functions.evaluation import computed_once
 from touchledger.functions.times import parse_clock, parse_moment
 from touchledger.operators.groups import Groups
 from touchledger.operators.scoring import with_scores
-from touchledger.operators.skew import HotKeys, hot_keys_by_side
+from touchledger.operators.skew import HotKeys, hot_keys_by_side, is_small, screened
 
 # Orders sort before sessions of the same second, which are not part of their journeys.
 TIMELINE_ORDER = ("moment", "is_session", "row_id")
@@ -130,12 +130,26 @@ class History:
 
     def journeys(self) -> Groups:
         """The touches grouped by order, for totals over each journey."""
-        return Groups.unordered(self.touches(), ["conv_id"], "session_id", self.hot_visitors)
+        history, hot = self._of_likely_buyers(), self.hot_visitors
+        if not hot:
+            return Groups.unordered(history.touches(), ["conv_id"], "session_id", hot)
+        crowded, ordinary = (
+            replace(self, sessions=sessions, orders=orders)
+            for sessions, orders in zip(hot.split(history.sessions), hot.split(self.orders))
+        )
+        others = replace(ordinary, hot_visitors=HotKeys(hot.columns, {})).touches()
+        return Groups.of_parts(crowded.touches(), others, ["conv_id"], "session_id", hot)
 
     def ordered_journeys(self) -> Groups:
         """The touches grouped by order and sorted by time, then session id."""
-        order = ["event_at", "session_id"]
-        return Groups.ordered(self.touches(), ["conv_id"], order, self.hot_visitors)
+        touches, order = self._of_likely_buyers().touches(), ["event_at", "session_id"]
+        return Groups.ordered(touches, ["conv_id"], order, self.hot_visitors)
+
+    def _of_likely_buyers(self) -> History:
+        """Where sessions must be shuffled to meet the orders, drop most that will meet none."""
+        if is_small(self.orders):
+            return self
+        return self.with_sessions(screened(self.sessions, self.orders.select("user_id"))[0])
 
     def events(self, *columns: str) -> DataFrame:
         """Sessions and orders in one table; ``columns`` of one kind are null for the other."""

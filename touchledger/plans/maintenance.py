@@ -66,7 +66,7 @@ def attribution_incremental_merge(
 
     crediting = store.read(ATTRIBUTION, matching=sessions.select("session_id"))
     named = checkpointed(stack([delivered, crediting]).select("conv_id").distinct())
-    of_their_users = store.read(CONVERSIONS, matching=sessions.select("user_id"))
+    of_their_users = checkpointed(store.read(CONVERSIONS, matching=sessions.select("user_id")))
     orders = orders_to_rescore(of_their_users, store.read(CONVERSIONS, matching=named), sessions)
     journeys = store.read(SESSIONS, matching=orders.select("user_id"))
     credit = checkpointed(ATTRIBUTION.conform(rescore(journeys, orders, weights)))
