@@ -17,13 +17,18 @@ def read_delivery_folder(spark: SparkSession, path: str, target: Table) -> DataF
     """The CSV files of a folder as rows of ``csv_files``.
 
     A file's id is the number that it is named by, as in ``17.csv``, or else a hash of its path.
+
+    Spark would start a task for every few dozen files however small, in each later step as well.
+    They are read in no more tasks than a shuffle of their lines has, or than there are cores.
     """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     number = F.regexp_extract("_metadata.file_name", r"^(-?[0-9]+)(\.csv)?$", 1).try_cast("bigint")
-    return spark.read.text(path, wholetext=True).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.coalesce(number, F.xxhash64("_metadata.file_path")).alias("file_id"),
         F.lit(target.name).alias("target_table"),
         F.col("value").alias("file_text"),
     )
+    return files.coalesce(max(partitions, spark.sparkContext.defaultParallelism))
 
 
 def file_lines(files: DataFrame) -> DataFrame:
