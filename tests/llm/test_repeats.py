@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.samples import documents, odd_documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_rows
 from touchledger.llm.anchors import anchor_runs
 from touchledger.llm.repeats import remove_repeats
 from touchledger.llm.suffix_array import adjacent_common_prefixes, sort_suffixes
@@ -89,5 +89,15 @@ def test_a_phrase_too_frequent_for_one_block(spark, rng):
     assert_equals_brute_force(spark, [*enumerate(texts), (200, texts[0])], 40, block_bytes=1500)
 
 
+def test_results_are_not_handed_back_to_every_copy_of_a_piece(spark, rng):
+    text = rng.randbytes(3_000).hex()
+    edited = [f"{text[:at]}!{text[at:]}" for at in range(0, len(text), 200)]
+    rows = [*enumerate([text] * 170 + edited), (0, text)]
+    with shuffled_rows(spark) as shuffled:
+        assert_equals_brute_force(spark, rows, 200)
+    # Only the step that finds the shared anchors moves a row for each piece of each copy.
+    assert sum(count > 40 * len(rows) for count in shuffled) == 1
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

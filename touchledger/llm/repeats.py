@@ -6,13 +6,16 @@ Equal windows have equal anchors, so a block of whole anchor groups misses no ma
 whose anchor occurs once needs no block at all. Identical pieces enter a block once, with their
 count. In each block's suffix array, neighbours with a long common prefix are the repeats.
 
+Blocks report the other windows, the *lone* ones. Each of those has just one place, so no result has
+to be handed back to the copies of a piece: what is not lone in a text's pieces is repeated.
+
 A frequent phrase can give one anchor more pieces than a block may hold. Those pieces go through the
 same steps again, as texts with longer anchors, until an anchor is the whole window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 
 import numpy as np
@@ -24,15 +27,18 @@ from touchledger.llm.anchors import LONGEST_WINDOW, anchor_runs
 from touchledger.llm.batches import byte_view, portions, run_starts, whole_groups
 from touchledger.llm.rows import row_key, text_or_empty
 from touchledger.llm.suffix_array import adjacent_common_prefixes, sort_suffixes
-from touchledger.operators.skew import broadcast_or_salt, lookup_join, with_group_totals
+from touchledger.operators.skew import broadcast_or_salt, with_group_totals
 from touchledger.workspace import releasing_shuffles, stored
 
 _FIRST_ANCHOR_BYTES = 32
 _SLACK_DIVISOR = 8
 _SWEEPS_PER_BATCH, _PIECES_PER_BATCH, _BYTES_PER_BATCH = 16, 10_000, 1 << 22
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_RUN_COLUMNS = "anchor long, start long, windows long"
+_ANY_PLACE = "min(struct(key, start, windows)) AS place"
 
 Batches = Iterable[pa.RecordBatch]
+Ranges = Iterable[Sequence[int]]
 
 
 def remove_repeats(
@@ -62,13 +68,17 @@ def remove_repeats(
     )
     with releasing_shuffles(documents.sparkSession):
         slack = max(min_bytes - _FIRST_ANCHOR_BYTES, min_bytes // 2)
-        repeated = _repeated_windows(texts, min_bytes, slack, block_bytes)
-        covered = f"collect_set(struct(start, start + windows + {min_bytes - 1} AS end))"
-        covers = stored(repeated.groupBy("key").agg(F.expr(f"sort_array({covered}) AS covered")))
+        shared = _shared_runs(_runs(texts, min_bytes, slack))
+        lone = _lone_windows(_pieces(texts, shared, min_bytes), min_bytes, slack, block_bytes)
+        of_text = F.expr("sort_array(collect_list(array(start, start + windows))) AS lone")
+        ranges = "sort_array(transform(runs, r -> array(r.start, r.start + r.windows))) AS shared"
+        covers = stored(
+            shared.selectExpr("key", ranges).join(lone.groupBy("key").agg(of_text), "key", "left")
+        )
     columns = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return (
         texts.join(covers, "key", "left")
-        .mapInArrow(_cut_out, _keyed(texts, columns))
+        .mapInArrow(lambda batches: _cut_out(batches, min_bytes), _keyed(texts, columns))
         .select(F.col("key.id").alias(id_col), "n_bytes", "spans", "kept")
     )
 
@@ -77,9 +87,8 @@ def _keyed(texts: DataFrame, columns: str) -> str:
     return f"key {texts.schema['key'].dataType.simpleString()}, {columns}"
 
 
-def _repeated_windows(texts: DataFrame, window: int, slack: int, block_bytes: int) -> DataFrame:
-    """Runs (``key``, ``start``, ``windows``) of the windows that occur twice or more."""
-    pieces = stored(_shared_pieces(texts, window, slack))
+def _lone_windows(pieces: DataFrame, window: int, slack: int, block_bytes: int) -> DataFrame:
+    """Runs (``key``, ``start``, ``windows``) of the pieces' windows that occur only once."""
     crowded = stored(
         pieces.select("anchor", "digest", "windows")
         .distinct()
@@ -95,16 +104,16 @@ def _repeated_windows(texts: DataFrame, window: int, slack: int, block_bytes: in
             _distinct(broadcast_or_salt(pieces, crowded, "anchor", "key", how))
             for how in ("left_anti", "left_semi")
         )
-        again = _repeated_windows(stored(frequent), window, slack // _SLACK_DIVISOR, block_bytes)
+        texts, slack = stored(frequent), slack // _SLACK_DIVISOR
+        runs = _runs(texts, window, slack)
+        shorter = _pieces(texts, _shared_runs(runs), window)
+        again = _unshared_runs(runs).union(_lone_windows(shorter, window, slack, block_bytes))
         found = _search(ordinary, window, block_bytes).union(again)
-    in_pieces = stored(found.toDF("digest", "offset", "windows"))
-    places = pieces.select("key", "start", "digest")
-    located = lookup_join(places, in_pieces, "digest", "key", "inner")
-    return located.selectExpr("key", "start + offset AS start", "windows")
+    return stored(found.selectExpr("key.key AS key", "key.start + start AS start", "windows"))
 
 
-def _shared_pieces(texts: DataFrame, window: int, slack: int) -> DataFrame:
-    """The ``piece`` of text under each run of windows whose anchor is seen more than once."""
+def _runs(texts: DataFrame, window: int, slack: int) -> DataFrame:
+    """All windows of the texts, in runs that have one ``anchor``."""
 
     def find_runs(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,6 +124,25 @@ def _shared_pieces(texts: DataFrame, window: int, slack: int) -> DataFrame:
                 seen = sightings * batch["copies"].to_numpy()[text]
                 yield pa.record_batch({"key": batch["key"].take(text), **run, "sightings": seen})
 
+    return stored(texts.mapInArrow(find_runs, _keyed(texts, f"{_RUN_COLUMNS}, sightings long")))
+
+
+def _shared_runs(runs: DataFrame) -> DataFrame:
+    """Each text's ``runs`` whose anchor is seen more than once."""
+    shared = with_group_totals(runs, ["anchor"], "key", "seen > 1", seen="sum(sightings)")
+    of_text = F.expr("collect_set(struct(anchor, start, windows)) AS runs")
+    return stored(shared.groupBy("key").agg(of_text))
+
+
+def _unshared_runs(runs: DataFrame) -> DataFrame:
+    """The runs whose anchor is seen only once, so that all their windows are lone."""
+    anchors = runs.groupBy("anchor").agg(F.sum("sightings").alias("seen"), F.expr(_ANY_PLACE))
+    return anchors.where("seen = 1").select("place.*")
+
+
+def _pieces(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
+    """The ``piece`` of text under each of the wanted ``runs``."""
+
     def cut_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = byte_view(batch["text"])
@@ -130,38 +158,34 @@ def _shared_pieces(texts: DataFrame, window: int, slack: int) -> DataFrame:
                 run = dict(zip(runs.column_names, runs.columns))
                 yield pa.record_batch({**owner, **run, "piece": cut})
 
-    run_columns = "anchor long, start long, windows long"
-    runs = stored(texts.mapInArrow(find_runs, _keyed(texts, f"{run_columns}, sightings long")))
-    shared = with_group_totals(runs, ["anchor"], "key", "seen > 1", seen="sum(sightings)")
-    of_text = F.expr("collect_set(struct(anchor, start, windows)) AS runs")
-    wanted = shared.groupBy("key").agg(of_text)
-    return (
-        texts.join(stored(wanted), "key")
-        .mapInArrow(cut_pieces, _keyed(texts, f"copies long, {run_columns}, piece binary"))
+    return stored(
+        texts.join(wanted, "key")
+        .mapInArrow(cut_pieces, _keyed(texts, f"copies long, {_RUN_COLUMNS}, piece binary"))
         .withColumn("digest", F.unhex(F.sha2("piece", 256)))
     )
 
 
 def _distinct(pieces: DataFrame) -> DataFrame:
-    """Each piece once, as a text whose key is its digest."""
-    same = ["anchor", F.col("digest").alias("key"), F.col("piece").alias("text")]
-    return pieces.groupBy(*same).agg(F.sum("copies").alias("copies"))
+    """Each piece once, as a text whose key is one of its places."""
+    same = pieces.groupBy("anchor", F.col("piece").alias("text"))
+    counted = same.agg(F.expr(_ANY_PLACE), F.sum("copies").alias("copies"))
+    return counted.withColumnRenamed("place", "key")
 
 
 def _search(pieces: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """The repeated windows of the pieces, from one suffix array per block of anchor groups."""
+    """The lone windows of the pieces, from one suffix array per block of anchor groups."""
 
     def search_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, ["anchor"]):
             groups = np.append(run_starts(batch["anchor"].to_numpy()), len(batch))
             for first, stop in portions(byte_view(batch["text"])[1][groups], block_bytes):
-                yield _repeats_in_block(batch[groups[first] : groups[stop]], window)
+                yield _lone_in_block(batch[groups[first] : groups[stop]], window)
 
     by_anchor = pieces.repartition("anchor").sortWithinPartitions("anchor")
     return by_anchor.mapInArrow(search_blocks, _keyed(pieces, "start long, windows long"))
 
 
-def _repeats_in_block(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def _lone_in_block(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
     text, offsets = byte_view(pieces["text"])
     sizes = np.diff(offsets)
     starts_window = np.arange(len(text)) + window <= np.repeat(offsets[1:], sizes)
@@ -171,21 +195,23 @@ def _repeats_in_block(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
     repeated = starts_window & np.repeat(pieces["copies"].to_numpy() > 1, sizes)
     repeated[suffixes[:-1][equal]] = repeated[suffixes[1:][equal]] = True
-    starts = np.union1d(run_starts(repeated), offsets[:-1])
-    lengths = np.diff(starts, append=len(text))[repeated[starts]]
-    starts = starts[repeated[starts]]
+    lone = starts_window & ~repeated
+    starts = np.union1d(run_starts(lone), offsets[:-1])
+    lengths = np.diff(starts, append=len(text))[lone[starts]]
+    starts = starts[lone[starts]]
     piece = np.searchsorted(offsets, starts, side="right") - 1
     return pa.record_batch(
         {"key": pieces["key"].take(piece), "start": starts - offsets[piece], "windows": lengths}
     )
 
 
-def _cut_out(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _cut_out(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, stop in portions(byte_view(batch["text"])[1], _BYTES_PER_BATCH):
             rows = batch[first:stop]
             texts = rows["text"].to_pylist()
-            spans = [_maximal(covered or []) for covered in rows["covered"].to_pylist()]
+            ranges = zip(rows["shared"].to_pylist(), rows["lone"].to_pylist())
+            spans = [_covered(shared or [], lone or [], window) for shared, lone in ranges]
             yield pa.record_batch(
                 {
                     "key": rows["key"],
@@ -196,14 +222,20 @@ def _cut_out(batches: Batches) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _maximal(covered: list[dict]) -> list[tuple[int, int]]:
+def _covered(shared: Ranges, lone: Ranges, window: int) -> list[tuple[int, int]]:
+    """The bytes under the windows that start in ``shared`` but not in its part ``lone``."""
+    outer, inner = ({edge for span in _maximal(part) for edge in span} for part in (shared, lone))
+    return _maximal((start, end + window - 1) for start, end in batched(sorted(outer ^ inner), 2))
+
+
+def _maximal(ranges: Ranges) -> list[tuple[int, int]]:
     """Sorted ranges, with those that overlap or touch made one."""
     spans: list[tuple[int, int]] = []
-    for cover in covered:
-        if spans and cover["start"] <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], max(spans[-1][1], cover["end"]))
+    for start, end in ranges:
+        if spans and start <= spans[-1][1]:
+            spans[-1] = (spans[-1][0], max(spans[-1][1], end))
         else:
-            spans.append((cover["start"], cover["end"]))
+            spans.append((start, end))
     return spans
 
 
