@@ -134,6 +134,26 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
 
 
+@contextmanager
+def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block ends, the rows that each stage read from files; automatic broadcasts are off.
+
+    Streams run under job groups of their own, so this counts all stages that begin in the block.
+    """
+    context, counts = spark.sparkContext, []
+    first = context._jsc.sc().dagScheduler().nextJobId()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield counts
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, range(first, context._jsc.sc().dagScheduler().nextJobId()))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs if job for stage in job.stageIds})
+    counts += [store.lastStageAttempt(stage).inputRecords() for stage in stages]
+
+
 @contextmanager
 def running_jobs(request, spark: SparkSession, source: str) -> Iterator[dict[str, Future]]:
     """Start the jobs that a module's selected tests ``name``; each gives its result and rows.

@@ -13,7 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
 from tests.awkward import JUNK_CHANNELS
-from tests.support import assert_same_rows, shuffled_rows
+from tests.support import assert_same_rows, scanned_rows, shuffled_rows
 from touchledger import loading
 from touchledger.schemas import CONVERSIONS, COSTS, SESSIONS, Table
 from touchledger.sources import files, folders
@@ -21,7 +21,7 @@ from touchledger.sources.inputs import read_table
 from touchledger.sources.keyed_table import KeyedTable
 from touchledger.sources.merged_table import MergedTable
 from touchledger.sources.stores import JdbcStore, open_store
-from touchledger.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
+from touchledger.workspace import CHECKPOINT_SETTING, checkpointed, output_folder, shared_folder
 
 PAIRS = Table("pairs", {"key": "string", "value": "int"}, key=("key",))
 
@@ -223,6 +223,19 @@ def test_a_lookup_of_many_keys_leaves_the_rows_of_a_hot_one_in_place(spark, tmp_
     assert 0 < max(shuffled) < 10_000
 
 
+def test_a_lookup_of_many_keys_scans_its_table_once_despite_a_hot_one(spark, tmp_path):
+    rows = spark.range(100_000).selectExpr(
+        "md5(string(nullif(least(id, 9000), 8000))) AS key", "int(id) AS value"
+    )
+    table = KeyedTable(spark, str(tmp_path), PAIRS, "value")
+    table.overwrite(rows)
+    wanted = checkpointed(rows.where("value BETWEEN 6000 AND 9010").select("key"))
+    with scanned_rows(spark) as scanned:
+        values = table.read(matching=wanted).toArrow()["value"].to_pylist()
+    assert sorted(values) == [*range(6_000, 8_000), *range(8_001, 100_000)]
+    assert sum(scanned) == 100_000
+
+
 def test_keyed_table_ignores_failed_and_repeated_loads(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS)
     table.upsert(pairs(spark, "('a', 1)"), load=1)

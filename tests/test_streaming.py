@@ -9,7 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    scanned_rows,
+    sql_rows,
+    write_rows,
+    write_tables,
+)
 from touchledger import streaming
 from touchledger.schemas import CONVERSION_FEED, COST_FEED, REPLIES, SESSION_FEED
 from touchledger.sources.keyed_table import KeyedTable
@@ -134,6 +141,40 @@ def test_a_corrected_session_takes_its_early_cost_along(inbox):
     assert inbox.run(streaming.stream_channel_spend) == [("Search", "2024-01-01", 1, 1, 2)]
 
 
+def test_a_batch_of_the_live_report_searches_sessions_and_costs_once_by_id(spark, tmp_path):
+    names, output = [f"{number:05}" for number in range(20_000)], str(tmp_path / "out")
+    stored = {
+        "session_sources": [visit(0, name, "2024-01-01")[2:] for name in names],
+        "session_costs": [(name, 1) for name in names],
+    }
+    streaming.stream_channel_report(spark, write_tables(tmp_path, **stored), output, Pace(1))
+    source = write_tables(
+        tmp_path,
+        **stored,
+        session_feed=[visit(int(name), name, "2024-01-02") for name in names[::100]],
+        cost_feed=[(int(name), "2024-01-02", name, 2) for name in names[50::100]],
+    )
+    with scanned_rows(spark) as scanned:
+        report = streaming.stream_channel_report(spark, source, output, Pace(1))
+    assert_matches_sql(report, source, statement_of(streaming.stream_channel_report))
+    assert 0 < sum(scanned) < 2.5 * len(names)
+
+
+def test_the_live_report_keeps_repeated_and_null_ids_and_ignores_stale_rows(spark, tmp_path):
+    output = str(tmp_path / "out")
+    stored = {
+        "session_sources": [visit(0, name, "2024-01-01")[2:] for name in ("a", "a", "b", None)],
+        "session_costs": [("a", 1), ("b", 10), ("b", 10), (None, 100)],
+    }
+    moved, incomplete = visit(1, "a", "2024-01-03"), visit(2, "b", "2024-01-03", None)
+    restated, unnamed = (1, "2024-01-03", "b", 20), (2, "2024-01-03", None, 7)
+    stale = [visit(3, "a", "2024-01-02")], [(3, "2024-01-02", "b", 30)]
+    for sessions, costs in (([moved, incomplete], [restated, unnamed]), stale):
+        source = write_tables(tmp_path, **stored, session_feed=sessions, cost_feed=costs)
+        report = streaming.stream_channel_report(spark, source, output, Pace(1))
+        assert_same_rows(report.select("date", "cost"), [("2024-01-01", 40.0), ("2024-01-03", 2.0)])
+
+
 def test_a_job_with_an_interval_follows_its_folder(spark, inbox):
     pace = Pace(interval="1 second")
     with ThreadPoolExecutor(1) as pool:

@@ -34,13 +34,15 @@ def earliest_versions(feed: DataFrame, table: Table) -> DataFrame:
     return _one_version(feed, table, F.min)
 
 
-def with_previous(rows: DataFrame, earlier: DataFrame, table: Table) -> DataFrame:
+def with_previous(
+    rows: DataFrame, earlier: DataFrame, table: Table, how: str = "left"
+) -> DataFrame:
     """Add ``previous``, the row of the same key in ``earlier``, and how it differs.
 
-    ``change`` is ``inserted``, ``updated`` or ``unchanged``.
+    ``change`` is ``inserted``, ``updated`` or ``unchanged``. ``how`` is the kind of join.
     """
     same = " AND ".join(f"{column} <=> previous.{column}" for column in table.columns)
     change = f"""CASE WHEN previous IS NULL THEN 'inserted'
                       WHEN {same} THEN 'unchanged' ELSE 'updated' END"""
     earlier = earlier.select(*table.key, F.struct("*").alias("previous"))
-    return rows.join(earlier, list(table.key), "left").withColumn("change", F.expr(change))
+    return rows.join(earlier, list(table.key), how).withColumn("change", F.expr(change))

@@ -29,15 +29,27 @@ class MergedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         return self.stored.read(before, matching).drop(*VERSION)
 
-    def merge(self, feed: DataFrame, load: int | None = None) -> DataFrame:
+    def merge(
+        self, feed: DataFrame, load: int | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
         """Store the feed's versions that are newer than the stored ones, and return them.
 
         They come with ``previous`` and ``change``. Repeating a load returns the same rows again.
+
+        ``among`` is a stored table of keys that includes the feed's. It spares a second search for
+        the rows of those keys that stay: they are returned too, as ``previous`` in rows whose
+        ``is_newer`` is false.
         """
-        delivered = checkpointed(latest_versions(feed, self.table))
-        known = self.stored.read(load, matching=delivered.select(*self.table.key))
+        delivered = latest_versions(feed, self.table)
         is_newer = "(received_at, delivery_id) > (previous.received_at, previous.delivery_id)"
-        newer = checkpointed(with_previous(delivered, known, self.table).where(is_newer))
-        if not newer.isEmpty():
+        if among is None:
+            delivered = checkpointed(delivered)
+            known = self.stored.read(load, matching=delivered.select(*self.table.key))
+            found = checkpointed(with_previous(delivered, known, self.table).where(is_newer))
+        else:
+            known = self.stored.read(load, matching=among)
+            compared = with_previous(delivered, known, self.table, "full")
+            found = checkpointed(compared.withColumn("is_newer", F.expr(is_newer)))
+        if not (newer := found.where(is_newer)).isEmpty():
             self.stored.replace(newer.where("previous IS NOT NULL"), newer, load)
-        return newer
+        return found

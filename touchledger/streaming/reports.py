@@ -66,12 +66,13 @@ def stream_channel_spend(
     spend = KeyedTable(spark, output, CHANNEL_SPEND)
 
     def update(batch: DataFrame, load: int) -> None:
-        changed = side_by_side(
+        ids = _session_ids(batch)
+        merged = side_by_side(
             spark,
-            lambda: sessions.merge(rows_of(SESSION_FEED, batch), load),
-            lambda: costs.merge(rows_of(COST_FEED, batch), load),
+            lambda: sessions.merge(rows_of(SESSION_FEED, batch), load, among=ids),
+            lambda: costs.merge(rows_of(COST_FEED, batch), load, among=ids),
         )
-        add_to_totals(spend, _spend_changes(sessions, costs, changed, load), load)
+        add_to_totals(spend, _spend_changes(*merged), load)
 
     feeds = read_feeds(spark, source, [SESSION_FEED, COST_FEED], output, pace)
     run_batches(feeds, update, output, pace)
@@ -144,20 +145,16 @@ class _LiveReport:
         add_to_totals(self.report, stack([spend, self.attribution.read()]), load=0)
 
     def update(self, batch: DataFrame, load: int) -> None:
+        ids = _session_ids(batch)
         sessions, costs, orders, _ = side_by_side(
             self.spark,
-            lambda: self.sessions.merge(rows_of(SESSION_FEED, batch), load),
-            lambda: self.costs.merge(rows_of(COST_FEED, batch), load),
+            lambda: self.sessions.merge(rows_of(SESSION_FEED, batch), load, among=ids),
+            lambda: self.costs.merge(rows_of(COST_FEED, batch), load, among=ids),
             lambda: self.conversions.merge(rows_of(CONVERSION_FEED, batch), load),
             lambda: self._set_aside(batch, load),
         )
-        changed = [sessions, costs]
-        changes = side_by_side(
-            self.spark,
-            lambda: self._reattribute(sessions, orders, load),
-            lambda: checkpointed(_spend_changes(self.sessions, self.costs, changed, load)),
-        )
-        add_to_totals(self.report, stack(changes), load)
+        credit = self._reattribute(sessions.where("is_newer"), orders, load)
+        add_to_totals(self.report, stack([credit, _spend_changes(sessions, costs)]), load)
 
     def _set_aside(self, batch: DataFrame, load: int) -> None:
         rejected = stack(
@@ -194,27 +191,23 @@ def _spend(signed: DataFrame) -> DataFrame:
     )
 
 
-def _spend_changes(
-    sessions: MergedTable, costs: MergedTable, changed: list[DataFrame], load: int
-) -> DataFrame:
-    """Minus what sessions contributed before the load changed them or their cost, plus what now."""
-    new_sessions, new_costs = changed
-    ids = checkpointed(
-        new_sessions.selectExpr("session_id", "true AS new_session").join(
-            new_costs.selectExpr("session_id", "true AS new_cost"), "session_id", "full"
+def _session_ids(batch: DataFrame) -> DataFrame:
+    """The sessions that a batch names in either feed; a change to one needs its row in both."""
+    return checkpointed(batch.select("session_id").distinct())
+
+
+def _spend_changes(sessions: DataFrame, costs: DataFrame) -> DataFrame:
+    """Minus what sessions contributed before a load, plus what now, from merges among their ids."""
+
+    def old_and_new(merged: DataFrame, table: Table) -> DataFrame:
+        value = "if(is_newer AND sign = 1, {0}, previous.{0}) AS {0}"
+        return (
+            merged.selectExpr("*", "explode(array(-1, 1)) AS sign")
+            .selectExpr(*map(value.format, table.columns), "sign")
+            .where("session_id IS NOT NULL")
         )
-    )
 
-    def old_and_new(table: MergedTable, new: DataFrame, is_new: str) -> DataFrame:
-        kept = table.read(before=load, matching=ids.where(F.isnull(is_new)).select("session_id"))
-        signed = [
-            kept.selectExpr("*", "explode(array(-1, 1)) AS sign"),
-            new.where("previous IS NOT NULL").selectExpr("previous.*", "-1 AS sign"),
-            new.selectExpr("*", "1 AS sign"),
-        ]
-        return stack(rows.select(*table.table.columns, "sign") for rows in signed)
-
-    both = old_and_new(sessions, new_sessions, "new_session").join(
-        old_and_new(costs, new_costs, "new_cost"), ["session_id", "sign"], "left"
+    both = old_and_new(sessions, SESSIONS).join(
+        old_and_new(costs, COSTS), ["session_id", "sign"], "left"
     )
     return _spend(both)
