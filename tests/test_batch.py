@@ -6,11 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, sql_rows, write_rows, write_tables
+from tests.support import assert_same_rows, scanned_rows, sql_rows, write_rows, write_tables
 from touchledger import plans
 from touchledger.__main__ import main
 from touchledger.operators.constraints import ConstraintError
-from touchledger.plans.batch import report_from_attribution, run_attribution
+from touchledger.plans.batch import Batch, report_from_attribution, run_attribution
 from touchledger.schemas import ATTRIBUTION, COSTS, JOURNEYS, REPORT, Table
 from touchledger.sources.stores import FolderStore, SchemaError
 
@@ -98,6 +98,49 @@ def test_run_stops_before_writing_on_a_breach(spark, tmp_path, table, row):
     assert not (tmp_path / "out").exists()
 
 
+def test_run_scans_sessions_once_each_for_checks_journeys_and_report(spark, tmp_path):
+    sessions = [(str(n), str(n), "2024-01-01", "10:00:00", "Mail", 0, 0, 0) for n in range(20_000)]
+    order = ("c", "7", "2024-01-02", "10:00:00", 5)
+    source = write_tables(tmp_path, session_sources=sessions, conversions=[order])
+    with scanned_rows(spark) as scanned:
+        report = plans.warehouse_refresh_run(spark, source, source)
+    assert_same_rows(report.select("ihc", "ihc_revenue"), [(1.0, 5.0)])
+    assert 0 < sum(scanned) < 3.5 * len(sessions)
+
+
+@pytest.mark.parametrize("buyers", [["ann"], []])
+@pytest.mark.parametrize(
+    "profile, faults", [("corrected", ["bad_date", "bad_time"]), ("as_coded", ["bad_time"])]
+)
+def test_invalid_times_are_listed_for_non_buyers_too(spark, tmp_path, buyers, profile, faults):
+    # The faulty texts are made up for the test.
+    times = {
+        "ok": ("2024-01-01", "10:00:00"),
+        "bad_date": ("2024-02-30", "10:00:00"),
+        "bad_time": ("2024-01-01", ""),
+    }
+    users = ("ann", "bob")
+    sessions = [(who + kind, who, *times[kind], "TV", 0, 0, 0) for who in users for kind in times]
+    orders = [(user, user, "2024-01-02", "09:00:00", 5) for user in buyers]
+    source = write_tables(tmp_path, session_sources=sessions, conversions=orders)
+    run_attribution(spark, source, source, profile)
+    listed = spark.read.parquet(f"{source}/quarantine/invalid_times").select("row_id", "status")
+    assert_same_rows(listed, [(user + kind, kind) for user in users for kind in faults])
+
+
+def test_narrowing_keeps_the_journeys_of_repeated_and_null_ids(spark, tmp_path):
+    visits = [("a", "ann"), ("a", "ann"), (None, "ann"), ("b", None), ("c", "bob")]
+    sessions = [(*visit, "2024-01-01", "10:00:00", None, 0, 0, 0) for visit in visits]
+    sessions.append(("d", "ann", None, None, "Mail", 0, 0, 0))
+    named = [("x", "ann"), ("x", "ann"), (None, "ann"), ("y", None)]
+    orders = [(*order, "2024-01-02", "10:00:00", 5) for order in named]
+    source = write_tables(tmp_path, session_sources=sessions, conversions=orders)
+    batch = Batch(spark, source, None, "corrected")
+    expected = batch.journeys().collect()
+    assert len(expected) == 9
+    assert_same_rows(batch.journeys(narrowed=batch.narrowed()), expected)
+
+
 def test_run_stops_on_a_renamed_column(spark, tmp_path):
     source = write_tables(tmp_path, **SHOP)
     renamed = Table(COSTS.name, {"session_id": "string", "price": "int"}, COSTS.key)

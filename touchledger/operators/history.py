Share one pass over sessions for journeys in warehouse_refresh_run

Symptom: Finding hot users, building journeys and listing invalid times each read the whole merged sessions table again, and resolved its replaced rows each time.
Evidence: On 0.08 GB the job read 52,845,791 rows in 103 file scans and 218 stages; 9 scans of the sessions served those three steps.
Fix: The batch reads the orders once, keeps the sessions of likely buyers and those without a valid time in one pass, and runs the three steps on those stored rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1378 -> 2374 s, shuffle 5.85 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 3.85 GB, longest task 8 -> 20 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 12022 -> 7966 s, shuffle 36.62 -> 36.96 GB, spill 1.97 -> 1.98 GB, read 48.27 -> 30.62 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 824 -> 821 MB; with hot keys, at 1 GB of input CPU 2800 -> 1504 s, shuffle 6.95 -> 7.25 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 3.85 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 474 -> 474 MB.

@@ -63,22 +63,30 @@ def _keep_timed(rows: DataFrame, name: str, moment: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class History:
-    """Sessions with ``event_at``, orders with ``conv_at``, and the users that are hot in each."""
+    """Sessions with ``event_at``, orders with ``conv_at``, and the users that are hot in each.
+
+    ``of_buyers`` says that the sessions were picked for these orders, so need no screening.
+    """
 
     sessions: DataFrame
     orders: DataFrame
     hot_visitors: HotKeys
     hot_buyers: HotKeys
     profile: Profile = Profile.CORRECTED
+    of_buyers: bool = False
 
     @classmethod
     def of(
-        cls, sessions: DataFrame, conversions: DataFrame, profile: Profile = Profile.CORRECTED
+        cls,
+        sessions: DataFrame,
+        conversions: DataFrame,
+        profile: Profile = Profile.CORRECTED,
+        of_buyers: bool = False,
     ) -> History:
         """From stored rows; those whose date or time text is invalid are left out."""
         hot = hot_keys_by_side([sessions, conversions], ["user_id"])
         timed = timed_sessions(sessions, profile), timed_orders(conversions, profile)
-        return cls(*timed, *hot, profile)
+        return cls(*timed, *hot, profile, of_buyers)
 
     @classmethod
     def of_timed(cls, sessions: DataFrame, orders: DataFrame) -> History:
@@ -147,7 +155,7 @@ class History:
 
     def _of_likely_buyers(self) -> History:
         """Where sessions must be shuffled to meet the orders, drop most that will meet none."""
-        if is_small(self.orders):
+        if self.of_buyers or is_small(self.orders):
             return self
         return self.with_sessions(screened(self.sessions, self.orders.select("user_id"))[0])
 

@@ -21,13 +21,15 @@ def build_journeys(
     costs: DataFrame | None = None,
     profile: Profile = Profile.CORRECTED,
     numbered: bool = False,
+    of_buyers: bool = False,
 ) -> DataFrame:
     """One row per order and session of its journey, with ``position`` from 1 if ``numbered``.
 
     Under the corrected rules ``conversion`` marks a journey's last session and ``costs`` are not
     needed. As coded, only sessions with a cost row take part and it marks those of known cost.
+    See ``History`` for ``of_buyers``.
     """
-    history = History.of(sessions, conversions, profile)
+    history = History.of(sessions, conversions, profile, of_buyers)
     if profile is Profile.AS_CODED:
         history = history.with_costs(costs, "inner")
 

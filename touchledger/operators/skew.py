@@ -13,7 +13,7 @@ from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.workspace import checkpointed
@@ -229,6 +229,18 @@ def screened(
     A broadcast Bloom filter of bounded size tells them apart, so only the former have to be
     shuffled for an exact join. The columns of ``keys`` must have the same types in ``rows``.
     """
+    bloom, passes = _bloom_filter(keys, count)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
+def screened_or(rows: DataFrame, keys: DataFrame, wanted: Column) -> DataFrame:
+    """The ``rows`` that ``screened`` lets through and any that are ``wanted``, from one scan."""
+    marked = rows.join(*_bloom_filter(keys), "left")
+    return marked.where(F.isnotnull("_word") | wanted).select(*rows.columns)
+
+
+def _bloom_filter(keys: DataFrame, count: int | None = None) -> tuple[DataFrame, Column]:
+    """One row per word of the filter, and the join condition of a row that passes it."""
     words = min((keys.count() if count is None else count) // _KEYS_PER_WORD + 1, _MOST_WORDS)
     hashed = f"xxhash64({', '.join(keys.columns)})"
     word = f"pmod(shiftright({hashed}, {6 * _BITS_PER_KEY}), {words})"
@@ -237,8 +249,7 @@ def screened(
     )
     marks = keys.selectExpr(f"{word} AS _word", f"{bits} AS _bits")
     bloom = F.broadcast(marks.groupBy("_word").agg(F.bit_or("_bits").alias("_bits")))
-    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
-    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+    return bloom, F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
 
 
 def having_key_in(rows: DataFrame, keys: DataFrame, key: str, row_id: str) -> DataFrame:

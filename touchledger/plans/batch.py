@@ -8,6 +8,7 @@ simply started again. ``Profile`` describes the two rule sets.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -26,6 +27,7 @@ from touchledger.operators.reporting import (
     ledger_from_attribution,
     with_ratios,
 )
+from touchledger.operators.skew import screened_or
 from touchledger.parallel import side_by_side
 from touchledger.schemas import (
     ATTRIBUTION,
@@ -85,25 +87,38 @@ class Batch:
         stored = [(table, self.input_store.read_checked(table)) for table in INPUTS]
         enforce_constraints([*stored, (WEIGHTS, self.weights())])
 
-    def report_invalid_times(self) -> None:
+    def narrowed(self) -> tuple[DataFrame, DataFrame]:
+        """The sessions of likely buyers or without a valid time, and the orders, both stored.
+
+        Journeys and the list of invalid times need no other rows. Given these, they share one pass
+        over each table instead of making several.
+        """
+        sessions, conversions = map(self.input_store.read, (SESSIONS, CONVERSIONS))
+        orders = checkpointed(conversions)
+        untimed = self.profile.moment("event_date", "event_time").isNull()
+        return checkpointed(screened_or(sessions, orders.select("user_id"), untimed)), orders
+
+    def report_invalid_times(self, narrowed: Sequence[DataFrame] = ()) -> None:
         """List the rows that join no journey because they cannot be placed in time."""
-        rows = time_texts(*map(self.input_store.read, (SESSIONS, CONVERSIONS)))
+        rows = time_texts(*(narrowed or map(self.input_store.read, (SESSIONS, CONVERSIONS))))
         invalid = rows.where(self.profile.moment("date", "time").isNull())
         seen = Observation()
         counted = invalid.observe(seen, F.count("*").alias("rows"))
         files.quarantine(counted, self.output, "invalid_times")
         log.info("%d rows with invalid times join no journey", seen.get["rows"])
 
-    def journeys(self, numbered: bool = False) -> DataFrame:
+    def journeys(self, numbered: bool = False, narrowed: Sequence[DataFrame] = ()) -> DataFrame:
         """The journeys, computed once: sorting and scoring each read them twice."""
-        sessions, conversions = map(self.input_store.read, (SESSIONS, CONVERSIONS))
+        sessions, conversions = narrowed or map(self.input_store.read, (SESSIONS, CONVERSIONS))
         costs = self.input_store.read(COSTS) if self.profile is Profile.AS_CODED else None
-        return checkpointed(build_journeys(sessions, conversions, costs, self.profile, numbered))
+        return checkpointed(
+            build_journeys(sessions, conversions, costs, self.profile, numbered, bool(narrowed))
+        )
 
-    def export_journeys(self, journeys: DataFrame) -> DataFrame:
+    def export_journeys(self, journeys: DataFrame, narrowed: Sequence[DataFrame] = ()) -> DataFrame:
         """Write the journeys CSV and the list of rows left out, and return the journeys."""
         write = partial(files.write_journeys_csv, journeys, self.journeys_csv)
-        side_by_side(self.spark, write, self.report_invalid_times)
+        side_by_side(self.spark, write, partial(self.report_invalid_times, narrowed))
         return journeys
 
     def store_attribution(self, journeys: DataFrame, redistribute: bool = False) -> DataFrame:
@@ -123,13 +138,18 @@ class Batch:
 
     def run(self, redistribute: bool = False) -> DataFrame:
         """All stages. Nothing is written unless the inputs pass their checks."""
-        _, journeys = side_by_side(self.spark, self.check_inputs, self.journeys)
+
+        def build() -> tuple[DataFrame, Sequence[DataFrame]]:
+            narrowed = self.narrowed()
+            return self.journeys(narrowed=narrowed), narrowed
+
+        _, (journeys, narrowed) = side_by_side(self.spark, self.check_inputs, build)
 
         def report() -> DataFrame:
             attribution = self.store_attribution(journeys, redistribute)
             return self.export_metrics(self.store_report(attribution))
 
-        return side_by_side(self.spark, report, lambda: self.export_journeys(journeys))[0]
+        return side_by_side(self.spark, report, lambda: self.export_journeys(journeys, narrowed))[0]
 
 
 def run_attribution(
