@@ -13,7 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, database, sql_rows, write_tables
+from tests.support import assert_same_rows, database, scanned_rows, sql_rows, write_tables
 from touchledger import exchange, plans
 from touchledger.__main__ import API_KEY_VARIABLE, main
 from touchledger.exchange.client import _sender, exchange_requests, http_transport
@@ -211,6 +211,40 @@ def test_the_remote_batch_weights_chunks_and_reports_what_is_unscored(spark, tmp
     assert unscored.collect() == [("bob", 1, 0)]
 
 
+def equal_shares():
+    """A transport that gives each record of a request the same credit."""
+
+    def transport(request_id: int, document: str) -> tuple[int, str]:
+        records = json.loads(document)["customer_journeys"]
+        scores = [record | {"ihc": 1 / len(records)} for record in records]
+        return 200, json.dumps({"statusCode": 200, "value": scores})
+
+    return transport
+
+
+def test_the_remote_batch_scans_sessions_once_for_journeys_and_once_for_costs(spark, tmp_path):
+    sessions = [(str(n), str(n), "2024-01-01", "10:00:00", "Mail", 0, 0, 0) for n in range(20_000)]
+    order = ("c", "7", "2024-01-02", "10:00:00", 5)
+    source = write_tables(tmp_path, session_sources=sessions, conversions=[order])
+    with scanned_rows(spark) as scanned:
+        report = remote_attribution_run(spark, source, str(tmp_path / "out"), equal_shares())
+    assert_same_rows(report.select("ihc", "ihc_revenue"), [(1.0, 5.0)])
+    assert 0 < sum(scanned) < 2.5 * len(sessions)
+
+
+def test_the_remote_batch_takes_repeated_and_null_ids_as_they_come(spark, tmp_path):
+    visits = [("a", "ann"), ("a", "ann"), ("b", "ann"), (None, "ann"), ("c", None), ("d", "bob")]
+    sessions = [(name, user, "2024-01-01", "10:00:00", name, 0, 0, 0) for name, user in visits]
+    sessions.append(("e", "ann", None, None, "e", 0, 0, 0))
+    orders = [(*order, "2024-01-02", "10:00:00", 8) for order in [("x", "ann"), ("y", None)]]
+    source = write_tables(tmp_path, session_sources=sessions, conversions=orders)
+    report = remote_attribution_run(spark, source, str(tmp_path / "out"), equal_shares())
+    uncredited = [(name, 0.0) for name in (None, "c", "d", "e")]
+    assert_same_rows(report.select("channel_name", "ihc"), [("a", 1.0), ("b", 0.25), *uncredited])
+    unscored = spark.read.parquet(str(tmp_path / "out/quarantine/unscored_conversions"))
+    assert unscored.collect() == [("x", 4, 3)]
+
+
 def test_http_transport_posts_the_document(monkeypatch):
     sent = []
 

@@ -34,7 +34,7 @@ def remote_attribution_run(
     the quarantine ``unscored_conversions``. See ``Batch`` for the other outputs.
     """
     batch = Batch(spark, source, output, Profile.CORRECTED, warehouse)
-    journeys = batch.journeys(numbered=True)
+    journeys = batch.journeys(numbered=True, narrowed=batch.narrowed(keep_untimed=False))
     documents = stored(journey_documents(journeys, batch.source.read(RULES)))
     outbox, requests = store_requests(documents, batch.output)
     answers = exchange_requests(requests, transport, outbox).where("answered")

@@ -27,7 +27,7 @@ from touchledger.operators.reporting import (
     ledger_from_attribution,
     with_ratios,
 )
-from touchledger.operators.skew import screened_or
+from touchledger.operators.skew import screened, screened_or
 from touchledger.parallel import side_by_side
 from touchledger.schemas import (
     ATTRIBUTION,
@@ -87,16 +87,21 @@ class Batch:
         stored = [(table, self.input_store.read_checked(table)) for table in INPUTS]
         enforce_constraints([*stored, (WEIGHTS, self.weights())])
 
-    def narrowed(self) -> tuple[DataFrame, DataFrame]:
+    def narrowed(self, keep_untimed: bool = True) -> tuple[DataFrame, DataFrame]:
         """The sessions of likely buyers or without a valid time, and the orders, both stored.
 
         Journeys and the list of invalid times need no other rows. Given these, they share one pass
-        over each table instead of making several.
+        over each table instead of making several. Only that list needs ``keep_untimed``.
         """
         sessions, conversions = map(self.input_store.read, (SESSIONS, CONVERSIONS))
         orders = checkpointed(conversions)
-        untimed = self.profile.moment("event_date", "event_time").isNull()
-        return checkpointed(screened_or(sessions, orders.select("user_id"), untimed)), orders
+        buyers = orders.select("user_id")
+        if keep_untimed:
+            untimed = self.profile.moment("event_date", "event_time").isNull()
+            kept = screened_or(sessions, buyers, untimed)
+        else:
+            kept, _ = screened(sessions, buyers)
+        return checkpointed(kept), orders
 
     def report_invalid_times(self, narrowed: Sequence[DataFrame] = ()) -> None:
         """List the rows that join no journey because they cannot be placed in time."""
